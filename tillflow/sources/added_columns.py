@@ -1,0 +1,29 @@
+"""Fields that delivered files have beyond those declared for their source."""
+
+import re
+import zlib
+
+from pyspark.sql import DataFrame
+
+from tillflow.schemas import Source
+
+MAX_ADDED_COLUMNS = 500
+
+
+def added_columns(field_names: DataFrame, source: Source) -> dict[str, str]:
+    """Map each undeclared name in the one-column `field_names` to the column that will store it."""
+    names = field_names.toDF("name")
+    found = names.where(~names.name.isin(*source.columns)).distinct().take(MAX_ADDED_COLUMNS + 1)
+    if len(found) > MAX_ADDED_COLUMNS:
+        raise ValueError(
+            f"The {source.name} files have over {MAX_ADDED_COLUMNS} undeclared fields; are headers missing?"
+        )
+    return {name: _column_name(name) for (name,) in sorted(found)}
+
+
+def _column_name(field: str) -> str:
+    """Plain names are kept. Others get a checksum, so `Status` cannot collide with `status`."""
+    if re.fullmatch("[a-z][a-z0-9_]*", field):
+        return field
+    plain = re.sub("[^a-z0-9]+", "_", field.lower()).strip("_")
+    return f"field_{plain}_{zlib.crc32(field.encode()):08x}"
