@@ -65,19 +65,20 @@ def lifetime_value_quantiles(
 def dominant_products(items: DataFrame, share: float = 0.005) -> DataFrame:
     """Every product on at least `share` of the lines, and none on less than half of that, in one pass.
 
-    Each task keeps a frequent-items sketch whose counts are off by under a tenth of `share`. Sketches
-    are merged in two steps, so that no task receives one from every other.
+    Each task keeps a frequent-items sketch of fixed size. The sketches are merged in groups, so that no
+    task receives one from every other, and the groups' leading products are added up. What the
+    sketches miscount and what the groups leave unreported come to less than a tenth of `share`.
     """
-    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    merged = (
+    tracked, reported = math.ceil(80 / share), math.ceil(20 / share)
+    return (
         items.where("product_id IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"), F.expr("count(*) AS lines"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(lines) AS total_lines"))
-    )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, approx_lines)", "total_lines")
+        .agg(F.expr(f"approx_top_k(product_id, {reported}, {tracked}) AS leaders"), F.expr("count(*) AS lines"))
+        .withColumn("total_lines", F.expr("sum(lines) OVER ()"))
+        .selectExpr("inline(leaders) AS (product_id, estimate)", "total_lines")
+        .groupBy("product_id")
+        .agg(F.sum("estimate").alias("approx_lines"), F.max("total_lines").alias("total_lines"))
         .where(F.col("approx_lines") >= 0.75 * share * F.col("total_lines"))
     )
 

@@ -10,14 +10,15 @@ MONTHLY_REVENUE = f"""
 SELECT * EXCEPT (previous),
        {rounded_ratio_sql("(total_revenue - previous) * 100", "previous")} AS mom_revenue_growth_pct
 FROM (
-    SELECT * EXCEPT (_gold_timestamp),
+    SELECT order_year, order_month, total_revenue, total_orders, unique_customers,
+           avg_order_value, max_order_value,
            lag(total_revenue) OVER (ORDER BY order_year NULLS FIRST, order_month) AS previous
     FROM {{table}}
 )
 """
 
 TOP_PRODUCTS = """
-SELECT * EXCEPT (_gold_timestamp)
+SELECT product_id, product_name, category, price_tier, units_sold, product_revenue, order_count, revenue_rank
 FROM {table}
 ORDER BY revenue_rank, product_id NULLS LAST
 LIMIT 10

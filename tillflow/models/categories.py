@@ -7,7 +7,7 @@ from tillflow.functions.text import empty_as_null, words
 from tillflow.operators.skew import null_safe_join
 from tillflow.scratch import materialize
 
-# Every name is given this empty word, whose counts are those of the categories themselves.
+# Every name is given this empty word. Its faint vote for the largest category decides when no other does.
 _ANY_NAME = ""
 # A word is treated as if it had also been seen this often without a category, which mutes rare words.
 _DOUBT = 2
@@ -37,12 +37,13 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     support = F.expr("in_candidate - int(category <=> candidate)")
     share = support / F.expr(f"in_any - int(category IS NOT NULL) + {_DOUBT}")
+    weight = F.when(F.col("word") == _ANY_NAME, 1e6).otherwise(1e12)
     predictions = (
         null_safe_join(uses, counts, ["word"])
         .where(support > 0)
         .groupBy("product_id", "candidate")
         # Whole numbers add up the same in any order, so ties break the same way on every run.
-        .agg(F.sum((share * share * 1e12).cast("bigint")).alias("votes"))
+        .agg(F.sum((share * share * weight).cast("bigint")).alias("votes"))
         .groupBy("product_id")
         .agg(F.expr("min_by(candidate, struct(-votes, candidate)) AS predicted_category"))
     )

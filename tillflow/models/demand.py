@@ -2,15 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import lookup
 from tillflow.scratch import materialize
 
-# The recent weeks that set a category's level, and the longer stretch that sets the weekly rhythm.
-_LEVEL_WEEKS = 3
-_RHYTHM_WEEKS = 52
+# All spans are whole weeks, so that each weekday weighs the same.
+_RECENT_DAYS = 21
+_GROWTH_DAYS = 91
+_MIX_DAYS = 182
+_YEAR_DAYS = 364
 
 
 def category_forecast(
@@ -18,36 +20,57 @@ def category_forecast(
 ) -> DataFrame:
     """Predicted and actual units per category for `days` days from `start`, learned from the days before.
 
-    A prediction is the category's recent weekly level times the weekday's share of a week. The shares
-    are pooled over all categories, because a small category's own would be mostly noise.
+    The shop's weekly total is forecast first and then shared out by category and weekday, because a
+    small category's own level and rhythm would be mostly noise.
     """
-    lines = lookup(items.where("quantity IS NOT NULL"), orders.select("order_id", "order_date"), "order_id", "inner")
+    order_dates = orders.select("order_id", "order_date")
+    categories = products.where("category <> ''").select("product_id", "category")
+    lines = lookup(items.where("quantity IS NOT NULL"), order_dates, "order_id", "inner")
     daily = materialize(
-        lookup(lines, products.where("category <> ''").select("product_id", "category"), "product_id", "inner")
+        lookup(lines, categories, "product_id", "inner")
         .groupBy("category", F.col("order_date").alias("forecast_date"))
         .agg(F.sum("quantity").alias("actual_units"))
     )
-    history = daily.withColumn("age", F.datediff(F.lit(start), "forecast_date")).where("age > 0")
+    history = daily.withColumns(
+        {"age": F.datediff(F.lit(start), "forecast_date"), "weekday": F.dayofweek("forecast_date")}
+    ).where("age > 0")
 
-    def units_within(weeks: int) -> str:
-        return f"greatest(sum(if(age <= {7 * weeks}, actual_units, 0)), 0)"
-
-    levels = history.groupBy("category").agg(F.expr(f"{units_within(_LEVEL_WEEKS)} / {_LEVEL_WEEKS} AS weekly_units"))
-    rhythm = (
-        history.groupBy(F.dayofweek("forecast_date").alias("weekday"))
-        .agg(F.expr(f"{units_within(_RHYTHM_WEEKS)} AS units"))
-        .select("weekday", F.try_divide("units", F.sum("units").over(Window.partitionBy())).alias("share"))
-    )
+    weekly_total = history.select(_weekly_total(days)).scalar()
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
-        levels.withColumn("forecast_date", F.explode(horizon))
+        _shares(history, "category", _MIX_DAYS)
+        .withColumn("forecast_date", F.explode(horizon))
         .withColumn("weekday", F.dayofweek("forecast_date"))
-        .join(rhythm, "weekday", "left")
+        .join(_shares(history, "weekday", _YEAR_DAYS), "weekday", "left")
         .join(daily, ["category", "forecast_date"], "left")
-        .selectExpr(
+        .select(
             "category",
             "forecast_date",
-            "coalesce(actual_units, 0) AS actual_units",
-            "coalesce(weekly_units * share, 0) AS predicted_units",
+            F.zeroifnull("actual_units").alias("actual_units"),
+            F.zeroifnull(weekly_total * F.expr("category_share * weekday_share")).alias("predicted_units"),
         )
     )
+
+
+def _units_per_week(days: int, skip: int = 0) -> Column:
+    """Aggregate: the weekly rate of sales in `days` days that ended `skip` days ago; never negative."""
+    in_span = F.col("age").between(skip + 1, skip + days)
+    return F.greatest(F.sum(F.when(in_span, F.col("actual_units"))), F.lit(0)) * 7 / days
+
+
+def _weekly_total(days: int) -> Column:
+    """Aggregate: the mean of two forecasts, the recent level and last year's level times growth.
+
+    Last year anticipates festive seasons. It is ignored if the shop has since more than doubled or
+    halved, which also covers a shop that had hardly opened.
+    """
+    recent = _units_per_week(_RECENT_DAYS)
+    growth = F.try_divide(_units_per_week(_GROWTH_DAYS), _units_per_week(_GROWTH_DAYS, skip=_YEAR_DAYS))
+    seasonal = growth * _units_per_week(days, skip=_YEAR_DAYS - days)
+    return F.when(growth.between(0.5, 2), (recent + seasonal) / 2).otherwise(recent)
+
+
+def _shares(history: DataFrame, group: str, days: int) -> DataFrame:
+    share = F.try_divide("units", F.sum("units").over(Window.partitionBy()))
+    units = F.expr(f"greatest(sum(if(age <= {days}, actual_units, 0)), 0) AS units")
+    return history.groupBy(group).agg(units).select(group, share.alias(f"{group}_share"))

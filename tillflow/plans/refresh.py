@@ -44,6 +44,20 @@ def silver_rebuilds(
     ]
 
 
+def order_lines_rebuild(bronze: Layer, silver: Layer) -> Rebuild:
+    """How to rebuild the silver order lines, from the order headers alone if none were ever delivered."""
+
+    def lines() -> DataFrame:
+        orders = silver.read(schemas.SILVER_ORDERS)
+        delivered = bronze.table(schemas.ORDER_ITEMS.bronze)
+        if not delivered.exists():
+            return silver_rows.lines_from_orders(orders)
+        # Equal lines are separate sales, but one line of one file counts once however often it was loaded.
+        return silver_rows.bridge_lines(delivered.read().dropDuplicates(list(schemas.VERSION)), orders)
+
+    return Rebuild(silver.table(schemas.SILVER_ORDER_ITEMS), lines)
+
+
 def gold_rebuilds(silver: TableReader, gold: Layer, rules: Rules) -> list[Rebuild]:
     """How to rebuild monthly revenue, top products and lifetime values from the four silver tables."""
 
@@ -84,15 +98,8 @@ def refresh_silver(
 
 
 def refresh_order_lines(bronze: Layer, silver: Layer) -> dict[str, int]:
-    """Overwrite the silver order lines, from the order headers alone if no lines were ever delivered."""
-    orders = silver.read(schemas.SILVER_ORDERS)
-    delivered = bronze.table(schemas.ORDER_ITEMS.bronze)
-    if delivered.exists():
-        # Equal lines are separate sales, but one line of one file counts once however often it was loaded.
-        lines = silver_rows.bridge_lines(delivered.read().dropDuplicates(list(schemas.VERSION)), orders)
-    else:
-        lines = silver_rows.lines_from_orders(orders)
-    return {schemas.SILVER_ORDER_ITEMS.name: silver.table(schemas.SILVER_ORDER_ITEMS).overwrite(lines)}
+    """Overwrite the silver order lines, which need the silver orders to be current."""
+    return run_rebuilds([order_lines_rebuild(bronze, silver)])
 
 
 def refresh_gold(silver: TableReader, gold: Layer, rules: Rules) -> dict[str, int]:

@@ -55,17 +55,21 @@ def refresh_stages(bronze: TableReader, silver: Layer, gold: Layer, rules: Rules
     ]
 
 
-def attempt_run(stages: Sequence[Stage], journal: RunJournal) -> None:
-    """Rebuild, stage by stage, the tables that the journal does not list as finished.
+def attempt_run(stages: Sequence[Stage], journal: RunJournal) -> dict[str, int]:
+    """Rebuild, stage by stage, the tables that the journal does not list, and return their row counts.
 
     A table is listed only after its write has succeeded. Whatever an earlier attempt left of an
     unlisted table is overwritten rather than inspected. Use a new journal location for each new run.
     """
     attempt = journal.begin_attempt()
 
-    def finish(name: str, rebuild: Rebuild) -> None:
-        if not journal.is_finished(name):
-            journal.mark_finished(name, attempt, rebuild.run())
+    def finish(name: str, rebuild: Rebuild) -> int:
+        rows_written = rebuild.run()
+        journal.mark_finished(name, attempt, rows_written)
+        return rows_written
 
+    counts = {}
     for stage in stages:
-        side_by_side(journal.spark, {name: partial(finish, name, rebuild) for name, rebuild in stage.items()})
+        unfinished = [name for name in stage if not journal.is_finished(name)]
+        counts |= side_by_side(journal.spark, {name: partial(finish, name, stage[name]) for name in unfinished})
+    return counts

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import sum_or_zero
 from tillflow.functions.text import normal_code
-from tillflow.functions.times import epoch_micros
+from tillflow.functions.times import MICROS_PER_HOUR, epoch_micros
 from tillflow.layers.gold import count_lines
 from tillflow.layers.silver import is_complete, normalise_orders
 from tillflow.operators.cumulative import ranked_percentile, value_ranks
@@ -17,8 +17,6 @@ from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, VERSION
 from tillflow.scratch import materialize
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 # Medians of cents and of distances from such a median need up to four decimals.
 _EXACT_MEDIAN = "decimal(22,4)"
 
@@ -164,13 +162,13 @@ def status_transitions(records: DataFrame) -> DataFrame:
         records.where(is_complete(ORDERS)).withColumn("status", normal_code("status")).where("status <> ''")
     )
     moves = state_periods(statuses, "order_id", VERSION, ["status"]).where("next IS NOT NULL")
-    hours = (epoch_micros("next._landed_at") - epoch_micros("_landed_at")) / _MICROS_PER_HOUR
+    micros = (epoch_micros("next._landed_at") - epoch_micros("_landed_at")).cast("decimal(20,0)")
     # Summing per order first reuses the partitioning by order, so distinct orders need no shuffle of their own.
     per_order = moves.groupBy(
         "order_id", F.col("status").alias("from_status"), F.col("next.status").alias("to_status")
-    ).agg(F.count("*").alias("moves"), F.sum(hours).alias("hours"))
+    ).agg(F.count("*").alias("moves"), F.sum(micros).alias("micros"))
     return per_order.groupBy("from_status", "to_status").agg(
         F.sum("moves").alias("transition_count"),
         F.count("*").alias("order_count"),
-        (F.sum("hours") / F.sum("moves")).alias("avg_hours"),
+        (F.sum("micros").cast("double") / F.sum("moves") / MICROS_PER_HOUR).alias("avg_hours"),
     )

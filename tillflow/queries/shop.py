@@ -69,6 +69,7 @@ def query(compute: Query) -> Query:
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return money_as_double(compute(spark, data_dir))
 
+    run.is_query = True
     return run
 
 

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow import filesystem
 from tillflow.schemas import TableSpec
 from tillflow.sources.table import Table
 from tillflow.sources.versioned import VersionedTable
@@ -31,14 +32,23 @@ class Layer:
     file_format: str = "parquet"
 
     def table(self, spec: TableSpec) -> Table:
-        versioned = self.versioned_table(spec)
-        if self.versioned or versioned.exists():
+        plain = Table(self.spark, self._path(spec), spec, self.file_format)
+        versioned = VersionedTable(self.spark, plain.path, spec, self.file_format)
+        if versioned.exists() or (self.versioned and not self._holds_plain_table(spec)):
             return versioned
-        return Table(self.spark, versioned.path, spec, self.file_format)
+        return plain
 
     def versioned_table(self, spec: TableSpec) -> VersionedTable:
         """For jobs that change a table in place, which only a versioned one allows."""
-        return VersionedTable(self.spark, f"{self.location.rstrip('/')}/{spec.name}", spec, self.file_format)
+        if self._holds_plain_table(spec):
+            raise ValueError(f"{self._path(spec)} is a plain table, whose rows versions would hide.")
+        return VersionedTable(self.spark, self._path(spec), spec, self.file_format)
 
     def read(self, spec: TableSpec, *, added_columns: bool = False) -> DataFrame:
         return self.table(spec).read(added_columns=added_columns)
+
+    def _path(self, spec: TableSpec) -> str:
+        return f"{self.location.rstrip('/')}/{spec.name}"
+
+    def _holds_plain_table(self, spec: TableSpec) -> bool:
+        return filesystem.exists(self.spark, f"{self._path(spec)}/_SUCCESS")

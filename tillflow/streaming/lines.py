@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import MONEY_TOTAL
-from tillflow.functions.times import epoch_micros
+from tillflow.functions.times import MICROS_PER_HOUR, epoch_micros
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import null_safe_join
 from tillflow.plans.merge import merge_into
@@ -50,7 +50,6 @@ ORDER_LINE_MATCHES = TableSpec(
 )
 
 _RECORD = ["order_id", "customer_id", "landed_at"]
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, places: int = 10) -> StreamJob:
@@ -130,7 +129,7 @@ def order_line_matches(records: DataFrame, items: DataFrame, layer: Layer, withi
 
 def _pairs_within(records: DataFrame, lines: DataFrame, hours: int) -> DataFrame:
     """Join on the order and on a time bucket, so that a busy order's rows only meet those near them."""
-    width = hours * _MICROS_PER_HOUR
+    width = hours * MICROS_PER_HOUR
     bucket = F.floor(F.col("micros") / width)
     records = records.withColumn("micros", epoch_micros("landed_at")).select(
         "order_id",
