@@ -4,6 +4,7 @@ import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import RULES, assert_same_rows, duckdb_over, rows_of
 from tillflow.functions.money import money_as_double
@@ -47,12 +48,12 @@ def drain_and_crash(job, monkeypatch):
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_crash_give_the_batch_answer(spark, hostile_export, layer, monkeypatch, name):
     shop = Shop(spark, hostile_export)
-    inboxes = [Inbox(spark, "raw_orders"), Inbox(spark, "order_items")]
+    inboxes = [Inbox(shop, table, F.expr("_metadata.row_index % 3")) for table in ("raw_orders", "order_items")]
     job = JOBS[name](shop, as_bronze(inboxes[0].stream, ORDERS.name), inboxes[1].stream, layer)
 
     for wave in range(3):
         for inbox in inboxes:
-            inbox.deliver(shop.table(inbox.table_name).where(f"_metadata.row_index % 3 = {wave}"))
+            inbox.deliver(wave)
         if wave == 1:
             drain_and_crash(job, monkeypatch)
         job.drain()

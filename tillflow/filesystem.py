@@ -24,6 +24,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().toASCIIString()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = hadoop_path(spark, path)
+    if not system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = hadoop_path(spark, pattern)

@@ -10,6 +10,7 @@ from tillflow.operators.cumulative import running_totals
 from tillflow.operators.pairs import frequent_pairs
 from tillflow.operators.skew import lookup, null_safe_join
 from tillflow.scratch import materialize
+from tillflow.session import cores
 
 _RANKS_PER_ROW = 1024
 
@@ -83,7 +84,7 @@ def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) ->
     ranks = (
         owned.withColumn("last", F.col("owned") + list_length - 1)
         .withColumn("first", F.explode(F.expr(f"sequence(0L, last, {_RANKS_PER_ROW})")))
-        .repartition("customer_id", "first")
+        .repartition(cores(owned.sparkSession), "customer_id", "first")
         .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank")
     )
     return lookup(ranks, popularity, "rank", "inner").select("customer_id", "product_id")

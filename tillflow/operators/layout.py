@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scratch import materialize
@@ -24,39 +24,35 @@ def cluster(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[s
 
     rows = materialize(rows)
     files = max(min_files, math.ceil(rows.count() / ROWS_PER_FILE))
-    key = F.col(cluster_by[0]) if len(cluster_by) == 1 else z_order(rows, cluster_by, files)
-    return rows.withColumn("_cluster_key", key).repartitionByRange(files, *order)
+    if len(cluster_by) > 1:
+        return with_z_order(rows, cluster_by, files).repartitionByRange(files, *order)
+    return rows.withColumn("_cluster_key", F.col(cluster_by[0])).repartitionByRange(files, *order)
 
 
-def z_order(rows: DataFrame, columns: Sequence[str], files: int) -> Column:
-    """A key on which rows that are close in all `columns` sort close together.
+def with_z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """Add a `_cluster_key` on which rows that are close in all `columns` sort close together.
 
     It interleaves the bits of each value's quantile rather than of the value, so that outliers and
-    differing units do not let one column dominate.
+    differing units do not let one column dominate. The quantiles are found by binary search, in which
+    the columns take turns: every comparison halves one column's range and appends one bit to the key.
     """
     bits = min(math.ceil(math.log2(files) / len(columns)) + 2, _MAX_BITS_PER_COLUMN, 63 // len(columns))
     cells = 2**bits
     types = dict(rows.dtypes)
     numbers = [(F.unix_date(name) if types[name] == "date" else F.col(name)).cast("double") for name in columns]
     fractions = [cell / cells for cell in range(1, cells)]
-    bounds = rows.select(*numbers).toDF(*columns).approxQuantile(list(columns), fractions, 0.25 / cells)
-
-    key = F.lit(0).cast("bigint")
-    for number, column_bounds in zip(numbers, bounds):
-        if column_bounds:
-            key = key * 2 + _spread_quantile(number, column_bounds, bits, stride=len(columns))
-    return key
-
-
-def _spread_quantile(number: Column, bounds: list[float], bits: int, stride: int) -> Column:
-    """Binary-search `bounds` for `number`, placing the bits of the answer `stride` positions apart."""
-    limits = F.expr(f"array({', '.join(f'{bound!r}D' for bound in bounds)})")
-
-    def narrow(found: Column, step: Column) -> Column:
-        beyond = F.when(number > F.element_at(limits, found.cell + step), 1).otherwise(0)
-        return F.struct(
-            (found.cell + beyond * step).alias("cell"), (F.shiftleft(found.key, stride) + beyond).alias("key")
-        )
-
-    steps = F.lit([2**bit for bit in reversed(range(bits))])
-    return F.aggregate(steps, F.expr("struct(0 AS cell, 0L AS key)"), narrow).key
+    quantiles = rows.select(*numbers).toDF(*columns).approxQuantile(list(columns), fractions, 0.25 / cells)
+    searches = {
+        f"_cell_{name}": (number, F.expr(f"array({', '.join(f'{bound!r}D' for bound in bounds)})"))
+        for name, number, bounds in zip(columns, numbers, quantiles)
+        if bounds
+    }
+
+    keyed = rows.withColumns({"_cluster_key": F.lit(0).cast("bigint"), **dict.fromkeys(searches, F.lit(0))})
+    for step in (2**bit for bit in reversed(range(bits))):
+        for cell, (number, bounds) in searches.items():
+            beyond = F.when(number > F.element_at(bounds, F.col(cell) + step), 1).otherwise(0)
+            keyed = keyed.withColumns(
+                {cell: F.col(cell) + beyond * step, "_cluster_key": F.col("_cluster_key") * 2 + beyond}
+            )
+    return keyed.drop(*searches)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.skew import lookup, split_large_groups
 from tillflow.scratch import materialize
+from tillflow.session import cores
 
 PAIR = ["item_a", "item_b"]
 SMALL_BASKET = 32
@@ -31,8 +32,8 @@ def frequent_pairs(
     if large is None:
         return _add_up(found).where(F.col("baskets") >= min_baskets)
 
-    large = materialize(_mark_largest_baskets(large, min_baskets - 1))
-    counted = _add_up(found.unionByName(_pairs_by_tile(large.where("NOT sits_out"), tile_items)))
+    large = materialize(_mark_largest_baskets(materialize(large), min_baskets - 1))
+    counted = materialize(_add_up(found.unionByName(_pairs_by_tile(large.where("NOT sits_out"), tile_items))))
     completed = counted.unionByName(_missed_occurrences(counted, large))
     return _add_up(completed).where(F.col("baskets") >= min_baskets)
 
@@ -77,7 +78,7 @@ def _pairs_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
     lower = tiles.selectExpr("basket", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items")
     upper = tiles.selectExpr("basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS others")
     # The tiles are small and what they expand to is not, so their partitions must not be coalesced.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
+    tasks = cores(members.sparkSession)
     return (
         lower.join(upper, ["basket", "low", "high"])
         .repartition(tasks, "basket", "low", "high")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.scratch import materialize
+from tillflow.session import cores
 
 # Groups up to this size are comfortably sorted or buffered by one task.
 ROWS_PER_TASK = 100_000
@@ -34,8 +35,7 @@ def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFr
 
     The second result is None if there is no large group, which spares the caller its costlier method.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    large = materialize(large)
+    large = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
     if large.isEmpty():
         return rows, None
     return null_safe_join(rows, large, [key], "anti"), null_safe_join(rows, large, [key], "semi")
@@ -47,3 +47,9 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The cuts come from a sample and would move on recomputation, so the result is materialized.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly work on its rows. One with enough splits is not shuffled."""
+    tasks = cores(scanned.sparkSession)
+    return scanned.repartition(tasks) if scanned.rdd.getNumPartitions() < tasks else scanned

@@ -2,16 +2,21 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import null_safe_join
-from tillflow.sources.versioned import Partition, VersionedTable, partition_of
+from tillflow.session import session_defaults, side_by_side
+from tillflow.sources.versioned import Draft, Partition, VersionedTable, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# New files are put together from whole scan splits, so small splits make their sizes even.
+_SPLITS_PER_FILE = 8
+
 
 @dataclass(frozen=True)
 class _Folder:
@@ -37,8 +42,9 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
     """Rewrite each partition's small files into files near the target size; returns the rows moved.
 
     Folders whose files already average half the target are left alone, so the work is proportional to
-    what has been appended since the last compaction. The new files replace the old in a single step at
-    the very end, so stopping midway loses nothing.
+    what has been appended since the last compaction. Each task reads some small files and writes one
+    large one, without a shuffle. The new files replace the old in a single step at the very end, so
+    stopping midway loses nothing.
     """
     version = table.latest_version()
     small: dict[Partition, list[_Folder]] = defaultdict(list)
@@ -46,39 +52,29 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         if folder.size / folder.files < target_file_bytes / 2:
             small[partition_of(folder.name)].append(folder)
 
-    files_wanted, replaced = {}, set()
-    for partition, folders in small.items():
-        wanted = math.ceil(sum(folder.size for folder in folders) / target_file_bytes)
-        if wanted < sum(folder.files for folder in folders):
-            files_wanted[partition] = wanted
-            replaced.update(folder.name for folder in folders)
-    if not replaced:
-        return 0
-
-    rows = table.read_folders(sorted(replaced), added_columns=True)
-    draft = table.draft(_deal_into_files(rows, table, files_wanted), as_arranged=True)
-    kept = [folder for folder in table.version(version).folders if folder not in replaced]
-    table.publish([*kept, *draft.folders], based_on=version)
-    return draft.row_count
-
+    def files_wanted(folders: Sequence[_Folder]) -> int:
+        return math.ceil(sum(folder.size for folder in folders) / target_file_bytes)
 
-def _deal_into_files(rows: DataFrame, table: VersionedTable, files_wanted: dict[Partition, int]) -> DataFrame:
-    """Give every output file a task of its own and deal a partition's rows evenly among its files.
+    def rewrite(folders: Sequence[_Folder]) -> Draft:
+        rows = table.read_folders([folder.name for folder in folders], added_columns=True)
+        return table.draft(rows.coalesce(files_wanted(folders)), as_arranged=True)
 
-    Rows are dealt by their place in the old files, which spreads copies and is the same on a retry.
-    """
-    plan, tasks = [], 0
-    for partition, files in files_wanted.items():
-        plan.append((list(partition), tasks, files))
-        tasks += files
-    slots = table.spark.createDataFrame(plan, "_partition array<string>, _first_task int, _files int")
-    partition_values = F.array(*(F.col(name).cast("string") for name in table.spec.partition_by))
-    placed = rows.withColumns(
-        {"_partition": partition_values, "_place": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
-    )
-    # `slots` has one row per partition folder, so it is no larger than the table's list of folders.
-    return (
-        null_safe_join(placed, F.broadcast(slots), ["_partition"])
-        .repartitionById(tasks, F.expr("cast(_first_task + pmod(_place, _files) AS int)"))
-        .drop("_partition", "_place", "_first_task", "_files")
-    )
+    crowded = {
+        partition: folders
+        for partition, folders in small.items()
+        if files_wanted(folders) < sum(folder.files for folder in folders)
+    }
+    if not crowded:
+        return 0
+    splits = {
+        "spark.sql.files.maxPartitionBytes": math.ceil(target_file_bytes / _SPLITS_PER_FILE),
+        "spark.sql.files.openCostInBytes": 0,
+    }
+    with session_defaults(table.spark, splits):
+        drafts = side_by_side(table.spark, {key: partial(rewrite, folders) for key, folders in crowded.items()})
+
+    replaced = {folder.name for folders in crowded.values() for folder in folders}
+    kept = [folder for folder in table.version(version).folders if folder not in replaced]
+    written = [folder for draft in drafts.values() for folder in draft.folders]
+    table.publish([*kept, *written], based_on=version, same_rows=True)
+    return sum(draft.row_count for draft in drafts.values())

@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillflow.operators.latest import keep_latest
 from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import VERSION
 from tillflow.scratch import Materializer, materialize
-from tillflow.sources.versioned import Partition, VersionedTable
+from tillflow.sources.versioned import Partition, VersionedTable, partition_of
 
 # Given the stored rows whose keys are updated, and the updates, the rows to store for those keys.
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -39,10 +39,12 @@ def merge_into(
     partition is part of the key. Repeating a numbered `batch` writes nothing but reports the same
     result, so that a job which failed after the merge can still finish its later steps.
     """
-    updates = keep(updates)
-    updated_keys = updates.select(*keys)
     base = table.version_before(batch)
+    if base == 0:
+        return _first_load(table, resolve(table.read(version=0), updates), batch)
 
+    updates = keep(updates)
+    updated_keys = updates.select(*keys)
     placed = updates.select(*table.spec.partition_by)
     if not set(table.spec.partition_by) <= set(keys):
         holders = null_safe_join(table.read(version=base), updated_keys, keys, "semi")
@@ -52,18 +54,39 @@ def merge_into(
     stored = table.read(version=base, partitions=partitions)
     before = null_safe_join(stored, updated_keys, keys, "semi")
     after = resolve(before, updates).select(*table.spec.columns)
-    untouched = null_safe_join(stored, updated_keys, keys, "anti")
-    table.replace_partitions(untouched.unionByName(after), partitions, batch)
+    table.replace_partitions(null_safe_join(stored, updated_keys, keys, "anti").unionByName(after), partitions, batch)
     return Merged(before, after, partitions)
 
 
 def upsert_latest(table: VersionedTable, cleaned: DataFrame, key: str, batch: int | None = None) -> Merged:
     """Merge a cleaned delivery into a silver table; a stored row only gives way to a later version.
 
-    Deliveries may therefore be merged in any order and any number of times.
+    Deliveries may therefore be merged in any order and any number of times. Rows that lose are dropped
+    before any partition is rewritten, so a repeated delivery costs one look at the stored keys.
     """
-
-    def later_version(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(delivered), [key], VERSION)
-
-    return merge_into(table, cleaned.select(*table.spec.columns), [key], later_version, batch)
+    base = table.version_before(batch)
+    if base == 0:
+        return _first_load(table, cleaned, batch)
+
+    columns, partition_by = list(table.spec.columns), table.spec.partition_by
+    delivered = materialize(cleaned.select(*columns))
+    rivals = (
+        table.read(version=base)
+        .join(delivered, key, "semi")
+        .select(key, F.struct(*VERSION).alias("_rival"), *(F.col(name).alias(f"_in_{name}") for name in partition_by))
+    )
+    is_later = F.col("_rival").isNull() | (F.struct(*VERSION) > F.col("_rival"))
+    winners = materialize(delivered.join(rivals, key, "left").where(is_later))
+    vacated = winners.where("_rival IS NOT NULL").select(*(f"_in_{name}" for name in partition_by))
+    partitions = table.partitions_in(winners.select(*partition_by).union(vacated))
+
+    stored, after = table.read(version=base, partitions=partitions), winners.select(*columns)
+    table.replace_partitions(stored.join(after, key, "anti").unionByName(after), partitions, batch)
+    return Merged(stored.join(after, key, "semi"), after, partitions)
+
+
+def _first_load(table: VersionedTable, rows: DataFrame, batch: int | None) -> Merged:
+    """The first batch is often a backfill and the largest of all; it has nothing to be compared with."""
+    table.overwrite(rows.select(*table.spec.columns), batch)
+    partitions = {partition_of(folder) for folder in table.version(1).folders}
+    return Merged(table.read(version=0), table.read(version=1), partitions)

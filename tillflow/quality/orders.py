@@ -153,7 +153,8 @@ def _with_spread_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(ranked_percentile(value, "0.5").cast(_EXACT_MEDIAN).alias(name), F.max("rows_total").alias("orders"))
     )
-    return lookup(rows, medians, "customer_id")
+    # Once stored, the few medians have a known size, and Spark sends them to the rows instead of the reverse.
+    return lookup(rows, materialize(medians), "customer_id")
 
 
 def status_transitions(records: DataFrame) -> DataFrame:

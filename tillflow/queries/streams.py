@@ -1,22 +1,27 @@
 """The streaming jobs, fed the export a year at a time and restarted from their checkpoint in between."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.queries.shop import RULES, START_OF_2024, START_OF_2025, Shop, new_layer, query
 from tillflow.schemas import ORDERS, TRACKED_ORDER_COLUMNS
 from tillflow.scratch import materialize
+from tillflow.session import side_by_side
 from tillflow.sources.deliveries import as_bronze
 from tillflow.streaming import lines, monitoring, orders
-from tillflow.streaming.inbox import Inbox, replay
-from tillflow.streaming.runner import StreamJob
+from tillflow.streaming.inbox import Inbox, replay, waves_starting
+
+_NEW_YEARS = (START_OF_2024, START_OF_2025)
+_WAVES = len(_NEW_YEARS) + 1
 
 
 @query
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders kept current from the stream of delivered records."""
-    inbox = Inbox(spark, "raw_orders")
+    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.live_orders(_order_records(inbox), new_layer(spark), RULES)
-    return _replay_by_year(job, data_dir, inbox).selectExpr(
+    return replay(job, [inbox], _WAVES).selectExpr(
         "order_id", *TRACKED_ORDER_COLUMNS, "is_high_value", "first_landed_at", "_landed_at AS last_landed_at"
     )
 
@@ -24,57 +29,60 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live monthly revenue in which a corrected order takes back what it contributed before."""
-    inbox = Inbox(spark, "raw_orders")
+    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.live_monthly_revenue(_order_records(inbox), new_layer(spark), RULES)
-    return _replay_by_year(job, data_dir, inbox)
+    return replay(job, [inbox], _WAVES)
 
 
 @query
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending or shipped orders about which nothing has been heard for two weeks."""
-    inbox = Inbox(spark, "raw_orders")
+    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.stalled_orders(_order_records(inbox), new_layer(spark), RULES)
-    return _replay_by_year(job, data_dir, inbox)
+    return replay(job, [inbox], _WAVES)
 
 
 @query
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and completeness of order deliveries in sliding 24-hour windows."""
-    inbox = Inbox(spark, "raw_orders")
+    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
     job = monitoring.arrival_windows(_order_records(inbox), new_layer(spark))
-    return _replay_by_year(job, data_dir, inbox)
+    return replay(job, [inbox], _WAVES)
 
 
 @query
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per high-value order amount, with the customer's contact details."""
-    inbox = Inbox(spark, "raw_orders")
-    customers = materialize(Shop(spark, data_dir).customers.select("customer_id", "email", "country_code"))
+    shop = Shop(spark, data_dir)
+    inbox = _yearly_inbox(shop, "raw_orders")
+    customers = materialize(shop.customers.select("customer_id", "email", "country_code"))
     job = monitoring.high_value_alerts(_order_records(inbox), customers, new_layer(spark), RULES)
-    return _replay_by_year(job, data_dir, inbox)
+    return replay(job, [inbox], _WAVES)
 
 
 @query
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records joined with the lines that landed within 24 hours of them, whichever came first."""
-    records, items = Inbox(spark, "raw_orders"), Inbox(spark, "order_items")
+    shop = Shop(spark, data_dir)
+    staging = {name: partial(_yearly_inbox, shop, name) for name in ("raw_orders", "order_items")}
+    records, items = side_by_side(spark, staging).values()
     job = lines.order_line_matches(_order_records(records), items.stream, new_layer(spark))
-    return _replay_by_year(job, data_dir, records, items)
+    return replay(job, [records, items], _WAVES)
 
 
 @query
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live monthly leaderboard of products from the stream of order lines."""
-    inbox = Inbox(spark, "order_items")
-    prices = materialize(Shop(spark, data_dir).products.select("product_id", "price"))
+    shop = Shop(spark, data_dir)
+    inbox = _yearly_inbox(shop, "order_items")
+    prices = materialize(shop.products.select("product_id", "price"))
     job = lines.product_leaderboard(inbox.stream, prices, new_layer(spark))
-    return _replay_by_year(job, data_dir, inbox)
+    return replay(job, [inbox], _WAVES)
 
 
-def _order_records(inbox: Inbox) -> DataFrame:
-    return as_bronze(inbox.stream, ORDERS.name)
+def _yearly_inbox(shop: Shop, table_name: str) -> Inbox:
+    return Inbox(shop, table_name, waves_starting(_NEW_YEARS))
 
 
-def _replay_by_year(job: StreamJob, data_dir: str, *inboxes: Inbox) -> DataFrame:
-    years = Shop(job.output.spark, data_dir).split_at(START_OF_2024, START_OF_2025)
-    return replay(job, inboxes, years)
+def _order_records(inbox: Inbox) -> DataFrame:
+    return as_bronze(inbox.stream, ORDERS.name)

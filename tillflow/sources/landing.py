@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.functions.times import utc_time
+from tillflow.operators.skew import spread
 from tillflow.schemas import SOURCES
 
+# Spark takes opening a file to cost as much as reading 4 MB. It would give a task only 32 deliveries of
+# a few kilobytes, and each such task would leave a tiny file in bronze.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
+
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _STAMPED_NAME = r"/([0-9]{8}T[0-9]{12})Z--([^/]*)\z"
 
@@ -42,7 +47,7 @@ def place_files(files: DataFrame, raw_location: str) -> None:
                 stream.write(content)
             system.move(draft, f"{folder}/{stamp}Z--{quote(file_path, safe='').replace('.', '%2E')}")
 
-    files.where(F.col("source_name").isin(*folders)).select(
+    spread(files.where(F.col("source_name").isin(*folders))).select(
         "source_name", F.date_format("landed_at", _STAMP_FORMAT), "file_path", F.col("content").cast("binary")
     ).foreachPartition(write)
 

@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -30,10 +31,17 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of one state of a table, and the number of the last batch that it includes."""
+    """One state of a table.
+
+    Attributes:
+        folders: The folders below `data` that hold its rows.
+        batch: The number of the last batch that it includes.
+        same_rows: Whether it only moves the rows of the version before it into other files.
+    """
 
     folders: Sequence[str] = ()
     batch: int = -1
+    same_rows: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,13 +89,17 @@ class VersionedTable(Table):
         """One version, or some partitions of it. The result is not affected by later writes."""
         folders = self.version(version).folders
         if partitions is not None:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
+            folders = self._folders_of(partitions, folders)
         return self.read_folders(folders, added_columns)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows in folders added after `version`: the new rows of a table that was only appended to."""
-        known = set(self.version(version).folders)
-        return self.read_folders([folder for folder in self.version().folders if folder not in known])
+    def written_since(self, version: int, *, until: int | None = None, added_columns: bool = False) -> DataFrame:
+        """The rows that later versions wrote, compactions aside: the new rows of an append-only table."""
+        until = self.latest_version() if until is None else until
+        written: list[str] = []
+        for earlier, later in pairwise(map(self.version, range(version, until + 1))):
+            if not later.same_rows:
+                written += sorted({*later.folders} - {*earlier.folders})
+        return self.read_folders(written, added_columns)
 
     def read_folders(self, folders: Sequence[str], added_columns: bool = False) -> DataFrame:
         if not folders:
@@ -114,7 +126,8 @@ class VersionedTable(Table):
         current = self.version(number)
         if batch is not None and batch <= current.batch:
             return 0
-        kept = [] if partitions is None else [f for f in current.folders if partition_of(f) not in partitions]
+        replaced = current.folders if partitions is None else self._folders_of(partitions, current.folders)
+        kept = sorted({*current.folders} - {*replaced})
         draft = self.draft(rows)
         self.publish([*kept, *draft.folders], based_on=number, batch=batch)
         return draft.row_count
@@ -127,18 +140,35 @@ class VersionedTable(Table):
         found = filesystem.find(self.spark, path + "/*=*" * depth) if row_count else []
         return Draft(["/".join(folder.split("/")[-depth - 1 :]) for folder in found], row_count)
 
-    def publish(self, folders: Sequence[str], based_on: int, batch: int | None = None) -> None:
+    def publish(self, folders: Sequence[str], based_on: int, batch: int | None = None, same_rows: bool = False) -> None:
         """Make `folders` the table. Fails if another version has followed `based_on` in the meantime."""
-        version = Version(folders, self.version(based_on).batch if batch is None else batch)
+        version = Version(folders, self.version(based_on).batch if batch is None else batch, same_rows)
         filesystem.publish_text(self.spark, self._version_file(based_on + 1), json.dumps(asdict(version)))
 
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which `rows` fall: one entry per folder, however many rows there are."""
         if not self.spec.partition_by:
-            return {()}
+            return set() if rows.isEmpty() else {()}
         values = rows.selectExpr(*(f"nullif(cast({name} AS string), '')" for name in self.spec.partition_by))
         return {tuple(row) for row in values.distinct().collect()}
 
+    def obsolete_folders(self, keep_versions: int) -> list[str]:
+        """The paths of the folders that only versions before the last `keep_versions` refer to.
+
+        They can be expired from storage once no reader and no downstream job is that far behind.
+        """
+        latest = self.latest_version()
+        first_kept = max(latest - max(keep_versions, 1), 0) + 1
+        old = {folder for number in range(1, first_kept) for folder in self.version(number).folders}
+        for number in range(first_kept, latest + 1):
+            old.difference_update(self.version(number).folders)
+        return [f"{self.path}/data/{folder}" for folder in sorted(old)]
+
+    def _folders_of(self, partitions: Collection[Partition], folders: Sequence[str]) -> list[str]:
+        if any(len(partition_of(folder)) != len(self.spec.partition_by) for folder in folders):
+            raise ValueError(f"{self.path} is not partitioned by {self.spec.partition_by}; overwrite it first.")
+        return [folder for folder in folders if partition_of(folder) in partitions]
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"
 

@@ -1,8 +1,10 @@
 """Replaying exported tables as streams, for backfills and restart drills."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.scratch import scratch_path
@@ -11,22 +13,36 @@ from tillflow.streaming.runner import StreamJob
 
 
 class Inbox:
-    """A new folder into which rows of one exported table are delivered and which is read as a stream."""
+    """A new folder that is read as a `stream` and receives the rows of one exported table in waves.
 
-    def __init__(self, spark: SparkSession, table_name: str):
-        self.table_name = table_name
-        self.folder = scratch_path(spark)
-        filesystem.make_folder(spark, self.folder)
-        self.stream = spark.readStream.schema(TABLE_SCHEMAS[table_name]).parquet(self.folder)
+    `wave` gives each row the number of its wave. All waves are written aside in a single pass over the
+    table, so that delivering one is only the move of a folder.
+    """
 
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder)
+    def __init__(self, export: Deliveries, table_name: str, wave: Column):
+        self._spark = export.spark
+        self._waiting, self._delivered = scratch_path(self._spark), scratch_path(self._spark)
+        export.table(table_name).withColumn("wave", wave).write.parquet(self._waiting, partitionBy="wave")
+        filesystem.make_folder(self._spark, self._delivered)
+        reader = self._spark.readStream.schema(TABLE_SCHEMAS[table_name])
+        self.stream = reader.parquet(self._delivered, recursiveFileLookup=True)
 
+    def deliver(self, wave: int) -> None:
+        """Let the stream see the rows of one wave, if it has any."""
+        folder = f"{self._waiting}/wave={wave}"
+        if filesystem.exists(self._spark, folder):
+            filesystem.move(self._spark, folder, f"{self._delivered}/{wave}")
 
-def replay(job: StreamJob, inboxes: Sequence[Inbox], waves: Sequence[Deliveries]) -> DataFrame:
+
+def waves_starting(days: Sequence[date]) -> Column:
+    """The wave of an exported row by its arrival: 0 before the first of `days`, and one more from each on."""
+    return sum(((F.col("landed_at").cast("date") >= day).cast("int") for day in days), F.lit(0))
+
+
+def replay(job: StreamJob, inboxes: Sequence[Inbox], waves: int) -> DataFrame:
     """Deliver the waves one by one, restarting `job` from its checkpoint for each; returns its output."""
-    for wave in waves:
+    for wave in range(waves):
         for inbox in inboxes:
-            inbox.deliver(wave.table(inbox.table_name))
+            inbox.deliver(wave)
         job.drain()
     return job.output.read()

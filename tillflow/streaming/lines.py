@@ -1,5 +1,7 @@
 """Live tables fed by the stream of order lines."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,8 @@ from tillflow.functions.times import MICROS_PER_HOUR, epoch_micros
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import null_safe_join
 from tillflow.plans.merge import merge_into
-from tillflow.schemas import TableSpec
+from tillflow.schemas import ORDER_ITEMS, TableSpec
 from tillflow.scratch import Materializer
-from tillflow.session import side_by_side
 from tillflow.sources.layer import Layer
 from tillflow.streaming.runner import StreamJob
 
@@ -50,6 +51,8 @@ ORDER_LINE_MATCHES = TableSpec(
 )
 
 _RECORD = ["order_id", "customer_id", "landed_at"]
+# With buckets this many times as wide as the reach, only a quarter of the records look into a second one.
+_BUCKET_REACHES = 8
 
 
 def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, places: int = 10) -> StreamJob:
@@ -92,30 +95,16 @@ def order_line_matches(records: DataFrame, items: DataFrame, layer: Layer, withi
     """
     arrivals = layer.versioned_table(ARRIVALS)
     matches = layer.versioned_table(ORDER_LINE_MATCHES)
-    reach = f"INTERVAL {within_hours:d} HOURS"
-    months_in_reach = (
-        f"sequence(trunc(landed_at - {reach}, 'month'), trunc(landed_at + {reach}, 'month'), INTERVAL 1 MONTH)"
-    )
+    reach = timedelta(hours=within_hours)
 
-    def append(arrived: DataFrame, batch: int, keep: Materializer) -> None:
-        arrived = keep(arrived)
-        landings = arrived.select("landed_at").distinct()
-        nearby = arrivals.partitions_in(landings.selectExpr(f"explode({months_in_reach}) AS landing_month"))
-        earlier = arrivals.read(version=arrivals.version_before(batch), partitions=nearby)
-
-        old_records, old_lines = earlier.where("NOT is_line"), earlier.where("is_line")
-        new_records = arrived.where("NOT is_line").distinct().join(old_records, _RECORD, "anti")
-        new_lines = arrived.where("is_line")
-        found = _pairs_within(new_records, old_lines.unionByName(new_lines), within_hours).unionByName(
-            _pairs_within(old_records, new_lines, within_hours)
-        )
-        side_by_side(
-            layer.spark,
-            {
-                "matches": lambda: matches.append(found, batch),
-                "arrivals": lambda: arrivals.append(new_records.unionByName(new_lines), batch),
-            },
-        )
+    def append(rows: DataFrame, batch: int, keep: Materializer) -> None:
+        before = arrivals.version_before(batch)
+        arrivals.append(rows, batch)
+        arrived = arrivals.written_since(before).withColumn("is_new", F.lit(True))
+        earlier = _within_reach(arrivals.read(version=before), arrived, reach)
+        nearby = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        distinct_records = nearby.where("NOT is_line").groupBy(*_RECORD).agg(F.every("is_new").alias("is_new"))
+        matches.append(_new_pairs(distinct_records, nearby.where("is_line"), within_hours), batch)
 
     both = (
         records.selectExpr("order_id", "customer_id", "_landed_at AS landed_at", "false AS is_line")
@@ -127,21 +116,39 @@ def order_line_matches(records: DataFrame, items: DataFrame, layer: Layer, withi
     return StreamJob(both.select(*ARRIVALS.columns), append, matches)
 
 
-def _pairs_within(records: DataFrame, lines: DataFrame, hours: int) -> DataFrame:
-    """Join on the order and on a time bucket, so that a busy order's rows only meet those near them."""
-    width = hours * MICROS_PER_HOUR
-    bucket = F.floor(F.col("micros") / width)
-    records = records.withColumn("micros", epoch_micros("landed_at")).select(
+def _within_reach(earlier: DataFrame, arrived: DataFrame, reach: timedelta) -> DataFrame:
+    """The earlier arrivals in the span of a batch or near it. Months outside that span are not read."""
+    first, last = arrived.select(F.min("landed_at") - reach, F.max("landed_at") + reach).first()
+    if first is None:
+        return earlier.where("false")
+    return earlier.where(F.col("landing_month").between(first.date().replace(day=1), last.date())).where(
+        f"landed_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+    )
+
+
+def _new_pairs(records: DataFrame, lines: DataFrame, hours: int) -> DataFrame:
+    """The matches of which at least one side `is_new`.
+
+    The join is on the order and on a time bucket, so that a busy order's rows only meet those near them.
+    """
+    reach = hours * MICROS_PER_HOUR
+
+    def bucket(shift: int = 0) -> Column:
+        return F.floor((epoch_micros("landed_at") + shift) / (_BUCKET_REACHES * reach))
+
+    records = records.select(
         "order_id",
         "customer_id",
         F.col("landed_at").alias("order_landed_at"),
-        F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket"),
+        F.col("is_new").alias("is_new_record"),
+        F.explode(F.sequence(bucket(-reach), bucket(reach))).alias("bucket"),
     )
-    lines = lines.withColumn("micros", epoch_micros("landed_at")).select(
-        "order_id", "product_id", "quantity", F.col("landed_at").alias("item_landed_at"), bucket.alias("bucket")
+    lines = lines.select(
+        *ORDER_ITEMS.columns, F.col("landed_at").alias("item_landed_at"), "is_new", bucket().alias("bucket")
     )
     return (
-        null_safe_join(lines, records, ["order_id", "bucket"])
+        null_safe_join(lines, records.hint("merge"), ["order_id", "bucket"])
+        .where("is_new OR is_new_record")
         .where(f"abs(item_landed_at - order_landed_at) <= INTERVAL {hours:d} HOURS")
         .select(*ORDER_LINE_MATCHES.columns)
     )

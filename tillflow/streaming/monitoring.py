@@ -64,19 +64,19 @@ def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, ru
     """Append one alert, with contact details from silver `customers`, per high-value order amount.
 
     A change of status repeats the amount and raises nothing, however much later it comes. A corrected
-    amount or customer raises a new alert. Alerts are never withdrawn.
+    amount or customer raises a new alert. Alerts are never withdrawn, so their table is all the memory
+    that the job needs. Unlike a streaming `dropDuplicates`, this merges copies before it shuffles them.
     """
     alerts = layer.versioned_table(HIGH_VALUE_ALERTS)
-    first_sightings = (
+    high_values = (
         records.where(is_complete(ORDERS))
         .select("order_id", "customer_id", parse_money(F.col("total_amount")).alias("total_amount"))
         .where(is_high_value(F.col("total_amount"), rules))
-        .dropDuplicates()
     )
     contacts = customers.select("customer_id", "email", "country_code")
 
     def append(sightings: DataFrame, batch: int, keep: Materializer) -> None:
-        # Joined outside the stateful query, where Spark can split the partition of a very busy customer.
-        alerts.append(lookup(keep(sightings), contacts, "customer_id"), batch)
+        unreported = sightings.distinct().join(alerts.read(), sightings.columns, "anti")
+        alerts.append(lookup(unreported, contacts, "customer_id"), batch)
 
-    return StreamJob(first_sightings, append, alerts)
+    return StreamJob(high_values, append, alerts)

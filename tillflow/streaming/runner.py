@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.scratch import Materializer, temporary_tables
+from tillflow.session import cores, session_defaults
+from tillflow.sources.landing import MANY_SMALL_FILES
 from tillflow.sources.versioned import VersionedTable
 
 # Called with a micro-batch, its number and a `materialize` whose tables last until the batch is done.
 BatchHandler = Callable[[DataFrame, int, Materializer], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -31,23 +32,28 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="5 minutes"`."""
-        spark = self.output.spark
         writer = self.stream.writeStream.foreachBatch(self._run_batch).outputMode("update")
         writer = writer.option("checkpointLocation", f"{self.output.path}/_checkpoint")
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # No row is ever too late here, so state only grows and belongs on disk rather than on the heap.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
+        with session_defaults(self.output.spark, self._settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def run(self, **trigger: str | bool) -> None:
+        """Start or resume the job and wait until it ends."""
+        with session_defaults(self.output.spark, self._settings()):
+            self.start(**trigger).awaitTermination()
 
     def drain(self) -> None:
         """Start or resume the job, process everything that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
+
+    def _settings(self) -> dict[str, str | int]:
+        return {
+            **MANY_SMALL_FILES,
+            # No row is ever too late here, so state only grows and belongs on disk rather than on the heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            # Spark would otherwise start a task per file just to look up the files of a batch.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.output.spark),
+        }
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with temporary_tables(self.output.spark) as keep:
