@@ -1,10 +1,15 @@
+import json
 import os
 from pathlib import Path
 
 import pytest
 
 from tests.exports import hostile_tables, write_export
+from tests.sample_shop import fill_raw_zone
+from tests.support import RULES
 from tillflow import Layer, build_session
+from tillflow.cli import main
+from tillflow.plans.refresh import run_all
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +21,10 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Spark otherwise keeps the plans of the last thousand queries on a heap of default size.
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny queries, whose time goes into planning and compiling.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )
@@ -55,6 +63,25 @@ def layer(spark, tmp_path):
     return Layer(spark, str(tmp_path / "layer"))
 
 
+@pytest.fixture
+def command(spark, tmp_path, capsys):
+    """Run a subcommand with the named locations below the test's folder and return its report."""
+
+    def run(name, locations, *options):
+        main([name, *(f"--{location}={tmp_path / location}" for location in locations.split()), *options])
+        return json.loads(capsys.readouterr().out or "null")
+
+    return run
+
+
+@pytest.fixture(scope="session")
+def lake(spark, tmp_path_factory):
+    """The layers of the sample shop after one full run, and the row counts that the run reported."""
+    root = tmp_path_factory.mktemp("lake")
+    layers = {name: Layer(spark, str(root / name)) for name in ("bronze", "silver", "gold")}
+    return {"counts": run_all(fill_raw_zone(root / "raw"), *layers.values(), RULES), **layers}
+
+
 @pytest.fixture(scope="session")
 def shop_export():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillflow import Rules
+from tillflow.functions.money import money_as_double
+from tillflow.queries.shop import without_audit
 from tillflow.schemas import ddl
 from tillflow.sources.deliveries import TABLE_SCHEMAS
 
@@ -36,6 +38,11 @@ def rows_of(result, *columns):
     return in_order(tuple(row) for row in (result.selectExpr(*columns) if columns else result).collect())
 
 
+def shown(table):
+    """The rows of a stored table as a dashboard would get them."""
+    return rows_of(money_as_double(without_audit(table)))
+
+
 def in_order(rows):
     def key(row):
         return [(value is None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
@@ -65,3 +72,8 @@ def executed_plan(result):
     """Run a query and return the plan that adaptive execution settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def interrupt(*args, **kwargs):
+    """Stands in for the step at which a test stops a job."""
+    raise InterruptedError

@@ -1,77 +1,18 @@
-"""The jobs on a shop small enough to work out by hand. Its customers and products are made up for the tests."""
+"""The batch jobs on the sample shop, against figures worked out by hand."""
 
-import json
 from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import RULES, rows_of
+from tests.support import RULES, rows_of, shown
 from tillflow import Layer, schemas
 from tillflow.analytics.revenue import headline_kpis
-from tillflow.cli import main
 from tillflow.functions.money import money_as_double
-from tillflow.plans.refresh import refresh_gold, refresh_order_lines, refresh_silver, run_all
+from tillflow.plans.refresh import refresh_gold, refresh_order_lines, refresh_silver
 from tillflow.plans.resume import RunJournal, attempt_run, refresh_stages
 from tillflow.plans.serve import create_views, register_in_catalog
 from tillflow.queries.runs import InterruptedRebuild, RunStopped
-from tillflow.queries.shop import without_audit
-
-# Customer, product, date, amount, status and quantity of ten sample orders.
-ORDERS = [
-    (101, 301, "2024-01-05", "1299.00", "completed", 2),
-    (102, 302, "2024-01-07", "549.50", "completed", 1),
-    (103, 303, "2024-01-10", "89.99", "shipped", 3),
-    (101, 304, "2024-01-15", "3499.00", "completed", 1),
-    (104, 301, "2024-01-18", "650.00", "cancelled", 1),
-    (105, 305, "2024-02-02", "129.00", "completed", 4),
-    (102, 306, "2024-02-10", "2199.00", "completed", 1),
-    (106, 302, "2024-02-14", "549.50", "shipped", 2),
-    (107, 307, "2024-02-20", "79.00", "completed", 5),
-    (108, 303, "2024-03-01", "89.99", "completed", 2),
-]
-PRICES = {301: 650, 302: 549.5, 303: 30, 304: 3499, 305: 37.5, 306: 2199, 307: "on request"}
-
-
-def fill_raw_zone(folder):
-    orders = [",".join(map(str, (number, *order))) for number, order in enumerate(ORDERS, start=1)]
-    customers = [f"{number}, Buyer{number}@Shop.test" for number in range(101, 109)]
-    products = [
-        {"product_id": number, "product_name": f"Item {number}", "category": "toys/games", "price": price}
-        for number, price in PRICES.items()
-    ]
-    contents = {
-        "orders": "\n".join([",".join(schemas.ORDERS.columns), *orders]),
-        "customers": "\n".join(["customer_id,email", *customers]),
-        "products": json.dumps(products, indent=2),
-    }
-    for source, content in contents.items():
-        (folder / source).mkdir(parents=True)
-        (folder / source / "first").write_text(content)
-    return str(folder)
-
-
-def shown(table):
-    return rows_of(money_as_double(without_audit(table)))
-
-
-@pytest.fixture(scope="module")
-def lake(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("lake")
-    layers = {name: Layer(spark, str(root / name)) for name in ("bronze", "silver", "gold")}
-    return {"counts": run_all(fill_raw_zone(root / "raw"), *layers.values(), RULES), **layers}
-
-
-@pytest.fixture
-def command(spark, tmp_path, capsys):
-    """Run a subcommand with the named locations below the test's folder and return its report."""
-
-    def run(name, locations, *options):
-        main([name, *(f"--{location}={tmp_path / location}" for location in locations.split()), *options])
-        return json.loads(capsys.readouterr().out or "null")
-
-    return run
 
 
 def test_row_counts_are_reported_per_layer(lake):
@@ -95,7 +36,7 @@ def test_dashboard_views(spark, lake):
         ("BRONZE", 6, 1587.48, 264.58, 1.0),
     ]
     assert shown(spark.table("vw_kpi_summary")) == [(9133.98, 10, 9, 682.21, 3499.00)]
-    ranking = spark.sql("SELECT int(product_id), revenue_rank FROM vw_top_products").collect()
+    ranking = spark.sql("SELECT int(right(product_id, 3)), revenue_rank FROM vw_top_products").collect()
     assert ranking == [(304, 1), (306, 2), (301, 3), (302, 4), (303, 5), (305, 5), (307, 7)]
 
 
@@ -105,19 +46,20 @@ def test_exact_kpis_count_each_customer_once(lake):
 
 def test_stored_rows(lake):
     orders = lake["silver"].read(schemas.SILVER_ORDERS)
-    assert rows_of(orders.where("is_high_value"), "order_id", "_line_no") == [("1", 1), ("4", 4), ("7", 7)]
+    high_values = rows_of(orders.where("is_high_value"), "order_id", "_line_no")
+    assert high_values == [("ORD-001", 1), ("ORD-004", 4), ("ORD-007", 7)]
     assert orders.dropna().count() == 10
 
     clv = lake["gold"].read(schemas.GOLD_CUSTOMER_CLV)
     first, last = date(2024, 1, 5), date(2024, 1, 15)
-    assert shown(clv)[0] == ("101", None, "buyer101@shop.test", "IN", 4798.0, 2, 2399.0, first, last, "SILVER")
+    assert shown(clv)[0] == ("CUST-101", None, "buyer101@shop.test", "IN", 4798.0, 2, 2399.0, first, last, "SILVER")
     assert clv.where("_gold_timestamp IS NULL").isEmpty()
 
 
 def test_cancelled_orders_can_be_left_out_of_gold(lake, layer):
     refresh_gold(lake["silver"], layer, replace(RULES, excluded_statuses=("CANCELLED",)))
     assert shown(layer.read(schemas.GOLD_MONTHLY_REVENUE))[0][:4] == ("2024", "01", 5437.49, 4)
-    assert rows_of(layer.read(schemas.GOLD_TOP_PRODUCTS).where("product_id = '301'"), "units_sold") == [(2,)]
+    assert rows_of(layer.read(schemas.GOLD_TOP_PRODUCTS).where("product_id = 'PROD-301'"), "units_sold") == [(2,)]
 
 
 def test_catalog_views_serve_other_sessions_and_follow_a_refresh(spark, lake, layer):
@@ -148,33 +90,3 @@ def test_a_resumed_run_keeps_finished_tables_and_replaces_unfinished_ones(spark,
     assert silver.read(schemas.SILVER_ORDERS).inputFiles() == silver_files
     assert all(shown(gold.read(spec)) == shown(lake["gold"].read(spec)) for spec in schemas.GOLD_TABLES)
     assert attempt_run([cleaning, aggregating], journal) == {}
-
-
-def test_running_twice_grows_bronze_only(spark, command, tmp_path):
-    fill_raw_zone(tmp_path / "raw")
-    (tmp_path / "raw" / "order_items").mkdir()
-    (tmp_path / "raw" / "order_items" / "first").write_text("order_id,product_id,quantity\n1,301,1\n1,301,1\n2,,1\n")
-    reports = [command("run", "raw bronze silver gold", "--as-of=2024-03-02") for _ in range(2)]
-
-    assert reports[0] == reports[1]
-    assert reports[1]["silver"]["order_items"] == 11
-    assert spark.read.parquet(str(tmp_path / "bronze" / "orders")).count() == 20
-    assert spark.read.parquet(str(tmp_path / "silver" / "orders")).agg(F.min("days_since_order")).first()[0] == 1
-    assert shown(spark.table("vw_kpi_summary"))[0][:2] == (10432.98, 11)
-
-
-def test_commands_one_layer_at_a_time(command, tmp_path):
-    fill_raw_zone(tmp_path / "raw")
-    assert command("ingest-new", "raw bronze") == {"orders": 10, "customers": 8, "products": 7}
-    (tmp_path / "raw" / "products" / "second").write_text('{"product_id": 308, "product_name": "New", "price": 1}')
-    assert command("ingest-new", "raw bronze") == {"orders": 0, "customers": 0, "products": 1}
-    assert command("compact", "bronze") == {"orders": 0, "customers": 0, "products": 8}
-    assert command("silver", "bronze silver", "--versioned")["products"] == 8
-    assert command("gold", "silver gold", "--exclude-status=cancelled")["customer_clv"] == 7
-    assert len(command("resume", "bronze silver gold journal")) == 7
-    assert command("resume", "bronze silver gold journal") == {}
-
-
-def test_query_command_writes_the_whole_result(spark, command, hostile_export, tmp_path):
-    command("query", "output", f"--data={hostile_export}", "raw_column_profile")
-    assert spark.read.parquet(str(tmp_path / "output")).count() == 19

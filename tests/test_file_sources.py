@@ -1,12 +1,14 @@
 """Reading delivered files. Their contents, damaged ones included, are made up for the tests."""
 
 import gzip
+import json
 import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from tests.sample_shop import deliver
 from tests.support import frame, rows_of
 from tillflow.plans.ingest import ingest
 from tillflow.quality.files import infer_column_types
@@ -17,18 +19,11 @@ from tillflow.sources.csv_files import read_csv_folder
 from tillflow.sources.json_files import read_json_folder
 
 
-def deliver(folder, **files):
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
-
-
 @pytest.mark.parametrize("whole_file_bytes", [10_000, 0])
 def test_csv_fields_follow_each_files_own_header(spark, tmp_path, whole_file_bytes):
     folder = deliver(
         tmp_path,
-        plain="﻿order_id,product_id,quantity\no1,p1,1\n\n  \no2\no3,p3,3,surplus\no4,p4,two",
+        plain="\ufefforder_id,product_id,quantity\no1,p1,1\n\n  \no2\no3,p3,3,surplus\no4,p4,two",
         swapped='\r\nquantity,note,order_id\r\n5,"a, b", o5 \r\n"",,"say ""o6"""\r\n',
         header_only="order_id,product_id,quantity\n",
         empty="",
@@ -105,6 +100,19 @@ def test_json_documents(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("damaged", ['[{"product_id": "p1"}, 3, {"product_id": "p2"}]', "[null]", "42", "{'a': 1}", "[\0\0"])
+def test_a_json_file_that_is_not_all_objects_gives_one_corrupt_row(spark, tmp_path, damaged):
+    records = read_json_folder(spark, deliver(tmp_path, file=damaged), PRODUCTS)
+    assert rows_of(records, *PRODUCTS.columns, "_corrupt_record") == [(None, None, None, None, damaged)]
+
+
+def test_a_json_file_larger_than_a_split_is_read_once(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    document = json.dumps([{"price": number} for number in range(1, 501)], indent=2)
+    records = read_json_folder(spark, deliver(tmp_path, file=f"\ufeff{document}"), PRODUCTS)
+    assert rows_of(records, "_line_no", "price") == [(number, str(number)) for number in range(1, 501)]
+
+
 def test_archived_files_are_placed_unchanged_and_placing_can_be_repeated(spark, hostile_export, tmp_path):
     shop = Shop(spark, hostile_export)
     raw = tmp_path / "raw zone"

@@ -1,13 +1,15 @@
 """Incremental gold must equal a full rebuild while rewriting only what a delivery touches."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
-from tests.support import RULES, bronze_records, frame, rows_of
+from tests.support import RULES, bronze_records, frame, interrupt, rows_of
 from tillflow import schemas
 from tillflow.layers import gold, silver
 from tillflow.plans import incremental
+from tillflow.plans.incremental import apply_delivery
 from tillflow.queries.shop import without_audit
 
 ORDERS = [
@@ -28,19 +30,17 @@ LINES = [["moved", "reassigned", "untouched", "called_off", "late"], ["moved", "
 
 
 @pytest.mark.parametrize("excluded_statuses", [(), ("CANCELLED",)])
-def test_a_delivery_that_is_posted_twice_equals_a_rebuild(spark, layer, excluded_statuses):
+def test_a_delivery_that_fails_midway_and_is_repeated_equals_a_rebuild(spark, layer, monkeypatch, excluded_statuses):
     rules = replace(RULES, excluded_statuses=excluded_statuses)
     records = bronze_records(spark, schemas.ORDERS, ORDERS[0] + ORDERS[1])
     orders = [silver.clean_orders(records.where(part), rules) for part in ("_line_no <= 4", "_line_no > 4")]
     items = [frame(spark, [(order_id,) for order_id in lines], "order_id string") for lines in LINES]
     customers = silver.clean_customers(bronze_records(spark, schemas.CUSTOMERS, []), rules)
-    specs = (incremental.ORDER_LEDGER, schemas.GOLD_MONTHLY_REVENUE, schemas.GOLD_CUSTOMER_CLV)
-    ledger, monthly, clv = map(layer.versioned_table, specs)
+    monthly, clv = map(layer.versioned_table, (schemas.GOLD_MONTHLY_REVENUE, schemas.GOLD_CUSTOMER_CLV))
 
     def post(batch):
-        posted = incremental.post_delivery(ledger, orders[batch], items[batch], batch)
-        incremental.update_monthly_revenue(monthly, ledger, posted, rules)
-        incremental.update_customer_clv(clv, ledger, posted, customers, customers, rules)
+        delivery = SimpleNamespace(orders=orders[batch], items=items[batch], customers=customers)
+        apply_delivery(layer, delivery, batch, rules)
 
     def untouched_files():
         return monthly.read(partitions={("2024", "05")}).inputFiles(), clv.read(partitions={("PLATINUM",)}).inputFiles()
@@ -48,14 +48,18 @@ def test_a_delivery_that_is_posted_twice_equals_a_rebuild(spark, layer, excluded
     post(0)
     assert rows_of(monthly.read(), "order_month") == [("01",), ("02",), ("05",), (None,)]
     files_before = untouched_files()
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(incremental, "customer_clv", interrupt)
+        post(1)
     post(1)
     post(1)
 
     assert rows_of(monthly.read(), "order_month") == [("02",), ("03",), ("04",), ("05",)]
-    assert rows_of(clv.read(), "customer_id", "clv_segment") == [("ann", "SILVER"), ("cy", "PLATINUM"), ("dee", "BRONZE")]
+    segments = dict(rows_of(clv.read(), "customer_id", "clv_segment"))
+    assert segments == {"ann": "SILVER", "cy": "PLATINUM", "dee": "BRONZE"} and clv.read().count() == 3
     assert untouched_files() == files_before
 
-    all_orders = silver.clean_orders(records, rules)
-    sold = gold.sold_orders(gold.without_statuses(items[0].union(items[1]), all_orders, excluded_statuses), all_orders)
+    everything = SimpleNamespace(orders=silver.clean_orders(records, rules), items=items[0].union(items[1]))
+    sold = gold.sold_orders(gold.counted_lines(everything, rules), everything.orders)
     assert rows_of(without_audit(monthly.read())) == rows_of(without_audit(gold.monthly_revenue(sold)))
     assert rows_of(without_audit(clv.read())) == rows_of(without_audit(gold.customer_clv(sold, customers, rules)))

@@ -11,23 +11,10 @@ from tillflow.functions.money import money_as_double
 from tillflow.queries.crosscheck import duckdb_sql
 from tillflow.queries.shop import Shop
 from tillflow.schemas import ORDERS
-from tillflow.sources.deliveries import as_bronze
 from tillflow.sources.versioned import VersionedTable
-from tillflow.streaming import lines, monitoring, orders
 from tillflow.streaming.inbox import Inbox
 from tillflow.streaming.ingest import ingest_new_files
-
-JOBS = {
-    "stream_silver_orders": lambda shop, records, items, layer: orders.live_orders(records, layer, RULES),
-    "stream_monthly_revenue": lambda shop, records, items, layer: orders.live_monthly_revenue(records, layer, RULES),
-    "stream_stalled_orders": lambda shop, records, items, layer: orders.stalled_orders(records, layer, RULES),
-    "stream_arrival_windows": lambda shop, records, items, layer: monitoring.arrival_windows(records, layer),
-    "stream_high_value_alerts": lambda shop, records, items, layer: monitoring.high_value_alerts(
-        records, shop.customers, layer, RULES
-    ),
-    "stream_order_item_match": lambda shop, records, items, layer: lines.order_line_matches(records, items, layer),
-    "stream_top_products": lambda shop, records, items, layer: lines.product_leaderboard(items, shop.products, layer),
-}
+from tillflow.streaming.jobs import LIVE_JOBS, Feeds
 
 
 def drain_and_crash(job, monkeypatch):
@@ -45,11 +32,11 @@ def drain_and_crash(job, monkeypatch):
         job.drain()
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", LIVE_JOBS)
 def test_shuffled_batches_and_a_crash_give_the_batch_answer(spark, hostile_export, layer, monkeypatch, name):
     shop = Shop(spark, hostile_export)
     inboxes = [Inbox(shop, table, F.expr("_metadata.row_index % 3")) for table in ("raw_orders", "order_items")]
-    job = JOBS[name](shop, as_bronze(inboxes[0].stream, ORDERS.name), inboxes[1].stream, layer)
+    job = LIVE_JOBS[name](Feeds(lambda: inboxes[0].stream, lambda: inboxes[1].stream, shop, RULES), layer)
 
     for wave in range(3):
         for inbox in inboxes:
@@ -63,6 +50,8 @@ def test_shuffled_batches_and_a_crash_give_the_batch_answer(spark, hostile_expor
 
     expected = duckdb_over(hostile_export).sql(duckdb_sql(name))
     result = job.output.read().withColumnRenamed("_landed_at", "last_landed_at")
+    if "is_stalled" in result.columns:
+        result = result.where("is_stalled")
     assert_same_rows(rows_of(money_as_double(result), *expected.columns), expected.fetchall())
 
 

@@ -11,17 +11,22 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, interrupt, rows_of
 from tillflow.plans.compaction import compact
 from tillflow.plans.merge import merge_into
 from tillflow.plans.publish import release
+from tillflow.plans.refresh import Rebuild
 from tillflow.schemas import TableSpec
 from tillflow.sources.versioned import VersionedTable
 
-SPEC = TableSpec("things", {"id": "int", "part": "string", "value": "int"}, partition_by=("part",))
+SPEC = TableSpec("things", {"id": "int", "part": "string", "value": "int"}, key=("id",), partition_by=("part",))
 SCHEMA = "id int, part string, value int"
 
 
+def release_of(contents):
+    return release([Rebuild(table, lambda rows=rows: rows) for table, rows in contents])
+
+
 @pytest.mark.parametrize("versioned", [False, True])
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_partition_values_survive_and_old_partitions_do_not(spark, layer, versioned, file_format):
@@ -83,7 +88,7 @@ def test_a_second_writer_cannot_replace_a_version(spark, layer):
     slow_writer = table.draft(frame(spark, [(1, "a", 1)], SCHEMA))
     table.overwrite(frame(spark, [(2, "a", 2)], SCHEMA))
     with pytest.raises(FileExistsError):
-        table.publish(slow_writer.folders, based_on=0)
+        table.publish([slow_writer], based_on=0)
     assert rows_of(table.read()) == [(2, "a", 2)]
 
 
@@ -94,7 +99,7 @@ def test_a_merge_moves_and_deletes_rows_and_leaves_other_files_alone(spark, laye
     updates = frame(spark, [(1, "d", 10), (2, "b", None), (None, "b", 50), (6, None, 60)], SCHEMA)
 
     for _ in range(2):
-        merged = merge_into(table, updates, ["id"], lambda _, new: new.where("value IS NOT NULL"), batch=0)
+        merged = merge_into(table, updates, lambda _, new: new.where("value IS NOT NULL"), batch=0)
         assert merged.partitions == {("a",), ("b",), ("d",), (None,)}
         assert rows_of(merged.before, "value") == [(1,), (2,), (5,)]
 
@@ -104,17 +109,24 @@ def test_a_merge_moves_and_deletes_rows_and_leaves_other_files_alone(spark, laye
     assert not any("part=a" in file for file in table.read().inputFiles())
 
 
+def test_a_merge_keeps_the_added_columns_of_rows_that_it_only_carries_over(spark, layer):
+    table = layer.versioned_table(SPEC)
+    table.overwrite(frame(spark, [(1, "a", 1, "kept")], f"{SCHEMA}, extra string"))
+    merge_into(table, frame(spark, [(2, "a", 2)], SCHEMA), lambda _, new: new)
+    assert rows_of(table.read(added_columns=True)) == [(1, "a", 1, "kept"), (2, "a", 2, None)]
+
+
 def test_a_failed_write_or_audit_releases_nothing(spark, layer):
     tables = [layer.versioned_table(replace(SPEC, name=name)) for name in ("first", "second")]
     old, new = (frame(spark, [(1, "a", value)], SCHEMA) for value in (1, 2))
-    with release([(table, old) for table in tables]):
+    with release_of([(table, old) for table in tables]):
         pass
 
     failing = spark.range(9).selectExpr("id", "'a' AS part", "if(id = 8, raise_error('lost'), 1) AS value")
-    with pytest.raises((Py4JJavaError, PySparkException)), release(list(zip(tables, (new, failing)))):
+    with pytest.raises((Py4JJavaError, PySparkException)), release_of(zip(tables, (new, failing))):
         pass
-    with pytest.raises(AssertionError), release([(table, new) for table in tables]) as drafts:
-        assert drafts["second"].where("value > 1").isEmpty()
+    with pytest.raises(AssertionError), release_of([(table, new) for table in tables]) as pending:
+        assert pending.rows["second"].where("value > 1").isEmpty()
 
     assert [rows_of(table.read()) for table in tables] == [[(1, "a", 1)]] * 2
 
@@ -124,7 +136,7 @@ def test_a_reader_never_sees_a_mix_of_two_releases(spark, layer):
     finished = threading.Event()
 
     def publish(value):
-        with release([(table, spark.range(60).selectExpr("id", "string(id % 6) AS part", f"{value} AS value"))]):
+        with release_of([(table, spark.range(60).selectExpr("id", "string(id % 6) AS part", f"{value} AS value"))]):
             pass
 
     def watch():
@@ -169,11 +181,8 @@ def test_a_compaction_that_stops_before_its_last_step_loses_nothing(spark, layer
     for _ in range(2):
         table.append(frame(spark, rows, SCHEMA))
 
-    def stop(*args, **kwargs):
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(table, "publish", stop)
+        patched.setattr(table, "publish", interrupt)
         compact(table)
     assert rows_of(table.read()) == in_order(rows * 2)
     assert compact(table) == 4

@@ -15,14 +15,14 @@ from tillflow.session import cores
 
 
 def basket_members(items: DataFrame) -> DataFrame:
-    """The distinct (basket, item) rows of the order lines, materialized because they are read repeatedly."""
-    return materialize(items.select("order_id", "product_id").toDF("basket", "item").dropna().distinct())
+    """The (basket, item) rows of the order lines that name both. A product may repeat within a basket."""
+    return items.select("order_id", "product_id").toDF("basket", "item").dropna()
 
 
 def bought_together(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Product pairs that share at least `min_baskets` baskets, with confidence both ways and lift."""
     members = basket_members(items)
-    support = members.groupBy("item").count()
+    support = members.groupBy("item").agg(F.count_distinct("basket"))
     all_baskets = members.select(F.count_distinct("basket")).scalar()
     pairs = frequent_pairs(members, min_baskets)
     for item in PAIR:
@@ -48,15 +48,15 @@ def product_centrality(
 def bundle_candidates(items: DataFrame, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 5) -> DataFrame:
     """All product sets found in at least `min_support` of the baskets and in at least `min_baskets`.
 
-    Rare products are removed before baskets are assembled. No more than the mean basket size divided
-    by `min_support` products can be frequent, which bounds even a basket that holds the whole catalog.
+    Products with too few lines are removed before baskets are assembled. No more than the mean lines per
+    basket divided by `min_support` can remain, which bounds even a basket that holds the whole catalog.
     """
     members = basket_members(items)
     all_baskets = members.select("basket").distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets * min_support))
-    frequent = members.groupBy("item").count().where(F.col("count") >= threshold)
+    frequent = materialize(members.groupBy("item").count().where(F.col("count") >= threshold))
     baskets = materialize(
-        lookup(members, frequent, "item", "semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
+        lookup(members, frequent, "item", "semi").groupBy("basket").agg(F.collect_set("item").alias("items"))
     )
     # FP-growth rounds support times baskets up; aiming half a basket low keeps float error out of it.
     support = (threshold - 0.5) / max(baskets.count(), threshold)

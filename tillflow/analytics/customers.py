@@ -80,6 +80,29 @@ def retention_by_cohort(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_buyer_type(orders: DataFrame, lapse_months: int = 6) -> DataFrame:
+    """Each month's buyers, orders and revenue, split by how long ago the buyer last ordered.
+
+    A buyer is 'new' in their first month, 'reactivated' if the previous order lies more than
+    `lapse_months` calendar months back, and otherwise 'returning'.
+    """
+    previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    away = F.months_between("month_start", previous)
+    buyer_type = F.when(previous.isNull(), "new").when(away > lapse_months, "reactivated").otherwise("returning")
+    return (
+        dated(orders)
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("spend"))
+        .withColumn("buyer_type", buyer_type)
+        .groupBy("month_start", "buyer_type")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.sum("orders").alias("order_count"),
+            sum_or_zero("spend").alias("revenue"),
+        )
+    )
+
+
 def rfm_scores(orders: DataFrame, rules: Rules, grades: int = 5) -> DataFrame:
     """Score buyers from 1 to `grades` on recency, frequency and spend by the share who are strictly worse.
 

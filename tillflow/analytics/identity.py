@@ -9,9 +9,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.classes import clv_segment
 from tillflow.functions.text import words
 from tillflow.operators.graph import connected_components
 from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.rules import Rules
 from tillflow.scratch import materialize
 
 # An email or phone held by more accounts than this is a placeholder, not a person's.
@@ -43,6 +45,26 @@ def shared_contact_clusters(customers: DataFrame, max_sharers: int = MAX_SHARERS
     )
 
 
+def value_per_person(orders: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
+    """Lifetime value and segment of every buyer, with accounts that share contact details taken together.
+
+    `best_account_segment` is the segment of the person's most valuable account alone. Where it is lower
+    than `clv_segment`, a view by account undervalues them. An unknown account is a person of its own.
+    """
+    accounts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("total_amount").alias("value"))
+    return (
+        accounts.join(shared_contact_clusters(customers), "customer_id", "left")
+        .groupBy(F.coalesce("cluster_id", "customer_id").alias("person_id"))
+        .agg(
+            F.count("*").alias("buying_accounts"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("value").alias("lifetime_value"),
+            clv_segment(F.sum("value"), rules).alias("clv_segment"),
+            clv_segment(F.max("value"), rules).alias("best_account_segment"),
+        )
+    )
+
+
 def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Link accounts that are alike in at least two of name, email and phone.
 
@@ -70,7 +92,8 @@ def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> Da
     )
     people = connected_components(links.select("customer_id", "matched_customer_id")).toDF("customer_id", "person_id")
     other_forms = forms.toDF(*(f"matched_{name}" for name in forms.columns))
-    return lookup(links.join(people, "customer_id").join(forms, "customer_id"), other_forms, "matched_customer_id").select(
+    described = links.join(people, "customer_id").join(forms, "customer_id")
+    return lookup(described, other_forms, "matched_customer_id").select(
         "customer_id",
         "matched_customer_id",
         "person_id",

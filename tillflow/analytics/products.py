@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.analytics.sales import at_list_price, product_revenue, units_by_period
 from tillflow.functions.parsing import parse_money
+from tillflow.functions.text import empty_as_null
 from tillflow.layers.silver import is_complete
 from tillflow.operators.cumulative import running_totals
 from tillflow.operators.latest import keep_latest
@@ -57,6 +58,33 @@ def monthly_category_growth(items: DataFrame, orders: DataFrame, products: DataF
     return monthly.withColumns({"mom_growth_pct": growth_over(1), "yoy_growth_pct": growth_over(12)})
 
 
+def return_rates(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and price tier, the share of the ordered value that was cancelled and that was returned.
+
+    The gold tables count both as revenue, so this shows where they flatter most.
+    """
+    ordered = items.where("quantity > 0").select("order_id", "product_id", "quantity")
+    units = (
+        lookup(ordered, orders.select("order_id", "status"), "order_id", "inner")
+        .groupBy("product_id")
+        .agg(
+            F.expr("sum(quantity) AS ordered"),
+            F.expr("sum(if(status = 'CANCELLED', quantity, 0)) AS cancelled"),
+            F.expr("sum(if(status = 'RETURNED', quantity, 0)) AS returned"),
+        )
+    )
+    return (
+        units.join(products.where("price > 0"), "product_id")
+        .groupBy(empty_as_null("category").alias("category"), "price_tier")
+        .agg(
+            F.expr("sum(ordered) AS units_ordered"),
+            F.expr("sum(ordered * price) AS ordered_value"),
+            F.expr("double(sum(cancelled * price)) / double(sum(ordered * price)) AS cancelled_share"),
+            F.expr("double(sum(returned * price)) / double(sum(ordered * price)) AS returned_share"),
+        )
+    )
+
+
 def abc_classes(items: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank all products with positive revenue and class them by the share that the better ones hold."""
     earners = product_revenue(items, products).where("product_revenue > 0").select("product_id", "product_revenue")

@@ -2,47 +2,50 @@
 
 import argparse
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.plans import refresh
+from tillflow.plans import refresh, update
 from tillflow.plans.compaction import compact
-from tillflow.plans.ingest import delivered_sources, ingest
+from tillflow.plans.ingest import ingest
+from tillflow.plans.publish import publish_gold
+from tillflow.plans.reports import REPORTS, run_report
 from tillflow.plans.resume import RunJournal, attempt_run, refresh_stages
 from tillflow.plans.serve import register_in_catalog
 from tillflow.queries.catalog import all_queries
 from tillflow.rules import Rules
-from tillflow.schemas import ORDER_ITEMS, SOURCES
+from tillflow.schemas import ORDER_ITEMS, ORDERS, SOURCES, TableSpec
 from tillflow.session import build_session
 from tillflow.sources.layer import Layer
-from tillflow.streaming.ingest import ingest_new_files
+from tillflow.sources.versioned import VersionedTable
+from tillflow.streaming.jobs import LIVE_JOBS, Feeds
 
 Arguments = argparse.Namespace
 
 
 def run_command(spark: SparkSession, args: Arguments) -> object:
-    """Ingest the raw zone, then rebuild silver and gold."""
+    """Ingest the whole raw zone, then rebuild silver and gold."""
     layers = _layers(spark, args, "bronze", "silver", "gold")
     return refresh.run_all(args.raw, *layers, _rules(args), args.keep_added_columns)
 
 
+def update_command(spark: SparkSession, args: Arguments) -> object:
+    """Load and clean only the new files, then release audited gold tables."""
+    layers = _layers(spark, args, "bronze", "silver", "gold")
+    return update.update_all(args.raw, *layers, _rules(args), args.keep_added_columns)
+
+
 def ingest_command(spark: SparkSession, args: Arguments) -> object:
     """Append every file in the raw zone to bronze."""
     return ingest(args.raw, *_layers(spark, args, "bronze"), keep_added_columns=args.keep_added_columns)
 
 
 def ingest_new_command(spark: SparkSession, args: Arguments) -> object:
-    """Append the files that no earlier run of this command has loaded."""
-    (bronze,) = _layers(spark, args, "bronze")
-    counts = {}
-    for source in delivered_sources(spark, args.raw):
-        job = ingest_new_files(args.raw, bronze, source, args.keep_added_columns)
-        before = job.output.latest_version()
-        job.drain()
-        counts[source.name] = job.output.written_since(before).count()
-    return counts
+    """Append the files that no earlier run of this command or of `update` has loaded."""
+    return update.update_bronze(args.raw, *_layers(spark, args, "bronze"), args.keep_added_columns)
 
 
 def silver_command(spark: SparkSession, args: Arguments) -> object:
@@ -56,6 +59,12 @@ def gold_command(spark: SparkSession, args: Arguments) -> object:
     return refresh.refresh_gold(*_layers(spark, args, "silver", "gold"), _rules(args))
 
 
+def publish_command(spark: SparkSession, args: Arguments) -> object:
+    """Rebuild the gold tables aside and switch readers over if they pass the audit."""
+    silver, gold = _layers(spark, args, "silver", "gold")
+    return publish_gold(refresh.StoredSilver(silver), gold, _rules(args))
+
+
 def resume_command(spark: SparkSession, args: Arguments) -> object:
     """Rebuild silver and gold, skipping the tables that the journal lists as finished."""
     bronze, silver, gold = _layers(spark, args, "bronze", "silver", "gold")
@@ -64,6 +73,18 @@ def resume_command(spark: SparkSession, args: Arguments) -> object:
     return attempt_run([cleaning, bridging, aggregating], RunJournal(spark, args.journal))
 
 
+def live_command(spark: SparkSession, args: Arguments) -> object:
+    """Bring a live table up to date with plain bronze tables, once or at an interval."""
+    bronze, silver, live = _layers(spark, args, "bronze", "silver", "live")
+    records, items = (bronze.table(source.bronze).read_stream for source in (ORDERS, ORDER_ITEMS))
+    job = LIVE_JOBS[args.name](Feeds(records, items, refresh.StoredSilver(silver), _rules(args)), live)
+    if args.every:
+        job.run(processingTime=args.every)
+    else:
+        job.drain()
+    return {job.output.spec.name: job.output.read().count()}
+
+
 def compact_command(spark: SparkSession, args: Arguments) -> object:
     """Rewrite the small files of the versioned bronze tables."""
     (bronze,) = _layers(spark, args, "bronze")
@@ -71,49 +92,72 @@ def compact_command(spark: SparkSession, args: Arguments) -> object:
     return {table.spec.name: compact(table, args.target_mb * 2**20) for table in tables if table.exists()}
 
 
+def versions_command(spark: SparkSession, args: Arguments) -> object:
+    """Show a table's latest version and the folders that its recent versions no longer need."""
+    table = _versioned_table(spark, args.table)
+    return {"latest_version": table.latest_version(), "obsolete_folders": table.obsolete_folders(args.keep)}
+
+
+def restore_command(spark: SparkSession, args: Arguments) -> object:
+    """Publish an earlier version of a table again."""
+    table = _versioned_table(spark, args.table)
+    table.restore(args.version)
+    return {"latest_version": table.latest_version()}
+
+
 def register_command(spark: SparkSession, args: Arguments) -> object:
-    """Register the gold tables and the dashboard views in the catalog."""
+    """Register plain gold tables and the dashboard views in the catalog."""
     return register_in_catalog(*_layers(spark, args, "gold"), args.database)
 
 
+def report_command(spark: SparkSession, args: Arguments) -> None:
+    """Run a report, quality check or model on the stored layers."""
+    _hand_over(run_report(args.name, *_layers(spark, args, "bronze", "silver"), _rules(args)), args)
+
+
 def query_command(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on an export, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.save(args.output, args.format)
-    else:
-        result.show(truncate=40)
+    """Run a ready-made query on an export."""
+    _hand_over(all_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description="Sales analytics for an online shop.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, handler: Callable, *locations: str) -> argparse.ArgumentParser:
+    def add(name: str, handler: Callable, *locations: str, names: Iterable[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler, versioned=False)
+        if names:
+            command.add_argument("name", choices=sorted(names), metavar="NAME", help="one of: %(choices)s")
         for location in locations:
             command.add_argument(f"--{location}", required=True, metavar="PATH")
         command.add_argument("--format", default="parquet", help="table format (default: parquet)")
         return command
 
     run = add("run", run_command, "raw", "bronze", "silver", "gold")
+    update_all = add("update", update_command, "raw", "bronze", "silver", "gold")
     ingest_all = add("ingest", ingest_command, "raw", "bronze")
     ingest_new = add("ingest-new", ingest_new_command, "raw", "bronze")
     silver = add("silver", silver_command, "bronze", "silver")
     gold = add("gold", gold_command, "silver", "gold")
+    publish = add("publish", publish_command, "silver", "gold")
     resume = add("resume", resume_command, "bronze", "silver", "gold", "journal")
+    live = add("live", live_command, "bronze", "silver", "live", names=LIVE_JOBS)
+    live.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or the like')
     add("compact", compact_command, "bronze").add_argument("--target-mb", type=int, default=128)
+    add("versions", versions_command, "table").add_argument("--keep", type=int, default=10, metavar="VERSIONS")
+    add("restore", restore_command, "table").add_argument("--version", type=int, required=True)
     add("register", register_command, "gold").add_argument("--database", default="gold")
-    query = add("query", query_command, "data")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
+    report = add("report", report_command, "bronze", "silver", names=REPORTS)
+    query = add("query", query_command, "data", names=all_queries())
 
-    for command in (run, ingest_all, ingest_new):
+    for command in (report, query):
+        command.add_argument("--output", metavar="PATH", help="a new folder for the whole result; else show its start")
+    for command in (run, update_all, ingest_all, ingest_new):
         command.add_argument("--keep-added-columns", action="store_true", help="store undeclared fields as text")
     for command in (run, ingest_all, silver, gold, resume):
         command.add_argument("--versioned", action="store_true", help="create tables that keep their versions")
-    for command in (run, silver, gold, resume):
+    for command in (run, update_all, silver, gold, publish, resume, live, report):
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
         command.add_argument("--high-value-limit", type=int, default=Rules.high_value_limit)
         command.add_argument("--exclude-status", action="append", default=[], type=str.upper, metavar="STATUS")
@@ -122,6 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillflow").setLevel(logging.INFO)
     report = args.handler(build_session(), args)
     if report is not None:
         print(json.dumps(report))
@@ -133,3 +179,15 @@ def _layers(spark: SparkSession, args: Arguments, *names: str) -> list[Layer]:
 
 def _rules(args: Arguments) -> Rules:
     return Rules(args.as_of, args.high_value_limit, excluded_statuses=tuple(args.exclude_status))
+
+
+def _versioned_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table of unknown columns, for commands that only look at its versions."""
+    return VersionedTable(spark, path.rstrip("/"), TableSpec(path, {}))
+
+
+def _hand_over(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.save(args.output, args.format)
+    else:
+        result.show(truncate=40)

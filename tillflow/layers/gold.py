@@ -7,18 +7,18 @@ They equal aggregates of `enriched_lines` but do not build it. Silver keys are u
 sums its lines first and joins only the tables it needs, one row per key, which no hot key can skew.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.money import rounded_ratio
 from tillflow.functions.text import empty_as_null
+from tillflow.layers.silver import SilverTables
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import lookup, null_safe_join
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH, ORDER_ITEMS
+from tillflow.scratch import materialize
 
 TOP_PRODUCT_PLACES = 50
 
@@ -28,24 +28,28 @@ _PRODUCT_FIELDS = ("product_name", "category", "price", "price_tier")
 
 _LINE_REVENUE = "sum(total_amount * line_count)"
 _PRICED_LINES = "sum(nvl2(total_amount, line_count, 0))"
-_IDENTIFIED_LINES = "sum(nvl2(order_id, line_count, 0))"
+_IDENTIFIED_LINES = "sum(if(has_id, line_count, 0))"
 
 
 def enriched_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line with its order, customer and product; a side without a match is all null."""
-    # Customers are joined to orders rather than to the more numerous lines.
+    # Customers are joined to orders rather than to the more numerous lines, and the result is joined
+    # last, so that its many columns are never shuffled once per line.
     buyers = lookup(
         orders.select("order_id", *_ORDER_FIELDS), customers.select("customer_id", *_CUSTOMER_FIELDS), "customer_id"
     )
-    lines = lookup(items.select(*ORDER_ITEMS.columns), buyers, "order_id")
-    return lookup(lines, products.select("product_id", *_PRODUCT_FIELDS), "product_id")
+    goods = lookup(items.select(*ORDER_ITEMS.columns), products.select("product_id", *_PRODUCT_FIELDS), "product_id")
+    return lookup(goods, buyers, "order_id").select(
+        *ORDER_ITEMS.columns, *_ORDER_FIELDS, *_CUSTOMER_FIELDS, *_PRODUCT_FIELDS
+    )
 
 
-def without_statuses(items: DataFrame, orders: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """The lines that do not belong to an order with one of `statuses`, such as CANCELLED."""
-    if not statuses:
-        return items
-    return lookup(items, orders.where(F.col("status").isin(*statuses)).select("order_id"), "order_id", "anti")
+def counted_lines(silver: SilverTables, rules: Rules) -> DataFrame:
+    """The lines that count towards gold: all but those of orders with an excluded status."""
+    if not rules.excluded_statuses:
+        return silver.items
+    excluded = silver.orders.where(F.col("status").isin(*rules.excluded_statuses))
+    return lookup(silver.items, excluded.select("order_id"), "order_id", "anti")
 
 
 def count_lines(items: DataFrame) -> DataFrame:
@@ -54,8 +58,15 @@ def count_lines(items: DataFrame) -> DataFrame:
 
 
 def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order_id on a line, with its `line_count` and, if the order is known, its columns."""
-    return count_lines(items).join(orders, "order_id", "left")
+    """One row per order_id on a line, with its `line_count` and, if the order is known, its figures."""
+    return as_sold(count_lines(items).join(orders, "order_id", "left"))
+
+
+def as_sold(counted_orders: DataFrame) -> DataFrame:
+    """Narrow orders that have a `line_count` to what the monthly and lifetime tables are built from."""
+    return counted_orders.selectExpr(
+        "customer_id", "order_date", *MONTH, "total_amount", "line_count", "order_id IS NOT NULL AS has_id"
+    )
 
 
 def monthly_revenue(sold: DataFrame) -> DataFrame:
@@ -74,11 +85,13 @@ def monthly_revenue(sold: DataFrame) -> DataFrame:
 
 
 def top_products(items: DataFrame, products: DataFrame, places: int = TOP_PRODUCT_PLACES) -> DataFrame:
-    """The products with most revenue at current list prices. Ties are kept; unpriced products rank last."""
-    demand = items.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"), F.count_distinct("order_id").alias("order_count")
-    )
-    valued = demand.join(products, "product_id", "left").select(
+    """The products with most revenue at current list prices. Ties are kept; unpriced products rank last.
+
+    Ranking needs only sums, which shrink before the shuffle. Distinct orders do not, so they are
+    counted afterwards and for the winners alone.
+    """
+    units = items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    valued = units.join(products, "product_id", "left").select(
         "product_id",
         "product_name",
         # A partition folder cannot tell an empty category from a missing one.
@@ -86,9 +99,16 @@ def top_products(items: DataFrame, products: DataFrame, places: int = TOP_PRODUC
         "price_tier",
         "units_sold",
         F.expr("units_sold * price").alias("product_revenue"),
-        "order_count",
     )
-    return top_ranked(valued, [], "product_revenue", places, "revenue_rank").select("*", _stamp())
+    winners = materialize(top_ranked(valued, [], "product_revenue", places, "revenue_rank"))
+    order_counts = (
+        null_safe_join(items, winners, ["product_id"], "semi")
+        .groupBy("product_id")
+        .agg(F.count_distinct("order_id").alias("order_count"))
+    )
+    return null_safe_join(winners, order_counts, ["product_id"]).select(
+        *valued.columns, "order_count", "revenue_rank", _stamp()
+    )
 
 
 def customer_clv(sold: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:

@@ -6,7 +6,8 @@ parsed, and a value that does not parse becomes null while its row stays. Ids ar
 lineage and added columns pass through.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,31 @@ PARSERS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 }
 
 CONTACT = ("email", "full_name", "phone", "country_code")
+PRICING = ("price", "price_tier")
+
+
+class SilverTables(Protocol):
+    """The four cleaned tables, whether they are stored or computed on demand."""
+
+    @property
+    def orders(self) -> DataFrame: ...
+
+    @property
+    def customers(self) -> DataFrame: ...
+
+    @property
+    def products(self) -> DataFrame: ...
+
+    @property
+    def items(self) -> DataFrame: ...
+
+
+class Cleaning(NamedTuple):
+    """A source, the function that cleans it and the table that stores the result."""
+
+    source: Source
+    clean: Callable[[DataFrame, Rules], DataFrame]
+    spec: schemas.TableSpec
 
 
 def is_complete(source: Source) -> Column:
@@ -55,11 +81,10 @@ def clean_products(records: DataFrame, rules: Rules) -> DataFrame:
     return normalise_products(latest_complete(records, PRODUCTS), rules)
 
 
-# Each source, the function that cleans it and the table that stores the result.
 CLEANING = (
-    (ORDERS, clean_orders, schemas.SILVER_ORDERS),
-    (CUSTOMERS, clean_customers, schemas.SILVER_CUSTOMERS),
-    (PRODUCTS, clean_products, schemas.SILVER_PRODUCTS),
+    Cleaning(ORDERS, clean_orders, schemas.SILVER_ORDERS),
+    Cleaning(CUSTOMERS, clean_customers, schemas.SILVER_CUSTOMERS),
+    Cleaning(PRODUCTS, clean_products, schemas.SILVER_PRODUCTS),
 )
 
 
@@ -121,17 +146,26 @@ def bridge_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customer_versions(records: DataFrame, rules: Rules) -> DataFrame:
-    """The customer dimension with validity periods (slowly changing, type 2).
+    """The customer dimension with a validity period for each state of the contact details."""
+    return _versions(normalise_customers(_last_per_arrival(records, CUSTOMERS), rules), CUSTOMERS.key, CONTACT)
 
-    A version lasts from the arrival of a change in the contact details until the next one arrives.
-    Of several records that arrive together only the last counts, so no period is empty.
-    """
-    arrivals = keep_latest(records.where(is_complete(CUSTOMERS)), ["customer_id", "_landed_at"], VERSION)
-    periods = state_periods(normalise_customers(arrivals, rules), "customer_id", ["_landed_at"], CONTACT)
-    return periods.selectExpr(
-        "customer_id",
+
+def price_versions(records: DataFrame, rules: Rules) -> DataFrame:
+    """The price list with a validity period for each price that a product has had."""
+    return _versions(normalise_products(_last_per_arrival(records, PRODUCTS), rules), PRODUCTS.key, PRICING)
+
+
+def _last_per_arrival(records: DataFrame, source: Source) -> DataFrame:
+    """Of several records of one id that arrive together only the last counts, so no period is empty."""
+    return keep_latest(records.where(is_complete(source)), [source.key, "_landed_at"], VERSION)
+
+
+def _versions(arrivals: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """A slowly changing dimension of type 2: a version lasts from the arrival of a change until the next."""
+    return state_periods(arrivals, key, ["_landed_at"], tracked).selectExpr(
+        key,
         "cast(period_number AS int) AS version_number",
-        *CONTACT,
+        *tracked,
         "_landed_at AS valid_from",
         "next._landed_at AS valid_to",
         "next IS NULL AS is_current",

@@ -15,10 +15,8 @@ _MIX_DAYS = 182
 _YEAR_DAYS = 364
 
 
-def category_forecast(
-    items: DataFrame, orders: DataFrame, products: DataFrame, start: date, days: int = 28
-) -> DataFrame:
-    """Predicted and actual units per category for `days` days from `start`, learned from the days before.
+def category_forecast(items: DataFrame, orders: DataFrame, products: DataFrame, cut: date, days: int = 28) -> DataFrame:
+    """Predicted and actual units per category for `days` days from `cut`, learned from the days before.
 
     The shop's weekly total is forecast first and then shared out by category and weekday, because a
     small category's own level and rhythm would be mostly noise.
@@ -32,11 +30,11 @@ def category_forecast(
         .agg(F.sum("quantity").alias("actual_units"))
     )
     history = daily.withColumns(
-        {"age": F.datediff(F.lit(start), "forecast_date"), "weekday": F.dayofweek("forecast_date")}
+        {"age": F.datediff(F.lit(cut), "forecast_date"), "weekday": F.dayofweek("forecast_date")}
     ).where("age > 0")
 
     weekly_total = history.select(_weekly_total(days)).scalar()
-    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
+    horizon = F.sequence(F.lit(cut), F.lit(cut + timedelta(days=days - 1)))
     return (
         _shares(history, "category", _MIX_DAYS)
         .withColumn("forecast_date", F.explode(horizon))

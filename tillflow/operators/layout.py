@@ -8,29 +8,30 @@ from pyspark.sql import functions as F
 
 from tillflow.scratch import materialize
 
+CLUSTER_KEY = "_cluster_key"
 ROWS_PER_FILE = 4_000_000
 _MAX_BITS_PER_COLUMN = 12
 
 
 def cluster(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], min_files: int) -> DataFrame:
-    """Range-partition the rows by the partition columns and then by the added `_cluster_key`.
+    """Range-partition the rows by the partition columns and then by `cluster_by`.
 
-    The key is the one `cluster_by` column, or the Z-order of several numeric or date columns. A row
-    hash breaks ties, so a very common value is spread over several files rather than one task.
+    Several numeric or date columns are combined into their Z-order, which is added as `CLUSTER_KEY`. A
+    row hash breaks ties, so a very common value is spread over several files rather than one task.
     """
-    order = [*partition_by, "_cluster_key", F.xxhash64(*rows.columns)]
+    tie_break = F.xxhash64(*rows.columns)
     if len(cluster_by) == 1 and min_files == 1:
-        return rows.withColumn("_cluster_key", F.col(cluster_by[0])).repartitionByRange(*order)
+        return rows.repartitionByRange(*partition_by, *cluster_by, tie_break)
 
     rows = materialize(rows)
     files = max(min_files, math.ceil(rows.count() / ROWS_PER_FILE))
-    if len(cluster_by) > 1:
-        return with_z_order(rows, cluster_by, files).repartitionByRange(files, *order)
-    return rows.withColumn("_cluster_key", F.col(cluster_by[0])).repartitionByRange(files, *order)
+    if len(cluster_by) == 1:
+        return rows.repartitionByRange(files, *partition_by, *cluster_by, tie_break)
+    return with_z_order(rows, cluster_by, files).repartitionByRange(files, *partition_by, CLUSTER_KEY, tie_break)
 
 
 def with_z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
-    """Add a `_cluster_key` on which rows that are close in all `columns` sort close together.
+    """Add a `CLUSTER_KEY` on which rows that are close in all `columns` sort close together.
 
     It interleaves the bits of each value's quantile rather than of the value, so that outliers and
     differing units do not let one column dominate. The quantiles are found by binary search, in which
@@ -48,11 +49,9 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], files: int) -> DataFra
         if bounds
     }
 
-    keyed = rows.withColumns({"_cluster_key": F.lit(0).cast("bigint"), **dict.fromkeys(searches, F.lit(0))})
+    keyed = rows.withColumns({CLUSTER_KEY: F.lit(0).cast("bigint"), **dict.fromkeys(searches, F.lit(0))})
     for step in (2**bit for bit in reversed(range(bits))):
         for cell, (number, bounds) in searches.items():
             beyond = F.when(number > F.element_at(bounds, F.col(cell) + step), 1).otherwise(0)
-            keyed = keyed.withColumns(
-                {cell: F.col(cell) + beyond * step, "_cluster_key": F.col("_cluster_key") * 2 + beyond}
-            )
+            keyed = keyed.withColumns({cell: F.col(cell) + beyond * step, CLUSTER_KEY: F.col(CLUSTER_KEY) * 2 + beyond})
     return keyed.drop(*searches)

@@ -15,7 +15,7 @@ from tillflow.scratch import materialize
 from tillflow.session import cores
 
 PAIR = ["item_a", "item_b"]
-SMALL_BASKET = 32
+SMALL_BASKET = 512
 TILE_ITEMS = 256
 
 
@@ -24,15 +24,15 @@ def frequent_pairs(
 ) -> DataFrame:
     """Pairs `item_a` < `item_b` that share at least `min_baskets` baskets, counted in `baskets`.
 
-    `members` holds distinct, non-null (basket, item) rows and is read several times. The two sizes
-    only choose the method and never change the result.
+    `members` holds non-null (basket, item) rows, whose repeats do not count, and is read several times.
+    The two sizes only choose the method and never change the result.
     """
     small, large = split_large_groups(members, "basket", small_basket)
     found = _pairs_of_small_baskets(small)
     if large is None:
         return _add_up(found).where(F.col("baskets") >= min_baskets)
 
-    large = materialize(_mark_largest_baskets(materialize(large), min_baskets - 1))
+    large = materialize(_mark_largest_baskets(materialize(large.distinct()), min_baskets - 1))
     counted = materialize(_add_up(found.unionByName(_pairs_by_tile(large.where("NOT sits_out"), tile_items))))
     completed = counted.unionByName(_missed_occurrences(counted, large))
     return _add_up(completed).where(F.col("baskets") >= min_baskets)
@@ -45,7 +45,7 @@ def _add_up(occurrences: DataFrame) -> DataFrame:
 def _pairs_of_small_baskets(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .selectExpr("items", "posexplode(items) AS (position, item_a)")
         .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b", "1L AS baskets")
     )

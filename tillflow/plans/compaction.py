@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,6 +47,9 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
     stopping midway loses nothing.
     """
     version = table.latest_version()
+    stored = table.version(version)
+    if not stored.folders:
+        return 0
     small: dict[Partition, list[_Folder]] = defaultdict(list)
     for folder in (_Folder(*row) for row in folder_sizes(table, version).collect()):
         if folder.size / folder.files < target_file_bytes / 2:
@@ -56,7 +59,7 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         return math.ceil(sum(folder.size for folder in folders) / target_file_bytes)
 
     def rewrite(folders: Sequence[_Folder]) -> Draft:
-        rows = table.read_folders([folder.name for folder in folders], added_columns=True)
+        rows = table.read_contents(replace(stored, folders=[folder.name for folder in folders]), added_columns=True)
         return table.draft(rows.coalesce(files_wanted(folders)), as_arranged=True)
 
     crowded = {
@@ -74,7 +77,5 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         drafts = side_by_side(table.spark, {key: partial(rewrite, folders) for key, folders in crowded.items()})
 
     replaced = {folder.name for folders in crowded.values() for folder in folders}
-    kept = [folder for folder in table.version(version).folders if folder not in replaced]
-    written = [folder for draft in drafts.values() for folder in draft.folders]
-    table.publish([*kept, *written], based_on=version, same_rows=True)
+    table.publish(list(drafts.values()), based_on=version, replacing=replaced, same_rows=True)
     return sum(draft.row_count for draft in drafts.values())

@@ -6,72 +6,100 @@ A delivery is merged into the ledger, and what it changed there names the months
 recompute.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.layers.gold import count_lines, customer_clv, monthly_revenue
+from tillflow.layers.gold import as_sold, count_lines, customer_clv, monthly_revenue
+from tillflow.layers.silver import SilverTables
 from tillflow.operators.latest import latest_with_summary
 from tillflow.operators.skew import lookup, null_safe_join
-from tillflow.plans.merge import Merged, merge_into
+from tillflow.operators.unions import union_all
+from tillflow.plans.merge import Merged, merge_into, upsert_latest
 from tillflow.rules import Rules
-from tillflow.schemas import MONTH, SILVER_ORDERS, VERSION, TableSpec
+from tillflow.schemas import (
+    GOLD_CUSTOMER_CLV,
+    GOLD_MONTHLY_REVENUE,
+    MONTH,
+    SILVER_CUSTOMERS,
+    SILVER_ORDERS,
+    VERSION,
+    TableSpec,
+)
 from tillflow.scratch import materialize
-from tillflow.sources.versioned import VersionedTable
+from tillflow.session import side_by_side
+from tillflow.sources.layer import Layer
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status", *MONTH, *VERSION)
 
 ORDER_LEDGER = TableSpec(
     "order_ledger",
     {**{name: SILVER_ORDERS.columns[name] for name in _ORDER_COLUMNS}, "line_count": "bigint"},
+    key=("order_id",),
     partition_by=MONTH,
 )
 
 
-def ledger_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The ledger rows for cleaned orders and order lines, including those that lack the other side."""
-    return orders.select(*_ORDER_COLUMNS).join(count_lines(items), "order_id", "full").fillna({"line_count": 0})
-
-
-def sold_entries(entries: DataFrame, rules: Rules) -> DataFrame:
-    """The ledger rows that count towards gold."""
-    excluded = F.col("status").isin(list(rules.excluded_statuses))
-    return entries.where("line_count > 0").where(~excluded.eqNullSafe(True))
+def apply_delivery(
+    gold: Layer,
+    delivery: SilverTables,
+    batch: int,
+    rules: Rules,
+    tables: Collection[TableSpec] = (GOLD_MONTHLY_REVENUE, GOLD_CUSTOMER_CLV),
+) -> None:
+    """Update `tables` with a cleaned delivery; the first one creates them and the ledger beside them.
 
+    Lines add up, so each delivery needs its own, increasing `batch` number. The last delivery can then
+    be applied again after a failure.
+    """
+    merges = {"orders": lambda: _post_to_ledger(gold, delivery, batch)}
+    if GOLD_CUSTOMER_CLV in tables:
+        merges["customers"] = lambda: upsert_latest(gold.versioned_table(SILVER_CUSTOMERS), delivery.customers, batch)
+    merged = side_by_side(gold.spark, merges)
 
-def post_delivery(ledger: VersionedTable, orders: DataFrame, items: DataFrame, batch: int) -> Merged:
-    """Merge a delivery's cleaned orders and new lines into the ledger.
+    if GOLD_MONTHLY_REVENUE in tables:
+        _update_monthly_revenue(gold, merged["orders"], batch, rules)
+    if GOLD_CUSTOMER_CLV in tables:
+        _update_customer_clv(gold, merged["orders"], merged["customers"], batch, rules)
 
-    Lines add up, so each delivery needs its own, increasing `batch` number to be safe to repeat.
-    """
 
+def _post_to_ledger(gold: Layer, delivery: SilverTables, batch: int) -> Merged:
     def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         both = stored.unionByName(delivered)
         return latest_with_summary(both, ["order_id"], VERSION, line_count=F.sum("line_count"))
 
-    return merge_into(ledger, ledger_entries(orders, items), ["order_id"], combine, batch)
+    entries = delivery.orders.select(*_ORDER_COLUMNS).join(count_lines(delivery.items), "order_id", "full")
+    return merge_into(gold.versioned_table(ORDER_LEDGER), entries.fillna({"line_count": 0}), combine, batch)
+
+
+def _sold(entries: DataFrame, rules: Rules) -> DataFrame:
+    """The ledger rows that count towards gold."""
+    excluded = F.col("status").isin(list(rules.excluded_statuses))
+    return as_sold(entries.where("line_count > 0").where(~excluded.eqNullSafe(True)))
 
 
-def update_monthly_revenue(monthly: VersionedTable, ledger: VersionedTable, posted: Merged, rules: Rules) -> None:
+def _update_monthly_revenue(gold: Layer, orders: Merged, batch: int, rules: Rules) -> None:
     """Recompute the months that orders entered, left or changed in; a month left empty disappears."""
-    sold = sold_entries(ledger.read(partitions=posted.partitions), rules)
-    monthly.replace_partitions(monthly_revenue(sold), posted.partitions)
+    sold = _sold(gold.versioned_table(ORDER_LEDGER).read(partitions=orders.partitions), rules)
+    gold.versioned_table(GOLD_MONTHLY_REVENUE).replace_partitions(monthly_revenue(sold), orders.partitions, batch)
 
 
-def update_customer_clv(
-    clv: VersionedTable,
-    ledger: VersionedTable,
-    posted: Merged,
-    customers: DataFrame,
-    changed_customers: DataFrame,
-    rules: Rules,
-) -> None:
+def _update_customer_clv(gold: Layer, orders: Merged, customers: Merged, batch: int, rules: Rules) -> None:
     """Recompute the customers who gained or lost an order or a line, or whose own record changed.
 
-    `customers` is the up-to-date silver table. A customer left without lines is deleted.
+    A customer left without lines is deleted.
     """
-    sides = [rows.select("customer_id") for rows in (posted.before, posted.after, changed_customers)]
-    affected = materialize(sides[0].union(sides[1]).union(sides[2]).distinct())
-    sold = null_safe_join(sold_entries(ledger.read(), rules), affected, ["customer_id"], "semi")
-    recomputed = customer_clv(sold, lookup(customers, affected, "customer_id", "semi"), rules)
+    clv = gold.versioned_table(GOLD_CUSTOMER_CLV)
+    sold, contacts = _sold(gold.read(ORDER_LEDGER), rules), gold.read(SILVER_CUSTOMERS)
+    if not clv.exists():
+        clv.overwrite(customer_clv(sold, contacts, rules), batch)
+        return
+
+    mentioned = union_all(rows.select("customer_id") for rows in (orders.before, orders.after, customers.after))
+    affected = materialize(mentioned.distinct())
+    recomputed = customer_clv(
+        null_safe_join(sold, affected, ["customer_id"], "semi"), lookup(contacts, affected, "customer_id", "semi"), rules
+    )
     updates = null_safe_join(affected, recomputed, ["customer_id"], "left")
-    merge_into(clv, updates, ["customer_id"], lambda _, new: new.where("clv_segment IS NOT NULL"))
+    merge_into(clv, updates, lambda _, new: new.where("clv_segment IS NOT NULL"), batch)

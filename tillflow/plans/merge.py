@@ -1,13 +1,18 @@
-"""Inserting, updating and deleting rows of a stored table by key."""
+"""Inserting, updating and deleting rows of a stored table by its key.
 
-from collections.abc import Callable, Sequence
+Repeating a numbered `batch` writes nothing but reports the same result, so that a job which failed
+after its merge can still finish its later steps.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.latest import keep_latest
 from tillflow.operators.skew import null_safe_join
-from tillflow.schemas import VERSION
+from tillflow.schemas import VERSION, TableSpec, ddl
 from tillflow.scratch import Materializer, materialize
 from tillflow.sources.versioned import Partition, VersionedTable, partition_of
 
@@ -27,7 +32,6 @@ class Merged:
 def merge_into(
     table: VersionedTable,
     updates: DataFrame,
-    keys: Sequence[str],
     resolve: Resolver,
     batch: int | None = None,
     keep: Materializer = materialize,
@@ -36,29 +40,30 @@ def merge_into(
 
     A row may move from its stored partition to that of its update; a key that `resolve` leaves out is
     deleted. Of the other partitions only the key columns are read, and not even those when the
-    partition is part of the key. Repeating a numbered `batch` writes nothing but reports the same
-    result, so that a job which failed after the merge can still finish its later steps.
+    partition is part of the key.
     """
+    spec = table.spec
     base = table.version_before(batch)
     if base == 0:
-        return _first_load(table, resolve(table.read(version=0), updates), batch)
+        return _first_load(table, resolve(table.read(version=0), updates).select(*spec.columns), batch)
 
     updates = keep(updates)
-    updated_keys = updates.select(*keys)
-    placed = updates.select(*table.spec.partition_by)
-    if not set(table.spec.partition_by) <= set(keys):
-        holders = null_safe_join(table.read(version=base), updated_keys, keys, "semi")
-        placed = placed.unionByName(holders.select(*table.spec.partition_by))
+    updated_keys = updates.select(*spec.key)
+    placed = updates.select(*spec.partition_by)
+    if not set(spec.partition_by) <= set(spec.key):
+        holders = null_safe_join(table.read(version=base), updated_keys, spec.key, "semi")
+        placed = placed.unionByName(holders.select(*spec.partition_by))
     partitions = table.partitions_in(placed)
 
-    stored = table.read(version=base, partitions=partitions)
-    before = null_safe_join(stored, updated_keys, keys, "semi")
-    after = resolve(before, updates).select(*table.spec.columns)
-    table.replace_partitions(null_safe_join(stored, updated_keys, keys, "anti").unionByName(after), partitions, batch)
+    stored = table.read(version=base, partitions=partitions, added_columns=True)
+    before = null_safe_join(stored.select(*spec.columns), updated_keys, spec.key, "semi")
+    after = resolve(before, updates).select(*spec.columns)
+    bystanders = null_safe_join(stored, updated_keys, spec.key, "anti")
+    table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
     return Merged(before, after, partitions)
 
 
-def upsert_latest(table: VersionedTable, cleaned: DataFrame, key: str, batch: int | None = None) -> Merged:
+def upsert_latest(table: VersionedTable, cleaned: DataFrame, batch: int | None = None) -> Merged:
     """Merge a cleaned delivery into a silver table; a stored row only gives way to a later version.
 
     Deliveries may therefore be merged in any order and any number of times. Rows that lose are dropped
@@ -68,25 +73,56 @@ def upsert_latest(table: VersionedTable, cleaned: DataFrame, key: str, batch: in
     if base == 0:
         return _first_load(table, cleaned, batch)
 
-    columns, partition_by = list(table.spec.columns), table.spec.partition_by
-    delivered = materialize(cleaned.select(*columns))
-    rivals = (
-        table.read(version=base)
-        .join(delivered, key, "semi")
-        .select(key, F.struct(*VERSION).alias("_rival"), *(F.col(name).alias(f"_in_{name}") for name in partition_by))
-    )
-    is_later = F.col("_rival").isNull() | (F.struct(*VERSION) > F.col("_rival"))
-    winners = materialize(delivered.join(rivals, key, "left").where(is_later))
-    vacated = winners.where("_rival IS NOT NULL").select(*(f"_in_{name}" for name in partition_by))
+    key, partition_by = list(table.spec.key), table.spec.partition_by
+    delivered = materialize(cleaned)
+    rivals = table.read(version=base).join(delivered, key, "semi").select(*key, *VERSION, *partition_by)
+    winners = materialize(_later_than(rivals, delivered, key))
+    vacated = winners.where("replaced IS NOT NULL").select(*(f"replaced.{name}" for name in partition_by))
     partitions = table.partitions_in(winners.select(*partition_by).union(vacated))
 
-    stored, after = table.read(version=base, partitions=partitions), winners.select(*columns)
-    table.replace_partitions(stored.join(after, key, "anti").unionByName(after), partitions, batch)
+    stored = table.read(version=base, partitions=partitions, added_columns=True)
+    after = winners.drop("replaced")
+    bystanders = stored.join(after, key, "anti")
+    table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
     return Merged(stored.join(after, key, "semi"), after, partitions)
 
 
+def change_log_of(spec: TableSpec, name: str, *tracked: str) -> TableSpec:
+    """The table in which `log_changes` follows the `tracked` columns of the silver table `spec`."""
+    state = {column: spec.columns[column] for column in (*VERSION, *tracked)}
+    key = {column: spec.columns[column] for column in spec.key}
+    return TableSpec(name, {**key, **state, "replaced": f"struct<{ddl(state)}>"}, key=(*key, *VERSION))
+
+
+def log_changes(log: VersionedTable, cleaned: DataFrame, batch: int, keep: Materializer = materialize) -> DataFrame:
+    """Append the cleaned rows that are later than all logged versions of their id, and return them.
+
+    Each has the version that it supersedes in `replaced`, null for a new id. Nothing stored is
+    rewritten, so this is the cheaper way for a job that needs the changes but not the current table.
+    """
+    key = [column for column in log.spec.key if column not in VERSION]
+    delivered = cleaned.select(*(column for column in log.spec.columns if column != "replaced"))
+    base = log.version_before(batch)
+    if base > 0:
+        delivered = keep(delivered)
+    rivals = keep_latest(log.read(version=base).drop("replaced").join(delivered, key, "semi"), key, VERSION)
+    log.append(_later_than(rivals, delivered, key), batch)
+    return log.written_since(base, until=base + 1)
+
+
+def _later_than(rivals: DataFrame, delivered: DataFrame, key: list[str]) -> DataFrame:
+    """The delivered rows without a rival of an equal or later version, with the beaten one in `replaced`."""
+
+    def version(prefix: str = "") -> Column:
+        return F.struct(*(f"{prefix}{column}" for column in VERSION))
+
+    state = F.struct(*(column for column in rivals.columns if column not in key))
+    compared = delivered.join(rivals.select(*key, state.alias("replaced")), key, "left")
+    return compared.where(F.col("replaced").isNull() | (version() > version("replaced.")))
+
+
 def _first_load(table: VersionedTable, rows: DataFrame, batch: int | None) -> Merged:
     """The first batch is often a backfill and the largest of all; it has nothing to be compared with."""
-    table.overwrite(rows.select(*table.spec.columns), batch)
+    table.overwrite(rows, batch)
     partitions = {partition_of(folder) for folder in table.version(1).folders}
     return Merged(table.read(version=0), table.read(version=1), partitions)

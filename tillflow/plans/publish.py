@@ -1,27 +1,70 @@
-"""Refreshing tables while dashboards read them."""
+"""Refreshing tables while dashboards read them: write, audit, then publish."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillflow.layers.silver import SilverTables
+from tillflow.plans.refresh import Rebuild, gold_rebuilds
+from tillflow.quality.audit import audit_gold
+from tillflow.rules import Rules
 from tillflow.session import side_by_side
-from tillflow.sources.versioned import VersionedTable
+from tillflow.sources.layer import Layer
+from tillflow.sources.versioned import Draft
+
+
+class AuditFailed(Exception):
+    """The new gold tables disagree with silver, so the old ones remain published."""
+
+
+@dataclass(frozen=True)
+class Pending:
+    """New contents that readers do not see yet, by table name."""
+
+    rows: dict[str, DataFrame]
+    row_counts: dict[str, int]
 
 
 @contextmanager
-def release(contents: Sequence[tuple[VersionedTable, DataFrame]]) -> Iterator[dict[str, DataFrame]]:
-    """Write new contents for several tables, let the caller audit them, then switch readers over.
+def release(rebuilds: Sequence[Rebuild]) -> Iterator[Pending]:
+    """Rebuild versioned tables aside, let the caller inspect them, then switch readers over.
 
-    The block receives the new rows by table name while readers still see the old ones. If any write
-    fails or the block raises, no table changes. Each table then switches in a single step, and a query
-    that began before the switch finishes on the old files.
+    During the block readers still see the old rows. If any write fails or the block raises, no table
+    changes. Each table then switches in a single step, and a query that began before the switch
+    finishes on the old files.
     """
-    tables = {table.spec.name: table for table, _ in contents}
+
+    def write_aside(rebuild: Rebuild) -> Draft:
+        return rebuild.table.draft(rebuild.rows())
+
+    tables = {rebuild.name: rebuild.table for rebuild in rebuilds}
     based_on = {name: table.latest_version() for name, table in tables.items()}
-    spark = contents[0][0].spark
-    drafts = side_by_side(spark, {table.spec.name: partial(table.draft, rows) for table, rows in contents})
-    yield {name: table.read_folders(drafts[name].folders) for name, table in tables.items()}
+    spark = rebuilds[0].table.spark
+    drafts = side_by_side(spark, {rebuild.name: partial(write_aside, rebuild) for rebuild in rebuilds})
+    yield Pending(
+        {name: tables[name].read_contents(draft) for name, draft in drafts.items()},
+        {name: draft.row_count for name, draft in drafts.items()},
+    )
     for name, table in tables.items():
-        table.publish(drafts[name].folders, based_on[name])
+        table.publish([drafts[name]], based_on=based_on[name])
+
+
+def versioned_gold_rebuilds(silver: SilverTables, gold: Layer, rules: Rules) -> list[Rebuild]:
+    """The three gold rebuilds for a `release`. Existing plain tables are refused."""
+    return [
+        replace(rebuild, table=gold.versioned_table(rebuild.table.spec))
+        for rebuild in gold_rebuilds(silver, gold, rules)
+    ]
+
+
+def publish_gold(silver: SilverTables, gold: Layer, rules: Rules) -> dict[str, int]:
+    """Release new gold tables if they pass the audit against silver, and return their row counts."""
+    with release(versioned_gold_rebuilds(silver, gold, rules)) as pending:
+        failures = audit_gold(pending.rows, silver, rules).where("NOT passed").collect()
+        if failures:
+            message = "{table_name} {figure}: expected {expected}, found {found}"
+            raise AuditFailed("; ".join(message.format(**failure.asDict()) for failure in failures))
+    return pending.row_counts

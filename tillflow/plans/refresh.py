@@ -13,7 +13,8 @@ from tillflow.plans.ingest import ingest
 from tillflow.plans.serve import create_views
 from tillflow.rules import Rules
 from tillflow.schemas import SOURCES, Source
-from tillflow.session import side_by_side
+from tillflow.scratch import materialize
+from tillflow.session import once, side_by_side
 from tillflow.sources.layer import Layer, TableReader
 from tillflow.sources.table import Table
 
@@ -25,10 +26,37 @@ class Rebuild:
     table: Table
     rows: Callable[[], DataFrame]
 
+    @property
+    def name(self) -> str:
+        return self.table.spec.name
+
     def run(self) -> int:
         return self.table.overwrite(self.rows())
 
 
+@dataclass(frozen=True)
+class StoredSilver:
+    """The cleaned tables of a silver layer, each opened only when it is asked for."""
+
+    layer: Layer
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.layer.read(schemas.SILVER_ORDERS)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.layer.read(schemas.SILVER_CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self.layer.read(schemas.SILVER_PRODUCTS)
+
+    @property
+    def items(self) -> DataFrame:
+        return self.layer.read(schemas.SILVER_ORDER_ITEMS)
+
+
 def silver_rebuilds(
     bronze: TableReader, silver: Layer, rules: Rules, sources: Sequence[Source] = SOURCES
 ) -> list[Rebuild]:
@@ -58,24 +86,24 @@ def order_lines_rebuild(bronze: Layer, silver: Layer) -> Rebuild:
     return Rebuild(silver.table(schemas.SILVER_ORDER_ITEMS), lines)
 
 
-def gold_rebuilds(silver: TableReader, gold: Layer, rules: Rules) -> list[Rebuild]:
-    """How to rebuild monthly revenue, top products and lifetime values from the four silver tables."""
+def gold_rebuilds(silver: silver_rows.SilverTables, gold: Layer, rules: Rules) -> list[Rebuild]:
+    """How to rebuild monthly revenue, top products and lifetime values from the four silver tables.
 
-    def orders() -> DataFrame:
-        return silver.read(schemas.SILVER_ORDERS)
+    Lines and orders, the two largest tables, are joined once for both gold tables that need them.
+    """
 
-    def items() -> DataFrame:
-        return gold_rows.without_statuses(silver.read(schemas.SILVER_ORDER_ITEMS), orders(), rules.excluded_statuses)
+    @once
+    def sold() -> DataFrame:
+        return materialize(gold_rows.sold_orders(gold_rows.counted_lines(silver, rules), silver.orders))
 
     def monthly_revenue() -> DataFrame:
-        return gold_rows.monthly_revenue(gold_rows.sold_orders(items(), orders()))
+        return gold_rows.monthly_revenue(sold())
 
     def top_products() -> DataFrame:
-        return gold_rows.top_products(items(), silver.read(schemas.SILVER_PRODUCTS))
+        return gold_rows.top_products(gold_rows.counted_lines(silver, rules), silver.products)
 
     def customer_clv() -> DataFrame:
-        sold = gold_rows.sold_orders(items(), orders())
-        return gold_rows.customer_clv(sold, silver.read(schemas.SILVER_CUSTOMERS), rules)
+        return gold_rows.customer_clv(sold(), silver.customers, rules)
 
     return [
         Rebuild(gold.table(schemas.GOLD_MONTHLY_REVENUE), monthly_revenue),
@@ -87,7 +115,7 @@ def gold_rebuilds(silver: TableReader, gold: Layer, rules: Rules) -> list[Rebuil
 def run_rebuilds(rebuilds: Sequence[Rebuild]) -> dict[str, int]:
     """Overwrite independent tables at the same time and return their row counts by name."""
     spark = rebuilds[0].table.spark
-    return side_by_side(spark, {rebuild.table.spec.name: rebuild.run for rebuild in rebuilds})
+    return side_by_side(spark, {rebuild.name: rebuild.run for rebuild in rebuilds})
 
 
 def refresh_silver(
@@ -102,9 +130,9 @@ def refresh_order_lines(bronze: Layer, silver: Layer) -> dict[str, int]:
     return run_rebuilds([order_lines_rebuild(bronze, silver)])
 
 
-def refresh_gold(silver: TableReader, gold: Layer, rules: Rules) -> dict[str, int]:
+def refresh_gold(silver: Layer, gold: Layer, rules: Rules) -> dict[str, int]:
     """Overwrite the three KPI tables, partitioned and clustered as declared."""
-    return run_rebuilds(gold_rebuilds(silver, gold, rules))
+    return run_rebuilds(gold_rebuilds(StoredSilver(silver), gold, rules))
 
 
 def run_all(

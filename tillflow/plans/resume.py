@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import filesystem
-from tillflow.plans.refresh import Rebuild, gold_rebuilds, silver_rebuilds
+from tillflow.plans.refresh import Rebuild, StoredSilver, gold_rebuilds, silver_rebuilds
 from tillflow.rules import Rules
 from tillflow.session import side_by_side
 from tillflow.sources.layer import Layer, TableReader
@@ -47,10 +47,10 @@ class RunJournal:
 def refresh_stages(bronze: TableReader, silver: Layer, gold: Layer, rules: Rules) -> list[Stage]:
     """The three silver tables, then the three gold tables."""
     return [
-        {f"{layer}_{rebuild.table.spec.name}": rebuild for rebuild in rebuilds}
+        {f"{layer}_{rebuild.name}": rebuild for rebuild in rebuilds}
         for layer, rebuilds in (
             ("silver", silver_rebuilds(bronze, silver, rules)),
-            ("gold", gold_rebuilds(silver, gold, rules)),
+            ("gold", gold_rebuilds(StoredSilver(silver), gold, rules)),
         )
     ]
 

@@ -76,9 +76,10 @@ def reconcile_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -
     )
 
 
-def late_arrivals(records: DataFrame, rules: Rules) -> DataFrame:
+def late_arrivals(order_records: DataFrame, rules: Rules) -> DataFrame:
     """Per order month, how long its orders took to first arrive and what arrived after the month ended."""
-    complete = records.where(is_complete(ORDERS)).select("order_id", "order_date", "total_amount", "status", *VERSION)
+    needed = ["order_id", "order_date", "total_amount", "status", *VERSION]
+    complete = order_records.where(is_complete(ORDERS)).select(*needed)
     latest = latest_with_summary(complete, ["order_id"], VERSION, arrival=F.min("_landed_at").cast("date"))
     lag = F.datediff("arrival", "order_date")
     is_late = F.col("arrival") > F.last_day("order_date")
@@ -157,11 +158,10 @@ def _with_spread_median(rows: DataFrame, value: str, name: str) -> DataFrame:
     return lookup(rows, materialize(medians), "customer_id")
 
 
-def status_transitions(records: DataFrame) -> DataFrame:
+def status_transitions(order_records: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and the mean hours spent in the first."""
-    statuses = (
-        records.where(is_complete(ORDERS)).withColumn("status", normal_code("status")).where("status <> ''")
-    )
+    complete = order_records.where(is_complete(ORDERS))
+    statuses = complete.withColumn("status", normal_code("status")).where("status <> ''")
     moves = state_periods(statuses, "order_id", VERSION, ["status"]).where("next IS NOT NULL")
     micros = (epoch_micros("next._landed_at") - epoch_micros("_landed_at")).cast("decimal(20,0)")
     # Summing per order first reuses the partitioning by order, so distinct orders need no shuffle of their own.

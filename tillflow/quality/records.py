@@ -67,6 +67,21 @@ def cleaning_balance(records: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def faulty_loads(records: DataFrame) -> DataFrame:
+    """The files of which bronze holds some line more than once, or lacks a line before the last it has."""
+    lines = F.count_distinct("_line_no")
+    return (
+        records.groupBy(F.col("_source_file").alias("source_file"))
+        .agg(
+            F.min("_landed_at").alias("landed_at"),
+            lines.alias("lines_loaded"),
+            (F.count("*") - lines).alias("surplus_copies"),
+            F.greatest(F.max("_line_no") - lines, F.lit(0)).alias("missing_lines"),
+        )
+        .where("surplus_copies > 0 OR missing_lines > 0")
+    )
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, padding, exact cardinality and greatest length of every column of every table.
 

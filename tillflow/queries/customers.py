@@ -25,6 +25,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_by_cohort(Shop(spark, data_dir).orders)
 
 
+@query
+def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue from new, returning and reactivated buyers."""
+    return customers.revenue_by_buyer_type(Shop(spark, data_dir).orders)
+
+
 @query
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
@@ -53,3 +59,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts of one person whose names, emails and phones are similar but need not be equal."""
     return identity.similar_accounts(Shop(spark, data_dir).customers)
+
+
+@query
+def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value and segment per person rather than per account."""
+    shop = Shop(spark, data_dir)
+    return identity.value_per_person(shop.orders, shop.customers, RULES)

@@ -1,10 +1,12 @@
 """The gold tables and the dashboard views over them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.layers.gold import enriched_lines
+from tillflow.layers.gold import counted_lines, enriched_lines, monthly_revenue, sold_orders
 from tillflow.layers.views import create_session_views
-from tillflow.queries.shop import Shop, query, stored, without_audit
+from tillflow.queries.shop import RULES, Shop, query, stored, without_audit
 from tillflow.schemas import GOLD_CUSTOMER_CLV, GOLD_MONTHLY_REVENUE, GOLD_TOP_PRODUCTS, TableSpec
 
 
@@ -21,6 +23,14 @@ def gold_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_audit(stored(Shop(spark, data_dir).monthly_revenue, GOLD_MONTHLY_REVENUE))
 
 
+@query
+def gold_monthly_revenue_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly gold table without the lines of cancelled and returned orders."""
+    shop = Shop(spark, data_dir)
+    items = counted_lines(shop, replace(RULES, excluded_statuses=("CANCELLED", "RETURNED")))
+    return without_audit(stored(monthly_revenue(sold_orders(items, shop.orders)), GOLD_MONTHLY_REVENUE))
+
+
 @query
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 products with most revenue at current list prices, ties kept."""

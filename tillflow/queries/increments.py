@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.layers import gold
 from tillflow.operators.changes import changes_between
 from tillflow.operators.skew import null_safe_join
 from tillflow.operators.unions import labelled_union
-from tillflow.plans import incremental
+from tillflow.plans.incremental import apply_delivery
 from tillflow.plans.merge import upsert_latest
 from tillflow.queries.shop import (
     FOURTH_QUARTER,
@@ -23,7 +22,7 @@ from tillflow.queries.shop import (
     without_audit,
 )
 from tillflow.schemas import MONTH, TRACKED_ORDER_COLUMNS
-from tillflow.session import side_by_side
+from tillflow.sources.versioned import VersionedTable
 
 
 @query
@@ -31,9 +30,8 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders up to mid-2025, then merge the last two quarters out of order and one of them twice."""
     table = new_layer(spark).versioned_table(schemas.SILVER_ORDERS_BY_MONTH)
     history, third_quarter, fourth_quarter = Shop(spark, data_dir).split_at(THIRD_QUARTER, FOURTH_QUARTER)
-    table.overwrite(history.orders)
-    for delivery in (fourth_quarter, third_quarter, third_quarter):
-        upsert_latest(table, delivery.orders, "order_id")
+    for delivery in (history, fourth_quarter, third_quarter, third_quarter):
+        upsert_latest(table, delivery.orders)
 
     landed_on = F.col("_landed_at").cast("date")
     batch_number = F.when(landed_on < THIRD_QUARTER, 0).when(landed_on < FOURTH_QUARTER, 1).otherwise(2)
@@ -67,19 +65,11 @@ def silver_orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gold_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh only the months that the last quarter's deliveries touch, and flag those that changed."""
-    history, delivery = Shop(spark, data_dir).split_at(FOURTH_QUARTER)
-    layer = new_layer(spark)
-    ledger, monthly = map(layer.versioned_table, (incremental.ORDER_LEDGER, schemas.GOLD_MONTHLY_REVENUE))
-    ledger.overwrite(incremental.ledger_entries(history.orders, history.items))
-    monthly.overwrite(gold.monthly_revenue(incremental.sold_entries(ledger.read(), RULES)))
-    earlier = without_audit(monthly.read())
-
-    posted = incremental.post_delivery(ledger, delivery.orders, delivery.items, batch=1)
-    incremental.update_monthly_revenue(monthly, ledger, posted, RULES)
-
+    monthly = _updated_with_last_quarter(Shop(spark, data_dir), schemas.GOLD_MONTHLY_REVENUE)
+    earlier, current = without_audit(monthly.read(version=1)), without_audit(monthly.read())
     figures = F.struct(*earlier.columns)
     return (
-        null_safe_join(without_audit(monthly.read()), earlier.select(*MONTH, figures.alias("was")), MONTH, "left")
+        null_safe_join(current, earlier.select(*MONTH, figures.alias("was")), MONTH, "left")
         .withColumn("changed", ~figures.eqNullSafe(F.col("was")))
         .drop("was")
     )
@@ -88,29 +78,17 @@ def gold_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gold_clv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last quarter's deliveries into the lifetime values and show each customer's earlier segment."""
-    history, delivery = Shop(spark, data_dir).split_at(FOURTH_QUARTER)
-    specs = (incremental.ORDER_LEDGER, schemas.SILVER_CUSTOMERS, schemas.GOLD_CUSTOMER_CLV)
-    ledger, customers, clv = map(new_layer(spark).versioned_table, specs)
-    side_by_side(
-        spark,
-        {
-            "orders": lambda: ledger.overwrite(incremental.ledger_entries(history.orders, history.items)),
-            "customers": lambda: customers.overwrite(history.customers),
-        },
-    )
-    clv.overwrite(gold.customer_clv(incremental.sold_entries(ledger.read(), RULES), customers.read(), RULES))
-    earlier = clv.read().select("customer_id", F.col("clv_segment").alias("previous_segment"))
-
-    merged = side_by_side(
-        spark,
-        {
-            "orders": lambda: incremental.post_delivery(ledger, delivery.orders, delivery.items, batch=1),
-            "customers": lambda: upsert_latest(customers, delivery.customers, "customer_id"),
-        },
-    )
-    incremental.update_customer_clv(clv, ledger, merged["orders"], customers.read(), merged["customers"].after, RULES)
-
+    clv = _updated_with_last_quarter(Shop(spark, data_dir), schemas.GOLD_CUSTOMER_CLV)
+    earlier = clv.read(version=1).select("customer_id", F.col("clv_segment").alias("previous_segment"))
     current = clv.read().select(
         "customer_id", "email", "lifetime_value", "total_orders", "last_order_date", "clv_segment"
     )
     return null_safe_join(current, earlier, ["customer_id"], "left")
+
+
+def _updated_with_last_quarter(shop: Shop, spec: schemas.TableSpec) -> VersionedTable:
+    """A gold table whose version 1 holds the history and whose version 2 adds the fourth quarter."""
+    gold = new_layer(shop.spark)
+    for batch, delivery in enumerate(shop.split_at(FOURTH_QUARTER)):
+        apply_delivery(gold, delivery, batch, RULES, [spec])
+    return gold.versioned_table(spec)

@@ -44,8 +44,7 @@ def order_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per category forecast for the last four weeks of the year."""
     shop = Shop(spark, data_dir)
-    start = RULES.as_of - timedelta(weeks=4)
-    return demand.category_forecast(shop.items, shop.orders, shop.products, start)
+    return demand.category_forecast(shop.items, shop.orders, shop.products, RULES.as_of - timedelta(weeks=4))
 
 
 @query

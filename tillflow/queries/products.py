@@ -28,6 +28,13 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.monthly_category_growth(shop.items, shop.orders, shop.products)
 
 
+@query
+def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of ordered value that is cancelled or returned, per category and price tier."""
+    shop = Shop(spark, data_dir)
+    return products.return_rates(shop.items, shop.orders, shop.products)
+
+
 @query
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog split into A, B and C classes by cumulative share of revenue."""

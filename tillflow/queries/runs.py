@@ -3,25 +3,21 @@
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.operators.unions import labelled_union
-from tillflow.plans.publish import release
+from tillflow.plans.publish import release, versioned_gold_rebuilds
 from tillflow.plans.refresh import Rebuild, refresh_gold, run_all, run_rebuilds, silver_rebuilds
 from tillflow.plans.resume import RunJournal, attempt_run, refresh_stages
+from tillflow.plans.update import update_all
+from tillflow.quality.audit import CONTROL_TOTALS, audit_gold
 from tillflow.queries.shop import FOURTH_QUARTER, RULES, Shop, new_layer, query
-from tillflow.schemas import GOLD_TABLES
+from tillflow.schemas import GOLD_TABLES, TableSpec
 from tillflow.scratch import scratch_path
 from tillflow.sources.layer import Layer
 
-_REVENUE_COLUMN = {
-    "monthly_revenue": "total_revenue",
-    "top_products": "product_revenue",
-    "customer_clv": "lifetime_value",
-}
-
 
 class RunStopped(Exception):
     """Raised by the restart drill in place of a real failure."""
@@ -29,10 +25,12 @@ class RunStopped(Exception):
 
 @dataclass(frozen=True)
 class InterruptedRebuild(Rebuild):
-    """A rebuild that is stopped while writing, with only its first file in place."""
+    """A rebuild of a monthly table that is stopped with only some of its partitions in place."""
+
+    last_month_written: str = "01"
 
     def run(self) -> int:
-        self.table.overwrite(self.rows().limit(1))
+        self.table.overwrite(self.rows().where(F.col("order_month") <= self.last_month_written))
         raise RunStopped(self.table.path)
 
 
@@ -43,6 +41,15 @@ def files_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("vw_monthly_revenue")
 
 
+@query
+def incremental_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recurring job on the history and again on the last quarter's files; return the monthly view."""
+    raw_location, layers = scratch_path(spark), [new_layer(spark) for _ in ("bronze", "silver", "gold")]
+    for delivery in Shop(spark, data_dir).split_at(FOURTH_QUARTER):
+        update_all(delivery.unpack_files(raw_location=raw_location), *layers, RULES)
+    return spark.table("vw_monthly_revenue")
+
+
 @query
 def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three gold tables from stored silver and report rows and revenue per stored partition."""
@@ -52,7 +59,7 @@ def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = {
         spec.name: gold.read(spec)
         .groupBy(F.nullif(F.concat_ws("-", *spec.partition_by), F.lit("")).alias("partition_value"))
-        .agg(F.count("*").alias("row_count"), F.sum(_REVENUE_COLUMN[spec.name]).alias("revenue"))
+        .agg(*_size_and_revenue(spec))
         for spec in GOLD_TABLES
     }
     return labelled_union("table_name", reports)
@@ -89,31 +96,36 @@ def gold_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     see the old version whole, even if they only finish afterwards. Later ones see the new version.
     """
     shop, gold = Shop(spark, data_dir), new_layer(spark)
-    tables = [gold.versioned_table(spec) for spec in GOLD_TABLES]
-
-    def contents(state: Shop):
-        return list(zip(tables, (state.monthly_revenue, state.top_products, state.customer_clv)))
 
     def open_dashboard() -> DataFrame:
         figures = {
             table.spec.name: table.read().select(
-                F.lit(table.latest_version()).alias("table_version"),
-                F.count("*").alias("row_count"),
-                F.sum(_REVENUE_COLUMN[table.spec.name]).alias("revenue"),
+                F.lit(table.latest_version()).alias("table_version"), *_size_and_revenue(table.spec)
             )
-            for table in tables
+            for table in map(gold.versioned_table, GOLD_TABLES)
         }
         return labelled_union("table_name", figures)
 
-    with release(contents(shop.before(FOURTH_QUARTER))):
-        pass
+    run_rebuilds(versioned_gold_rebuilds(shop.before(FOURTH_QUARTER), gold, RULES))
     readers = {"before": open_dashboard()}
-    with release(contents(shop)):
+    with release(versioned_gold_rebuilds(shop, gold, RULES)):
         readers["during"] = open_dashboard()
     readers["after"] = open_dashboard()
     return labelled_union("reader_opened", readers)
 
 
+@query
+def gold_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals that decide whether newly written gold tables are released to dashboards."""
+    shop = Shop(spark, data_dir)
+    with release(versioned_gold_rebuilds(shop, new_layer(spark), RULES)) as pending:
+        return audit_gold(pending.rows, shop, RULES)
+
+
+def _size_and_revenue(spec: TableSpec) -> list[Column]:
+    return [F.count("*").alias("row_count"), F.sum(CONTROL_TOTALS[spec.name]["revenue"]).alias("revenue")]
+
+
 def _delivered_lines(shop: Shop, silver: Layer) -> Rebuild:
     """Store the exported lines as the silver order items exactly as they are, faulty ones included."""
     return Rebuild(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.layers.silver import CLEANING, bridge_lines, customer_versions
+from tillflow.layers.silver import CLEANING, bridge_lines, customer_versions, price_versions
 from tillflow.operators.unions import labelled_union, union_all
 from tillflow.plans.ingest import ingest
 from tillflow.plans.refresh import refresh_silver
@@ -79,3 +79,10 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every account's contact details, with the period in which it was valid."""
     versions = customer_versions(Shop(spark, data_dir).records(CUSTOMERS), RULES)
     return stored(versions, schemas.SILVER_CUSTOMER_HISTORY)
+
+
+@query
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that a product has had, with its tier and the period in which it was valid."""
+    versions = price_versions(Shop(spark, data_dir).records(schemas.PRODUCTS), RULES)
+    return stored(versions, schemas.SILVER_PRICE_HISTORY)

@@ -1,26 +1,29 @@
-"""The streaming jobs, fed the export a year at a time and restarted from their checkpoint in between."""
+"""The streaming jobs, run as a shop would introduce them.
+
+Each gets the history up to mid-2025 as a backfill and then the two remaining quarters, and is stopped
+and restarted from its checkpoint in between.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.queries.shop import RULES, START_OF_2024, START_OF_2025, Shop, new_layer, query
-from tillflow.schemas import ORDERS, TRACKED_ORDER_COLUMNS
+from tillflow.queries.shop import FOURTH_QUARTER, RULES, THIRD_QUARTER, Shop, new_layer, query
+from tillflow.schemas import TRACKED_ORDER_COLUMNS
 from tillflow.scratch import materialize
 from tillflow.session import side_by_side
-from tillflow.sources.deliveries import as_bronze
 from tillflow.streaming import lines, monitoring, orders
 from tillflow.streaming.inbox import Inbox, replay, waves_starting
 
-_NEW_YEARS = (START_OF_2024, START_OF_2025)
-_WAVES = len(_NEW_YEARS) + 1
+_CUTS = (THIRD_QUARTER, FOURTH_QUARTER)
+_WAVES = len(_CUTS) + 1
 
 
 @query
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders kept current from the stream of delivered records."""
-    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
-    job = orders.live_orders(_order_records(inbox), new_layer(spark), RULES)
+    inbox = _inbox(Shop(spark, data_dir), "raw_orders")
+    job = orders.live_orders(inbox.stream, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES).selectExpr(
         "order_id", *TRACKED_ORDER_COLUMNS, "is_high_value", "first_landed_at", "_landed_at AS last_landed_at"
     )
@@ -29,24 +32,24 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live monthly revenue in which a corrected order takes back what it contributed before."""
-    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
-    job = orders.live_monthly_revenue(_order_records(inbox), new_layer(spark), RULES)
-    return replay(job, [inbox], _WAVES)
+    inbox = _inbox(Shop(spark, data_dir), "raw_orders")
+    job = orders.live_monthly_revenue(inbox.stream, new_layer(spark), RULES)
+    return replay(job, [inbox], _WAVES).drop("priced_orders")
 
 
 @query
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending or shipped orders about which nothing has been heard for two weeks."""
-    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
-    job = orders.stalled_orders(_order_records(inbox), new_layer(spark), RULES)
-    return replay(job, [inbox], _WAVES)
+    inbox = _inbox(Shop(spark, data_dir), "raw_orders")
+    job = orders.open_orders(inbox.stream, new_layer(spark), RULES)
+    return replay(job, [inbox], _WAVES).where("is_stalled").drop("is_stalled")
 
 
 @query
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and completeness of order deliveries in sliding 24-hour windows."""
-    inbox = _yearly_inbox(Shop(spark, data_dir), "raw_orders")
-    job = monitoring.arrival_windows(_order_records(inbox), new_layer(spark))
+    inbox = _inbox(Shop(spark, data_dir), "raw_orders")
+    job = monitoring.arrival_windows(inbox.stream, new_layer(spark))
     return replay(job, [inbox], _WAVES)
 
 
@@ -54,9 +57,9 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per high-value order amount, with the customer's contact details."""
     shop = Shop(spark, data_dir)
-    inbox = _yearly_inbox(shop, "raw_orders")
+    inbox = _inbox(shop, "raw_orders")
     customers = materialize(shop.customers.select("customer_id", "email", "country_code"))
-    job = monitoring.high_value_alerts(_order_records(inbox), customers, new_layer(spark), RULES)
+    job = monitoring.high_value_alerts(inbox.stream, customers, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES)
 
 
@@ -64,9 +67,9 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records joined with the lines that landed within 24 hours of them, whichever came first."""
     shop = Shop(spark, data_dir)
-    staging = {name: partial(_yearly_inbox, shop, name) for name in ("raw_orders", "order_items")}
+    staging = {name: partial(_inbox, shop, name) for name in ("raw_orders", "order_items")}
     records, items = side_by_side(spark, staging).values()
-    job = lines.order_line_matches(_order_records(records), items.stream, new_layer(spark))
+    job = lines.order_line_matches(records.stream, items.stream, new_layer(spark))
     return replay(job, [records, items], _WAVES)
 
 
@@ -74,15 +77,11 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live monthly leaderboard of products from the stream of order lines."""
     shop = Shop(spark, data_dir)
-    inbox = _yearly_inbox(shop, "order_items")
+    inbox = _inbox(shop, "order_items")
     prices = materialize(shop.products.select("product_id", "price"))
     job = lines.product_leaderboard(inbox.stream, prices, new_layer(spark))
     return replay(job, [inbox], _WAVES)
 
 
-def _yearly_inbox(shop: Shop, table_name: str) -> Inbox:
-    return Inbox(shop, table_name, waves_starting(_NEW_YEARS))
-
-
-def _order_records(inbox: Inbox) -> DataFrame:
-    return as_bronze(inbox.stream, ORDERS.name)
+def _inbox(shop: Shop, table_name: str) -> Inbox:
+    return Inbox(shop, table_name, waves_starting(_CUTS))

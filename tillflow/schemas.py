@@ -23,16 +23,22 @@ class TableSpec:
     Attributes:
         columns: Names and types. Tables are read with these rather than with inferred ones, which
             would turn the partition value '01' into the number 1.
+        key: The columns that identify a row; none if rows may repeat.
         partition_by: Columns that become folders.
         cluster_by: Columns whose neighbouring values should share a file, so that filters skip the rest.
         min_files: For a clustered table, how many files to aim for even when it is small.
+        is_summary: Whether each partition holds only a handful of rows.
+        arrives_in_order: Whether rows come grouped by partition anyway, so that writing needs no shuffle.
     """
 
     name: str
     columns: Mapping[str, str]
+    key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     min_files: int = 1
+    is_summary: bool = False
+    arrives_in_order: bool = False
 
     def with_columns(self, **columns: str) -> "TableSpec":
         """The same table with further declared columns, which read as null where a file lacks them."""
@@ -127,26 +133,28 @@ SILVER_ORDERS = TableSpec(
         "is_high_value": "boolean",
         **_SILVER_AUDIT,
     },
+    key=("order_id",),
 )
-SILVER_ORDERS_BY_MONTH = replace(SILVER_ORDERS, name="orders_by_month", partition_by=MONTH)
-SILVER_ORDERS_CLUSTERED = replace(
-    SILVER_ORDERS, name="orders_clustered", cluster_by=("order_date", "total_amount"), min_files=24
-)
-SILVER_CUSTOMERS = TableSpec("customers", {**CUSTOMERS.columns, **_SILVER_AUDIT})
+# Two other layouts of the same table. Readers need not know which one it was written in.
+SILVER_ORDERS_BY_MONTH = replace(SILVER_ORDERS, partition_by=MONTH)
+SILVER_ORDERS_CLUSTERED = replace(SILVER_ORDERS, cluster_by=("order_date", "total_amount"), min_files=24)
+
+SILVER_CUSTOMERS = TableSpec("customers", {**CUSTOMERS.columns, **_SILVER_AUDIT}, key=("customer_id",))
 SILVER_PRODUCTS = TableSpec(
-    "products", {**PRODUCTS.columns, "price": MONEY, "price_tier": "string", **_SILVER_AUDIT}
+    "products", {**PRODUCTS.columns, "price": MONEY, "price_tier": "string", **_SILVER_AUDIT}, key=("product_id",)
 )
 SILVER_ORDER_ITEMS = TableSpec("order_items", {**ORDER_ITEMS.columns, "origin": "string"})
+
+_VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
 SILVER_CUSTOMER_HISTORY = TableSpec(
     "customer_history",
-    {
-        "customer_id": "string",
-        "version_number": "int",
-        **CUSTOMERS.columns,
-        "valid_from": "timestamp_ntz",
-        "valid_to": "timestamp_ntz",
-        "is_current": "boolean",
-    },
+    {"customer_id": "string", "version_number": "int", **CUSTOMERS.columns, **_VALIDITY},
+    key=("customer_id", "version_number"),
+)
+SILVER_PRICE_HISTORY = TableSpec(
+    "price_history",
+    {"product_id": "string", "version_number": "int", "price": MONEY, "price_tier": "string", **_VALIDITY},
+    key=("product_id", "version_number"),
 )
 
 # The order columns whose changes downstream consumers are told about.
@@ -162,6 +170,7 @@ SILVER_ORDER_CHANGES = TableSpec(
             for state in ("old", "new")
         },
     },
+    key=("order_id",),
 )
 
 GOLD_MONTHLY_REVENUE = TableSpec(
@@ -176,7 +185,9 @@ GOLD_MONTHLY_REVENUE = TableSpec(
         "max_order_value": MONEY,
         "_gold_timestamp": "timestamp",
     },
+    key=MONTH,
     partition_by=MONTH,
+    is_summary=True,
 )
 GOLD_TOP_PRODUCTS = TableSpec(
     "top_products",
@@ -191,8 +202,10 @@ GOLD_TOP_PRODUCTS = TableSpec(
         "revenue_rank": "int",
         "_gold_timestamp": "timestamp",
     },
+    key=("product_id",),
     partition_by=("category",),
     cluster_by=("revenue_rank",),
+    is_summary=True,
 )
 GOLD_CUSTOMER_CLV = TableSpec(
     "customer_clv",
@@ -209,6 +222,7 @@ GOLD_CUSTOMER_CLV = TableSpec(
         "clv_segment": "string",
         "_gold_timestamp": "timestamp",
     },
+    key=("customer_id",),
     partition_by=("clv_segment",),
     cluster_by=("lifetime_value",),
 )

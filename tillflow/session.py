@@ -1,8 +1,10 @@
 """Creating a Spark session and sharing it between independent jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,3 +54,14 @@ def side_by_side(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]])
     with ThreadPoolExecutor(max(_MIN_PARALLEL_JOBS, min(cores(spark), _MAX_PARALLEL_JOBS))) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
         return {name: future.result() for name, future in running.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a result between jobs that run side by side: the first to ask computes it and the others wait."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared

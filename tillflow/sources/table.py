@@ -1,14 +1,18 @@
 """A stored table: a folder of data files with a declared schema and layout."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import filesystem
-from tillflow.operators.layout import cluster
+from tillflow.operators.layout import CLUSTER_KEY, cluster
 from tillflow.schemas import TableSpec, ddl, quoted
+from tillflow.session import cores
+
+log = logging.getLogger(__name__)
 
 
 class Table:
@@ -25,55 +29,68 @@ class Table:
 
     def read(self, *, added_columns: bool = False) -> DataFrame:
         """The declared columns and, on request, all others that any of the files hold."""
-        return self._scan([self.path], added_columns)
+        return self._scan([self.path], self._added_in_files() if added_columns else {})
+
+    def read_stream(self) -> DataFrame:
+        """The declared columns of an append-only table, as a stream of its new files."""
+        return self.spark.readStream.load(self.path, self.file_format, ddl(self.spec.columns))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to the table and return their number."""
-        return self._write(rows, self.path, "append")
+        return self._save(self._arrange(self._conform(rows)), self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows, partitions and added columns of the table and return the new row count."""
-        return self._write(rows, self.path, "overwrite")
+        return self._save(self._arrange(self._conform(rows)), self.path, "overwrite")
 
-    def _scan(self, paths: Sequence[str], added_columns: bool, **options: str) -> DataFrame:
-        columns = dict(self.spec.columns)
-        if added_columns:
-            for name, data_type in self._stored_columns(paths, options):
-                columns.setdefault(name, data_type)
+    def _scan(self, paths: Sequence[str], added_columns: Mapping[str, str], **options: str) -> DataFrame:
+        columns = {**self.spec.columns, **self._undeclared(added_columns)}
         rows = self.spark.read.load(list(paths), self.file_format, ddl(columns), **options)
         return rows.selectExpr(*map(quoted, columns))
 
-    def _stored_columns(self, paths: Sequence[str], options: dict[str, str]) -> list[tuple[str, str]]:
+    def _undeclared(self, columns: Mapping[str, str]) -> dict[str, str]:
+        return {name: data_type for name, data_type in columns.items() if name not in self.spec.columns}
+
+    def _added_in_files(self) -> dict[str, str]:
         try:
-            return self.spark.read.load(list(paths), self.file_format, mergeSchema=True, **options).dtypes
+            return self._undeclared(dict(self.spark.read.load(self.path, self.file_format, mergeSchema=True).dtypes))
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
+                return {}
             raise
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> int:
-        """Lay the rows out as declared and write them, counting them on the way instead of afterwards."""
-        spec = self.spec
-        rows = rows.selectExpr(
-            *(f"cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in spec.columns.items()),
-            *(quoted(name) for name in rows.columns if name not in spec.columns),
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, followed by any others."""
+        return rows.selectExpr(
+            *(f"cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in self.spec.columns.items()),
+            *(quoted(name) for name in rows.columns if name not in self.spec.columns),
         )
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Share the rows among tasks so that the files come out as declared."""
+        spec = self.spec
+        if spec.is_summary:
+            # Judging by size, Spark would have a single task create all the files one after another.
+            return rows.repartition(cores(self.spark), *spec.partition_by)
         if spec.cluster_by:
-            rows = cluster(rows, spec.partition_by, spec.cluster_by, spec.min_files)
-        elif spec.partition_by:
+            return cluster(rows, spec.partition_by, spec.cluster_by, spec.min_files)
+        if spec.partition_by and not spec.arrives_in_order:
             # Rebalancing gives small partitions one file each and splits large ones between tasks.
-            rows = rows.hint("rebalance", *spec.partition_by)
-        return self._save(rows, path, mode)
+            return rows.hint("rebalance", *spec.partition_by)
+        return rows
 
     def _save(self, rows: DataFrame, path: str, mode: str) -> int:
+        """Write arranged rows, counting them on the way instead of afterwards."""
+        partition_by = self.spec.partition_by
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if "_cluster_key" in rows.columns:
-            rows = rows.sortWithinPartitions(*self.spec.partition_by, "_cluster_key").drop("_cluster_key")
-        rows.write.save(
-            path, self.file_format, mode, list(self.spec.partition_by) or None, partitionOverwriteMode="static"
-        )
-        return written.get["rows"]
+        if self.spec.cluster_by:
+            order = [CLUSTER_KEY] if CLUSTER_KEY in rows.columns else self.spec.cluster_by
+            rows = rows.sortWithinPartitions(*partition_by, *order).drop(CLUSTER_KEY)
+        rows.write.save(path, self.file_format, mode, list(partition_by) or None, partitionOverwriteMode="static")
+        row_count = written.get["rows"]
+        log.info("Wrote %d rows to %s", row_count, self.path)
+        return row_count
 
 
 def with_data_file(stored: DataFrame) -> DataFrame:

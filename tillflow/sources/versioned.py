@@ -12,8 +12,8 @@ A write that stops midway is never listed. Nothing is deleted. A table has one w
 
 import json
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import pairwise
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,42 +21,51 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillflow import filesystem
+from tillflow.schemas import quoted
 from tillflow.sources.table import Table
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+NO_BATCH = -1
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    Attributes:
-        folders: The folders below `data` that hold its rows.
-        batch: The number of the last batch that it includes.
-        same_rows: Whether it only moves the rows of the version before it into other files.
-    """
+class Contents:
+    """Some of the `folders` below a table's `data`, and the names and types of their undeclared columns."""
 
     folders: Sequence[str] = ()
-    batch: int = -1
-    same_rows: bool = False
+    added_columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class Draft:
+class Draft(Contents):
     """Rows that have been written but that readers do not see yet."""
 
-    folders: Sequence[str]
-    row_count: int
+    row_count: int = 0
+
+
+@dataclass(frozen=True)
+class Version(Contents):
+    """One published state of a table.
+
+    Attributes:
+        batch: The number of the last batch that it includes.
+        same_rows: Whether it only moves the rows of the version before it into other files.
+    """
+
+    batch: int = NO_BATCH
+    same_rows: bool = False
 
 
 class VersionedTable(Table):
     """A table whose versions are numbered from 1.
 
     Writes take an optional, increasing `batch` number. A batch that the table already includes is
-    skipped, which makes it safe to repeat a job or a streaming batch after a failure.
+    skipped, which makes it safe to repeat a job or a streaming batch after a failure. An overwrite
+    without a number starts the numbering afresh.
     """
 
     def exists(self) -> bool:
@@ -87,26 +96,31 @@ class VersionedTable(Table):
         partitions: Collection[Partition] | None = None,
     ) -> DataFrame:
         """One version, or some partitions of it. The result is not affected by later writes."""
-        folders = self.version(version).folders
+        contents = self.version(version)
         if partitions is not None:
-            folders = self._folders_of(partitions, folders)
-        return self.read_folders(folders, added_columns)
+            contents = replace(contents, folders=self._folders_of(partitions, contents))
+        return self.read_contents(contents, added_columns=added_columns)
+
+    def read_stream(self) -> DataFrame:
+        raise TypeError(f"A file stream would also see the drafts of {self.path}; follow it with `written_since`.")
 
     def written_since(self, version: int, *, until: int | None = None, added_columns: bool = False) -> DataFrame:
         """The rows that later versions wrote, compactions aside: the new rows of an append-only table."""
         until = self.latest_version() if until is None else until
+        versions = [self.version(number) for number in range(version, until + 1)]
         written: list[str] = []
-        for earlier, later in pairwise(map(self.version, range(version, until + 1))):
+        for earlier, later in pairwise(versions):
             if not later.same_rows:
                 written += sorted({*later.folders} - {*earlier.folders})
-        return self.read_folders(written, added_columns)
+        return self.read_contents(replace(versions[-1], folders=written), added_columns=added_columns)
 
-    def read_folders(self, folders: Sequence[str], added_columns: bool = False) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).where("false").selectExpr(
-                *(f"cast(NULL AS {data_type}) AS {name}" for name, data_type in self.spec.columns.items())
-            )
-        return self._scan(self.folder_paths(folders), added_columns, basePath=f"{self.path}/data").drop("_write")
+    def read_contents(self, contents: Contents, *, added_columns: bool = False) -> DataFrame:
+        """The rows of a version, of a draft, or of part of either."""
+        added = contents.added_columns if added_columns else {}
+        if not contents.folders:
+            nulls = (f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in {**self.spec.columns, **added}.items())
+            return self.spark.range(0).where("false").selectExpr(*nulls)
+        return self._scan(self.folder_paths(contents.folders), added, basePath=f"{self.path}/data")
 
     def folder_paths(self, folders: Sequence[str]) -> list[str]:
         """Full paths for a Spark reader, which would take braces in a partition value for a pattern."""
@@ -126,25 +140,49 @@ class VersionedTable(Table):
         current = self.version(number)
         if batch is not None and batch <= current.batch:
             return 0
-        replaced = current.folders if partitions is None else self._folders_of(partitions, current.folders)
-        kept = sorted({*current.folders} - {*replaced})
+        replacing = None if partitions is None else self._folders_of(partitions, current)
         draft = self.draft(rows)
-        self.publish([*kept, *draft.folders], based_on=number, batch=batch)
+        self.publish([draft], based_on=number, replacing=replacing, batch=batch)
         return draft.row_count
 
     def draft(self, rows: DataFrame, *, as_arranged: bool = False) -> Draft:
         """Write rows to new folders. With `as_arranged`, the caller's partitioning decides the files."""
         path = f"{self.path}/data/_write=w{uuid4().hex}"
-        row_count = (self._save if as_arranged else self._write)(rows, path, "errorifexists")
+        rows = self._conform(rows)
+        row_count = self._save(rows if as_arranged else self._arrange(rows), path, "errorifexists")
         depth = len(self.spec.partition_by)
         found = filesystem.find(self.spark, path + "/*=*" * depth) if row_count else []
-        return Draft(["/".join(folder.split("/")[-depth - 1 :]) for folder in found], row_count)
+        folders = ["/".join(folder.split("/")[-depth - 1 :]) for folder in found]
+        return Draft(folders, self._undeclared(dict(rows.dtypes)), row_count)
 
-    def publish(self, folders: Sequence[str], based_on: int, batch: int | None = None, same_rows: bool = False) -> None:
-        """Make `folders` the table. Fails if another version has followed `based_on` in the meantime."""
-        version = Version(folders, self.version(based_on).batch if batch is None else batch, same_rows)
+    def publish(
+        self,
+        drafts: Sequence[Contents],
+        *,
+        based_on: int,
+        replacing: Collection[str] | None = None,
+        batch: int | None = None,
+        same_rows: bool = False,
+    ) -> None:
+        """Let readers see `drafts` in place of the folders `replacing`, or of the whole table.
+
+        Fails if another version has followed `based_on` in the meantime.
+        """
+        base = Version() if replacing is None else self.version(based_on)
+        folders, added_columns = sorted({*base.folders} - {*(replacing or ())}), dict(base.added_columns)
+        for draft in drafts:
+            folders += draft.folders
+            added_columns |= draft.added_columns
+        version = Version(folders, added_columns, base.batch if batch is None else batch, same_rows)
         filesystem.publish_text(self.spark, self._version_file(based_on + 1), json.dumps(asdict(version)))
 
+    def restore(self, version: int) -> None:
+        """Take back later writes by publishing an earlier version again. No data is copied."""
+        latest = self.latest_version()
+        if not 1 <= version <= latest:
+            raise ValueError(f"{self.path} has no version {version}")
+        self.publish([self.version(version)], based_on=latest)
+
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which `rows` fall: one entry per folder, however many rows there are."""
         if not self.spec.partition_by:
@@ -164,10 +202,10 @@ class VersionedTable(Table):
             old.difference_update(self.version(number).folders)
         return [f"{self.path}/data/{folder}" for folder in sorted(old)]
 
-    def _folders_of(self, partitions: Collection[Partition], folders: Sequence[str]) -> list[str]:
-        if any(len(partition_of(folder)) != len(self.spec.partition_by) for folder in folders):
+    def _folders_of(self, partitions: Collection[Partition], contents: Contents) -> list[str]:
+        if any(len(partition_of(folder)) != len(self.spec.partition_by) for folder in contents.folders):
             raise ValueError(f"{self.path} is not partitioned by {self.spec.partition_by}; overwrite it first.")
-        return [folder for folder in folders if partition_of(folder) in partitions]
+        return [folder for folder in contents.folders if partition_of(folder) in partitions]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.scratch import scratch_path
-from tillflow.sources.deliveries import TABLE_SCHEMAS, Deliveries
+from tillflow.sources.deliveries import TABLE_SCHEMAS, Deliveries, as_bronze
 from tillflow.streaming.runner import StreamJob
 
 
 class Inbox:
-    """A new folder that is read as a `stream` and receives the rows of one exported table in waves.
+    """A new folder that receives one exported table in waves and is read as a `stream` of bronze rows.
 
     `wave` gives each row the number of its wave. All waves are written aside in a single pass over the
     table, so that delivering one is only the move of a folder.
@@ -25,7 +25,8 @@ class Inbox:
         export.table(table_name).withColumn("wave", wave).write.parquet(self._waiting, partitionBy="wave")
         filesystem.make_folder(self._spark, self._delivered)
         reader = self._spark.readStream.schema(TABLE_SCHEMAS[table_name])
-        self.stream = reader.parquet(self._delivered, recursiveFileLookup=True)
+        exported = reader.parquet(self._delivered, recursiveFileLookup=True)
+        self.stream = as_bronze(exported, table_name.removeprefix("raw_"))
 
     def deliver(self, wave: int) -> None:
         """Let the stream see the rows of one wave, if it has any."""

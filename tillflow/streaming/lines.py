@@ -1,4 +1,4 @@
-"""Live tables fed by the stream of order lines."""
+"""Live tables fed by the stream of order lines, which must have the bronze column `_landed_at`."""
 
 from datetime import timedelta
 
@@ -18,12 +18,15 @@ from tillflow.streaming.runner import StreamJob
 MONTHLY_UNITS = TableSpec(
     "product_leaderboard_state",
     {"month_start": "date", "product_id": "string", "units_sold": "bigint"},
+    key=("month_start", "product_id"),
     partition_by=("month_start",),
 )
 PRODUCT_LEADERBOARD = TableSpec(
     "product_leaderboard",
     {**MONTHLY_UNITS.columns, "product_revenue": MONEY_TOTAL, "revenue_rank": "int"},
+    key=MONTHLY_UNITS.key,
     partition_by=("month_start",),
+    is_summary=True,
 )
 ARRIVALS = TableSpec(
     "order_line_matches_state",
@@ -37,6 +40,7 @@ ARRIVALS = TableSpec(
         "landing_month": "date",
     },
     partition_by=("landing_month",),
+    arrives_in_order=True,
 )
 ORDER_LINE_MATCHES = TableSpec(
     "order_line_matches",
@@ -64,13 +68,12 @@ def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, pla
     units = layer.versioned_table(MONTHLY_UNITS)
     leaderboard = layer.versioned_table(PRODUCT_LEADERBOARD)
     prices = products.where("price IS NOT NULL").select("product_id", "price")
-    keys = ["month_start", "product_id"]
 
     def add_up(sales: DataFrame) -> DataFrame:
-        return sales.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold"))
+        return sales.groupBy(*MONTHLY_UNITS.key).agg(F.sum("units_sold").alias("units_sold"))
 
     def update(sales: DataFrame, batch: int, keep: Materializer) -> None:
-        merged = merge_into(units, add_up(sales), keys, lambda old, new: add_up(old.unionByName(new)), batch, keep)
+        merged = merge_into(units, add_up(sales), lambda old, new: add_up(old.unionByName(new)), batch, keep)
         valued = (
             units.read(partitions=merged.partitions)
             .join(prices, "product_id")
@@ -80,7 +83,7 @@ def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, pla
         leaderboard.replace_partitions(ranked, merged.partitions, batch)
 
     sales = items.dropna(subset=["product_id", "quantity"]).selectExpr(
-        "trunc(landed_at, 'month') AS month_start", "product_id", "quantity AS units_sold"
+        "trunc(_landed_at, 'month') AS month_start", "product_id", "quantity AS units_sold"
     )
     return StreamJob(sales, update, leaderboard)
 
@@ -107,11 +110,11 @@ def order_line_matches(records: DataFrame, items: DataFrame, layer: Layer, withi
         matches.append(_new_pairs(distinct_records, nearby.where("is_line"), within_hours), batch)
 
     both = (
-        records.selectExpr("order_id", "customer_id", "_landed_at AS landed_at", "false AS is_line")
+        records.selectExpr("order_id", "customer_id", "_landed_at", "false AS is_line")
         .where("customer_id IS NOT NULL")
         .unionByName(items.withColumn("is_line", F.lit(True)), allowMissingColumns=True)
         .where("order_id IS NOT NULL")
-        .withColumn("landing_month", F.trunc("landed_at", "month"))
+        .withColumns({"landed_at": F.col("_landed_at"), "landing_month": F.trunc("_landed_at", "month")})
     )
     return StreamJob(both.select(*ARRIVALS.columns), append, matches)
 

@@ -9,7 +9,6 @@ from tillflow.functions.parsing import parse_money
 from tillflow.functions.text import normal_code
 from tillflow.layers.silver import is_complete
 from tillflow.operators.skew import lookup
-from tillflow.plans.merge import merge_into
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, TableSpec
 from tillflow.scratch import Materializer
@@ -41,7 +40,8 @@ HIGH_VALUE_ALERTS = TableSpec(
 def arrival_windows(records: DataFrame, layer: Layer, length: str = "24 hours", slide: str = "6 hours") -> StreamJob:
     """Count delivered, incomplete and cancelled order records in sliding windows of arrival time.
 
-    There is no watermark, so late records still count; the state is three numbers per window.
+    There is no watermark, so late records still count. The state is three numbers per window, which
+    grows with the calendar and not with the records.
     """
     windows = layer.versioned_table(ARRIVAL_WINDOWS)
     counts = (
@@ -54,10 +54,12 @@ def arrival_windows(records: DataFrame, layer: Layer, length: str = "24 hours",
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
 
-    def update(changed: DataFrame, batch: int, keep: Materializer) -> None:
-        merge_into(windows, changed, ["window_start"], lambda _, new: new, batch, keep)
+    def store(all_windows: DataFrame, batch: int, keep: Materializer) -> None:
+        if not windows.overwrite(all_windows.hint("rebalance"), batch):
+            # The table skips a repeated batch, but Spark only saves the state of a batch that is computed.
+            all_windows.count()
 
-    return StreamJob(counts, update, windows)
+    return StreamJob(counts, store, windows, output_mode="complete")
 
 
 def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, rules: Rules) -> StreamJob:

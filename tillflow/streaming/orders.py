@@ -1,30 +1,28 @@
 """Live tables that follow the latest version of every order.
 
 A correction can arrive months late, so no watermark could ever retire an order from a state store.
-The state is therefore a stored table, partitioned by month, into which each batch is merged. All jobs
-take a stream of order records with bronze lineage columns.
+What a job must remember about old orders is therefore a stored table of its own. All jobs take a
+stream of order records with bronze lineage columns.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import MONEY_TOTAL
-from tillflow.layers.silver import is_complete, normalise_orders
+from tillflow.layers.silver import clean_orders, is_complete, normalise_orders
 from tillflow.operators.latest import latest_with_summary
-from tillflow.plans.merge import Merged, merge_into
+from tillflow.operators.unions import union_all
+from tillflow.plans.merge import change_log_of, log_changes, merge_into
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH, ORDERS, SILVER_ORDERS, VERSION, TableSpec
 from tillflow.scratch import Materializer
 from tillflow.sources.layer import Layer
-from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming.runner import StreamJob
 
 OPEN_STATUSES = ("PENDING", "SHIPPED")
 
 LIVE_ORDERS = TableSpec(
-    "live_orders", {**SILVER_ORDERS.columns, "first_landed_at": "timestamp_ntz"}, partition_by=MONTH
+    "live_orders", {**SILVER_ORDERS.columns, "first_landed_at": "timestamp_ntz"}, key=("order_id",), partition_by=MONTH
 )
 LIVE_MONTHLY_REVENUE = TableSpec(
     "live_monthly_revenue",
@@ -33,82 +31,91 @@ LIVE_MONTHLY_REVENUE = TableSpec(
         "order_month": "string",
         "total_orders": "bigint",
         "high_value_orders": "bigint",
+        "priced_orders": "bigint",
         "total_revenue": MONEY_TOTAL,
     },
-    partition_by=MONTH,
+    key=MONTH,
 )
-STALLED_ORDERS = TableSpec(
-    "stalled_orders",
-    {"order_id": "string", "customer_id": "string", "status": "string", "overdue_at": "timestamp_ntz"},
+OPEN_ORDERS = TableSpec(
+    "open_orders",
+    {
+        "order_id": "string",
+        "customer_id": "string",
+        "status": "string",
+        "overdue_at": "timestamp_ntz",
+        "is_stalled": "boolean",
+    },
+    key=("order_id",),
 )
+_REVENUE_LOG = change_log_of(SILVER_ORDERS, "live_monthly_revenue_state", *MONTH, "total_amount", "is_high_value")
+_STATUS_LOG = change_log_of(SILVER_ORDERS, "open_orders_state", "customer_id", "status")
 
 
 def live_orders(records: DataFrame, layer: Layer, rules: Rules) -> StreamJob:
-    """Keep a silver orders table current, with the arrival of each order's first complete record."""
+    """Keep a silver orders table current, with the arrival of each order's first complete record.
+
+    A batch rewrites only the months that its orders are in, or were in before a correction.
+    """
     orders = layer.versioned_table(LIVE_ORDERS)
 
+    def one_per_order(versions: DataFrame) -> DataFrame:
+        return latest_with_summary(versions, ["order_id"], VERSION, first_landed_at=F.min("first_landed_at"))
+
     def upsert(rows: DataFrame, batch: int, keep: Materializer) -> None:
-        _merge_records(orders, rows, rules, batch, keep)
+        updates = normalise_orders(one_per_order(rows), rules).select(*LIVE_ORDERS.columns)
+        merge_into(orders, updates, lambda stored, new: one_per_order(stored.unionByName(new)), batch, keep)
 
-    return StreamJob(records, upsert, orders)
+    complete = records.where(is_complete(ORDERS)).withColumn("first_landed_at", F.col("_landed_at"))
+    return StreamJob(complete, upsert, orders)
 
 
 def live_monthly_revenue(records: DataFrame, layer: Layer, rules: Rules) -> StreamJob:
     """Keep orders and revenue per month current, with each order counted once by its latest version.
 
-    Only the months that a batch's orders are in, or were in before a correction, are recomputed.
+    A new version is added to its month, and the one that it replaces is taken out of its own.
     """
-    monthly = layer.versioned_table(LIVE_MONTHLY_REVENUE)
-    orders = _order_state(layer, monthly, "total_amount", "is_high_value")
+    monthly, log = layer.versioned_table(LIVE_MONTHLY_REVENUE), layer.versioned_table(_REVENUE_LOG)
+    measures = [name for name in LIVE_MONTHLY_REVENUE.columns if name not in MONTH]
+
+    def contributions(versions: DataFrame, sign: int) -> DataFrame:
+        return versions.selectExpr(
+            *MONTH,
+            f"{sign} AS total_orders",
+            f"if(is_high_value, {sign}, 0) AS high_value_orders",
+            f"nvl2(total_amount, {sign}, 0) AS priced_orders",
+            f"{sign} * total_amount AS total_revenue",
+        )
 
     def update(rows: DataFrame, batch: int, keep: Materializer) -> None:
-        months = _merge_records(orders, rows, rules, batch, keep).partitions
-        totals = orders.read(partitions=months).groupBy(*MONTH).agg(
-            F.count("*").alias("total_orders"),
-            F.count_if("is_high_value").alias("high_value_orders"),
-            F.sum("total_amount").alias("total_revenue"),
+        changes = log_changes(log, clean_orders(rows, rules), batch, keep)
+        withdrawn = changes.where("replaced IS NOT NULL").select("replaced.*")
+        totals = (
+            union_all([monthly.read(), contributions(changes, 1), contributions(withdrawn, -1)])
+            .groupBy(*MONTH)
+            .agg(*(F.sum(name).alias(name) for name in measures))
+            .where("total_orders > 0")
+            .withColumn("total_revenue", F.expr("if(priced_orders > 0, total_revenue, NULL)"))
         )
-        monthly.replace_partitions(totals, months, batch)
+        monthly.overwrite(totals, batch)
 
     return StreamJob(records, update, monthly)
 
 
-def stalled_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: int = 14) -> StreamJob:
-    """Keep the list of pending or shipped orders whose latest record is more than `patience_days` old.
+def open_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: int = 14) -> StreamJob:
+    """Keep the list of pending and shipped orders; one `is_stalled` after `patience_days` without news.
 
     Age is measured against the newest complete record of any order rather than the wall clock, so a
     replay or an outage upstream does not declare everything stalled.
     """
-    stalled = layer.versioned_table(STALLED_ORDERS)
-    orders = _order_state(layer, stalled, "customer_id", "status")
+    listed, log = layer.versioned_table(OPEN_ORDERS), layer.versioned_table(_STATUS_LOG)
 
     def update(rows: DataFrame, batch: int, keep: Materializer) -> None:
-        _merge_records(orders, rows, rules, batch, keep)
-        current = orders.read()
-        clock = current.select(F.max("_landed_at")).scalar()
-        waiting = current.where(F.col("status").isin(*OPEN_STATUSES)).selectExpr(
+        changes = log_changes(log, clean_orders(rows, rules), batch, keep)
+        clock = log.read().select(F.max("_landed_at")).scalar()
+        silent = listed.read().drop("is_stalled").join(changes, "order_id", "anti")
+        heard_of = changes.where(F.col("status").isin(*OPEN_STATUSES)).selectExpr(
             "order_id", "customer_id", "status", f"_landed_at + INTERVAL {patience_days:d} DAYS AS overdue_at"
         )
-        stalled.overwrite(waiting.where(F.col("overdue_at") < clock), batch)
-
-    return StreamJob(records, update, stalled)
-
-
-def _order_state(layer: Layer, output: VersionedTable, *columns: str) -> VersionedTable:
-    """A job's own copy of the live orders, narrowed to the columns that it needs."""
-    names = ("order_id", *columns, *MONTH, *VERSION, "first_landed_at")
-    narrowed = {name: LIVE_ORDERS.columns[name] for name in names}
-    return layer.versioned_table(replace(LIVE_ORDERS, name=f"{output.spec.name}_state", columns=narrowed))
-
+        listed.overwrite(silent.unionByName(heard_of).withColumn("is_stalled", F.col("overdue_at") < clock), batch)
 
-def _merge_records(
-    orders: VersionedTable, records: DataFrame, rules: Rules, batch: int, keep: Materializer
-) -> Merged:
-    def one_per_order(versions: DataFrame) -> DataFrame:
-        return latest_with_summary(versions, ["order_id"], VERSION, first_landed_at=F.min("first_landed_at"))
-
-    complete = records.where(is_complete(ORDERS)).withColumn("first_landed_at", F.col("_landed_at"))
-    updates = normalise_orders(one_per_order(complete), rules).select(*orders.spec.columns)
-    return merge_into(
-        orders, updates, ["order_id"], lambda stored, new: one_per_order(stored.unionByName(new)), batch, keep
-    )
+    return StreamJob(records, update, listed)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.scratch import Materializer, temporary_tables
@@ -14,7 +14,10 @@ from tillflow.sources.versioned import VersionedTable
 # Called with a micro-batch, its number and a `materialize` whose tables last until the batch is done.
 BatchHandler = Callable[[DataFrame, int, Materializer], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+def stream_settings(spark: SparkSession) -> dict[str, str | int]:
+    """The defaults under which streams run, so that Spark does not start a task for each file it looks up."""
+    return {**MANY_SMALL_FILES, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
 
 
 @dataclass(frozen=True)
@@ -29,32 +32,24 @@ class StreamJob:
     stream: DataFrame
     handle: BatchHandler
     output: VersionedTable
+    output_mode: str = "append"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="5 minutes"`."""
-        writer = self.stream.writeStream.foreachBatch(self._run_batch).outputMode("update")
+        writer = self.stream.writeStream.foreachBatch(self._run_batch).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.output.path}/_checkpoint")
-        with session_defaults(self.output.spark, self._settings()):
+        with session_defaults(self.output.spark, stream_settings(self.output.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, **trigger: str | bool) -> None:
         """Start or resume the job and wait until it ends."""
-        with session_defaults(self.output.spark, self._settings()):
+        with session_defaults(self.output.spark, stream_settings(self.output.spark)):
             self.start(**trigger).awaitTermination()
 
     def drain(self) -> None:
         """Start or resume the job, process everything that has arrived, and stop."""
         self.run(availableNow=True)
 
-    def _settings(self) -> dict[str, str | int]:
-        return {
-            **MANY_SMALL_FILES,
-            # No row is ever too late here, so state only grows and belongs on disk rather than on the heap.
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            # Spark would otherwise start a task per file just to look up the files of a batch.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.output.spark),
-        }
-
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with temporary_tables(self.output.spark) as keep:
             self.handle(rows, batch, keep)
