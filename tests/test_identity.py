@@ -1,5 +1,8 @@
 """Matching accounts. All people and contact details are made up for the tests."""
 
+import random
+import string
+
 from tests.support import frame, rows_of
 from tillflow.analytics.identity import shared_contact_clusters, similar_accounts
 
@@ -32,12 +35,35 @@ def test_similar_accounts_need_two_fields_to_agree(spark):
     accounts += [(f"guest{n}", "Guest User", "none@placeholder.invalid", "0000000000") for n in range(11)]
     matches = similar_accounts(frame(spark, accounts, SCHEMA))
 
-    assert rows_of(matches, "customer_id", "matched_customer_id", "person_id", "matched_on") == [
-        ("a2", "a1", "a1", "email,name"),
-        ("a3", "a1", "a1", "name,phone"),
-        ("b2", "b1", "b1", "email,name,phone"),
+    assert rows_of(matches, "customer_id", "matched_customer_id", "verdict", "person_id", "matched_on") == [
+        ("a2", "a1", "match", "a1", "email,name"),
+        ("a3", "a1", "match", "a1", "name,phone"),
+        ("b2", "b1", "match", "b1", "email,name,phone"),
+        ("d2", "d1", "review", "d2", "email"),
     ]
     assert rows_of(matches, "customer_id", "name_similarity", "email_similarity", "phone_similarity")[::2] == [
         ("a2", 1.0, 1.0, None),
         ("b2", 1 - 1 / 16, 0.8, 0.9),
     ]
+
+
+def test_every_second_account_with_one_typo_per_field_is_found_and_no_other(spark):
+    draw = random.Random(0)
+
+    def text(alphabet, length):
+        return "".join(draw.choices(alphabet, k=length))
+
+    def mistyped(word):
+        at = draw.randrange(1, len(word) - 1)
+        slips = ["x" + word[at + 1], word[at + 1], "x" + word[at : at + 2], word[at + 1] + word[at]]
+        return word[:at] + draw.choice(slips) + word[at + 2 :]
+
+    accounts = []
+    for number in range(400):
+        given, family = draw.choice(["ada", "bo", "cyrus"]), "q" + text(string.ascii_lowercase, 7)
+        accounts.append((f"a{number}", f"{given} {family}", f"{given}.{family}@shop.test", text(string.digits, 10)))
+        if number % 2:
+            accounts.append((f"b{number}", f"{mistyped(family)}, {given}", f"{given}{mistyped(family)}@x.test", None))
+
+    found = rows_of(similar_accounts(frame(spark, accounts, SCHEMA)), "customer_id", "person_id")
+    assert found == sorted((f"b{number}", f"a{number}") for number in range(1, 400, 2))

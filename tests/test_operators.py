@@ -18,7 +18,7 @@ from tillflow.operators.latest import keep_latest, latest_with_summary
 from tillflow.operators.pairs import frequent_pairs
 from tillflow.operators.periods import state_periods
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import hot_keys, lookup, salted_lookup
 from tillflow.operators.timeline import as_of_join, fill_missing_days
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -54,6 +54,26 @@ def test_lookup_matches_no_null_key(spark):
     assert rows_of(lookup(facts, dimension, "key")) == [("", 3), ("a", 1), (None, None)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_row(spark, how):
+    facts = frame(spark, [(1, key) for key in ["a", "a", "b", None, "", "orphan"] * 9], "n int, key string")
+    dimension = frame(spark, [("a", 1), (None, 2), ("", 3), ("b", None), ("idle", 5)], "key string, value int")
+    expected = rows_of(lookup(facts, dimension, "key", how))
+    for hot in ([], [None], ["a", "orphan", None]):
+        assert rows_of(salted_lookup(facts.repartition(5), dimension, "key", how, hot)) == expected
+
+
+@pytest.mark.parametrize("hot", ["'7'", "NULL"])
+def test_salting_spreads_identical_rows_over_tasks(spark, monkeypatch, hot):
+    monkeypatch.setattr("tillflow.operators.skew.cores", lambda _: 32)
+    facts = spark.range(0, 600_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) AS key")
+    assert len(hot_keys(facts, "key")) == 1
+
+    joined = salted_lookup(facts, spark.range(1000).selectExpr("string(id) AS key", "id"), "key")
+    per_task = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("id")), "rows")
+    assert sum(rows for (rows,) in per_task) == 600_000 and max(per_task)[0] < 120_000
+
+
 def test_top_ranked_keeps_all_ties_and_puts_nulls_last(spark):
     scores = frame(spark, [("a", 9), ("b", 5), ("c", 5), ("d", 1), ("e", None)], "name string, score int")
     assert rows_of(top_ranked(scores, [], "score", 2, "place"), "name", "place") == [("a", 1), ("b", 2), ("c", 2)]

@@ -99,7 +99,7 @@ def test_a_merge_moves_and_deletes_rows_and_leaves_other_files_alone(spark, laye
     updates = frame(spark, [(1, "d", 10), (2, "b", None), (None, "b", 50), (6, None, 60)], SCHEMA)
 
     for _ in range(2):
-        merged = merge_into(table, updates, lambda _, new: new.where("value IS NOT NULL"), batch=0)
+        merged = merge_into(table, updates, batch=0, delete_where="value IS NULL")
         assert merged.partitions == {("a",), ("b",), ("d",), (None,)}
         assert rows_of(merged.before, "value") == [(1,), (2,), (5,)]
 
@@ -112,7 +112,7 @@ def test_a_merge_moves_and_deletes_rows_and_leaves_other_files_alone(spark, laye
 def test_a_merge_keeps_the_added_columns_of_rows_that_it_only_carries_over(spark, layer):
     table = layer.versioned_table(SPEC)
     table.overwrite(frame(spark, [(1, "a", 1, "kept")], f"{SCHEMA}, extra string"))
-    merge_into(table, frame(spark, [(2, "a", 2)], SCHEMA), lambda _, new: new)
+    merge_into(table, frame(spark, [(2, "a", 2)], SCHEMA))
     assert rows_of(table.read(added_columns=True)) == [(1, "a", 1, "kept"), (2, "a", 2, None)]
 
 

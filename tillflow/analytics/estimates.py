@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.analytics.sales import dated, priced
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import salted_lookup
 from tillflow.schemas import MONTH, ORDER_ITEMS, SILVER_ORDERS, TableSpec
 
 MONTHLY_BUYER_SKETCHES = TableSpec(
@@ -95,4 +95,4 @@ def sample_buyers(orders: DataFrame, fraction: float = 0.1, seed: int = 0) -> Da
 
 def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:
     """All lines of the given orders."""
-    return lookup(items, orders.select("order_id"), "order_id", "semi")
+    return salted_lookup(items, orders.select("order_id"), "order_id", "semi")

@@ -74,11 +74,13 @@ def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> Da
     digits of a mailbox must agree, since they are what tells namesakes apart.
 
     Each row links `customer_id` to a smaller `matched_customer_id`, lists the fields it is `matched_on`
-    and gives each field's similarity from 0 to 1. `person_id` is the least account that the links reach.
+    and gives each field's similarity from 0 to 1. The `verdict` is 'match', or 'review' for accounts
+    that only have a mailbox or a phone in common, as members of one household may. `person_id` is the
+    least account that matches lead to.
     """
     forms = materialize(comparison_forms(customers))
     signatures = materialize(_signatures(_likeness_keys(forms, max_sharers)))
-    group = ["fields", "key_a", "key_b"]
+    group = ["key_a", "key_b", "fields"]
     shared = (
         signatures.groupBy(*group)
         .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("holders"))
@@ -88,16 +90,18 @@ def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> Da
         null_safe_join(signatures, shared, group)
         .where("customer_id <> matched_customer_id")
         .groupBy("customer_id", "matched_customer_id")
-        .agg(F.expr("array_join(sort_array(array_distinct(flatten(collect_set(fields)))), ',') AS matched_on"))
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_set(split(fields, ','))))) AS alike"))
     )
-    people = connected_components(links.select("customer_id", "matched_customer_id")).toDF("customer_id", "person_id")
+    matches = links.where("size(alike) > 1").select("customer_id", "matched_customer_id")
+    people = connected_components(matches).toDF("customer_id", "person_id")
     other_forms = forms.toDF(*(f"matched_{name}" for name in forms.columns))
-    described = links.join(people, "customer_id").join(forms, "customer_id")
+    described = links.join(people, "customer_id", "left").join(forms, "customer_id")
     return lookup(described, other_forms, "matched_customer_id").select(
         "customer_id",
         "matched_customer_id",
-        "person_id",
-        "matched_on",
+        F.expr("if(size(alike) > 1, 'match', 'review') AS verdict"),
+        F.coalesce("person_id", "customer_id").alias("person_id"),
+        F.array_join("alike", ",").alias("matched_on"),
         *(_similarity(name, f"matched_{name}").alias(f"{name}_similarity") for name in _FIELDS),
     )
 
@@ -144,18 +148,21 @@ def _likeness_keys(forms: DataFrame, max_sharers: int) -> DataFrame:
 
 
 def _signatures(keyed: DataFrame) -> DataFrame:
-    """One row per account, two fields and a key of each. Accounts with an equal signature match."""
-    two_fields = [
-        F.struct(F.lit([a, b]).alias("fields"), F.col(a).alias("keys_a"), F.col(b).alias("keys_b"))
-        for a, b in combinations(_FIELDS, 2)
-    ]
+    """Accounts are linked by an equal signature: a key each of two `fields`, or a whole email or phone."""
+
+    def evidence(fields: str, keys_a: str, keys_b: str) -> Column:
+        return F.struct(F.lit(fields).alias("fields"), F.col(keys_a).alias("keys_a"), F.col(keys_b).alias("keys_b"))
+
+    two_alike = [evidence(f"{a},{b}", f"{a}_keys", f"{b}_keys") for a, b in combinations(_FIELDS, 2)]
+    one_equal = [evidence(field, f"{field}_whole", f"{field}_whole") for field in ("email", "phone")]
     return (
         keyed.groupBy("customer_id")
         .pivot("field", list(_FIELDS))
-        .agg(F.first("keys"))
-        .select("customer_id", F.inline(F.array(*two_fields)))
+        .agg(F.first("keys").alias("keys"), F.first(F.array(F.xxhash64("value"))).alias("whole"))
+        .select("customer_id", F.inline(F.array(*two_alike, *one_equal)))
         .withColumn("key_a", F.explode("keys_a"))
-        .select("customer_id", "fields", "key_a", F.explode("keys_b").alias("key_b"))
+        .withColumn("key_b", F.explode("keys_b"))
+        .select("customer_id", "fields", "key_a", "key_b")
     )
 
 

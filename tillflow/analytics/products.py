@@ -10,7 +10,7 @@ from tillflow.layers.silver import is_complete
 from tillflow.operators.cumulative import running_totals
 from tillflow.operators.latest import keep_latest
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import salted_lookup
 from tillflow.operators.timeline import as_of_join
 from tillflow.rules import Rules
 from tillflow.schemas import PRODUCTS, VERSION
@@ -65,7 +65,7 @@ def return_rates(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """
     ordered = items.where("quantity > 0").select("order_id", "product_id", "quantity")
     units = (
-        lookup(ordered, orders.select("order_id", "status"), "order_id", "inner")
+        salted_lookup(ordered, orders.select("order_id", "status"), "order_id", "inner")
         .groupBy("product_id")
         .agg(
             F.expr("sum(quantity) AS ordered"),
@@ -139,7 +139,7 @@ def idle_products(
     as_of = F.lit(rules.as_of)
     past_orders = orders.where(F.col("order_date") < as_of).select("order_id", "order_date")
     last_sales = (
-        lookup(items.where("quantity > 0"), past_orders, "order_id", "inner")
+        salted_lookup(items.where("quantity > 0"), past_orders, "order_id", "inner")
         .groupBy("product_id")
         .agg(F.max("order_date").alias("last_sold_date"))
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import lookup, salted_lookup
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def units_by_period(items: DataFrame, orders: DataFrame, period: Column | str) -
     """
     lines = items.dropna(subset=["order_id", "product_id", "quantity"])
     return (
-        lookup(lines, dated(orders).select("order_id", "order_date"), "order_id", "inner")
+        salted_lookup(lines, dated(orders).select("order_id", "order_date"), "order_id", "inner")
         .groupBy("product_id", period)
         .agg(F.sum("quantity").alias("units_sold"), F.count("*").alias("line_count"))
     )

@@ -15,7 +15,7 @@ from tillflow.functions.money import rounded_ratio
 from tillflow.functions.text import empty_as_null
 from tillflow.layers.silver import SilverTables
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.operators.skew import hot_keys, lookup, null_safe_join, salted_lookup
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH, ORDER_ITEMS
 from tillflow.scratch import materialize
@@ -38,8 +38,9 @@ def enriched_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     buyers = lookup(
         orders.select("order_id", *_ORDER_FIELDS), customers.select("customer_id", *_CUSTOMER_FIELDS), "customer_id"
     )
-    goods = lookup(items.select(*ORDER_ITEMS.columns), products.select("product_id", *_PRODUCT_FIELDS), "product_id")
-    return lookup(goods, buyers, "order_id").select(
+    catalog = products.select("product_id", *_PRODUCT_FIELDS)
+    goods = salted_lookup(items.select(*ORDER_ITEMS.columns), catalog, "product_id")
+    return salted_lookup(goods, buyers, "order_id", hot=hot_keys(items, "order_id")).select(
         *ORDER_ITEMS.columns, *_ORDER_FIELDS, *_CUSTOMER_FIELDS, *_PRODUCT_FIELDS
     )
 
@@ -49,7 +50,7 @@ def counted_lines(silver: SilverTables, rules: Rules) -> DataFrame:
     if not rules.excluded_statuses:
         return silver.items
     excluded = silver.orders.where(F.col("status").isin(*rules.excluded_statuses))
-    return lookup(silver.items, excluded.select("order_id"), "order_id", "anti")
+    return salted_lookup(silver.items, excluded.select("order_id"), "order_id", "anti")
 
 
 def count_lines(items: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import lookup
+from tillflow.analytics.sales import units_by_period
 from tillflow.scratch import materialize
 
 # All spans are whole weeks, so that each weekday weighs the same.
@@ -21,13 +21,11 @@ def category_forecast(items: DataFrame, orders: DataFrame, products: DataFrame,
     The shop's weekly total is forecast first and then shared out by category and weekday, because a
     small category's own level and rhythm would be mostly noise.
     """
-    order_dates = orders.select("order_id", "order_date")
-    categories = products.where("category <> ''").select("product_id", "category")
-    lines = lookup(items.where("quantity IS NOT NULL"), order_dates, "order_id", "inner")
     daily = materialize(
-        lookup(lines, categories, "product_id", "inner")
+        units_by_period(items, orders, "order_date")
+        .join(products.where("category <> ''"), "product_id")
         .groupBy("category", F.col("order_date").alias("forecast_date"))
-        .agg(F.sum("quantity").alias("actual_units"))
+        .agg(F.sum("units_sold").alias("actual_units"))
     )
     history = daily.withColumns(
         {"age": F.datediff(F.lit(cut), "forecast_date"), "weekday": F.dayofweek("forecast_date")}

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillflow.analytics.baskets import basket_members
 from tillflow.operators.cumulative import running_totals
 from tillflow.operators.pairs import frequent_pairs
-from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.operators.skew import lookup, null_safe_join, salted_lookup
+from tillflow.operators.unions import union_all
 from tillflow.scratch import materialize
 from tillflow.session import cores
 
 _RANKS_PER_ROW = 1024
+# Confidences are whole multiples of one over this, so that they add up the same in any order.
+_CERTAIN = 2**24
 
 
 def recommend(
@@ -31,24 +34,35 @@ def recommend(
     yet the work grows with the purchases rather than with customers times products.
     """
     past_orders = orders.where(F.col("order_date") < cut).select("order_id", "customer_id")
-    lines = materialize(lookup(items.select("order_id", "product_id").dropna(), past_orders, "order_id", "inner"))
+    named_lines = items.select("order_id", "product_id").dropna()
+    lines = materialize(salted_lookup(named_lines, past_orders, "order_id", "inner"))
     purchases = materialize(lines.select("customer_id", "product_id").distinct())
     owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     popularity = _popularity(purchases)
 
-    related = null_safe_join(purchases, _rules(lines, min_baskets, min_confidence), ["product_id"]).selectExpr(
-        "customer_id", "leads_to AS product_id", "confidence"
-    )
+    rules = lookup(_rules(lines, min_baskets, min_confidence), popularity, "product_id")
+    related = null_safe_join(purchases.withColumnRenamed("product_id", "led_from"), rules, ["led_from"])
+    # A product that the customer owns is marked by a mention without a share.
+    mentions = [
+        related.select("customer_id", "product_id", "share", "confidence"),
+        _most_popular(owned, popularity, list_length).withColumn("confidence", F.lit(0)),
+        purchases.withColumns({"share": F.lit(None), "confidence": F.lit(0)}),
+    ]
     candidates = (
-        related.unionByName(_most_popular(owned, popularity, list_length).withColumn("confidence", F.lit(0.0)))
+        union_all(mentions)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(purchases, ["customer_id", "product_id"], "anti")
+        .agg(
+            F.max("share").alias("share"),
+            F.sum("confidence").alias("confidence"),
+            F.every(F.isnotnull("share")).alias("is_new"),
+        )
+        .where("is_new")
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # Ids share their first characters, which are all that Spark's fast sort looks at; their hashes do not.
+    best_first = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(lookup(candidates, popularity, "product_id"), owned, "customer_id")
-        .withColumn("score", F.expr("round(share + confidence / owned, 12)"))
+        lookup(candidates, owned, "customer_id")
+        .withColumn("score", F.expr(f"share + confidence / {_CERTAIN} / owned"))
         .select("customer_id", F.row_number().over(best_first).alias("list_position"), "product_id", "score")
         .where(F.col("list_position") <= list_length)
     )
@@ -63,16 +77,16 @@ def _popularity(purchases: DataFrame) -> DataFrame:
 
 def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """A product's confidences add up to less than 1, so it has fewer than 1 / `min_confidence` rules."""
-    links = frequent_pairs(basket_members(lines), min_baskets).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (product_id, leads_to)", "baskets"
+    links = materialize(frequent_pairs(basket_members(lines), min_baskets)).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (led_from, product_id)", "baskets"
     )
-    links = materialize(links)
-    totals = links.groupBy("product_id").agg(F.sum("baskets").alias("all_links"))
+    totals = links.groupBy("led_from").agg(F.sum("baskets").alias("all_links"))
     # Ten extra links keep a product that was seen twice from being sure of anything.
+    confidence = F.expr("baskets / (all_links + 10)")
     return (
-        lookup(links, totals, "product_id")
-        .selectExpr("product_id", "leads_to", "baskets / (all_links + 10) AS confidence")
-        .where(F.col("confidence") >= min_confidence)
+        lookup(links, totals, "led_from")
+        .where(confidence >= min_confidence)
+        .select("led_from", "product_id", F.floor(confidence * _CERTAIN).alias("confidence"))
     )
 
 
@@ -87,4 +101,4 @@ def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) ->
         .repartition(cores(owned.sparkSession), "customer_id", "first")
         .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank")
     )
-    return lookup(ranks, popularity, "rank", "inner").select("customer_id", "product_id")
+    return lookup(ranks, popularity, "rank", "inner").select("customer_id", "product_id", "share")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import hot_keys, lookup, salted_lookup
 from tillflow.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
@@ -51,24 +51,27 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     `edges` has three columns: the ends of an undirected edge, listed once, and its positive weight.
     """
+    named_arcs = materialize(edges.toDF("one", "other", "weight")).selectExpr(
+        "stack(2, one, other, other, one) AS (node, neighbour)", "weight"
+    )
+    degrees = named_arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight"))
+    # The iterations join and sum on numbers, which is far cheaper than on names.
+    nodes = materialize(degrees.withColumn("number", F.monotonically_increasing_id()))
+    targets = nodes.selectExpr("node AS neighbour", "number AS target")
     arcs = materialize(
-        edges.toDF("one", "other", "weight").selectExpr(
-            "stack(2, one, other, other, one) AS (node, target)", "weight"
+        lookup(lookup(named_arcs, nodes, "node"), targets, "neighbour").selectExpr(
+            "number", "target", "weight / total_weight AS share"
         )
     )
-    # Every arc has a reverse, so a node's incoming arcs give its degree and its outgoing weight too.
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
-    nodes = arcs.groupBy("node").agg(*degree)
+    hubs = hot_keys(arcs, "number")
     even_share = 1 / max(nodes.count(), 1)
-    score = (1 - damping) * even_share + damping * F.expr("sum(score * weight / total_weight)")
+    score = (1 - damping) * even_share + damping * F.expr("sum(score * share)")
 
-    scores = nodes.withColumn("score", F.lit(even_share))
+    # Every arc has a reverse, so no node drops out for lack of incoming arcs.
+    scores = nodes.select("number", F.lit(even_share).alias("score"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        scores = (
-            lookup(arcs, scores, "node", "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*degree, score.alias("score"))
-        )
-    return scores.select("node", "neighbours", "score")
+        passed_on = salted_lookup(arcs, scores, "number", "inner", hubs)
+        scores = passed_on.groupBy(F.col("target").alias("number")).agg(score.alias("score"))
+    return nodes.join(scores, "number").select("node", "neighbours", "score")

@@ -11,6 +11,10 @@ from tillflow.session import cores
 # Groups up to this size are comfortably sorted or buffered by one task.
 ROWS_PER_TASK = 100_000
 
+# A key at the limit is expected this often in the sample, which is enough to tell it from a cold one.
+_SIGHTINGS_AT_LIMIT = 100
+_MAX_SALTED_KEYS = 200
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null. The keys of `left` are returned.
@@ -26,10 +30,43 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join facts, however skewed, to a table with one row per key. A null key matches nothing."""
+    """Join facts to a table with one row per key, leaving hot keys for Spark to split. Null matches nothing."""
     return null_safe_join(facts, dimension.where(f"{key} IS NOT NULL"), [key], how)
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: Sequence[object] | None = None
+) -> DataFrame:
+    """The same rows as `lookup`, for facts that are cheap to scan twice or whose `hot_keys` are given.
+
+    The facts of a hot key are dealt out to as many tasks as there are cores, and its one dimension row
+    is copied to each. Without a hot key this is an ordinary join, which does not shuffle a dimension
+    again that was just deduplicated by the key.
+    """
+    hot = hot_keys(facts, key) if hot is None else hot
+    added = [name for name in dimension.columns if name != key and how not in ("semi", "anti")]
+    if not hot:
+        return facts.join(dimension, key, how).select(*facts.columns, *added)
+
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    pieces = F.when(is_hot, cores(facts.sparkSession)).otherwise(1)
+    # The number of the reading task separates even identical rows, and is the same when it is repeated.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [key, "_salt"], how).select(*facts.columns, *added)
+
+
+def hot_keys(rows: DataFrame, key: str, max_rows: int = ROWS_PER_TASK) -> list[object]:
+    """The values of `key`, null included, that a sample suggests are on more than `max_rows` rows.
+
+    Only the most frequent are named. That is safe for a salted join, where Spark splits any others.
+    """
+    fraction = min(_SIGHTINGS_AT_LIMIT / max_rows, 1.0)
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hottest = sightings.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count"))
+    return [value for value, _ in hottest.take(_MAX_SALTED_KEYS)]
+
+
 def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of groups with up to `max_rows` rows from those of larger groups.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillflow.layers.gold import as_sold, count_lines, customer_clv, monthly_revenue
 from tillflow.layers.silver import SilverTables
 from tillflow.operators.latest import latest_with_summary
-from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.operators.skew import null_safe_join
 from tillflow.operators.unions import union_all
 from tillflow.plans.merge import Merged, merge_into, upsert_latest
 from tillflow.rules import Rules
@@ -65,12 +65,11 @@ def apply_delivery(
 
 
 def _post_to_ledger(gold: Layer, delivery: SilverTables, batch: int) -> Merged:
-    def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        both = stored.unionByName(delivered)
-        return latest_with_summary(both, ["order_id"], VERSION, line_count=F.sum("line_count"))
+    def combine(entries: DataFrame) -> DataFrame:
+        return latest_with_summary(entries, ["order_id"], VERSION, line_count=F.sum("line_count"))
 
-    entries = delivery.orders.select(*_ORDER_COLUMNS).join(count_lines(delivery.items), "order_id", "full")
-    return merge_into(gold.versioned_table(ORDER_LEDGER), entries.fillna({"line_count": 0}), combine, batch)
+    delivered = delivery.orders.select(*_ORDER_COLUMNS).join(count_lines(delivery.items), "order_id", "full")
+    return merge_into(gold.versioned_table(ORDER_LEDGER), delivered.fillna({"line_count": 0}), batch, combine=combine)
 
 
 def _sold(entries: DataFrame, rules: Rules) -> DataFrame:
@@ -98,8 +97,6 @@ def _update_customer_clv(gold: Layer, orders: Merged, customers: Merged, batch:
 
     mentioned = union_all(rows.select("customer_id") for rows in (orders.before, orders.after, customers.after))
     affected = materialize(mentioned.distinct())
-    recomputed = customer_clv(
-        null_safe_join(sold, affected, ["customer_id"], "semi"), lookup(contacts, affected, "customer_id", "semi"), rules
-    )
-    updates = null_safe_join(affected, recomputed, ["customer_id"], "left")
-    merge_into(clv, updates, lambda _, new: new.where("clv_segment IS NOT NULL"), batch)
+    sold, contacts = (null_safe_join(rows, affected, ["customer_id"], "semi") for rows in (sold, contacts))
+    updates = null_safe_join(affected, customer_clv(sold, contacts, rules), ["customer_id"], "left")
+    merge_into(clv, updates, batch, delete_where="clv_segment IS NULL")

@@ -16,8 +16,8 @@ from tillflow.schemas import VERSION, TableSpec, ddl
 from tillflow.scratch import Materializer, materialize
 from tillflow.sources.versioned import Partition, VersionedTable, partition_of
 
-# Given the stored rows whose keys are updated, and the updates, the rows to store for those keys.
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces the stored rows and the updates, stacked, to one row per key.
+Combiner = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,22 @@ class Merged:
 def merge_into(
     table: VersionedTable,
     updates: DataFrame,
-    resolve: Resolver,
     batch: int | None = None,
+    *,
+    combine: Combiner | None = None,
+    delete_where: str = "false",
     keep: Materializer = materialize,
 ) -> Merged:
     """Merge `updates`, one row per key, rewriting only the partitions that hold or receive their keys.
 
-    A row may move from its stored partition to that of its update; a key that `resolve` leaves out is
-    deleted. Of the other partitions only the key columns are read, and not even those when the
-    partition is part of the key.
+    An update replaces the stored row unless `combine` says otherwise, and may move it to the update's
+    partition. Keys whose new row meets `delete_where` are deleted. Of the other partitions only the key
+    columns are read, and not even those when the partition is part of the key.
     """
-    spec = table.spec
+    spec, survives = table.spec, f"({delete_where}) IS NOT TRUE"
     base = table.version_before(batch)
     if base == 0:
-        return _first_load(table, resolve(table.read(version=0), updates).select(*spec.columns), batch)
+        return _first_load(table, updates.where(survives).select(*spec.columns), batch)
 
     updates = keep(updates)
     updated_keys = updates.select(*spec.key)
@@ -57,7 +59,7 @@ def merge_into(
 
     stored = table.read(version=base, partitions=partitions, added_columns=True)
     before = null_safe_join(stored.select(*spec.columns), updated_keys, spec.key, "semi")
-    after = resolve(before, updates).select(*spec.columns)
+    after = (combine(before.unionByName(updates)) if combine else updates).where(survives).select(*spec.columns)
     bystanders = null_safe_join(stored, updated_keys, spec.key, "anti")
     table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
     return Merged(before, after, partitions)

@@ -11,7 +11,7 @@ from tillflow.layers.silver import is_complete, normalise_orders
 from tillflow.operators.cumulative import ranked_percentile, value_ranks
 from tillflow.operators.latest import latest_with_summary
 from tillflow.operators.periods import state_periods
-from tillflow.operators.skew import ROWS_PER_TASK, lookup, null_safe_join, split_large_groups
+from tillflow.operators.skew import ROWS_PER_TASK, lookup, null_safe_join, salted_lookup, split_large_groups
 from tillflow.operators.unions import labelled_union
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, VERSION
@@ -51,7 +51,7 @@ def reconcile_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -
     That value is unknown as soon as one line lacks a quantity or a price.
     """
     line_values = (
-        lookup(items, products.select("product_id", "price"), "product_id")
+        salted_lookup(items, products.select("product_id", "price"), "product_id")
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS line_count"),

@@ -73,7 +73,7 @@ def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, pla
         return sales.groupBy(*MONTHLY_UNITS.key).agg(F.sum("units_sold").alias("units_sold"))
 
     def update(sales: DataFrame, batch: int, keep: Materializer) -> None:
-        merged = merge_into(units, add_up(sales), lambda old, new: add_up(old.unionByName(new)), batch, keep)
+        merged = merge_into(units, add_up(sales), batch, combine=add_up, keep=keep)
         valued = (
             units.read(partitions=merged.partitions)
             .join(prices, "product_id")

@@ -63,7 +63,7 @@ def live_orders(records: DataFrame, layer: Layer, rules: Rules) -> StreamJob:
 
     def upsert(rows: DataFrame, batch: int, keep: Materializer) -> None:
         updates = normalise_orders(one_per_order(rows), rules).select(*LIVE_ORDERS.columns)
-        merge_into(orders, updates, lambda stored, new: one_per_order(stored.unionByName(new)), batch, keep)
+        merge_into(orders, updates, batch, combine=one_per_order, keep=keep)
 
     complete = records.where(is_complete(ORDERS)).withColumn("first_landed_at", F.col("_landed_at"))
     return StreamJob(complete, upsert, orders)
