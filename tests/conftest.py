@@ -1,5 +1,6 @@
 import json
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tests.support import RULES
 from tillflow import Layer, build_session
 from tillflow.cli import main
 from tillflow.plans.refresh import run_all
+from tillflow.session import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,19 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(values):
-        for name, value in values.items():
-            original.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture

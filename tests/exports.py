@@ -14,7 +14,8 @@ ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.tim
 
 ODD_IDS = ["", " ", "x ", "X", "x", "～", "\U0001f600"]
 ODD_DATES = ["2024-02-29", "2023-02-29", "2024-1-05", " 2024-01-05", "2024-01-05\n", "05/01/2024", "0000-01-01", ""]
-ODD_AMOUNTS = ["1000", "1000.004", "1000.005", "-0.005", " 1.25E3 ", ".5", "7.", "+3", "0", "NaN", "1e16", "1,5", "\t4", ""]
+ODD_AMOUNTS = ["1000", "1000.004", "1000.005", "-0.005", " 1.25E3 ", ".5", "7.", "+3", "0"]
+ODD_AMOUNTS += ["NaN", "1e16", "1,5", "\t4", ""]
 STATUSES = ["pending", " Pending ", "shipped", "completed", "cancelled", "CANCELLED ", "\tcancelled", "", " ", None]
 CATEGORIES = ["Toys/Games", " décor ", "a=b%20{c}", "x:y*", "007", "Pantry", "pantry", "", " ", None]
 

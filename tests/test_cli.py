@@ -1,12 +1,14 @@
 """The command line on the sample shop. Further files are made up for the tests."""
 
-import pytest
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tests.sample_shop import deliver, fill_raw_zone
 from tests.support import RULES, shown
 from tillflow.plans.reports import REPORTS, run_report
 from tillflow.queries.catalog import all_queries
+from tillflow.session import side_by_side
 from tillflow.streaming.jobs import LIVE_JOBS
 
 LINES_CSV = "order_id,product_id,quantity\nORD-001,PROD-301,1\nORD-001,PROD-301,1\nORD-002,,1\n"
@@ -71,9 +73,13 @@ def test_results_can_be_written_whole(spark, command, hostile_export, lake, tmp_
     assert shown(dormant) == [("PROD-301", 113), ("PROD-304", 116), ("PROD-305", 98)]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_stored_layers(lake, name):
-    run_report(name, lake["bronze"], lake["silver"], RULES).collect()
+def test_every_report_runs_on_stored_layers(spark, lake):
+    def report(name):
+        return shown(run_report(name, lake["bronze"], lake["silver"], RULES))
+
+    results = side_by_side(spark, {name: partial(report, name) for name in REPORTS})
+    assert results["kpi_top_category"] == [("TOYS/GAMES", 9596.5, 17, 6)]
+    assert results["referential_orphans"] == []
 
 
 def test_reports_and_live_jobs_share_their_names_with_queries():

@@ -62,13 +62,16 @@ def test_cancelled_orders_can_be_left_out_of_gold(lake, layer):
     assert rows_of(layer.read(schemas.GOLD_TOP_PRODUCTS).where("product_id = 'PROD-301'"), "units_sold") == [(2,)]
 
 
-def test_catalog_views_serve_other_sessions_and_follow_a_refresh(spark, lake, layer):
-    for rules, months in ((RULES, 3), (replace(RULES, excluded_statuses=("COMPLETED",)), 2)):
+@pytest.mark.parametrize("versioned", [False, True])
+def test_catalog_views_serve_other_sessions_and_follow_a_refresh(spark, lake, layer, versioned):
+    layer = replace(layer, versioned=versioned)
+    for version, rules, months in ((1, RULES, 3), (2, replace(RULES, excluded_statuses=("COMPLETED",)), 2)):
         refresh_gold(lake["silver"], layer, rules)
         create_views(layer)
         views = register_in_catalog(layer, "dashboards")
         analyst = spark.newSession()
-        assert analyst.sql("SHOW PARTITIONS dashboards.monthly_revenue").count() == months
+        table = f"monthly_revenue_v{version}" if versioned else "monthly_revenue"
+        assert analyst.sql(f"SHOW PARTITIONS dashboards.{table}").count() == months
         for view in views:
             assert rows_of(analyst.table(view)) == rows_of(spark.table(view.removeprefix("dashboards.")))
 

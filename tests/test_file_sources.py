@@ -16,7 +16,9 @@ from tillflow.queries.shop import Shop
 from tillflow.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillflow.sources.added_columns import MAX_ADDED_COLUMNS
 from tillflow.sources.csv_files import read_csv_folder
+from tillflow.sources.deliveries import TABLE_SCHEMAS
 from tillflow.sources.json_files import read_json_folder
+from tillflow.sources.landing import place_files
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10_000, 0])
@@ -100,7 +102,7 @@ def test_json_documents(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("damaged", ['[{"product_id": "p1"}, 3, {"product_id": "p2"}]', "[null]", "42", "{'a': 1}", "[\0\0"])
+@pytest.mark.parametrize("damaged", ['[{"price": 1}, 3, {"price": 2}]', "[null]", "42", "{'a': 1}", "[\0\0"])
 def test_a_json_file_that_is_not_all_objects_gives_one_corrupt_row(spark, tmp_path, damaged):
     records = read_json_folder(spark, deliver(tmp_path, file=damaged), PRODUCTS)
     assert rows_of(records, *PRODUCTS.columns, "_corrupt_record") == [(None, None, None, None, damaged)]
@@ -122,6 +124,14 @@ def test_archived_files_are_placed_unchanged_and_placing_can_be_repeated(spark,
     assert placed == rows_of(shop.files.where("source_name <> 'returns'"), "source_name", "content")
 
 
+def test_a_placed_file_keeps_a_long_path_and_a_time_that_local_clocks_skipped(spark, settings, tmp_path):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    origin = ("é_/" * 100, datetime(2024, 3, 10, 2, 30, 0, 7))
+    archive = frame(spark, [(origin[0], "orders", origin[1], "order_id\no1")], TABLE_SCHEMAS["landing_files"])
+    place_files(archive, str(tmp_path))
+    assert rows_of(read_csv_folder(spark, f"{tmp_path}/orders", ORDERS), "_source_file", "_landed_at") == [origin]
+
+
 def test_ingest_appends_and_reports_what_it_added(tmp_path, layer):
     raw = tmp_path / "raw"
     deliver(raw / "orders", file="order_id\no1\no1\n")

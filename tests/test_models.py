@@ -62,7 +62,8 @@ def test_spend_forecast_is_ordered_and_sized_like_the_future(spark, shop_export)
     result = models.customer_value_forecast(spark, shop_export)
     expected = f"""SELECT customer_id, (sum(amount) FILTER (days < 0))::DOUBLE AS past,
                           coalesce(sum(amount) FILTER (days BETWEEN 0 AND 179), 0)::DOUBLE
-                   FROM (SELECT *, order_date - DATE '{CUT}' AS days, total_amount::DECIMAL(18, 2) AS amount FROM usable)
+                   FROM (SELECT *, order_date - DATE '{CUT}' AS days, total_amount::DECIMAL(18, 2) AS amount
+                         FROM usable)
                    GROUP BY 1 HAVING past IS NOT NULL"""
     assert_same_rows(rows_of(result.drop("predicted_value")), exact(shop_export, expected))
     rows = result.toPandas()
@@ -155,8 +156,8 @@ def test_customer_predictions_ignore_later_orders(spark, shop_export, model):
 def test_cancellation_risk_ignores_the_status_of_scored_orders(spark, shop_export):
     shop = Shop(spark, shop_export)
     blinded = shop.orders.withColumn("status", F.when(F.col("order_date") < CUT, F.col("status")))
-    seen, unseen = (cancellation_risk(orders, shop.customers, CUT).drop("cancelled") for orders in (shop.orders, blinded))
-    assert rows_of(seen) == rows_of(unseen)
+    seen, unseen = (cancellation_risk(orders, shop.customers, CUT) for orders in (shop.orders, blinded))
+    assert rows_of(seen.drop("cancelled")) == rows_of(unseen.drop("cancelled"))
 
 
 def test_demand_forecast_ignores_the_days_it_predicts(spark, shop_export):

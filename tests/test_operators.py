@@ -65,7 +65,7 @@ def test_salting_changes_no_row(spark, how):
 
 @pytest.mark.parametrize("hot", ["'7'", "NULL"])
 def test_salting_spreads_identical_rows_over_tasks(spark, monkeypatch, hot):
-    monkeypatch.setattr("tillflow.operators.skew.cores", lambda _: 32)
+    monkeypatch.setattr("tillflow.operators.skew.shuffle_tasks", lambda _: 32)
     facts = spark.range(0, 600_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) AS key")
     assert len(hot_keys(facts, "key")) == 1
 

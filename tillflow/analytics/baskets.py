@@ -11,7 +11,7 @@ from tillflow.operators.graph import pagerank
 from tillflow.operators.pairs import PAIR, frequent_pairs
 from tillflow.operators.skew import lookup
 from tillflow.scratch import materialize
-from tillflow.session import cores
+from tillflow.session import shuffle_tasks
 
 
 def basket_members(items: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def bundle_candidates(items: DataFrame, min_support: Fraction = Fraction(1, 1000
     )
     # FP-growth rounds support times baskets up; aiming half a basket low keeps float error out of it.
     support = (threshold - 0.5) / max(baskets.count(), threshold)
-    itemsets = FPGrowth(minSupport=support, numPartitions=cores(items.sparkSession)).fit(baskets).freqItemsets
-    return itemsets.select(
+    model = FPGrowth(minSupport=support, numPartitions=shuffle_tasks(items.sparkSession)).fit(baskets)
+    return model.freqItemsets.select(
         F.array_join(F.sort_array("items"), ",").alias("itemset"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("basket_count"),

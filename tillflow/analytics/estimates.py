@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.analytics.sales import dated, priced
+from tillflow.functions.hashing import uniform_draw
 from tillflow.operators.skew import salted_lookup
 from tillflow.schemas import MONTH, ORDER_ITEMS, SILVER_ORDERS, TableSpec
 
@@ -89,8 +90,7 @@ def sample_buyers(orders: DataFrame, fraction: float = 0.1, seed: int = 0) -> Da
     A buyer is chosen by a hash of the id alone, so the sample is the same on every run and only gains
     members as data is added.
     """
-    draw = F.xxhash64(F.lit(seed), "customer_id") / 2.0**64 + 0.5
-    return orders.where(draw < fraction)
+    return orders.where(uniform_draw("customer_id", seed) < fraction)
 
 
 def lines_of(items: DataFrame, orders: DataFrame) -> DataFrame:

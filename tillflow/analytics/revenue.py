@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.analytics.sales import dated, priced, with_country
+from tillflow.analytics.sales import dated, priced
 from tillflow.functions.classes import is_cancelled, is_high_value
 from tillflow.functions.money import rounded_mean, sum_or_zero
+from tillflow.layers.gold import with_customer
 from tillflow.operators.cumulative import ranked_percentile, value_ranks
+from tillflow.operators.skew import lookup
 from tillflow.operators.timeline import fill_missing_days
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH
@@ -65,7 +67,7 @@ def cube_by_year_country_status(orders: DataFrame, customers: DataFrame) -> Data
         F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue")
     )
     return (
-        with_country(per_customer, customers)
+        lookup(per_customer, customers.select("customer_id", "country_code"), "customer_id")
         .cube("order_year", "country_code", "status")
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
@@ -101,7 +103,7 @@ def value_percentiles(
     groups = ["order_year", "country_code"]
     high_value = F.when(is_high_value(F.col("total_amount"), rules), F.col("rows_equal"))
     return (
-        value_ranks(with_country(priced(orders), customers), groups, "total_amount")
+        value_ranks(with_customer(priced(orders), customers, "country_code"), groups, "total_amount")
         .groupBy(*groups)
         .agg(
             F.sum("rows_equal").alias("order_count"),

@@ -15,7 +15,7 @@ from tillflow.functions.money import rounded_ratio
 from tillflow.functions.text import empty_as_null
 from tillflow.layers.silver import SilverTables
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import hot_keys, lookup, null_safe_join, salted_lookup
+from tillflow.operators.skew import hot_keys, null_safe_join, salted_lookup
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH, ORDER_ITEMS
 from tillflow.scratch import materialize
@@ -35,9 +35,7 @@ def enriched_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     """Every order line with its order, customer and product; a side without a match is all null."""
     # Customers are joined to orders rather than to the more numerous lines, and the result is joined
     # last, so that its many columns are never shuffled once per line.
-    buyers = lookup(
-        orders.select("order_id", *_ORDER_FIELDS), customers.select("customer_id", *_CUSTOMER_FIELDS), "customer_id"
-    )
+    buyers = with_customer(orders.select("order_id", *_ORDER_FIELDS), customers, *_CUSTOMER_FIELDS)
     catalog = products.select("product_id", *_PRODUCT_FIELDS)
     goods = salted_lookup(items.select(*ORDER_ITEMS.columns), catalog, "product_id")
     return salted_lookup(goods, buyers, "order_id", hot=hot_keys(items, "order_id")).select(
@@ -45,6 +43,12 @@ def enriched_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     )
 
 
+def with_customer(orders: DataFrame, customers: DataFrame, *fields: str) -> DataFrame:
+    """Add `fields` of each order's customer, null if the customer is unknown."""
+    busy_accounts = hot_keys(orders, "customer_id", unique="order_id")
+    return salted_lookup(orders, customers.select("customer_id", *fields), "customer_id", hot=busy_accounts)
+
+
 def counted_lines(silver: SilverTables, rules: Rules) -> DataFrame:
     """The lines that count towards gold: all but those of orders with an excluded status."""
     if not rules.excluded_statuses:

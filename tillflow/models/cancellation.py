@@ -1,15 +1,18 @@
 """The risk that a new order will be cancelled."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.analytics.sales import dated, priced, with_country
+from tillflow.analytics.sales import dated, priced
 from tillflow.functions.classes import is_cancelled
+from tillflow.layers.gold import with_customer
 from tillflow.models.regression import fit_probability, log_size
-from tillflow.operators.skew import null_safe_join
+from tillflow.operators.skew import hot_keys, salted_lookup
 from tillflow.scratch import materialize
+from tillflow.session import side_by_side
 
 # The keys whose record of cancellations is a feature, and how many average orders each record is blended with.
 _TRACK_RECORDS = {"customer_id": 10, "product_id": 30, "country_code": 100}
@@ -22,9 +25,9 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cut: date) -> Dat
     were cancelled. A training order is left out of its own track records, or they would give it away.
     """
     examples = materialize(
-        with_country(dated(priced(orders)), customers).select(
+        with_customer(dated(priced(orders)), customers, "country_code").select(
             "order_id",
-            *_TRACK_RECORDS,
+            *(F.coalesce(key, F.lit("")).alias(key) for key in _TRACK_RECORDS),
             "total_amount",
             "quantity",
             is_cancelled(F.col("status")).alias("cancelled"),
@@ -34,11 +37,16 @@ def cancellation_risk(orders: DataFrame, customers: DataFrame, cut: date) -> Dat
     past = examples.where("is_past")
     base_rate = past.selectExpr("(count_if(cancelled) + 1) / (count(*) + 2)").first()[0]
 
+    def track_record(key: str) -> tuple[DataFrame, list[object]]:
+        counts = [F.expr(f"count(*) AS {key}_seen"), F.expr(f"count_if(cancelled) AS {key}_lost")]
+        return materialize(past.groupBy(key).agg(*counts)), hot_keys(examples, key)
+
+    records = side_by_side(orders.sparkSession, {key: partial(track_record, key) for key in _TRACK_RECORDS})
     features = [log_size("total_amount"), F.expr("int(total_amount <= 0)"), log_size("quantity")]
     described = examples
     for key, prior_orders in _TRACK_RECORDS.items():
-        record = past.groupBy(key).agg(F.expr(f"count(*) AS {key}_seen"), F.expr(f"count_if(cancelled) AS {key}_lost"))
-        described = null_safe_join(described, record, [key], "left")
+        record, hot = records[key]
+        described = salted_lookup(described, record, key, hot=hot)
         seen = F.expr(f"coalesce({key}_seen, 0) - int(is_past)")
         lost = F.expr(f"coalesce({key}_lost, 0) - int(is_past AND cancelled)")
         features.append(F.log((lost + prior_orders * base_rate) / (seen + prior_orders)))

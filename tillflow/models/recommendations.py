@@ -11,7 +11,7 @@ from tillflow.operators.pairs import frequent_pairs
 from tillflow.operators.skew import lookup, null_safe_join, salted_lookup
 from tillflow.operators.unions import union_all
 from tillflow.scratch import materialize
-from tillflow.session import cores
+from tillflow.session import shuffle_tasks
 
 _RANKS_PER_ROW = 1024
 # Confidences are whole multiples of one over this, so that they add up the same in any order.
@@ -98,7 +98,7 @@ def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) ->
     ranks = (
         owned.withColumn("last", F.col("owned") + list_length - 1)
         .withColumn("first", F.explode(F.expr(f"sequence(0L, last, {_RANKS_PER_ROW})")))
-        .repartition(cores(owned.sparkSession), "customer_id", "first")
+        .repartition(shuffle_tasks(owned.sparkSession), "customer_id", "first")
         .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank")
     )
     return lookup(ranks, popularity, "rank", "inner").select("customer_id", "product_id", "share")

@@ -28,9 +28,8 @@ def _fit(training: DataFrame, features: Sequence[Column], outcome: Column, famil
 
     With too few rows or a constant outcome there is nothing to fit, and the mean outcome is predicted.
     """
-    examples = materialize(
-        training.select(F.array(*features).cast("array<double>").alias("features"), outcome.cast("double").alias("label"))
-    )
+    as_doubles = training.select(F.array(*features).cast("array<double>"), outcome.cast("double"))
+    examples = materialize(as_doubles.toDF("features", "label"))
     rows, mean, spread = examples.selectExpr("count(*)", "avg(label)", "max(label) - min(label)").first()
     if rows < _MIN_ROWS_PER_FEATURE * len(features) or spread == 0:
         return F.lit(mean or 0.0)

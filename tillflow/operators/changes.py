@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def changes_between(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def changes_between(
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], absent_is_deleted: bool = True
+) -> DataFrame:
     """One row per non-null key that was inserted, deleted, or updated in one of `columns`.
 
-    `change_type` says which; `old_<column>` and `new_<column>` hold the values in each state.
+    `change_type` says which; `old_<column>` and `new_<column>` hold the values in each state. Turn
+    `absent_is_deleted` off if `new` is only a delivery, which leaves the keys that it lacks as they are.
     """
     states = old.select(key, F.struct(*columns).alias("old")).join(
-        new.select(key, F.struct(*columns).alias("new")), key, "full"
+        new.select(key, F.struct(*columns).alias("new")), key, "full" if absent_is_deleted else "right"
     )
     change_type = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
     return states.where("old IS DISTINCT FROM new").select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.skew import lookup, split_large_groups
 from tillflow.scratch import materialize
-from tillflow.session import cores
+from tillflow.session import shuffle_tasks
 
 PAIR = ["item_a", "item_b"]
 SMALL_BASKET = 512
@@ -78,7 +78,7 @@ def _pairs_by_tile(members: DataFrame, tile_items: int) -> DataFrame:
     lower = tiles.selectExpr("basket", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items")
     upper = tiles.selectExpr("basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS others")
     # The tiles are small and what they expand to is not, so their partitions must not be coalesced.
-    tasks = cores(members.sparkSession)
+    tasks = shuffle_tasks(members.sparkSession)
     return (
         lower.join(upper, ["basket", "low", "high"])
         .repartition(tasks, "basket", "low", "high")

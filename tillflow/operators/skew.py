@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.hashing import uniform_draw
 from tillflow.scratch import materialize
-from tillflow.session import cores
+from tillflow.session import cores, shuffle_tasks
 
 # Groups up to this size are comfortably sorted or buffered by one task.
 ROWS_PER_TASK = 100_000
@@ -39,9 +40,9 @@ def salted_lookup(
 ) -> DataFrame:
     """The same rows as `lookup`, for facts that are cheap to scan twice or whose `hot_keys` are given.
 
-    The facts of a hot key are dealt out to as many tasks as there are cores, and its one dimension row
-    is copied to each. Without a hot key this is an ordinary join, which does not shuffle a dimension
-    again that was just deduplicated by the key.
+    The facts of a hot key are dealt out over the tasks of the join, and its one dimension row is copied
+    to each. Without a hot key this is an ordinary join, which does not shuffle a dimension again that
+    was just deduplicated by the key.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     added = [name for name in dimension.columns if name != key and how not in ("semi", "anti")]
@@ -49,20 +50,23 @@ def salted_lookup(
         return facts.join(dimension, key, how).select(*facts.columns, *added)
 
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    pieces = F.when(is_hot, cores(facts.sparkSession)).otherwise(1)
+    pieces = F.when(is_hot, shuffle_tasks(facts.sparkSession)).otherwise(1)
     # The number of the reading task separates even identical rows, and is the same when it is repeated.
     salted = facts.withColumn("_salt", F.spark_partition_id() % pieces)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [key, "_salt"], how).select(*facts.columns, *added)
 
 
-def hot_keys(rows: DataFrame, key: str, max_rows: int = ROWS_PER_TASK) -> list[object]:
+def hot_keys(rows: DataFrame, key: str, unique: str | None = None, max_rows: int = ROWS_PER_TASK) -> list[object]:
     """The values of `key`, null included, that a sample suggests are on more than `max_rows` rows.
 
-    Only the most frequent are named. That is safe for a salted join, where Spark splits any others.
+    The answer only decides how a join is spread, never which rows it returns. Just the most frequent
+    values are named, because Spark can split any others once the join is salted. Given a `unique`
+    column, the sample is drawn by its hash, which Spark applies ahead of a deduplication by that column.
     """
     fraction = min(_SIGHTINGS_AT_LIMIT / max_rows, 1.0)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    sample = rows.where(uniform_draw(unique) < fraction) if unique else rows.select(key).sample(fraction, seed=0)
+    sightings = sample.groupBy(key).count()
     hottest = sightings.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count"))
     return [value for value, _ in hottest.take(_MAX_SALTED_KEYS)]
 

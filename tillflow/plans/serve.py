@@ -3,6 +3,7 @@
 from tillflow.layers.views import VIEWS, create_session_views
 from tillflow.schemas import GOLD_TABLES, ddl, quoted
 from tillflow.sources.layer import Layer
+from tillflow.sources.table import Table
 from tillflow.sources.versioned import VersionedTable
 
 
@@ -14,22 +15,32 @@ def create_views(gold: Layer) -> list[str]:
 def register_in_catalog(gold: Layer, database: str) -> list[str]:
     """Register the gold tables as external tables and their views as permanent ones in `database`.
 
-    Other sessions that share the catalog can then query them. Run it after each refresh, so that the
-    catalog learns which partitions have come and gone.
+    Other sessions that share the catalog can then query them. Run it after each refresh. Each release
+    of a versioned table gets a catalog table of its own, such as `top_products_v7`, to which the views
+    are then switched, so their readers never see a mix.
     """
     spark = gold.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for spec in GOLD_TABLES:
-        stored = gold.table(spec)
-        if isinstance(stored, VersionedTable):
-            raise ValueError(f"{stored.path} is versioned; a catalog table can only point at a plain folder.")
-        table = f"{quoted(database)}.{spec.name}"
+        name, folder = _name_and_folder(gold.table(spec))
+        table = f"{quoted(database)}.{name}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) USING {stored.file_format} "
+            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) USING {gold.file_format} "
             f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION :path",
-            args={"path": stored.path},
+            args={"path": folder},
         )
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-        for name, select in VIEWS[spec.name].items():
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {select.format(table=table)}")
-    return [f"{database}.{name}" for spec in GOLD_TABLES for name in VIEWS[spec.name]]
+        for view, select in VIEWS[spec.name].items():
+            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {select.format(table=table)}")
+    return [f"{database}.{view}" for spec in GOLD_TABLES for view in VIEWS[spec.name]]
+
+
+def _name_and_folder(stored: Table) -> tuple[str, str]:
+    """What to call a stored table in the catalog, and the one folder that holds exactly its rows."""
+    if not isinstance(stored, VersionedTable):
+        return stored.spec.name, stored.path
+    version = stored.latest_version()
+    writes = {folder.split("/")[0] for folder in stored.version(version).folders}
+    if len(writes) != 1:
+        raise ValueError(f"{stored.path} is empty or has been merged into, so no single folder holds it.")
+    return f"{stored.spec.name}_v{version}", stored.folder_paths(list(writes))[0]

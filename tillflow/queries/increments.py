@@ -57,8 +57,9 @@ def silver_orders_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def silver_orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders inserted or updated since mid-2025, with their old and new values."""
-    shop = Shop(spark, data_dir)
-    changes = changes_between(shop.before(THIRD_QUARTER).orders, shop.orders, "order_id", TRACKED_ORDER_COLUMNS)
+    # A complete record that landed after the cut outranks all before it, so each record is cleaned only once.
+    old, delivered = (part.orders for part in Shop(spark, data_dir).split_at(THIRD_QUARTER))
+    changes = changes_between(old, delivered, "order_id", TRACKED_ORDER_COLUMNS, absent_is_deleted=False)
     return stored(changes, schemas.SILVER_ORDER_CHANGES)
 
 

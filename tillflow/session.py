@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -32,16 +32,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, use `settings` wherever the session has no value of its own."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use `settings` within the block and give the session its own values back afterwards."""
+    original = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in original.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> AbstractContextManager[None]:
+    """Like `session_settings`, but only where the session has no value of its own."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, missing)
 
 
 def cores(spark: SparkSession) -> int:
@@ -49,6 +58,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks to cut work that grows with the data, even while few executors have started."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Run independent Spark actions at once, so that small ones use the cores a large one leaves idle."""
     with ThreadPoolExecutor(max(_MIN_PARALLEL_JOBS, min(cores(spark), _MAX_PARALLEL_JOBS))) as pool:

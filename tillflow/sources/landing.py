@@ -3,7 +3,7 @@
 A file counts as landed when it was last modified. Copying loses that time, so a file that is placed
 from an archive carries its original arrival time and path in its name instead:
 
-    orders/20250701T061500000000Z--orders%2Foutlet_17.csv
+    orders/20250701T061500000000Z--orders%2Foutlet17%2Ecsv
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,9 @@ from tillflow.schemas import SOURCES
 MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
-_STAMPED_NAME = r"/([0-9]{8}T[0-9]{12})Z--([^/]*)\z"
+_STAMPED_NAME = r"/([0-9]{8}T[0-9]{12})Z--(.*)\z"
+# File systems limit the length of a name, so a longer one is cut into nested folders.
+_NAME_LENGTH = 200
 
 
 def place_files(files: DataFrame, raw_location: str) -> None:
@@ -45,11 +47,17 @@ def place_files(files: DataFrame, raw_location: str) -> None:
             draft = f"{folder}/.{uuid4().hex}"
             with system.open_output_stream(draft) as stream:
                 stream.write(content)
-            system.move(draft, f"{folder}/{stamp}Z--{quote(file_path, safe='').replace('.', '%2E')}")
+            # Spark would skip a name that starts with a dot or underscore, and unzip one that ends in .gz.
+            name = f"{stamp}Z--" + quote(file_path, safe="").replace(".", "%2E").replace("_", "%5F")
+            *nested, last = (name[at : at + _NAME_LENGTH] for at in range(0, len(name), _NAME_LENGTH))
+            if nested:
+                system.create_dir("/".join([folder, *nested]))
+            system.move(draft, "/".join([folder, *nested, last]))
 
-    spread(files.where(F.col("source_name").isin(*folders))).select(
-        "source_name", F.date_format("landed_at", _STAMP_FORMAT), "file_path", F.col("content").cast("binary")
-    ).foreachPartition(write)
+    # Unlike `date_format`, this does not pass a zoneless time through the session's time zone.
+    stamps = F.to_csv(F.struct("landed_at"), {"timestampNTZFormat": _STAMP_FORMAT})
+    ingested = spread(files.where(F.col("source_name").isin(*folders)))
+    ingested.select("source_name", stamps, "file_path", F.col("content").cast("binary")).foreachPartition(write)
 
 
 def file_columns() -> list[Column]:
@@ -61,7 +69,7 @@ def with_origin(rows: DataFrame) -> DataFrame:
     """Turn the `file_columns` into `_source_file` and `_landed_at`."""
     path = F.url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B")))
     stamp = F.regexp_extract("_path", _STAMPED_NAME, 1)
-    original_path = F.try_url_decode(F.regexp_extract("_path", _STAMPED_NAME, 2))
+    original_path = F.try_url_decode(F.translate(F.regexp_extract("_path", _STAMPED_NAME, 2), "/", ""))
     stamped = (stamp != "") & original_path.isNotNull()
     origin = {
         "_source_file": F.when(stamped, original_path).otherwise(F.col("_path")),

@@ -23,7 +23,7 @@ class Layer:
 
     Attributes:
         versioned: Whether new tables keep their versions. Existing tables stay what they are.
-        file_format: Any Spark data source that the cluster provides.
+        file_format: A file format that stores its schema, such as parquet or orc.
     """
 
     spark: SparkSession

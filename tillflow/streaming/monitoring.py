@@ -55,11 +55,11 @@ def arrival_windows(records: DataFrame, layer: Layer, length: str = "24 hours",
     )
 
     def store(all_windows: DataFrame, batch: int, keep: Materializer) -> None:
-        if not windows.overwrite(all_windows.hint("rebalance"), batch):
+        if not windows.overwrite(all_windows, batch):
             # The table skips a repeated batch, but Spark only saves the state of a batch that is computed.
             all_windows.count()
 
-    return StreamJob(counts, store, windows, output_mode="complete")
+    return StreamJob(counts, store, windows, output_mode="complete", state_partitions=4)
 
 
 def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, rules: Rules) -> StreamJob:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.scratch import Materializer, temporary_tables
-from tillflow.session import cores, session_defaults
+from tillflow.session import cores, session_defaults, session_settings
 from tillflow.sources.landing import MANY_SMALL_FILES
 from tillflow.sources.versioned import VersionedTable
 
@@ -27,18 +27,25 @@ class StreamJob:
     After a failure Spark offers the last batch again under the same number. Handlers pass that number
     to their table writes, which skip what they already hold, so every row takes effect exactly once.
     The checkpoint lies inside the output table because neither is valid without the other.
+
+    Attributes:
+        state_partitions: For a stream with little state, a number of state stores to use instead of
+            one per shuffle partition.
     """
 
     stream: DataFrame
     handle: BatchHandler
     output: VersionedTable
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="5 minutes"`."""
         writer = self.stream.writeStream.foreachBatch(self._run_batch).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.output.path}/_checkpoint")
-        with session_defaults(self.output.spark, stream_settings(self.output.spark)):
+        spark = self.output.spark
+        state = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with session_defaults(spark, stream_settings(spark)), session_settings(spark, state):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, **trigger: str | bool) -> None:
