@@ -17,13 +17,14 @@ LINES_CSV = "order_id,product_id,quantity\nORD-001,PROD-301,1\nORD-001,PROD-301,
 def test_running_twice_grows_bronze_only(spark, command, tmp_path):
     fill_raw_zone(tmp_path / "raw")
     deliver(tmp_path / "raw" / "order_items", first=LINES_CSV)
-    reports = [command("run", "raw bronze silver gold", "--as-of=2024-03-02") for _ in range(2)]
+    reports = [command("run", "raw bronze silver gold", "--as-of=2024-03-02", "--gold-value=2500") for _ in range(2)]
 
     assert reports[0] == reports[1]
     assert reports[1]["silver"]["order_items"] == 11
     assert spark.read.parquet(str(tmp_path / "bronze" / "orders")).count() == 20
     assert spark.read.parquet(str(tmp_path / "silver" / "orders")).agg(F.min("days_since_order")).first()[0] == 1
     assert shown(spark.table("vw_kpi_summary"))[0][:2] == (10432.98, 11)
+    assert [row[:2] for row in shown(spark.table("vw_clv_summary"))] == [("BRONZE", 6), ("GOLD", 2)]
 
 
 def test_commands_one_layer_at_a_time(command, tmp_path):

@@ -1,6 +1,7 @@
 """The stored layouts must let readers skip files."""
 
 import numpy as np
+import pytest
 
 from tests.support import duckdb_over, executed_plan, in_order, rows_of
 from tillflow.queries import bronze, layouts, runs
@@ -40,13 +41,25 @@ def test_z_order_narrows_both_columns(spark, shop_export):
         assert np.mean(reaches) < 0.5
 
 
-def test_compaction_leaves_one_file_per_small_year(spark, shop_export):
-    expected = duckdb_over(shop_export).sql(
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(layouts.clv_clustered_layout, "gold_customer_clv"), (layouts.orders_two_column_clustering, "silver_orders")],
+)
+def test_clustering_keeps_rows_full_of_ties_and_nulls(spark, hostile_export, query, table):
+    stored = query(spark, hostile_export).drop("data_file")
+    expected = duckdb_over(hostile_export).sql(duckdb_sql(table)).select(*stored.columns)
+    assert rows_of(stored) == in_order(expected.fetchall())
+
+
+@pytest.mark.parametrize("export", ["shop_export", "hostile_export"])
+def test_compaction_leaves_one_file_per_small_year(spark, request, export):
+    folder = request.getfixturevalue(export)
+    expected = duckdb_over(folder).sql(
         """SELECT year(landed_at), count(*), count(DISTINCT order_id), count(DISTINCT source_file),
                   count(DISTINCT month(landed_at))
            FROM raw_orders GROUP BY 1 ORDER BY 1"""
     )
-    found = rows_of(bronze.bronze_compaction(spark, shop_export))
+    found = rows_of(bronze.bronze_compaction(spark, folder))
     for (*counts, files_before, files_after), (*wanted, months) in zip(found, expected.fetchall(), strict=True):
         assert counts == wanted
         assert files_before >= months and files_after == 1

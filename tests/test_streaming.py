@@ -1,6 +1,7 @@
 """Streaming results must not depend on row order, batch boundaries or failures."""
 
 import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -32,27 +33,47 @@ def drain_and_crash(job, monkeypatch):
         job.drain()
 
 
+def job_on_shuffled_waves(shop, layer, name):
+    """A live job, and the function that delivers one of three waves which ignore the order of arrival."""
+    records, items = (Inbox(shop, table, F.expr("_metadata.row_index % 3")) for table in ("raw_orders", "order_items"))
+
+    def deliver(wave):
+        records.deliver(wave)
+        items.deliver(wave)
+
+    return LIVE_JOBS[name](Feeds(lambda: records.stream, lambda: items.stream, shop, RULES), layer), deliver
+
+
+def assert_batch_answer(job, export, name):
+    expected = duckdb_over(export).sql(duckdb_sql(name))
+    result = job.output.read().withColumnRenamed("_landed_at", "last_landed_at")
+    if "is_stalled" in result.columns:
+        result = result.where("is_stalled")
+    assert_same_rows(rows_of(money_as_double(result), *expected.columns), expected.fetchall())
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_shuffled_batches_and_a_crash_give_the_batch_answer(spark, hostile_export, layer, monkeypatch, name):
-    shop = Shop(spark, hostile_export)
-    inboxes = [Inbox(shop, table, F.expr("_metadata.row_index % 3")) for table in ("raw_orders", "order_items")]
-    job = LIVE_JOBS[name](Feeds(lambda: inboxes[0].stream, lambda: inboxes[1].stream, shop, RULES), layer)
-
+    job, deliver = job_on_shuffled_waves(Shop(spark, hostile_export), layer, name)
     for wave in range(3):
-        for inbox in inboxes:
-            inbox.deliver(wave)
+        deliver(wave)
         if wave == 1:
             drain_and_crash(job, monkeypatch)
         job.drain()
     versions = job.output.latest_version()
     job.drain()
     assert job.output.latest_version() == versions == 3
+    assert_batch_answer(job, hostile_export, name)
 
-    expected = duckdb_over(hostile_export).sql(duckdb_sql(name))
-    result = job.output.read().withColumnRenamed("_landed_at", "last_landed_at")
-    if "is_stalled" in result.columns:
-        result = result.where("is_stalled")
-    assert_same_rows(rows_of(money_as_double(result), *expected.columns), expected.fetchall())
+
+@pytest.mark.parametrize("name", ["stream_monthly_revenue", "stream_order_item_match"])
+def test_compacting_between_batches_changes_no_result(spark, hostile_export, layer, name):
+    job, deliver = job_on_shuffled_waves(Shop(spark, hostile_export), layer, name)
+    for wave in range(3):
+        deliver(wave)
+        replace(job, compact_every=2).drain()
+    assert all(table.version(3).same_rows and table.latest_version() == 4 for table in job.appended)
+    assert_batch_answer(job, hostile_export, name)
 
 
 def test_files_are_loaded_once_despite_a_crash(tmp_path, layer, monkeypatch):

@@ -61,6 +61,16 @@ def test_a_table_stays_the_kind_it_was_created_as(spark, layer):
     assert isinstance(layer.table(other), VersionedTable)
 
 
+@pytest.mark.parametrize("versioned", [False, True])
+def test_a_missing_or_unpublished_input_is_an_error(spark, layer, versioned):
+    reader = replace(layer, versioned=versioned)
+    with pytest.raises(FileNotFoundError):
+        reader.read(SPEC)
+    layer.versioned_table(SPEC).draft(frame(spark, [(1, "a", 1)], SCHEMA))
+    with pytest.raises(FileNotFoundError):
+        reader.read(SPEC)
+
+
 def test_clustered_files_are_sorted_and_split_a_dominant_value(spark, layer):
     table = layer.table(replace(SPEC, cluster_by=("value",), min_files=8))
     table.overwrite(spark.range(4000).selectExpr("id", "'only' AS part", "if(id % 2 = 0, 7, hash(id)) AS value"))

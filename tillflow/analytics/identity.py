@@ -15,6 +15,7 @@ from tillflow.operators.graph import connected_components
 from tillflow.operators.skew import lookup, null_safe_join
 from tillflow.rules import Rules
 from tillflow.scratch import materialize
+from tillflow.session import shuffle_tasks
 
 # An email or phone held by more accounts than this is a placeholder, not a person's.
 MAX_SHARERS = 10
@@ -132,7 +133,9 @@ def _likeness_keys(forms: DataFrame, max_sharers: int) -> DataFrame:
     may_delete = f"length(value) >= {_MIN_LENGTH} AND NOT (field = 'email' AND substr(value, at, 1) RLIKE '[0-9]')"
     shortened = F.expr("if(at = 0, value, overlay(value PLACING '' FROM at FOR 1))")
     variants = (
-        values.selectExpr("field", "value", "explode(sequence(0, length(value))) AS at")
+        # The values are small and their deletions are not, so the partitions must not be merged by size.
+        values.repartition(shuffle_tasks(forms.sparkSession), "value")
+        .selectExpr("field", "value", "explode(sequence(0, length(value))) AS at")
         .where(f"at = 0 OR ({may_delete})")
         # Losing a first letter can change the order of a name's words, so they are sorted again.
         .select("field", "value", F.xxhash64("field", F.sort_array(F.split(shortened, " "))).alias("key"), "at")

@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from tillflow.streaming.jobs import LIVE_JOBS, Feeds
 
 Arguments = argparse.Namespace
 
+# The rules that are a single number or text, each of which is an option of the same name.
+_PLAIN_RULES = {rule.name: rule.default for rule in fields(Rules) if isinstance(rule.default, int | str)}
+
 
 def run_command(spark: SparkSession, args: Arguments) -> object:
     """Ingest the whole raw zone, then rebuild silver and gold."""
@@ -159,8 +163,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--versioned", action="store_true", help="create tables that keep their versions")
     for command in (run, update_all, silver, gold, publish, resume, live, report):
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
-        command.add_argument("--high-value-limit", type=int, default=Rules.high_value_limit)
         command.add_argument("--exclude-status", action="append", default=[], type=str.upper, metavar="STATUS")
+        for name, default in _PLAIN_RULES.items():
+            option = "--" + name.replace("_", "-")
+            command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
     return parser
 
 
@@ -178,7 +184,8 @@ def _layers(spark: SparkSession, args: Arguments, *names: str) -> list[Layer]:
 
 
 def _rules(args: Arguments) -> Rules:
-    return Rules(args.as_of, args.high_value_limit, excluded_statuses=tuple(args.exclude_status))
+    plain = {name: getattr(args, name) for name in _PLAIN_RULES}
+    return Rules(args.as_of, excluded_statuses=tuple(args.exclude_status), **plain)
 
 
 def _versioned_table(spark: SparkSession, path: str) -> VersionedTable:

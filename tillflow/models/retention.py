@@ -72,5 +72,6 @@ def _snapshots(orders: DataFrame, cut: date, horizon_days: int) -> tuple[DataFra
 
 
 def _features() -> list[Column]:
-    sizes = [log_size(name) for name in ("past_orders", "recent_orders", "recency_days", "tenure_days")]
-    return [*sizes, F.col("recency_days") / F.col("tenure_days")]
+    """Rates rather than totals, which for a steady customer would outgrow all that training has seen."""
+    order_rate = F.expr(f"ln(past_orders * {HORIZON_DAYS} / (tenure_days + {HORIZON_DAYS}))")
+    return [order_rate, log_size("recent_orders"), log_size("recency_days"), F.expr("recency_days / tenure_days")]

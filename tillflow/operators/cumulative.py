@@ -37,10 +37,12 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
 
 def ranked_percentile(value: str, fraction: str) -> Column:
     """Aggregate over `value_ranks`: the exact, linearly interpolated percentile, such as "0.9"."""
-    position = (F.col("rows_total") - 1) * F.lit(Decimal(fraction))
-    below = F.max(F.when(F.col("rows_before") <= F.floor(position), F.col(value)))
-    above = F.max(F.when(F.col("rows_before") <= F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position % 1)
+    parts, whole = Decimal(fraction).as_integer_ratio()
+    # Counted in parts of a row, the position is a whole number.
+    position, start = (F.col("rows_total") - 1) * parts, F.col("rows_before") * whole
+    below = F.max(F.when(start <= position, F.col(value)))
+    above = F.max(F.when(start < position + whole, F.col(value)))
+    return below + (above - below) * ((F.max("rows_total") - 1) * F.lit(Decimal(fraction)) % 1)
 
 
 def _totals_by_slice(

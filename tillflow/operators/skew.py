@@ -90,7 +90,7 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, *by: Column) -> DataFrame:
     """Share a scan among all cores before costly work on its rows. One with enough splits is not shuffled."""
     tasks = cores(scanned.sparkSession)
-    return scanned.repartition(tasks) if scanned.rdd.getNumPartitions() < tasks else scanned
+    return scanned.repartition(tasks, *by) if scanned.rdd.getNumPartitions() < tasks else scanned

@@ -79,11 +79,11 @@ def upsert_latest(table: VersionedTable, cleaned: DataFrame, batch: int | None =
     delivered = materialize(cleaned)
     rivals = table.read(version=base).join(delivered, key, "semi").select(*key, *VERSION, *partition_by)
     winners = materialize(_later_than(rivals, delivered, key))
-    vacated = winners.where("replaced IS NOT NULL").select(*(f"replaced.{name}" for name in partition_by))
+    vacated = winners.where("_replaced IS NOT NULL").select(*(f"_replaced.{name}" for name in partition_by))
     partitions = table.partitions_in(winners.select(*partition_by).union(vacated))
 
     stored = table.read(version=base, partitions=partitions, added_columns=True)
-    after = winners.drop("replaced")
+    after = winners.drop("_replaced")
     bystanders = stored.join(after, key, "anti")
     table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
     return Merged(stored.join(after, key, "semi"), after, partitions)
@@ -93,34 +93,34 @@ def change_log_of(spec: TableSpec, name: str, *tracked: str) -> TableSpec:
     """The table in which `log_changes` follows the `tracked` columns of the silver table `spec`."""
     state = {column: spec.columns[column] for column in (*VERSION, *tracked)}
     key = {column: spec.columns[column] for column in spec.key}
-    return TableSpec(name, {**key, **state, "replaced": f"struct<{ddl(state)}>"}, key=(*key, *VERSION))
+    return TableSpec(name, {**key, **state, "_replaced": f"struct<{ddl(state)}>"}, key=(*key, *VERSION))
 
 
 def log_changes(log: VersionedTable, cleaned: DataFrame, batch: int, keep: Materializer = materialize) -> DataFrame:
     """Append the cleaned rows that are later than all logged versions of their id, and return them.
 
-    Each has the version that it supersedes in `replaced`, null for a new id. Nothing stored is
+    Each has the version that it supersedes in `_replaced`, null for a new id. Nothing stored is
     rewritten, so this is the cheaper way for a job that needs the changes but not the current table.
     """
     key = [column for column in log.spec.key if column not in VERSION]
-    delivered = cleaned.select(*(column for column in log.spec.columns if column != "replaced"))
+    delivered = cleaned.select(*(column for column in log.spec.columns if column != "_replaced"))
     base = log.version_before(batch)
     if base > 0:
         delivered = keep(delivered)
-    rivals = keep_latest(log.read(version=base).drop("replaced").join(delivered, key, "semi"), key, VERSION)
+    rivals = keep_latest(log.read(version=base).drop("_replaced").join(delivered, key, "semi"), key, VERSION)
     log.append(_later_than(rivals, delivered, key), batch)
     return log.written_since(base, until=base + 1)
 
 
 def _later_than(rivals: DataFrame, delivered: DataFrame, key: list[str]) -> DataFrame:
-    """The delivered rows without a rival of an equal or later version, with the beaten one in `replaced`."""
+    """The delivered rows without a rival of an equal or later version, with the beaten one in `_replaced`."""
 
     def version(prefix: str = "") -> Column:
         return F.struct(*(f"{prefix}{column}" for column in VERSION))
 
     state = F.struct(*(column for column in rivals.columns if column not in key))
-    compared = delivered.join(rivals.select(*key, state.alias("replaced")), key, "left")
-    return compared.where(F.col("replaced").isNull() | (version() > version("replaced.")))
+    compared = delivered.join(rivals.select(*key, state.alias("_replaced")), key, "left")
+    return compared.where(F.col("_replaced").isNull() | (version() > version("_replaced.")))
 
 
 def _first_load(table: VersionedTable, rows: DataFrame, batch: int | None) -> Merged:

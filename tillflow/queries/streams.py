@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.queries.shop import FOURTH_QUARTER, RULES, THIRD_QUARTER, Shop, new_layer, query
-from tillflow.schemas import TRACKED_ORDER_COLUMNS
+from tillflow.schemas import ORDERS, TRACKED_ORDER_COLUMNS
 from tillflow.scratch import materialize
 from tillflow.session import side_by_side
 from tillflow.streaming import lines, monitoring, orders
@@ -48,7 +48,7 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and completeness of order deliveries in sliding 24-hour windows."""
-    inbox = _inbox(Shop(spark, data_dir), "raw_orders")
+    inbox = _inbox(Shop(spark, data_dir), "raw_orders", *ORDERS.critical, "status")
     job = monitoring.arrival_windows(inbox.stream, new_layer(spark))
     return replay(job, [inbox], _WAVES)
 
@@ -57,7 +57,7 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per high-value order amount, with the customer's contact details."""
     shop = Shop(spark, data_dir)
-    inbox = _inbox(shop, "raw_orders")
+    inbox = _inbox(shop, "raw_orders", *ORDERS.critical)
     customers = materialize(shop.customers.select("customer_id", "email", "country_code"))
     job = monitoring.high_value_alerts(inbox.stream, customers, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES)
@@ -67,7 +67,10 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records joined with the lines that landed within 24 hours of them, whichever came first."""
     shop = Shop(spark, data_dir)
-    staging = {name: partial(_inbox, shop, name) for name in ("raw_orders", "order_items")}
+    staging = {
+        "records": partial(_inbox, shop, "raw_orders", "order_id", "customer_id"),
+        "items": partial(_inbox, shop, "order_items"),
+    }
     records, items = side_by_side(spark, staging).values()
     job = lines.order_line_matches(records.stream, items.stream, new_layer(spark))
     return replay(job, [records, items], _WAVES)
@@ -77,11 +80,11 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live monthly leaderboard of products from the stream of order lines."""
     shop = Shop(spark, data_dir)
-    inbox = _inbox(shop, "order_items")
+    inbox = _inbox(shop, "order_items", "product_id", "quantity")
     prices = materialize(shop.products.select("product_id", "price"))
     job = lines.product_leaderboard(inbox.stream, prices, new_layer(spark))
     return replay(job, [inbox], _WAVES)
 
 
-def _inbox(shop: Shop, table_name: str) -> Inbox:
-    return Inbox(shop, table_name, waves_starting(_CUTS))
+def _inbox(shop: Shop, table_name: str, *needed: str) -> Inbox:
+    return Inbox(shop, table_name, waves_starting(_CUTS), [*needed, "landed_at"] if needed else ["*"])

@@ -34,7 +34,7 @@ class Layer:
     def table(self, spec: TableSpec) -> Table:
         plain = Table(self.spark, self._path(spec), spec, self.file_format)
         versioned = VersionedTable(self.spark, plain.path, spec, self.file_format)
-        if versioned.exists() or (self.versioned and not self._holds_plain_table(spec)):
+        if versioned.is_begun() or (self.versioned and not self._holds_plain_table(spec)):
             return versioned
         return plain
 
@@ -45,7 +45,11 @@ class Layer:
         return VersionedTable(self.spark, self._path(spec), spec, self.file_format)
 
     def read(self, spec: TableSpec, *, added_columns: bool = False) -> DataFrame:
-        return self.table(spec).read(added_columns=added_columns)
+        """An input table. A missing one is an error, lest a mistyped location empty everything downstream."""
+        table = self.table(spec)
+        if not table.exists():
+            raise FileNotFoundError(f"There is no table at {table.path}")
+        return table.read(added_columns=added_columns)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.location.rstrip('/')}/{spec.name}"

@@ -70,8 +70,9 @@ class Table:
         """Share the rows among tasks so that the files come out as declared."""
         spec = self.spec
         if spec.is_summary:
-            # Judging by size, Spark would have a single task create all the files one after another.
-            return rows.repartition(cores(self.spark), *spec.partition_by)
+            # Judging by size, Spark would have a single task create all the files one after another. The
+            # hash keeps it from reusing the merged partitions of an aggregation by the same columns.
+            return rows.repartition(cores(self.spark), F.xxhash64(*spec.partition_by))
         if spec.cluster_by:
             return cluster(rows, spec.partition_by, spec.cluster_by, spec.min_files)
         if spec.partition_by and not spec.arrives_in_order:

@@ -71,6 +71,10 @@ class VersionedTable(Table):
     def exists(self) -> bool:
         return self.latest_version() > 0
 
+    def is_begun(self) -> bool:
+        """Whether anything has been written, published or not."""
+        return filesystem.exists(self.spark, f"{self.path}/data")
+
     def latest_version(self) -> int:
         return filesystem.count_matches(self.spark, f"{self.path}/_versions/*.json")
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import filesystem
+from tillflow.operators.skew import spread
 from tillflow.scratch import scratch_path
-from tillflow.sources.deliveries import TABLE_SCHEMAS, Deliveries, as_bronze
+from tillflow.sources.deliveries import Deliveries, as_bronze
 from tillflow.streaming.runner import StreamJob
 
 
@@ -16,15 +17,17 @@ class Inbox:
     """A new folder that receives one exported table in waves and is read as a `stream` of bronze rows.
 
     `wave` gives each row the number of its wave. All waves are written aside in a single pass over the
-    table, so that delivering one is only the move of a folder.
+    table, so that delivering one is only the move of a folder. The stream has the table's declared schema,
+    or only those `columns` of it that a job needs, `landed_at` among them.
     """
 
-    def __init__(self, export: Deliveries, table_name: str, wave: Column):
+    def __init__(self, export: Deliveries, table_name: str, wave: Column, columns: Sequence[str] = ("*",)):
         self._spark = export.spark
         self._waiting, self._delivered = scratch_path(self._spark), scratch_path(self._spark)
-        export.table(table_name).withColumn("wave", wave).write.parquet(self._waiting, partitionBy="wave")
+        waves = export.table(table_name).select(*columns, wave.alias("wave"))
+        spread(waves, F.trunc("landed_at", "month")).write.parquet(self._waiting, partitionBy="wave")
         filesystem.make_folder(self._spark, self._delivered)
-        reader = self._spark.readStream.schema(TABLE_SCHEMAS[table_name])
+        reader = self._spark.readStream.schema(waves.drop("wave").schema)
         exported = reader.parquet(self._delivered, recursiveFileLookup=True)
         self.stream = as_bronze(exported, table_name.removeprefix("raw_"))
 

@@ -36,4 +36,4 @@ def ingest_new_files(
         table.append(with_audit(records, source), batch)
 
     stream = scan_lines(reader, folder) if is_csv else scan_objects(reader, folder, source.columns)
-    return StreamJob(stream, append, table)
+    return StreamJob(stream, append, table, appended=[table])

@@ -16,7 +16,7 @@ from tillflow.sources.layer import Layer
 from tillflow.streaming.runner import StreamJob
 
 MONTHLY_UNITS = TableSpec(
-    "product_leaderboard_state",
+    "product_leaderboard/state",
     {"month_start": "date", "product_id": "string", "units_sold": "bigint"},
     key=("month_start", "product_id"),
     partition_by=("month_start",),
@@ -29,7 +29,7 @@ PRODUCT_LEADERBOARD = TableSpec(
     is_summary=True,
 )
 ARRIVALS = TableSpec(
-    "order_line_matches_state",
+    "order_line_matches/state",
     {
         "order_id": "string",
         "customer_id": "string",
@@ -116,7 +116,7 @@ def order_line_matches(records: DataFrame, items: DataFrame, layer: Layer, withi
         .where("order_id IS NOT NULL")
         .withColumns({"landed_at": F.col("_landed_at"), "landing_month": F.trunc("_landed_at", "month")})
     )
-    return StreamJob(both.select(*ARRIVALS.columns), append, matches)
+    return StreamJob(both.select(*ARRIVALS.columns), append, matches, appended=[arrivals, matches])
 
 
 def _within_reach(earlier: DataFrame, arrived: DataFrame, reach: timedelta) -> DataFrame:

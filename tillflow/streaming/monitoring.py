@@ -81,4 +81,4 @@ def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, ru
         unreported = sightings.distinct().join(alerts.read(), sightings.columns, "anti")
         alerts.append(lookup(unreported, contacts, "customer_id"), batch)
 
-    return StreamJob(high_values, append, alerts)
+    return StreamJob(high_values, append, alerts, appended=[alerts])

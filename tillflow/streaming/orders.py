@@ -47,8 +47,8 @@ OPEN_ORDERS = TableSpec(
     },
     key=("order_id",),
 )
-_REVENUE_LOG = change_log_of(SILVER_ORDERS, "live_monthly_revenue_state", *MONTH, "total_amount", "is_high_value")
-_STATUS_LOG = change_log_of(SILVER_ORDERS, "open_orders_state", "customer_id", "status")
+_REVENUE_LOG = change_log_of(SILVER_ORDERS, "live_monthly_revenue/state", *MONTH, "total_amount", "is_high_value")
+_STATUS_LOG = change_log_of(SILVER_ORDERS, "open_orders/state", "customer_id", "status")
 
 
 def live_orders(records: DataFrame, layer: Layer, rules: Rules) -> StreamJob:
@@ -88,7 +88,7 @@ def live_monthly_revenue(records: DataFrame, layer: Layer, rules: Rules) -> Stre
 
     def update(rows: DataFrame, batch: int, keep: Materializer) -> None:
         changes = log_changes(log, clean_orders(rows, rules), batch, keep)
-        withdrawn = changes.where("replaced IS NOT NULL").select("replaced.*")
+        withdrawn = changes.where("_replaced IS NOT NULL").select("_replaced.*")
         totals = (
             union_all([monthly.read(), contributions(changes, 1), contributions(withdrawn, -1)])
             .groupBy(*MONTH)
@@ -98,7 +98,7 @@ def live_monthly_revenue(records: DataFrame, layer: Layer, rules: Rules) -> Stre
         )
         monthly.overwrite(totals, batch)
 
-    return StreamJob(records, update, monthly)
+    return StreamJob(records, update, monthly, appended=[log])
 
 
 def open_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: int = 14) -> StreamJob:
@@ -118,4 +118,4 @@ def open_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: i
         )
         listed.overwrite(silent.unionByName(heard_of).withColumn("is_stalled", F.col("overdue_at") < clock), batch)
 
-    return StreamJob(records, update, listed)
+    return StreamJob(records, update, listed, appended=[log])

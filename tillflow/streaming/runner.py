@@ -1,11 +1,12 @@
 """Starting, draining and restarting streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.plans.compaction import compact
 from tillflow.scratch import Materializer, temporary_tables
 from tillflow.session import cores, session_defaults, session_settings
 from tillflow.sources.landing import MANY_SMALL_FILES
@@ -26,9 +27,11 @@ class StreamJob:
 
     After a failure Spark offers the last batch again under the same number. Handlers pass that number
     to their table writes, which skip what they already hold, so every row takes effect exactly once.
-    The checkpoint lies inside the output table because neither is valid without the other.
+    The checkpoint and any `state` table lie inside the output table, because none is valid alone.
 
     Attributes:
+        appended: The tables to which every batch adds files. They are compacted after every
+            `compact_every` batches, so that a job which runs for years does not slow down listing them.
         state_partitions: For a stream with little state, a number of state stores to use instead of
             one per shuffle partition.
     """
@@ -36,6 +39,8 @@ class StreamJob:
     stream: DataFrame
     handle: BatchHandler
     output: VersionedTable
+    appended: Sequence[VersionedTable] = ()
+    compact_every: int = 50
     output_mode: str = "append"
     state_partitions: int | None = None
 
@@ -60,3 +65,6 @@ class StreamJob:
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with temporary_tables(self.output.spark) as keep:
             self.handle(rows, batch, keep)
+        if (batch + 1) % self.compact_every == 0:
+            for table in self.appended:
+                compact(table)
