@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import empty_as_null, words
-from tillflow.operators.skew import null_safe_join
+from tillflow.operators.skew import salted_lookup
 from tillflow.scratch import materialize
 
 # Every name is given this empty word. Its faint vote for the largest category decides when no other does.
@@ -39,7 +39,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     share = support / F.expr(f"in_any - int(category IS NOT NULL) + {_DOUBT}")
     weight = F.when(F.col("word") == _ANY_NAME, 1e6).otherwise(1e12)
     predictions = (
-        null_safe_join(uses, counts, ["word"])
+        salted_lookup(uses, counts, "word", "inner")
         .where(support > 0)
         .groupBy("product_id", "candidate")
         # Whole numbers add up the same in any order, so ties break the same way on every run.

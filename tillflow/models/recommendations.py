@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillflow.analytics.baskets import basket_members
 from tillflow.operators.cumulative import running_totals
 from tillflow.operators.pairs import frequent_pairs
-from tillflow.operators.skew import lookup, null_safe_join, salted_lookup
+from tillflow.operators.skew import lookup, salted_lookup
 from tillflow.operators.unions import union_all
 from tillflow.scratch import materialize
 from tillflow.session import shuffle_tasks
 
 _RANKS_PER_ROW = 1024
+# The first ranks are handed to most customers, which makes them hot keys.
+_COMMON_RANKS = 64
 # Confidences are whole multiples of one over this, so that they add up the same in any order.
 _CERTAIN = 2**24
 
@@ -41,7 +43,7 @@ def recommend(
     popularity = _popularity(purchases)
 
     rules = lookup(_rules(lines, min_baskets, min_confidence), popularity, "product_id")
-    related = null_safe_join(purchases.withColumnRenamed("product_id", "led_from"), rules, ["led_from"])
+    related = salted_lookup(purchases.withColumnRenamed("product_id", "led_from"), rules, "led_from", "inner")
     # A product that the customer owns is marked by a mention without a share.
     mentions = [
         related.select("customer_id", "product_id", "share", "confidence"),
@@ -101,4 +103,5 @@ def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) ->
         .repartition(shuffle_tasks(owned.sparkSession), "customer_id", "first")
         .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank")
     )
-    return lookup(ranks, popularity, "rank", "inner").select("customer_id", "product_id", "share")
+    best_sellers = salted_lookup(ranks, popularity, "rank", "inner", hot=range(_COMMON_RANKS))
+    return best_sellers.select("customer_id", "product_id", "share")

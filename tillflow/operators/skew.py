@@ -40,9 +40,9 @@ def salted_lookup(
 ) -> DataFrame:
     """The same rows as `lookup`, for facts that are cheap to scan twice or whose `hot_keys` are given.
 
-    The facts of a hot key are dealt out over the tasks of the join, and its one dimension row is copied
-    to each. Without a hot key this is an ordinary join, which does not shuffle a dimension again that
-    was just deduplicated by the key.
+    The facts of a hot key are dealt out over the tasks of the join, and its one or few dimension rows
+    are copied to each. Without a hot key this is an ordinary join, which does not shuffle a dimension
+    again that was just deduplicated by the key.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     added = [name for name in dimension.columns if name != key and how not in ("semi", "anti")]
