@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny queries, whose time goes into planning and compiling.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -17,6 +17,7 @@ from tillflow.plans.merge import merge_into
 from tillflow.plans.publish import release
 from tillflow.plans.refresh import Rebuild
 from tillflow.schemas import TableSpec
+from tillflow.session import cores
 from tillflow.sources.versioned import VersionedTable
 
 SPEC = TableSpec("things", {"id": "int", "part": "string", "value": "int"}, key=("id",), partition_by=("part",))
@@ -79,6 +80,15 @@ def test_clustered_files_are_sorted_and_split_a_dominant_value(spark, layer):
     assert max(map(len, files)) < 1000
 
 
+def test_a_summary_table_gets_one_sorted_file_per_partition_from_several_tasks(spark, layer):
+    table = layer.table(replace(SPEC, cluster_by=("value",), is_summary=True))
+    table.overwrite(spark.range(200).selectExpr("id", "string(id % 20) AS part", "hash(id) AS value"))
+    files = list(Path(table.path).rglob("*.parquet"))
+    values = [pq.read_table(file)["value"].to_pylist() for file in files]
+    assert len(files) == 20 and values == list(map(sorted, values))
+    assert len({file.name.split("-")[1] for file in files}) >= min(2, cores(spark))
+
+
 def test_versions_are_immutable_and_numbered_batches_apply_once(spark, layer):
     table = layer.versioned_table(SPEC)
     table.append(frame(spark, [(1, "a", 1), (2, "b", 2)], SCHEMA), batch=0)

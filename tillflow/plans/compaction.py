@@ -1,6 +1,7 @@
 """Rewriting the small files that repeated appends leave behind."""
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -9,13 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.session import session_defaults, side_by_side
+from tillflow.session import session_settings, side_by_side
 from tillflow.sources.versioned import Draft, Partition, VersionedTable, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # New files are put together from whole scan splits, so small splits make their sizes even.
 _SPLITS_PER_FILE = 8
+# The split size is a setting of the whole session, so compactions take turns.
+_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         "spark.sql.files.maxPartitionBytes": math.ceil(target_file_bytes / _SPLITS_PER_FILE),
         "spark.sql.files.openCostInBytes": 0,
     }
-    with session_defaults(table.spark, splits):
+    with _turn, session_settings(table.spark, splits):
         drafts = side_by_side(table.spark, {key: partial(rewrite, folders) for key, folders in crowded.items()})
 
     replaced = {folder.name for folders in crowded.values() for folder in folders}

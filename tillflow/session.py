@@ -13,22 +13,38 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+# Spark takes opening a file to cost as much as reading 4 MB. It would give a task only 32 deliveries of
+# a few kilobytes, and each such task would leave a tiny file in bronze.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One run or streaming batch generates more than the 100 classes that Spark would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to the cluster's own configuration.
+_TUNING = {
+    **MANY_SMALL_FILES,
+    # Ids compress so well that a shuffle of one megabyte is worth more than one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 _MIN_PARALLEL_JOBS, _MAX_PARALLEL_JOBS = 4, 64
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("tillflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _not_yet_set(spark, _TUNING).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager
@@ -49,8 +65,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> AbstractContextManager[None]:
     """Like `session_settings`, but only where the session has no value of its own."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return session_settings(spark, missing)
+    return session_settings(spark, _not_yet_set(spark, settings))
+
+
+def _not_yet_set(spark: SparkSession, settings: Mapping[str, str | int]) -> dict[str, str | int]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def cores(spark: SparkSession) -> int:

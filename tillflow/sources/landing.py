@@ -14,10 +14,6 @@ from tillflow.functions.times import utc_time
 from tillflow.operators.skew import spread
 from tillflow.schemas import SOURCES
 
-# Spark takes opening a file to cost as much as reading 4 MB. It would give a task only 32 deliveries of
-# a few kilobytes, and each such task would leave a tiny file in bronze.
-MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
-
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _STAMPED_NAME = r"/([0-9]{8}T[0-9]{12})Z--(.*)\z"
 # File systems limit the length of a name, so a longer one is cut into nested folders.

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.plans.compaction import compact
 from tillflow.scratch import Materializer, temporary_tables
-from tillflow.session import cores, session_defaults, session_settings
-from tillflow.sources.landing import MANY_SMALL_FILES
+from tillflow.session import MANY_SMALL_FILES, cores, session_defaults, session_settings
 from tillflow.sources.versioned import VersionedTable
 
 # Called with a micro-batch, its number and a `materialize` whose tables last until the batch is done.
