@@ -74,6 +74,12 @@ def test_salting_spreads_identical_rows_over_tasks(spark, monkeypatch, hot):
     assert sum(rows for (rows,) in per_task) == 600_000 and max(per_task)[0] < 120_000
 
 
+@pytest.mark.parametrize("unique", [None, "id"])
+def test_hot_keys_are_those_well_above_the_limit_and_come_hottest_first(spark, unique):
+    key = "CASE WHEN id % 3 = 0 THEN 'guest' WHEN id % 10 = 1 THEN NULL ELSE string(id % 1000) END AS key"
+    assert hot_keys(spark.range(300_000).selectExpr("id", key), "key", unique, max_rows=5000) == ["guest", None]
+
+
 def test_top_ranked_keeps_all_ties_and_puts_nulls_last(spark):
     scores = frame(spark, [("a", 9), ("b", 5), ("c", 5), ("d", 1), ("e", None)], "name string, score int")
     assert rows_of(top_ranked(scores, [], "score", 2, "place"), "name", "place") == [("a", 1), ("b", 2), ("c", 2)]
@@ -187,3 +193,4 @@ def test_changes_treat_null_as_a_value(spark):
         ("new", "insert", None, None),
         ("set", "update", None, 2),
     ]
+    assert rows_of(changes_between(old, new, "key", ["value"], absent_is_deleted=False), "key") == [("new",), ("set",)]

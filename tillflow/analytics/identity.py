@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.text import words
 from tillflow.operators.graph import connected_components
-from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.operators.skew import lookup, salted_lookup
 from tillflow.rules import Rules
 from tillflow.scratch import materialize
 from tillflow.session import shuffle_tasks
@@ -32,16 +32,17 @@ _FIELDS = ("name", "email", "phone")
 
 def shared_contact_clusters(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Cluster accounts connected by any chain of equal emails or phones; a cluster's id is its least account."""
-    contacts = customers.unpivot("customer_id", ["email", "phone"], "field", "value").where("value <> ''")
+    accounts = materialize(customers.select("customer_id", "email", "phone"))
+    contacts = accounts.unpivot("customer_id", ["email", "phone"], "field", "value").where("value <> ''")
     shared = (
         contacts.groupBy("field", "value")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_sharers))
     )
-    links = null_safe_join(contacts, shared, ["field", "value"]).select("customer_id", "first_holder")
+    links = salted_lookup(contacts, shared, "value", "inner", also_on=["field"]).select("customer_id", "first_holder")
     members = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return customers.join(lookup(members, sizes, "cluster_id"), "customer_id", "left").selectExpr(
+    return accounts.join(lookup(members, sizes, "cluster_id"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
 
@@ -81,14 +82,13 @@ def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> Da
     """
     forms = materialize(comparison_forms(customers))
     signatures = materialize(_signatures(_likeness_keys(forms, max_sharers)))
-    group = ["key_a", "key_b", "fields"]
     shared = (
-        signatures.groupBy(*group)
+        signatures.groupBy("key_a", "key_b", "fields")
         .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     links = materialize(
-        null_safe_join(signatures, shared, group)
+        salted_lookup(signatures, shared, "key_a", "inner", also_on=["key_b", "fields"])
         .where("customer_id <> matched_customer_id")
         .groupBy("customer_id", "matched_customer_id")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_set(split(fields, ','))))) AS alike"))
@@ -147,7 +147,7 @@ def _likeness_keys(forms: DataFrame, max_sharers: int) -> DataFrame:
         .groupBy("field", "value")
         .agg(F.collect_set("key").alias("keys"))
     )
-    return null_safe_join(held, keys, ["field", "value"])
+    return salted_lookup(held, keys, "value", "inner", also_on=["field"])
 
 
 def _signatures(keyed: DataFrame) -> DataFrame:

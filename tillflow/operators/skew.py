@@ -36,25 +36,31 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 
 
 def salted_lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: Sequence[object] | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Sequence[object] | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """The same rows as `lookup`, for facts that are cheap to scan twice or whose `hot_keys` are given.
 
     The facts of a hot key are dealt out over the tasks of the join, and its one or few dimension rows
     are copied to each. Without a hot key this is an ordinary join, which does not shuffle a dimension
-    again that was just deduplicated by the key.
+    again that was just deduplicated by the key. `also_on` names further columns that must be equal.
     """
     hot = hot_keys(facts, key) if hot is None else hot
-    added = [name for name in dimension.columns if name != key and how not in ("semi", "anti")]
+    keys = [key, *also_on]
+    added = [name for name in dimension.columns if name not in keys and how not in ("semi", "anti")]
     if not hot:
-        return facts.join(dimension, key, how).select(*facts.columns, *added)
+        return facts.join(dimension, keys, how).select(*facts.columns, *added)
 
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     pieces = F.when(is_hot, shuffle_tasks(facts.sparkSession)).otherwise(1)
     # The number of the reading task separates even identical rows, and is the same when it is repeated.
     salted = facts.withColumn("_salt", F.spark_partition_id() % pieces)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [key, "_salt"], how).select(*facts.columns, *added)
+    return salted.join(copied, [*keys, "_salt"], how).select(*facts.columns, *added)
 
 
 def hot_keys(rows: DataFrame, key: str, unique: str | None = None, max_rows: int = ROWS_PER_TASK) -> list[object]:

@@ -51,7 +51,7 @@ def apply_delivery(
     """Update `tables` with a cleaned delivery; the first one creates them and the ledger beside them.
 
     Lines add up, so each delivery needs its own, increasing `batch` number. The last delivery can then
-    be applied again after a failure.
+    be applied again after a failure. A table must be among `tables` for every delivery or for none.
     """
     merges = {"orders": lambda: _post_to_ledger(gold, delivery, batch)}
     if GOLD_CUSTOMER_CLV in tables:

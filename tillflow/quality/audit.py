@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import MONEY_TOTAL
 from tillflow.layers.gold import counted_lines
 from tillflow.layers.silver import SilverTables
-from tillflow.operators.skew import lookup, null_safe_join, salted_lookup
+from tillflow.operators.skew import hot_keys, null_safe_join, salted_lookup
 from tillflow.operators.unions import union_all
 from tillflow.rules import Rules
 from tillflow.schemas import GOLD_CUSTOMER_CLV, GOLD_MONTHLY_REVENUE, GOLD_TABLES, GOLD_TOP_PRODUCTS, TableSpec
@@ -32,7 +32,8 @@ def audit_gold(gold: Mapping[str, DataFrame], silver: SilverTables, rules: Rules
     by_order = (GOLD_MONTHLY_REVENUE, GOLD_CUSTOMER_CLV)
     amounts = salted_lookup(items, silver.orders.select("order_id", "total_amount"), "order_id")
     best_sellers = null_safe_join(items, gold[GOLD_TOP_PRODUCTS.name], ["product_id"], "semi")
-    valued = lookup(best_sellers, silver.products.select("product_id", "price"), "product_id")
+    prices = silver.products.select("product_id", "price")
+    valued = salted_lookup(best_sellers, prices, "product_id", hot=hot_keys(items, "product_id"))
 
     figures = [
         _figures(items, by_order, expected={"lines": "count(order_id)"}),

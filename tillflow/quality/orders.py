@@ -11,7 +11,7 @@ from tillflow.layers.silver import is_complete, normalise_orders
 from tillflow.operators.cumulative import ranked_percentile, value_ranks
 from tillflow.operators.latest import latest_with_summary
 from tillflow.operators.periods import state_periods
-from tillflow.operators.skew import ROWS_PER_TASK, lookup, null_safe_join, salted_lookup, split_large_groups
+from tillflow.operators.skew import ROWS_PER_TASK, hot_keys, lookup, salted_lookup, split_large_groups
 from tillflow.operators.unions import labelled_union
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, VERSION
@@ -99,15 +99,19 @@ def late_arrivals(order_records: DataFrame, rules: Rules) -> DataFrame:
 
 def double_submissions(orders: DataFrame) -> DataFrame:
     """Orders that repeat the customer, date, amount, product and quantity of one with a smaller id."""
-    alike = ["customer_id", "order_date", "total_amount", "product_id", "quantity"]
-    usable = orders.dropna(subset=["order_date", "total_amount"]).select("order_id", *alike)
+    # Within a struct, a missing product or quantity equals another missing one.
+    usable = orders.dropna(subset=["order_date", "total_amount"]).selectExpr(
+        "order_id", "customer_id", "order_date", "total_amount", "struct(product_id, quantity) AS first_line"
+    )
+    details = ["order_date", "total_amount", "first_line"]
+    busy_accounts = hot_keys(orders, "customer_id", unique="order_id")
     groups = (
-        usable.groupBy(*alike)
+        usable.groupBy("customer_id", *details)
         .agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return (
-        null_safe_join(usable, groups, alike)
+        salted_lookup(usable, groups, "customer_id", "inner", busy_accounts, also_on=details)
         .where("order_id <> original_order_id")
         .select("order_id", "original_order_id", "customer_id", "order_date", "total_amount", "group_size")
     )

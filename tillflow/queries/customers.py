@@ -8,61 +8,91 @@ from tillflow.queries.shop import RULES, Shop, query
 
 @query
 def customer_clv_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime value and segment of every account, with each order counted once."""
+    """Lifetime value and segment of every account, with each order counted once.
+
+    The gold table favours orders with many lines and omits accounts without any.
+    """
     shop = Shop(spark, data_dir)
     return customers.lifetime_values(shop.orders, shop.customers, RULES)
 
 
 @query
 def clv_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers move between lifetime value segments from one year end to the next."""
+    """How customers move between lifetime value segments from one year end to the next.
+
+    Shows whether customers grow into the valuable segments.
+    """
     return customers.segment_moves(Shop(spark, data_dir).orders, RULES)
 
 
 @query
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-purchase month return later, and what they spend."""
+    """How many customers of each first-purchase month return later, and what they spend.
+
+    Shows whether newer customers stay as long as older ones did.
+    """
     return customers.retention_by_cohort(Shop(spark, data_dir).orders)
 
 
 @query
 def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue from new, returning and reactivated buyers."""
+    """Monthly revenue from new, returning and reactivated buyers.
+
+    Shows whether growth comes from acquisition or from loyalty.
+    """
     return customers.revenue_by_buyer_type(Shop(spark, data_dir).orders)
 
 
 @query
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
+    """Every buyer scored from 1 to 5 on recency, frequency and spend.
+
+    Campaigns choose their audience by these scores.
+    """
     return customers.rfm_scores(Shop(spark, data_dir).orders, RULES)
 
 
 @query
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each repeat buyer waits between purchases."""
+    """How long each repeat buyer waits between purchases.
+
+    Tells when a reminder is due.
+    """
     return customers.purchase_gaps(Shop(spark, data_dir).orders)
 
 
 @query
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buyers per day: that day, for the first time, and over the trailing 30 days."""
+    """Distinct buyers per day: that day, for the first time, and over the trailing 30 days.
+
+    Daily counts cannot simply be added up, since buyers repeat.
+    """
     return customers.active_customers(Shop(spark, data_dir).orders)
 
 
 @query
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped by the emails and phones that they share, directly or through others."""
+    """Accounts grouped by the emails and phones that they share, directly or through others.
+
+    One person with several accounts would otherwise count as several customers.
+    """
     return identity.shared_contact_clusters(Shop(spark, data_dir).customers)
 
 
 @query
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts of one person whose names, emails and phones are similar but need not be equal."""
+    """Accounts of one person whose names, emails and phones are similar but need not be equal.
+
+    A typo hides a second account from exact matching.
+    """
     return identity.similar_accounts(Shop(spark, data_dir).customers)
 
 
 @query
 def person_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime value and segment per person rather than per account."""
+    """Lifetime value and segment per person rather than per account.
+
+    Finds good customers whose spend is spread over several accounts.
+    """
     shop = Shop(spark, data_dir)
     return identity.value_per_person(shop.orders, shop.customers, RULES)

@@ -10,27 +10,39 @@ from tillflow.queries.shop import Shop, query, stored
 
 @query
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per month, per year and over all time, from stored monthly sketches."""
+    """Estimated distinct buyers per month, per year and over all time, from stored monthly sketches.
+
+    Unlike monthly counts, sketches combine without counting a buyer twice.
+    """
     sketches = estimates.monthly_buyer_sketches(Shop(spark, data_dir).orders)
     return estimates.buyers_by_period(stored(sketches, estimates.MONTHLY_BUYER_SKETCHES))
 
 
 @query
 def approx_clv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of lifetime value per country, to recalibrate the segment limits."""
+    """Estimated quantiles of lifetime value per country, to recalibrate the segment limits.
+
+    Fixed limits drift out of date and suit some countries better than others.
+    """
     shop = Shop(spark, data_dir)
     return estimates.lifetime_value_quantiles(shop.orders, shop.customers)
 
 
 @query
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that dominate the order lines, and so skew joins."""
+    """The products that dominate the order lines, and so skew joins.
+
+    Warns of hot keys without counting the whole catalog exactly.
+    """
     return estimates.dominant_products(Shop(spark, data_dir).items)
 
 
 @query
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all orders and lines of a repeatable tenth of the buyers, and summarise them per buyer."""
+    """Store all orders and lines of a repeatable tenth of the buyers, and summarise them per buyer.
+
+    Gives development a small copy in which every buyer's history is whole.
+    """
     shop = Shop(spark, data_dir)
     orders = stored(estimates.sample_buyers(shop.orders), estimates.SAMPLE_ORDERS)
     items = stored(estimates.lines_of(shop.items, orders), estimates.SAMPLE_ORDER_ITEMS)

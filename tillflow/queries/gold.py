@@ -12,20 +12,29 @@ from tillflow.schemas import GOLD_CUSTOMER_CLV, GOLD_MONTHLY_REVENUE, GOLD_TOP_P
 
 @query
 def enriched_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with its cleaned order, customer and product."""
+    """Every order line with its cleaned order, customer and product.
+
+    One wide table lets analysts slice sales without writing joins.
+    """
     shop = Shop(spark, data_dir)
     return enriched_lines(shop.items, shop.orders, shop.customers, shop.products)
 
 
 @query
 def gold_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders, customers and order values per month, at order-line grain."""
+    """Revenue, orders, customers and order values per month, at order-line grain.
+
+    Feeds the monthly and the executive dashboard.
+    """
     return without_audit(stored(Shop(spark, data_dir).monthly_revenue, GOLD_MONTHLY_REVENUE))
 
 
 @query
 def gold_monthly_revenue_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly gold table without the lines of cancelled and returned orders."""
+    """The monthly gold table without the lines of cancelled and returned orders.
+
+    Shows how much of the reported revenue the shop keeps.
+    """
     shop = Shop(spark, data_dir)
     items = counted_lines(shop, replace(RULES, excluded_statuses=("CANCELLED", "RETURNED")))
     return without_audit(stored(monthly_revenue(sold_orders(items, shop.orders)), GOLD_MONTHLY_REVENUE))
@@ -33,37 +42,55 @@ def gold_monthly_revenue_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 products with most revenue at current list prices, ties kept."""
+    """The 50 products with most revenue at current list prices, ties kept.
+
+    Feeds the product dashboard.
+    """
     return without_audit(stored(Shop(spark, data_dir).top_products, GOLD_TOP_PRODUCTS))
 
 
 @query
 def gold_customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's lifetime value and segment, at order-line grain."""
+    """Each customer's lifetime value and segment, at order-line grain.
+
+    Feeds the segment dashboard and tells marketing whom to contact.
+    """
     return without_audit(stored(Shop(spark, data_dir).customer_clv, GOLD_CUSTOMER_CLV))
 
 
 @query
 def view_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard view of monthly revenue with month-over-month growth."""
+    """The dashboard view of monthly revenue with month-over-month growth.
+
+    Shows whether sales are rising or falling.
+    """
     return _view("vw_monthly_revenue", Shop(spark, data_dir).monthly_revenue, GOLD_MONTHLY_REVENUE)
 
 
 @query
 def view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard view of the ten best products."""
+    """The dashboard view of the ten best products.
+
+    Shows which products must never be out of stock.
+    """
     return _view("vw_top_products", Shop(spark, data_dir).top_products, GOLD_TOP_PRODUCTS)
 
 
 @query
 def view_clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard view of customers, revenue and averages per lifetime value segment."""
+    """The dashboard view of customers, revenue and averages per lifetime value segment.
+
+    Shows how far revenue depends on the best customers.
+    """
     return _view("vw_clv_summary", Shop(spark, data_dir).customer_clv, GOLD_CUSTOMER_CLV)
 
 
 @query
 def view_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row executive view, rolled up from the monthly table."""
+    """The one-row executive view, rolled up from the monthly table.
+
+    Gives management the state of the shop at a glance.
+    """
     return _view("vw_kpi_summary", Shop(spark, data_dir).monthly_revenue, GOLD_MONTHLY_REVENUE)
 
 

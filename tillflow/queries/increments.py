@@ -27,7 +27,10 @@ from tillflow.sources.versioned import VersionedTable
 
 @query
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders up to mid-2025, then merge the last two quarters out of order and one of them twice."""
+    """Store the orders up to mid-2025, then merge the last two quarters out of order and one of them twice.
+
+    Deliveries come late and repeated, and a full rebuild for each would be too slow.
+    """
     table = new_layer(spark).versioned_table(schemas.SILVER_ORDERS_BY_MONTH)
     history, third_quarter, fourth_quarter = Shop(spark, data_dir).split_at(THIRD_QUARTER, FOURTH_QUARTER)
     for delivery in (history, fourth_quarter, third_quarter, third_quarter):
@@ -42,7 +45,10 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def silver_orders_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the orders as of each year end, then reproduce the figures per status of every version."""
+    """Publish the orders as of each year end, then reproduce the figures per status of every version.
+
+    A past report can be reproduced even after its orders were corrected.
+    """
     shop, table = Shop(spark, data_dir), new_layer(spark).versioned_table(schemas.SILVER_ORDERS)
     for state in (shop.before(START_OF_2024), shop.before(START_OF_2025), shop):
         table.overwrite(state.orders)
@@ -56,7 +62,10 @@ def silver_orders_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def silver_orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders inserted or updated since mid-2025, with their old and new values."""
+    """The orders inserted or updated since mid-2025, with their old and new values.
+
+    Downstream systems can apply the changes instead of reloading all orders.
+    """
     # A complete record that landed after the cut outranks all before it, so each record is cleaned only once.
     old, delivered = (part.orders for part in Shop(spark, data_dir).split_at(THIRD_QUARTER))
     changes = changes_between(old, delivered, "order_id", TRACKED_ORDER_COLUMNS, absent_is_deleted=False)
@@ -65,7 +74,10 @@ def silver_orders_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh only the months that the last quarter's deliveries touch, and flag those that changed."""
+    """Refresh only the months that the last quarter's deliveries touch, and flag those that changed.
+
+    Shows which reported months late records have restated.
+    """
     monthly = _updated_with_last_quarter(Shop(spark, data_dir), schemas.GOLD_MONTHLY_REVENUE)
     earlier, current = without_audit(monthly.read(version=1)), without_audit(monthly.read())
     figures = F.struct(*earlier.columns)
@@ -78,7 +90,10 @@ def gold_monthly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_clv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the last quarter's deliveries into the lifetime values and show each customer's earlier segment."""
+    """Merge the last quarter's deliveries into the lifetime values and show each customer's earlier segment.
+
+    Most customers are untouched by a delivery and need not be recomputed.
+    """
     clv = _updated_with_last_quarter(Shop(spark, data_dir), schemas.GOLD_CUSTOMER_CLV)
     earlier = clv.read(version=1).select("customer_id", F.col("clv_segment").alias("previous_segment"))
     current = clv.read().select(

@@ -12,20 +12,29 @@ from tillflow.sources.table import with_data_file
 
 @query
 def orders_partition_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders by month and report the third quarter of 2025 from its three folders alone."""
+    """Store the orders by month and report the third quarter of 2025 from its three folders alone.
+
+    A report on one quarter should not pay for the whole history.
+    """
     orders = stored(Shop(spark, data_dir).orders, schemas.SILVER_ORDERS_BY_MONTH)
     return quarter_by_day(orders, year=2025, quarter=3)
 
 
 @query
 def clv_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lifetime values in files with disjoint value ranges and show which file holds each."""
+    """Store the lifetime values in files with disjoint value ranges and show which file holds each.
+
+    A filter on value can then skip most files.
+    """
     clv = stored(Shop(spark, data_dir).customer_clv, replace(schemas.GOLD_CUSTOMER_CLV, min_files=12))
     return with_data_file(clv).select("customer_id", "clv_segment", "lifetime_value", "data_file")
 
 
 @query
 def orders_two_column_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders in Z-order of date and amount and show which file holds each."""
+    """Store the orders in Z-order of date and amount and show which file holds each.
+
+    A filter on either column can then skip most files.
+    """
     orders = stored(Shop(spark, data_dir).orders, schemas.SILVER_ORDERS_CLUSTERED)
     return with_data_file(orders).select("order_id", "order_date", "total_amount", "data_file")

@@ -10,44 +10,65 @@ from tillflow.queries.shop import RULES, THIRD_QUARTER, Shop, query
 
 @query
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four customer segments learned from recency, frequency and spend."""
+    """Four customer segments learned from recency, frequency and spend.
+
+    Value limits alone cannot tell a lapsed big spender from an active one.
+    """
     return segments.behaviour_clusters(Shop(spark, data_dir).orders, RULES)
 
 
 @query
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, learned from the purchases up to mid-2025."""
+    """Ten new products for each customer, learned from the purchases up to mid-2025.
+
+    Personalises the shop front and its mailings.
+    """
     shop = Shop(spark, data_dir)
     return recommendations.recommend(shop.items, shop.orders, THIRD_QUARTER)
 
 
 @query
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability, as of mid-2025, that each customer stays away for 180 days."""
+    """The probability, as of mid-2025, that each customer stays away for 180 days.
+
+    Aims retention offers at those who are about to leave.
+    """
     return retention.churn_scores(Shop(spark, data_dir).orders, THIRD_QUARTER)
 
 
 @query
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's expected spend in the 180 days from mid-2025."""
+    """Each customer's expected spend in the 180 days from mid-2025.
+
+    Lifetime value alone only looks back.
+    """
     return retention.spend_forecast(Shop(spark, data_dir).orders, THIRD_QUARTER)
 
 
 @query
 def order_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of cancellation of each order from mid-2025 on."""
+    """The risk of cancellation of each order from mid-2025 on.
+
+    The revenue figures count an order long before it is safe.
+    """
     shop = Shop(spark, data_dir)
     return cancellation.cancellation_risk(shop.orders, shop.customers, THIRD_QUARTER)
 
 
 @query
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily units per category forecast for the last four weeks of the year."""
+    """Daily units per category forecast for the last four weeks of the year.
+
+    Stock and staff have to be planned ahead.
+    """
     shop = Shop(spark, data_dir)
     return demand.category_forecast(shop.items, shop.orders, shop.products, RULES.as_of - timedelta(weeks=4))
 
 
 @query
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that each product's name suggests, to fill gaps and expose mistakes."""
+    """The category that each product's name suggests, to fill gaps and expose mistakes.
+
+    Reports by category are only as good as the labels.
+    """
     return categories.predict_categories(Shop(spark, data_dir).products)

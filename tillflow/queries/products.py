@@ -9,66 +9,96 @@ from tillflow.schemas import PRODUCTS
 
 @query
 def kpi_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product category with most revenue."""
+    """The product category with most revenue.
+
+    A headline figure that the top 50 products alone cannot give.
+    """
     shop = Shop(spark, data_dir)
     return products.top_category(shop.items, shop.products)
 
 
 @query
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of every category in every year."""
+    """The five best-selling products of every category in every year.
+
+    Cheap categories never reach the overall ranking.
+    """
     shop = Shop(spark, data_dir)
     return products.category_leaders(shop.items, shop.orders, shop.products)
 
 
 @query
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per category with growth over the previous month and year."""
+    """Monthly revenue per category with growth over the previous month and year.
+
+    Tells real growth from the season.
+    """
     shop = Shop(spark, data_dir)
     return products.monthly_category_growth(shop.items, shop.orders, shop.products)
 
 
 @query
 def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of ordered value that is cancelled or returned, per category and price tier."""
+    """The share of ordered value that is cancelled or returned, per category and price tier.
+
+    Shows where the gold tables, which count all statuses, flatter most.
+    """
     shop = Shop(spark, data_dir)
     return products.return_rates(shop.items, shop.orders, shop.products)
 
 
 @query
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog split into A, B and C classes by cumulative share of revenue."""
+    """The catalog split into A, B and C classes by cumulative share of revenue.
+
+    Shows which products deserve close control of their stock.
+    """
     shop = Shop(spark, data_dir)
     return products.abc_classes(shop.items, shop.products)
 
 
 @query
 def revenue_at_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales at the price in force on the order date, next to today's price."""
+    """Each product's sales at the price in force on the order date, next to today's price.
+
+    Shows how far today's prices distort the value of past sales.
+    """
     shop = Shop(spark, data_dir)
     return products.value_at_sale_price(shop.items, shop.orders, shop.records(PRODUCTS), shop.products)
 
 
 @query
 def dormant_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that have never sold, or not in the last 90 days."""
+    """The products that have never sold, or not in the last 90 days.
+
+    These are the candidates for clearance or delisting.
+    """
     shop = Shop(spark, data_dir)
     return products.idle_products(shop.items, shop.orders, shop.products, RULES)
 
 
 @query
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that are bought together, with confidence and lift."""
+    """The products that are bought together, with confidence and lift.
+
+    Suggests what to offer next to a product.
+    """
     return baskets.bought_together(Shop(spark, data_dir).items)
 
 
 @query
 def copurchase_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of products bought together."""
+    """How central each product is in the network of products bought together.
+
+    A central product that runs out costs other sales too.
+    """
     return baskets.product_centrality(Shop(spark, data_dir).items)
 
 
 @query
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product sets of any size that many orders share, as candidates for bundles."""
+    """Product sets of any size that many orders share, as candidates for bundles.
+
+    Pairs alone would miss the sets of three or more.
+    """
     return baskets.bundle_candidates(Shop(spark, data_dir).items)

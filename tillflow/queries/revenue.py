@@ -8,31 +8,46 @@ from tillflow.queries.shop import RULES, Shop, query
 
 @query
 def kpi_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive KPIs taken from the orders themselves."""
+    """The executive KPIs taken from the orders themselves.
+
+    The executive view counts an order once per line and a customer once per month.
+    """
     return revenue.headline_kpis(Shop(spark, data_dir).orders)
 
 
 @query
 def monthly_revenue_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, gross and net of cancellations."""
+    """Monthly revenue, gross and net of cancellations.
+
+    With each order counted once, these figures can be matched with the books.
+    """
     return revenue.monthly_orders(Shop(spark, data_dir).orders)
 
 
 @query
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue for every combination of year, country and status, with subtotals."""
+    """Revenue for every combination of year, country and status, with subtotals.
+
+    A dashboard can then slice without reading the orders again.
+    """
     shop = Shop(spark, data_dir)
     return revenue.cube_by_year_country_status(shop.orders, shop.customers)
 
 
 @query
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue without gaps, with a seven-day average and a year-to-date total."""
+    """Daily revenue without gaps, with a seven-day average and a year-to-date total.
+
+    Shows a turn weeks before the monthly table does.
+    """
     return revenue.daily_trend(Shop(spark, data_dir).orders)
 
 
 @query
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of order value per year and country."""
+    """Exact percentiles of order value per year and country.
+
+    Shows what the average hides, and where the high-value limit falls.
+    """
     shop = Shop(spark, data_dir)
     return revenue.value_percentiles(shop.orders, shop.customers, RULES)

@@ -36,14 +36,20 @@ class InterruptedRebuild(Rebuild):
 
 @query
 def files_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the delivered files to the four views, and return the monthly view."""
+    """Run everything from the delivered files to the four views, and return the monthly view.
+
+    The whole pipeline in one call, for a first load or a full rebuild.
+    """
     run_all(Shop(spark, data_dir).unpack_files(), new_layer(spark), new_layer(spark), new_layer(spark), RULES)
     return spark.table("vw_monthly_revenue")
 
 
 @query
 def incremental_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the recurring job on the history and again on the last quarter's files; return the monthly view."""
+    """Run the recurring job on the history and again on the last quarter's files; return the monthly view.
+
+    A scheduled run should end where a full one does, without reading old files again.
+    """
     raw_location, layers = scratch_path(spark), [new_layer(spark) for _ in ("bronze", "silver", "gold")]
     for delivery in Shop(spark, data_dir).split_at(FOURTH_QUARTER):
         update_all(delivery.unpack_files(raw_location=raw_location), *layers, RULES)
@@ -52,7 +58,10 @@ def incremental_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three gold tables from stored silver and report rows and revenue per stored partition."""
+    """Build the three gold tables from stored silver and report rows and revenue per stored partition.
+
+    Shows what dashboards will find in each folder after a refresh.
+    """
     shop, silver, gold = Shop(spark, data_dir), new_layer(spark), new_layer(spark)
     run_rebuilds([*silver_rebuilds(shop, silver, RULES), _delivered_lines(shop, silver)])
     refresh_gold(silver, gold, RULES)
@@ -67,7 +76,10 @@ def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh during its first gold write, restart it, and report which attempt finished each table."""
+    """Stop a refresh during its first gold write, restart it, and report which attempt finished each table.
+
+    A late failure should not cost the hours that earlier tables took.
+    """
     shop, silver, gold = Shop(spark, data_dir), new_layer(spark), new_layer(spark)
     journal_location = scratch_path(spark)
     _delivered_lines(shop, silver).run()
@@ -92,6 +104,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh published gold tables with the last quarter's data and report what readers see meanwhile.
 
+    A dashboard must never show a mix of old and new figures.
+
     Readers that open a table before the refresh, or while its new files are written but not released,
     see the old version whole, even if they only finish afterwards. Later ones see the new version.
     """
@@ -116,7 +130,10 @@ def gold_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control totals that decide whether newly written gold tables are released to dashboards."""
+    """The control totals that decide whether newly written gold tables are released to dashboards.
+
+    Wrong figures are cheaper to hold back than to retract.
+    """
     shop = Shop(spark, data_dir)
     with release(versioned_gold_rebuilds(shop, new_layer(spark), RULES)) as pending:
         return audit_gold(pending.rows, shop, RULES)

@@ -15,25 +15,37 @@ from tillflow.schemas import CUSTOMERS, ORDERS, SOURCES
 
 @query
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest complete version, parsed, with calendar fields and a high-value flag."""
+    """Each order's latest complete version, parsed, with calendar fields and a high-value flag.
+
+    An order is delivered again with every change, but must count only once.
+    """
     return without_audit(stored(Shop(spark, data_dir).orders, schemas.SILVER_ORDERS))
 
 
 @query
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's latest complete record, with normalised email, name, phone and country."""
+    """Each account's latest complete record, with normalised email, name, phone and country.
+
+    Contact details can only be compared and used in one spelling.
+    """
     return without_audit(stored(Shop(spark, data_dir).customers, schemas.SILVER_CUSTOMERS))
 
 
 @query
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's latest complete record, with a parsed price and its tier."""
+    """Each product's latest complete record, with a parsed price and its tier.
+
+    Revenue per product is valued at this one current price.
+    """
     return without_audit(stored(Shop(spark, data_dir).products, schemas.SILVER_PRODUCTS))
 
 
 @query
 def silver_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job twice onto the same tables and account for every input row."""
+    """Run the cleaning job twice onto the same tables and account for every input row.
+
+    Shows that a rerun is safe and that no record vanishes unexplained.
+    """
     shop, silver = Shop(spark, data_dir), new_layer(spark)
     refresh_silver(shop, silver, RULES)
     refresh_silver(shop, silver, RULES)
@@ -48,7 +60,10 @@ def silver_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that cleaning drops or cannot parse, and list each of their faults."""
+    """Quarantine the records that cleaning drops or cannot parse, and list each of their faults.
+
+    Tells the sending system exactly what to correct.
+    """
     shop = Shop(spark, data_dir)
     quarantine = stored(union_all(faulty_records(shop.records(source), source) for source in SOURCES), QUARANTINE)
     return quarantine.select("*", F.inline("faults")).select(
@@ -58,14 +73,20 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def order_items_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-to-product bridge, from delivered lines and, where an order has none, from its header."""
+    """The order-to-product bridge, from delivered lines and, where an order has none, from its header.
+
+    Without a line, an order would be missing from every gold table.
+    """
     shop = Shop(spark, data_dir)
     return stored(bridge_lines(shop.items, shop.orders), schemas.SILVER_ORDER_ITEMS)
 
 
 @query
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load order files in two waves and carry the coupon code that later ones add through to silver."""
+    """Load order files in two waves and carry the coupon code that later ones add through to silver.
+
+    A new upstream field should reach analysts without a change of code.
+    """
     bronze, silver = new_layer(spark), new_layer(spark)
     for wave in Shop(spark, data_dir).split_at(START_OF_2025):
         ingest(wave.unpack_files(ORDERS.name), bronze, [ORDERS], keep_added_columns=True)
@@ -76,13 +97,19 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every account's contact details, with the period in which it was valid."""
+    """Every version of every account's contact details, with the period in which it was valid.
+
+    Answers what was known about a customer at any earlier time.
+    """
     versions = customer_versions(Shop(spark, data_dir).records(CUSTOMERS), RULES)
     return stored(versions, schemas.SILVER_CUSTOMER_HISTORY)
 
 
 @query
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that a product has had, with its tier and the period in which it was valid."""
+    """Every price that a product has had, with its tier and the period in which it was valid.
+
+    Answers what a product cost at any earlier time.
+    """
     versions = price_versions(Shop(spark, data_dir).records(schemas.PRODUCTS), RULES)
     return stored(versions, schemas.SILVER_PRICE_HISTORY)

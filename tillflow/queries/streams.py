@@ -21,7 +21,10 @@ _WAVES = len(_CUTS) + 1
 
 @query
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver orders kept current from the stream of delivered records."""
+    """The silver orders kept current from the stream of delivered records.
+
+    Support staff need an order's state before the next batch run.
+    """
     inbox = _inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.live_orders(inbox.stream, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES).selectExpr(
@@ -31,7 +34,10 @@ def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live monthly revenue in which a corrected order takes back what it contributed before."""
+    """Live monthly revenue in which a corrected order takes back what it contributed before.
+
+    Merely adding up records would count every change of status as a sale.
+    """
     inbox = _inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.live_monthly_revenue(inbox.stream, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES).drop("priced_orders")
@@ -39,7 +45,10 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending or shipped orders about which nothing has been heard for two weeks."""
+    """The pending or shipped orders about which nothing has been heard for two weeks.
+
+    Someone can chase them before the customer complains.
+    """
     inbox = _inbox(Shop(spark, data_dir), "raw_orders")
     job = orders.open_orders(inbox.stream, new_layer(spark), RULES)
     return replay(job, [inbox], _WAVES).where("is_stalled").drop("is_stalled")
@@ -47,7 +56,10 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and completeness of order deliveries in sliding 24-hour windows."""
+    """Volume and completeness of order deliveries in sliding 24-hour windows.
+
+    A dip in volume or a rise in incomplete records reveals a broken feed.
+    """
     inbox = _inbox(Shop(spark, data_dir), "raw_orders", *ORDERS.critical, "status")
     job = monitoring.arrival_windows(inbox.stream, new_layer(spark))
     return replay(job, [inbox], _WAVES)
@@ -55,7 +67,10 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per high-value order amount, with the customer's contact details."""
+    """One alert per high-value order amount, with the customer's contact details.
+
+    Large orders are worth a check before they ship.
+    """
     shop = Shop(spark, data_dir)
     inbox = _inbox(shop, "raw_orders", *ORDERS.critical)
     customers = materialize(shop.customers.select("customer_id", "email", "country_code"))
@@ -65,7 +80,10 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order records joined with the lines that landed within 24 hours of them, whichever came first."""
+    """Order records joined with the lines that landed within 24 hours of them, whichever came first.
+
+    Fulfilment needs both, and they come in separate feeds.
+    """
     shop = Shop(spark, data_dir)
     staging = {
         "records": partial(_inbox, shop, "raw_orders", "order_id", "customer_id"),
@@ -78,7 +96,10 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live monthly leaderboard of products from the stream of order lines."""
+    """A live monthly leaderboard of products from the stream of order lines.
+
+    Shows what is taking off while the month is still running.
+    """
     shop = Shop(spark, data_dir)
     inbox = _inbox(shop, "order_items", "product_id", "quantity")
     prices = materialize(shop.products.select("product_id", "price"))

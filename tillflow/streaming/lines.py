@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import MONEY_TOTAL
 from tillflow.functions.times import MICROS_PER_HOUR, epoch_micros
 from tillflow.operators.ranking import top_ranked
-from tillflow.operators.skew import null_safe_join
+from tillflow.operators.skew import salted_lookup
 from tillflow.plans.merge import merge_into
 from tillflow.schemas import ORDER_ITEMS, TableSpec
 from tillflow.scratch import Materializer
@@ -150,7 +150,7 @@ def _new_pairs(records: DataFrame, lines: DataFrame, hours: int) -> DataFrame:
         *ORDER_ITEMS.columns, F.col("landed_at").alias("item_landed_at"), "is_new", bucket().alias("bucket")
     )
     return (
-        null_safe_join(lines, records.hint("merge"), ["order_id", "bucket"])
+        salted_lookup(lines, records.hint("merge"), "order_id", "inner", also_on=["bucket"])
         .where("is_new OR is_new_record")
         .where(f"abs(item_landed_at - order_landed_at) <= INTERVAL {hours:d} HOURS")
         .select(*ORDER_LINE_MATCHES.columns)

@@ -8,7 +8,7 @@ from tillflow.functions.money import MONEY
 from tillflow.functions.parsing import parse_money
 from tillflow.functions.text import normal_code
 from tillflow.layers.silver import is_complete
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import hot_keys, salted_lookup
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, TableSpec
 from tillflow.scratch import Materializer
@@ -79,6 +79,6 @@ def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, ru
 
     def append(sightings: DataFrame, batch: int, keep: Materializer) -> None:
         unreported = sightings.distinct().join(alerts.read(), sightings.columns, "anti")
-        alerts.append(lookup(unreported, contacts, "customer_id"), batch)
+        alerts.append(salted_lookup(unreported, contacts, "customer_id", hot=hot_keys(sightings, "customer_id")), batch)
 
     return StreamJob(high_values, append, alerts, appended=[alerts])
