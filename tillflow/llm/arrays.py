@@ -5,6 +5,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 Part = TypeVar("Part")
 
@@ -82,3 +83,16 @@ def gathered(parts: Iterable[Part], size: Callable[[Part], int], limit: int) ->
 def lists_of(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """An Arrow column that holds consecutive groups of `values` as lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array one byte position at a time, so that high bytes which hardly vary cost next to nothing."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(blocks) + stream.flush()
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(planes, axis=1).view(dtype).ravel()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.hashing import uniform_draw
 from tillflow.llm.arrays import equal_runs, locate, owners_of, ranges
+from tillflow.llm.rows import count_cutoff
 from tillflow.llm.tasks import map_texts, text_function
 from tillflow.llm.words import Alphabet, Words
 from tillflow.operators.skew import spread
@@ -103,7 +104,8 @@ def train(labelled: DataFrame, texts_per_language: int = 10_000, max_entries: in
     )
     totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
     gain = F.greatest(F.log10(F.col("n") / F.col("total")) - _UNSEEN, F.lit(0.0)).cast("float")
-    kept = counts.where(F.col("n") > _cutoff(counts, max_entries)).join(F.broadcast(totals), ["language", "order"])
+    frequent = counts.where(F.col("n") > count_cutoff(counts, max_entries))
+    kept = frequent.join(F.broadcast(totals), ["language", "order"])
     entries = kept.select("feature", "language", gain.alias("gain")).toArrow().sort_by("feature")
     features, languages, gains = (column.to_numpy() for column in entries.columns)
     starts, lengths = equal_runs(features)
@@ -155,13 +157,3 @@ def _count_features(chunk: pa.RecordBatch, texts: list[str]) -> Iterator[tuple]:
             owners, features = _features(words, distinct, order)
             features, counts = np.unique(np.repeat(features, repeats[owners]), return_counts=True)
             yield np.full(len(features), language), np.full(len(features), order), features, counts
-
-
-def _cutoff(counts: DataFrame, max_entries: int) -> int:
-    """The least count such that at most `max_entries` entries have a greater one."""
-    entries = 0
-    for count, with_count in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
-        entries += with_count
-        if entries > max_entries:
-            return count
-    return 0

@@ -10,8 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import byte_bpe, decontamination, language, secret_scan
+from tillflow.llm import (
+    byte_bpe,
+    decontamination,
+    extraction,
+    kneser_ney,
+    language,
+    near_duplicates,
+    personal_data,
+    quality,
+    search,
+    secret_scan,
+    warc,
+)
 from tillflow.llm.vocabulary import read_ranks
+from tillflow.scratch import materialize, scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +44,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses and numbers in each document by which a person could be identified."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, F.filter("spans", lambda span: span["by_rule"]), personal_data.KINDS)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, which sizes the corpus in tokens and shows that nothing is lost."""
     ranks = read_ranks()
@@ -49,6 +68,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, by_rule, secret_scan.RULE_KINDS)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for the whole text of every document whose id 50 divides."""
+    documents = read_table(spark, data_dir, "documents")
+    asked = documents.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
+    return search.search(search.build_index(documents), asked)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document. A fifth of them is held out of training, to measure the accuracy on."""
     documents = read_table(spark, data_dir, "documents")
@@ -57,6 +83,42 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled good, and whether it is low enough to keep."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.classify(documents, kneser_ney.train(quality.trusted_documents(documents, labels)))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies, since a model memorises what it sees repeated."""
+    return near_duplicates.group_copies(read_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing a repeated payload once, and report what the archives give back for each page."""
+    folder = scratch_path(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    # The report needs only the size and digest of a page, so the pages themselves stay out of the joins.
+    records = warc.read_records(spark, folder).selectExpr(
+        "* EXCEPT (file, record_no, date, http_head, payload)", "if(record_type = 'metadata', payload, NULL) AS payload"
+    )
+    captures = warc.with_originals(materialize(warc.assemble_captures(materialize(records))))
+    return captures.select(
+        warc.page_id_in("metadata").alias("page_id"),
+        "original.response.payload_bytes",
+        "original.response.payload_digest",
+        "response.record_type",
+        F.when(F.col("response.record_type") == "revisit", warc.page_id_in("original.metadata")).alias("refers_to"),
+        F.get("requests", 0)["target_uri"].alias("requested_uri"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page without the menus, adverts and comments around it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _span_report(found: DataFrame, by_rule: Column, kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that the fixed rules found, and all spans as text."""
 

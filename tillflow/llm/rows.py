@@ -9,7 +9,7 @@ from tillflow.scratch import materialize
 MAX_BROADCAST_ROWS = 500_000
 
 
-def digest(text: Column) -> Column:
+def digest(text: Column | str) -> Column:
     """Sixteen bytes that stand for a text. Null counts as the empty text."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
@@ -34,3 +34,16 @@ def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not among the rejected ones."""
     keys = broadcast_if_small(rejected.select("row_key"))
     return documents.join(keys, row_key(documents) == keys["row_key"], "anti")
+
+
+def count_cutoff(counts: DataFrame, max_rows: int) -> int:
+    """The least value that the column `n` exceeds on at most `max_rows` rows.
+
+    It is read off the counts of counts, of which there are no more than the root of twice the sum of `n`.
+    """
+    rows = 0
+    for count, with_count in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
+        rows += with_count
+        if rows > max_rows:
+            return count
+    return 0

@@ -64,11 +64,12 @@ def text_function(spark: SparkSession, compute: Callable[[list[str]], Sequence],
     return F.arrow_udf(run, result_type)
 
 
-def text_chunks(batches: Batches, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """The rows in chunks of about `CHUNK_BYTES` of text, each with its texts."""
+def text_chunks(batches: Batches, columns: Sequence[str] = ("text",)) -> Iterator[tuple]:
+    """The rows in chunks of about `CHUNK_BYTES` of text, each followed by the texts of each column."""
     for batch in batches:
-        for chunk in _chunks_of(batch[column]):
-            yield batch[chunk], strings(batch[column][chunk])
+        texts = [batch[column] for column in columns]
+        for chunk in _chunks_of(*texts):
+            yield batch[chunk], *(strings(of_column[chunk]) for of_column in texts)
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -76,9 +77,9 @@ def strings(texts: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") if raw else "" for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _chunks_of(texts: pa.Array) -> Iterator[slice]:
+def _chunks_of(*columns: pa.Array) -> Iterator[slice]:
     # Each row is charged a minimum, because the results for many tiny texts also take memory.
-    return runs_within(pc.binary_length(texts).fill_null(0).to_numpy() + 256, CHUNK_BYTES)
+    return runs_within(256 + sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns), CHUNK_BYTES)
 
 
 def _ship_package(spark: SparkSession) -> None:
