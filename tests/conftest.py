@@ -74,6 +74,8 @@ def lake(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shop_export():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the export sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillflow.schemas import CUSTOMERS, ORDERS, PRODUCTS
+from tillflow.schemas import CUSTOMERS, NUMBERED_ORDER_ITEMS, ORDERS, PRODUCTS
 from tillflow.sources.deliveries import TABLE_SCHEMAS
 
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
@@ -21,7 +21,7 @@ CATEGORIES = ["Toys/Games", " décor ", "a=b%20{c}", "x:y*", "007", "Pantry", "p
 
 
 def write_export(folder, **tables):
-    """Write the five tables of an export from lists of tuples; those not given are empty."""
+    """Write the tables of an export from lists of tuples; those not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
         fields = [field.replace("`", "").split() for field in schema.split(", ")]
         arrow_schema = pa.schema([(column, ARROW_TYPES[data_type]) for column, data_type in fields])
@@ -78,6 +78,15 @@ def hostile_tables(seed):
             pick(["499.99", "499.995", "500", "1999.99", "2000"], ODD_AMOUNTS, 0.3),
         )
 
+    def numbered_line():
+        return (
+            pick([str(number) for number in range(25)], ["007", "+7", " 7", "9" * 18, "9" * 19, "seven"], 0.3),
+            pick(order_ids[:3], ODD_IDS),
+            pick(product_ids[:2]),
+            pick([1, 2], [0, -3, "two"]),
+            pick(["9.99"], ODD_AMOUNTS, 0.5),
+        )
+
     def exported(record, count):
         rows = [(*record(), draw.choice(landings), draw.choice(["a", "B", "é"]), line) for line in range(count)]
         rows += draw.sample(rows, count // 10)
@@ -123,4 +132,8 @@ def hostile_tables(seed):
             for source, texts in contents.items()
             for number, content in enumerate(texts)
         ],
+        "landing_line_files": [
+            (name, "order_items", draw.choice(landings[:2]), csv_file(NUMBERED_ORDER_ITEMS, numbered_line))
+            for name in ("a", "B", "é", "～", "\U0001f600")
+        ],
     }

@@ -29,7 +29,7 @@ def bronze_records(spark, source, rows):
     schema = f"{ddl(source.columns)}, _landed_at timestamp_ntz, _source_file string, _line_no bigint"
     numbered = [(*row, datetime(2025, 1, 1), "file", line) for line, row in enumerate(rows, start=1)]
     return frame(spark, numbered, schema).selectExpr(
-        "*", f"'{source.name}' AS _source_name", "current_timestamp() AS _ingestion_timestamp"
+        "*", f"'{source.name}' AS _source_name", "now() AS _ingestion_timestamp", "string(NULL) AS _added_fields"
     )
 
 

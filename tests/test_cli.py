@@ -2,66 +2,79 @@
 
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.sample_shop import deliver, fill_raw_zone
-from tests.support import RULES, shown
+from tests.support import RULES, rows_of, shown
+from tillflow import Layer
 from tillflow.plans.reports import REPORTS, run_report
 from tillflow.queries.catalog import all_queries
 from tillflow.session import side_by_side
 from tillflow.streaming.jobs import LIVE_JOBS
+from tillflow.streaming.lines import PRODUCT_LEADERBOARD
 
-LINES_CSV = "order_id,product_id,quantity\nORD-001,PROD-301,1\nORD-001,PROD-301,1\nORD-002,,1\n"
+LINES_CSV = "order_id,product_id,quantity\nA1,tent,1\nA1,tent,1\nA2,,1\n"
+MOVED_OUT_OF_JUNE = "order_id,customer_id,order_date,total_amount\nA8,ines,2025-04-29,48\n"
 
 
 def test_running_twice_grows_bronze_only(spark, command, tmp_path):
     fill_raw_zone(tmp_path / "raw")
     deliver(tmp_path / "raw" / "order_items", first=LINES_CSV)
-    reports = [command("run", "raw bronze silver gold", "--as-of=2024-03-02", "--gold-value=2500") for _ in range(2)]
+    options = ["--as-of=2025-06-18", "--gold-value=2500", "--database=run_twice"]
+    reports = [command("run", "raw bronze silver gold", *options) for _ in range(2)]
 
     assert reports[0] == reports[1]
-    assert reports[1]["silver"]["order_items"] == 11
-    assert spark.read.parquet(str(tmp_path / "bronze" / "orders")).count() == 20
+    assert reports[1]["silver"]["order_items"] == 8
+    assert spark.read.parquet(str(tmp_path / "bronze" / "orders")).count() == 18
     assert spark.read.parquet(str(tmp_path / "silver" / "orders")).agg(F.min("days_since_order")).first()[0] == 1
-    assert shown(spark.table("vw_kpi_summary"))[0][:2] == (10432.98, 11)
-    assert [row[:2] for row in shown(spark.table("vw_clv_summary"))] == [("BRONZE", 6), ("GOLD", 2)]
+    assert shown(spark.newSession().table("run_twice.vw_kpi_summary"))[0][:2] == (10644.35, 8)
+    assert [row[:2] for row in shown(spark.table("vw_clv_summary"))] == [("BRONZE", 2), ("GOLD", 2)]
+
+    assert command("compact", "bronze") == {"orders": 18, "customers": 10, "products": 14, "order_items": 6}
+    replaced = command("versions", "", f"--table={tmp_path}/bronze/orders", "--keep=1")["obsolete_folders"]
+    assert replaced == [f"{tmp_path}/bronze/orders/part-*"]
+    assert command("run", "raw bronze silver gold", *options) == reports[0]
 
 
 def test_commands_one_layer_at_a_time(command, tmp_path):
     fill_raw_zone(tmp_path / "raw")
-    assert command("ingest-new", "raw bronze") == {"orders": 10, "customers": 8, "products": 7}
-    deliver(tmp_path / "raw" / "products", second='{"product_id": "PROD-308", "product_name": "New", "price": 1}')
+    assert command("ingest-new", "raw bronze") == {"orders": 9, "customers": 5, "products": 7}
+    deliver(tmp_path / "raw" / "products", second='{"product_id": "oar", "product_name": "Oar", "price": 1}')
     assert command("ingest-new", "raw bronze") == {"orders": 0, "customers": 0, "products": 1}
     assert command("compact", "bronze") == {"orders": 0, "customers": 0, "products": 8}
     assert command("silver", "bronze silver", "--versioned")["products"] == 8
-    assert command("gold", "silver gold", "--exclude-status=cancelled")["customer_clv"] == 7
+    assert command("gold", "silver gold", "--exclude-status=shipped")["customer_clv"] == 3
     assert len(command("resume", "bronze silver gold journal")) == 7
     assert command("resume", "bronze silver gold journal") == {}
 
 
 def test_a_published_table_can_be_taken_back(command, lake, tmp_path):
     silver, table = f"--silver={lake['silver'].location}", f"--table={tmp_path}/gold/customer_clv"
-    assert command("publish", "gold", silver)["customer_clv"] == 8
+    assert command("publish", "gold", silver)["customer_clv"] == 4
     assert command("publish", "gold", silver, "--exclude-status=completed")["customer_clv"] == 3
     first_release = command("versions", "", table, "--keep=1")["obsolete_folders"]
 
     assert command("restore", "", table, "--version=1") == {"latest_version": 3}
     obsolete = command("versions", "", table, "--keep=1")["obsolete_folders"]
-    assert (len(first_release), len(obsolete)) == (2, 1)
+    assert (len(first_release), len(obsolete)) == (3, 1)
     assert set(obsolete).isdisjoint(first_release)
 
 
-def test_live_tables_follow_what_ingest_appends(command, tmp_path):
+@pytest.mark.parametrize("ingest", ["ingest", "ingest-new"])
+def test_live_tables_follow_either_kind_of_bronze_and_count_each_line_once(spark, command, tmp_path, ingest):
     fill_raw_zone(tmp_path / "raw")
     deliver(tmp_path / "raw" / "order_items", first=LINES_CSV)
-    command("ingest", "raw bronze")
-    assert command("live", "bronze silver live", "stream_monthly_revenue") == {"live_monthly_revenue": 3}
-    assert command("live", "bronze silver live", "stream_order_item_match") == {"order_line_matches": 3}
-
-    moved_out_of_march = "order_id,customer_id,order_date,total_amount\nORD-010,CUST-108,2024-02-29,89.99\n"
-    deliver(tmp_path / "raw" / "orders", second=moved_out_of_march)
-    command("ingest", "raw bronze")
-    assert command("live", "bronze silver live", "stream_monthly_revenue") == {"live_monthly_revenue": 2}
+    command(ingest, "raw bronze")
+    command("silver", "bronze silver")
+    for months in (3, 2):
+        command(ingest, "raw bronze")
+        assert command("live", "bronze silver live", "stream_monthly_revenue") == {"live_monthly_revenue": months}
+        assert command("live", "bronze silver live", "stream_order_item_match") == {"order_line_matches": 3}
+        command("live", "bronze silver live", "stream_top_products")
+        assert rows_of(Layer(spark, f"{tmp_path}/live").read(PRODUCT_LEADERBOARD), "units_sold") == [(2,)]
+        deliver(tmp_path / "raw" / "orders", second=MOVED_OUT_OF_JUNE)
+        command("compact", "bronze")
 
 
 def test_results_can_be_written_whole(spark, command, hostile_export, lake, tmp_path):
@@ -69,9 +82,9 @@ def test_results_can_be_written_whole(spark, command, hostile_export, lake, tmp_
     assert spark.read.parquet(str(tmp_path / "output")).count() == 19
 
     layers = [f"--{name}={lake[name].location}" for name in ("bronze", "silver")]
-    command("report", "", "dormant_products", *layers, "--as-of=2024-05-10", f"--output={tmp_path}/dormant")
+    command("report", "", "dormant_products", *layers, "--as-of=2025-07-15", f"--output={tmp_path}/dormant")
     dormant = spark.read.parquet(str(tmp_path / "dormant")).select("product_id", "days_idle")
-    assert shown(dormant) == [("PROD-301", 113), ("PROD-304", 116), ("PROD-305", 98)]
+    assert shown(dormant) == [("canoe", 97), ("mat", 97), ("rope", None), ("stove", 123), ("tent", 134)]
 
 
 def test_every_report_runs_on_stored_layers(spark, lake):
@@ -79,7 +92,7 @@ def test_every_report_runs_on_stored_layers(spark, lake):
         return shown(run_report(name, lake["bronze"], lake["silver"], RULES))
 
     results = side_by_side(spark, {name: partial(report, name) for name in REPORTS})
-    assert results["kpi_top_category"] == [("TOYS/GAMES", 9596.5, 17, 6)]
+    assert results["kpi_top_category"] == [("BOATS", 6400.0, 1, 1)]
     assert results["referential_orphans"] == []
 
 

@@ -16,64 +16,63 @@ from tillflow.queries.runs import InterruptedRebuild, RunStopped
 
 
 def test_row_counts_are_reported_per_layer(lake):
-    delivered = {"orders": 10, "customers": 8, "products": 7}
     assert lake["counts"] == {
-        "bronze": delivered,
-        "silver": {**delivered, "order_items": 10},
-        "gold": {"monthly_revenue": 3, "top_products": 7, "customer_clv": 8},
+        "bronze": {"orders": 9, "customers": 5, "products": 7},
+        "silver": {"orders": 7, "customers": 5, "products": 7, "order_items": 7},
+        "gold": {"monthly_revenue": 3, "top_products": 6, "customer_clv": 4},
     }
 
 
 def test_dashboard_views(spark, lake):
     create_views(lake["gold"])
-    assert shown(spark.table("vw_monthly_revenue")) == [
-        ("2024", "01", 6087.49, 5, 4, 1217.50, 3499.00, None),
-        ("2024", "02", 2956.50, 4, 4, 739.13, 2199.00, -51.43),
-        ("2024", "03", 89.99, 1, 1, 89.99, 89.99, -96.96),
+    assert money_as_double(spark.table("vw_monthly_revenue")).collect() == [
+        ("2025", "03", 2155.25, 3, 2, 718.42, 1800.00, None),
+        ("2025", "04", 6641.10, 3, 3, 2213.70, 6400.00, 208.14),
+        ("2025", "06", 48.00, 1, 1, 48.00, 48.00, -99.28),
     ]
     assert money_as_double(spark.table("vw_clv_summary")).collect() == [
-        ("SILVER", 2, 7546.50, 3773.25, 2.0),
-        ("BRONZE", 6, 1587.48, 264.58, 1.0),
+        ("GOLD", 1, 6400.00, 6400.00, 1.0),
+        ("SILVER", 1, 1983.25, 1983.25, 3.0),
+        ("BRONZE", 2, 461.10, 230.55, 1.5),
     ]
-    assert shown(spark.table("vw_kpi_summary")) == [(9133.98, 10, 9, 682.21, 3499.00)]
-    ranking = spark.sql("SELECT int(right(product_id, 3)), revenue_rank FROM vw_top_products").collect()
-    assert ranking == [(304, 1), (306, 2), (301, 3), (302, 4), (303, 5), (305, 5), (307, 7)]
+    assert shown(spark.table("vw_kpi_summary")) == [(8844.35, 7, 6, 993.37, 6400.00)]
+    ranking = spark.sql("SELECT product_id, revenue_rank FROM vw_top_products").collect()
+    assert ranking == [("canoe", 1), ("tent", 2), ("mat", 3), ("stove", 3), ("lamp", 5), ("map", 6)]
 
 
 def test_exact_kpis_count_each_customer_once(lake):
-    assert shown(headline_kpis(lake["silver"].read(schemas.SILVER_ORDERS))) == [(9133.98, 10, 8, 913.40, 3499.00)]
+    assert shown(headline_kpis(lake["silver"].read(schemas.SILVER_ORDERS))) == [(8844.35, 7, 4, 1263.48, 6400.00)]
 
 
 def test_stored_rows(lake):
     orders = lake["silver"].read(schemas.SILVER_ORDERS)
-    high_values = rows_of(orders.where("is_high_value"), "order_id", "_line_no")
-    assert high_values == [("ORD-001", 1), ("ORD-004", 4), ("ORD-007", 7)]
-    assert orders.dropna().count() == 10
+    assert rows_of(orders.where("is_high_value"), "order_id", "_line_no") == [("A1", 1), ("A4", 5)]
+    assert orders.drop(schemas.ADDED_FIELDS).dropna().count() == 7
 
     clv = lake["gold"].read(schemas.GOLD_CUSTOMER_CLV)
-    first, last = date(2024, 1, 5), date(2024, 1, 15)
-    assert shown(clv)[0] == ("CUST-101", None, "buyer101@shop.test", "IN", 4798.0, 2, 2399.0, first, last, "SILVER")
+    first, last = date(2025, 3, 3), date(2025, 6, 17)
+    assert shown(clv)[0] == ("ines", None, "ines@shop.test", "IN", 1983.25, 3, 661.08, first, last, "SILVER")
     assert clv.where("_gold_timestamp IS NULL").isEmpty()
 
 
 def test_cancelled_orders_can_be_left_out_of_gold(lake, layer):
     refresh_gold(lake["silver"], layer, replace(RULES, excluded_statuses=("CANCELLED",)))
-    assert shown(layer.read(schemas.GOLD_MONTHLY_REVENUE))[0][:4] == ("2024", "01", 5437.49, 4)
-    assert rows_of(layer.read(schemas.GOLD_TOP_PRODUCTS).where("product_id = 'PROD-301'"), "units_sold") == [(2,)]
+    assert shown(layer.read(schemas.GOLD_MONTHLY_REVENUE))[0][:4] == ("2025", "03", 2020.00, 2)
+    assert rows_of(layer.read(schemas.GOLD_TOP_PRODUCTS).where("product_id = 'mat'"), "units_sold") == [(4,)]
 
 
 @pytest.mark.parametrize("versioned", [False, True])
-def test_catalog_views_serve_other_sessions_and_follow_a_refresh(spark, lake, layer, versioned):
-    layer = replace(layer, versioned=versioned)
-    for version, rules, months in ((1, RULES, 3), (2, replace(RULES, excluded_statuses=("COMPLETED",)), 2)):
-        refresh_gold(lake["silver"], layer, rules)
+def test_views_that_are_registered_once_follow_every_refresh(spark, lake, layer, versioned):
+    layer, database, analyst = replace(layer, versioned=versioned), f"dashboards_{versioned}", spark.newSession()
+    refresh_gold(lake["silver"], layer, RULES)
+    views = register_in_catalog(layer, database)
+    for excluded, months in (((), ["03", "04", "06"]), (("COMPLETED",), ["03", "04"])):
+        refresh_gold(lake["silver"], layer, replace(RULES, excluded_statuses=excluded))
         create_views(layer)
-        views = register_in_catalog(layer, "dashboards")
-        analyst = spark.newSession()
-        table = f"monthly_revenue_v{version}" if versioned else "monthly_revenue"
-        assert analyst.sql(f"SHOW PARTITIONS dashboards.{table}").count() == months
+        analyst = analyst if versioned else spark.newSession()
+        assert [row.order_month for row in analyst.table(f"{database}.vw_monthly_revenue").collect()] == months
         for view in views:
-            assert rows_of(analyst.table(view)) == rows_of(spark.table(view.removeprefix("dashboards.")))
+            assert rows_of(analyst.table(view)) == rows_of(spark.table(view.removeprefix(f"{database}.")))
 
 
 def test_a_resumed_run_keeps_finished_tables_and_replaces_unfinished_ones(spark, lake, tmp_path):
@@ -86,7 +85,7 @@ def test_a_resumed_run_keeps_finished_tables_and_replaces_unfinished_ones(spark,
 
     with pytest.raises(RunStopped):
         attempt_run([cleaning, {"gold_monthly_revenue": InterruptedRebuild(monthly.table, monthly.rows)}], journal)
-    assert monthly.table.read().count() == 1
+    assert monthly.table.exists() and not (tmp_path / "gold" / "monthly_revenue" / "_SUCCESS").exists()
     silver_files = silver.read(schemas.SILVER_ORDERS).inputFiles()
 
     assert list(attempt_run([cleaning, aggregating], journal)) == list(aggregating)

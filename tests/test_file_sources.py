@@ -4,21 +4,23 @@ import gzip
 import json
 import os
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tests.sample_shop import deliver
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 from tillflow.plans.ingest import ingest
 from tillflow.quality.files import infer_column_types
 from tillflow.queries.shop import Shop
-from tillflow.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillflow.sources.added_columns import MAX_ADDED_COLUMNS
+from tillflow.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SILVER_ORDERS
+from tillflow.sources.added_fields import MAX_OWN_COLUMNS, added_values, with_own_columns
 from tillflow.sources.csv_files import read_csv_folder
 from tillflow.sources.deliveries import TABLE_SCHEMAS
 from tillflow.sources.json_files import read_json_folder
 from tillflow.sources.landing import place_files
+from tillflow.streaming.ingest import ingest_new_files
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10_000, 0])
@@ -70,17 +72,57 @@ def test_an_ordinary_file_lands_when_it_was_modified(spark, settings, tmp_path):
     assert rows_of(records, "order_id", "_source_file", "_landed_at") == [("o1", f"file:{file}", datetime(1970, 1, 2))]
 
 
-def test_added_columns_are_kept_under_names_that_cannot_collide(spark, tmp_path):
-    folder = deliver(tmp_path, file="order_id,coupon_code,Order_ID,_line_no\no1,SAVE,x,y\n")
-    record = read_csv_folder(spark, folder, ORDERS, keep_added_columns=True).first().asDict()
-    assert (record["order_id"], record["coupon_code"], record["_line_no"]) == ("o1", "SAVE", 1)
-    assert sorted(value for name, value in record.items() if name.startswith("field_")) == ["x", "y"]
-
-
-def test_a_flood_of_added_columns_is_refused(spark, tmp_path):
-    folder = deliver(tmp_path, file=",".join(f"c{number}" for number in range(MAX_ADDED_COLUMNS + 1)))
-    with pytest.raises(ValueError, match="undeclared fields"):
-        read_csv_folder(spark, folder, ORDERS, keep_added_columns=True)
+def test_damaged_files_give_the_same_rows_whole_in_splits_compressed_and_streamed(spark, settings, tmp_path, layer):
+    settings({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "0"})
+    start = "order_id,product_id,quantity\r\no1,p\r1,1\r\n"
+    endings = ["o2,p2,2\r", "o2,p2,2\r\n", "o2,p2,2\r\r\n", "\r", " \r", "\r\n\r\n", "\n" * 40 + "o2,p2,\r"]
+    files = {f"file{n}": mark + start + end for n, (mark, end) in enumerate(product(["", "\ufeff"], endings))}
+    folder = deliver(tmp_path / "raw" / "order_items", **files)
+    (tmp_path / "zipped").mkdir()
+    for name, content in files.items():
+        (tmp_path / "zipped" / f"{{{name}}} +.gz").write_bytes(gzip.compress(content.encode()))
+    stream = ingest_new_files(str(tmp_path / "raw"), layer, ORDER_ITEMS)
+    stream.drain()
+
+    def rows(records):
+        name = "regexp_extract(_source_file, '.*(file[0-9]+)')"
+        return rows_of(records, name, "_line_no", "quantity", "_corrupt_record")
+
+    whole = rows(read_csv_folder(spark, folder, ORDER_ITEMS))
+    assert {("file0", 2, None, "o2,p2,2\r"), ("file1", 2, 2, None), ("file3", 2, None, "\r")} < set(whole)
+    assert rows(read_csv_folder(spark, folder, ORDER_ITEMS, whole_file_bytes=0)) == whole
+    assert rows(read_csv_folder(spark, str(tmp_path / "zipped"), ORDER_ITEMS)) == whole
+    assert rows(stream.output.read()) == whole
+
+
+def test_every_added_field_is_kept_and_those_that_cannot_collide_get_a_column(spark, tmp_path):
+    folder = deliver(tmp_path, file='order_id,giftWrap,Order_ID,_line_no,a.b "c",order_year,empty\no1,yes,w,x,[y],z,\n')
+    records = read_csv_folder(spark, folder, ORDERS)
+    added = [("Order_ID", "w"), ("_line_no", "x"), ('a.b "c"', "[y]"), ("giftWrap", "yes"), ("order_year", "z")]
+    assert rows_of(added_values(records)) == added
+    assert rows_of(with_own_columns(records, SILVER_ORDERS).drop(*records.columns), "giftWrap", "*") == [("yes", "yes")]
+
+
+def test_a_flood_of_odd_headers_stops_no_file_and_loses_no_value(spark, tmp_path):
+    flood = ",".join(f"c{number}" for number in range(2000))
+    folder = deliver(tmp_path, headerless=f"{flood}\n{flood}", good="order_id,note\no1,a\no2,b")
+    records = with_own_columns(read_csv_folder(spark, folder, ORDERS), SILVER_ORDERS)
+    assert rows_of(records.dropna(subset="order_id"), "order_id", "note") == [("o1", "a"), ("o2", "b")]
+    assert added_values(records).count() == 2002 and len(records.columns) < MAX_OWN_COLUMNS + 20
+
+
+def test_nested_json_values_keep_the_text_they_were_written_with(spark, tmp_path):
+    document = r"""{"product_id": "p", "unitWeight": 1.50, "note": " \"1e3\" \u00e9", "none": null, "text": "[1]",
+                    "specs": {"sizes": [1E+2, [], {"x": -0.0}, null], "fragile": false, "more": {}, "blank": ""}}"""
+    assert dict(rows_of(added_values(read_json_folder(spark, deliver(tmp_path, file=document), PRODUCTS)))) == {
+        "unitWeight": "1.50",
+        "note": ' "1e3" é',
+        "text": "[1]",
+        "specs.sizes[0]": "1E+2",
+        "specs.sizes[2].x": "-0.0",
+        "specs.fragile": "false",
+        "specs.blank": "",
+    }
 
 
 def test_json_documents(spark, tmp_path):
@@ -88,21 +130,22 @@ def test_json_documents(spark, tmp_path):
     folder = deliver(
         tmp_path,
         array='[\n {"product_id": "p1", "price": 12.50, "tags": ["a"]},\n {"product_id": "p\\u00e9", "price": ""}]',
-        single='{"price": 1e3, "product_id": "p3", "Category": "ignored"}',
+        single='{"price": 1e3, "product_id": "p3", "Category": "added"}',
         truncated=truncated,
         no_objects="[]",
         blank=" \n",
     )
-    records = read_json_folder(spark, folder, PRODUCTS, keep_added_columns=True)
-    assert rows_of(records, "product_id", "price", "category", "tags", "_line_no", "_corrupt_record") == [
-        ("p1", "12.50", None, '["a"]', 1, None),
-        ("p3", "1e3", None, None, 1, None),
+    records = read_json_folder(spark, folder, PRODUCTS)
+    assert "Exchange" not in executed_plan(records)
+    assert rows_of(records, "product_id", "price", "category", "_added_fields", "_line_no", "_corrupt_record") == [
+        ("p1", "12.50", None, '{"tags":["a"]}', 1, None),
+        ("p3", "1e3", None, '{"Category":"added"}', 1, None),
         ("pé", "", None, None, 2, None),
         (None, None, None, None, 1, truncated),
     ]
 
 
-@pytest.mark.parametrize("damaged", ['[{"price": 1}, 3, {"price": 2}]', "[null]", "42", "{'a': 1}", "[\0\0"])
+@pytest.mark.parametrize("damaged", ['[{"price": 1}, 3, {"price": 2}]', "[null]", "42", "{'a': 1}", "{1: 2}", "[\0"])
 def test_a_json_file_that_is_not_all_objects_gives_one_corrupt_row(spark, tmp_path, damaged):
     records = read_json_folder(spark, deliver(tmp_path, file=damaged), PRODUCTS)
     assert rows_of(records, *PRODUCTS.columns, "_corrupt_record") == [(None, None, None, None, damaged)]
@@ -132,6 +175,11 @@ def test_a_placed_file_keeps_a_long_path_and_a_time_that_local_clocks_skipped(sp
     assert rows_of(read_csv_folder(spark, f"{tmp_path}/orders", ORDERS), "_source_file", "_landed_at") == [origin]
 
 
+def test_files_are_placed_only_where_python_tasks_can_reach(spark, hostile_export):
+    with pytest.raises(ValueError, match="not at abfss://"):
+        place_files(Shop(spark, hostile_export).files, "abfss://raw@account.invalid/zone")
+
+
 def test_ingest_appends_and_reports_what_it_added(tmp_path, layer):
     raw = tmp_path / "raw"
     deliver(raw / "orders", file="order_id\no1\no1\n")

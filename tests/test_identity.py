@@ -21,7 +21,7 @@ def test_placeholders_and_blanks_link_nobody(spark):
 def test_similar_accounts_need_two_fields_to_agree(spark):
     accounts = [
         ("a1", "Marisol Quenneville", "marisol.quenneville@shop.test", "+15550100231"),
-        ("a2", "QUENNEVILLE, Marísol", "marisolquenneville+deals@other.test", None),
+        ("a2", "QUENNEVILLE, Marísol", "marisolquenneville+deals@shop.test", None),
         ("a3", "Marisol Quennevile", "unrelated@shop.test", "05550100213"),
         ("b1", "Tobiah Wrenfield", "twrenfield@shop.test", "+15550177460"),
         ("b2", "Tobias Wrenfield", "twrenfeild at shop.test", "+15550177469"),
@@ -43,10 +43,38 @@ def test_similar_accounts_need_two_fields_to_agree(spark):
     ]
     assert rows_of(matches, "customer_id", "name_similarity", "email_similarity", "phone_similarity")[::2] == [
         ("a2", 1.0, 1.0, None),
-        ("b2", 1 - 1 / 16, 0.8, 0.9),
+        ("b2", 1 - 1 / 16, 0.9, 0.9),
     ]
 
 
+def test_domains_keep_namesakes_apart_and_strangers_never_undo_a_match(spark):
+    accounts = [("n1", "Rahul Rao", "rahul@one.test", "5550100111"), ("n2", "Rahul Rao", "rahul@two.test", "5550177")]
+    accounts += [("s1", "Li Wu", "info@wu.test", None), ("s2", "Li Wo", "info@wu.test", None)]
+    accounts += [(f"t{n:02}", "Ada Quill", f"ada+{n}@quill.test", None) for n in range(11)]
+    strangers = [(f"x{n}", "Li Wu", f"info@firm{n}.test", str(7**n)[-10:]) for n in range(20, 80)]
+    expected = [("s2", "s1"), *((f"t{n:02}", "t00") for n in range(1, 11))]
+    for rows in (accounts, accounts + strangers):
+        assert rows_of(similar_accounts(frame(spark, rows, SCHEMA)), "customer_id", "person_id") == expected
+
+
+def test_precision_and_recall_among_common_names_relatives_and_a_shop_address(spark):
+    draw, accounts = random.Random(1), []
+    for number in range(600):
+        given = draw.choice(["amit", "priya", "rahul", "neha", "john", "maria", "wei", "omar"])
+        family = ["singh", "kumar", "patel", "garcia", "chen"][number // 2 % 5]
+        domain = "".join(draw.choices(string.ascii_lowercase, k=6))
+        email = "till@store.test" if number % 10 == 0 else f"{given}@{domain}.test"
+        phone, new_phone = (str(draw.randrange(10**9, 10**10)) for _ in range(2))
+        accounts.append((f"a{number}", f"{given} {family}", email, accounts[-1][3] if number % 10 == 9 else phone))
+        if number % 6 == 1:
+            accounts.append((f"b{number}", f"{family} {given[:-1]}", email, new_phone))
+        if number % 6 == 4:
+            accounts.append((f"b{number}", f"{given} {family}", None, phone[:-1] + "0"))
+    matches = similar_accounts(frame(spark, accounts, SCHEMA)).where("verdict = 'match'")
+    correct = [one[1:] == other[1:] for one, other in rows_of(matches, "customer_id", "matched_customer_id")]
+    assert sum(correct) >= 0.95 * 200 and sum(correct) >= 0.93 * len(correct)
+
+
 def test_every_second_account_with_one_typo_per_field_is_found_and_no_other(spark):
     draw = random.Random(0)
 
@@ -63,7 +91,8 @@ def test_every_second_account_with_one_typo_per_field_is_found_and_no_other(spar
         given, family = draw.choice(["ada", "bo", "cyrus"]), "q" + text(string.ascii_lowercase, 7)
         accounts.append((f"a{number}", f"{given} {family}", f"{given}.{family}@shop.test", text(string.digits, 10)))
         if number % 2:
-            accounts.append((f"b{number}", f"{mistyped(family)}, {given}", f"{given}{mistyped(family)}@x.test", None))
+            name, email = f"{mistyped(family)}, {given}", f"{given}{mistyped(family)}@shop.test"
+            accounts.append((f"b{number}", name, email, None))
 
     found = rows_of(similar_accounts(frame(spark, accounts, SCHEMA)), "customer_id", "person_id")
     assert found == sorted((f"b{number}", f"a{number}") for number in range(1, 400, 2))

@@ -49,7 +49,7 @@ def test_a_delivery_that_fails_midway_and_is_repeated_equals_a_rebuild(spark, la
     assert rows_of(monthly.read(), "order_month") == [("01",), ("02",), ("05",), (None,)]
     files_before = untouched_files()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(incremental, "customer_clv", interrupt)
+        patched.setattr(incremental, "_lifetime_values", interrupt)
         post(1)
     post(1)
     post(1)
@@ -60,6 +60,6 @@ def test_a_delivery_that_fails_midway_and_is_repeated_equals_a_rebuild(spark, la
     assert untouched_files() == files_before
 
     everything = SimpleNamespace(orders=silver.clean_orders(records, rules), items=items[0].union(items[1]))
-    sold = gold.sold_orders(gold.counted_lines(everything, rules), everything.orders)
+    sold = gold.sold_orders(gold.counted_lines(everything, rules), everything.orders, RULES)
     assert rows_of(without_audit(monthly.read())) == rows_of(without_audit(gold.monthly_revenue(sold)))
     assert rows_of(without_audit(clv.read())) == rows_of(without_audit(gold.customer_clv(sold, customers, rules)))

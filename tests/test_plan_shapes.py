@@ -1,13 +1,14 @@
 """The properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import RULES, executed_plan
 from tillflow.analytics.sales import units_by_period
 from tillflow.functions.hashing import uniform_draw
-from tillflow.layers.gold import enriched_lines
+from tillflow.layers.gold import enriched_lines, sold_orders
 from tillflow.queries.shop import Shop
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -38,6 +39,11 @@ def test_monthly_revenue_joins_counted_lines_and_no_other_table(shop):
     assert plan.count("FileScan") == 2 and "ReadSchema: struct<order_id:string>" in plan
 
 
+def test_leaving_out_statuses_costs_no_further_scan_or_join(shop):
+    plan = executed_plan(sold_orders(shop.items, shop.orders, replace(RULES, excluded_statuses=("CANCELLED",))))
+    assert shuffles(plan) == [["order_id"], ["order_id"]] and plan.count("FileScan") == 2
+
+
 def test_lines_without_a_hot_order_meet_the_orders_where_they_were_deduplicated(shop):
     plan = executed_plan(units_by_period(shop.items, shop.orders, "order_date"))
     assert shuffles(plan) == [["product_id", "order_date"], ["order_id"], ["order_id"]]

@@ -45,6 +45,32 @@ def test_steady_spending_is_forecast_to_go_on(regulars_and_passers_by):
     assert all(predicted == pytest.approx(float(actual), rel=0.5, abs=20) for actual, predicted in forecasts)
 
 
+@pytest.mark.parametrize("days_of_history, of_each_kind", [(120, 100), (720, 10), (60, 3)])
+def test_young_and_small_shops_get_learned_scores(spark, days_of_history, of_each_kind):
+    step = days_of_history // 12
+    calendar = range(-12 * step, 150, step)
+    rows = [(f"regular{n}", days + n % step, 100, None) for n in range(of_each_kind) for days in calendar]
+    rows += [(f"once{n}", -(8 + n % 4) * step, 100, None) for n in range(of_each_kind)]
+    orders = orders_of(spark, rows)
+    scores = rows_of(churn_scores(orders, CUT), "churned", "churn_probability")
+    assert all((probability > 0.5) == churned for churned, probability in scores)
+    forecasts = rows_of(spend_forecast(orders, CUT).groupBy().sum("actual_value", "predicted_value"))
+    assert forecasts[0][1] == pytest.approx(float(forecasts[0][0]), rel=0.7)
+
+
+def test_without_any_known_outcome_the_prior_is_predicted(spark):
+    orders = orders_of(spark, [("new", -1, 100, None)])
+    assert rows_of(churn_scores(orders, CUT), "round(churn_probability, 9)") == [(0.5,)]
+    assert rows_of(spend_forecast(orders, CUT), "predicted_value") == [(100.0,)]
+
+
+def test_a_dozen_orders_are_enough_to_learn_who_cancels(spark):
+    rows = [(f"c{n % 3}", n - 12, 10, "CANCELLED" if n % 3 == 0 else None) for n in range(18)]
+    customers = frame(spark, [], "customer_id string, country_code string")
+    scores = rows_of(cancellation_risk(orders_of(spark, rows), customers, CUT), "cancel_probability", "cancelled")
+    assert [cancelled for _, cancelled in scores] == [False] * 4 + [True] * 2 and scores[3][0] < scores[4][0]
+
+
 def test_four_kinds_of_buyer_become_four_clusters(spark):
     kinds = {"fresh": (183, 1, 10), "lapsed": (-900, 1, 10), "big": (-900, 1, 10**9), "loyal": (183, 40, 1000)}
     rows = [
@@ -88,3 +114,11 @@ def test_the_missing_half_of_a_pair_outranks_the_best_seller(spark):
     orders = orders_of(spark, [(f"c{n}", -1, 1, None) for n in range(len(baskets))])
     first_choice = dict(rows_of(recommend(items, orders, CUT).where("list_position = 1"), "customer_id", "product_id"))
     assert [first_choice[f"c{n}"] for n in range(3)] == ["paint", "bulb", "milk"]
+
+
+def test_a_product_that_never_shares_a_basket_still_gives_a_personal_signal(spark):
+    purchases = [("new", "saddle"), *((f"rider{n}", product) for n in range(5) for product in ("saddle", "hay"))]
+    purchases += [(f"{product}{n}", product) for product, count in (("hay", 95), ("milk", 101)) for n in range(count)]
+    items = frame(spark, [(f"o{n}", product, 1) for n, (_, product) in enumerate(purchases)], ITEMS)
+    lists = recommend(items, orders_of(spark, [(customer, -1, 1, None) for customer, _ in purchases]), CUT)
+    assert rows_of(lists.where("customer_id = 'new'"), "list_position", "product_id") == [(1, "hay"), (2, "milk")]

@@ -12,6 +12,7 @@ from tillflow.functions.money import money_as_double
 from tillflow.queries.crosscheck import duckdb_sql
 from tillflow.queries.shop import Shop
 from tillflow.schemas import ORDERS
+from tillflow.sources.added_fields import added_values
 from tillflow.sources.versioned import VersionedTable
 from tillflow.streaming.inbox import Inbox
 from tillflow.streaming.ingest import ingest_new_files
@@ -47,8 +48,6 @@ def job_on_shuffled_waves(shop, layer, name):
 def assert_batch_answer(job, export, name):
     expected = duckdb_over(export).sql(duckdb_sql(name))
     result = job.output.read().withColumnRenamed("_landed_at", "last_landed_at")
-    if "is_stalled" in result.columns:
-        result = result.where("is_stalled")
     assert_same_rows(rows_of(money_as_double(result), *expected.columns), expected.fetchall())
 
 
@@ -81,9 +80,9 @@ def test_files_are_loaded_once_despite_a_crash(tmp_path, layer, monkeypatch):
     folder.mkdir(parents=True)
     for number in range(3):
         (folder / f"file{number}").write_text(f"coupon_code,order_id\nc{number},o{number}\n")
-    job = ingest_new_files(str(folder.parent), layer, ORDERS, keep_added_columns=True, max_files_per_batch=2)
+    job = ingest_new_files(str(folder.parent), layer, ORDERS, max_files_per_batch=2)
 
     drain_and_crash(job, monkeypatch)
     job.drain()
-    loaded = job.output.read(added_columns=True)
-    assert rows_of(loaded, "order_id", "coupon_code") == [("o0", "c0"), ("o1", "c1"), ("o2", "c2")]
+    loaded = rows_of(added_values(job.output.read(), "order_id"))
+    assert loaded == [(f"o{number}", "coupon_code", f"c{number}") for number in range(3)]

@@ -103,6 +103,16 @@ def test_versions_are_immutable_and_numbered_batches_apply_once(spark, layer):
     assert table.append(frame(spark, [(1, "a", 1)], SCHEMA), batch=0) == 0
 
 
+def test_the_latest_version_survives_the_expiry_of_an_old_one(spark, layer):
+    table = layer.versioned_table(SPEC)
+    for value in (1, 2):
+        table.overwrite(frame(spark, [(1, "a", value)], SCHEMA))
+    Path(table.path, "_versions", "1.json").unlink()
+    table.append(frame(spark, [(2, "a", 3)], SCHEMA))
+    assert (table.latest_version(), rows_of(table.read(), "value")) == (3, [(2,), (3,)])
+    assert table.obsolete_folders(keep_versions=1) == []
+
+
 def test_a_second_writer_cannot_replace_a_version(spark, layer):
     table = layer.versioned_table(SPEC)
     slow_writer = table.draft(frame(spark, [(1, "a", 1)], SCHEMA))

@@ -1,6 +1,7 @@
 """The recurring run and the audited release. Later deliveries to the sample shop are made up for the tests."""
 
 from dataclasses import replace
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +9,15 @@ import pytest
 from tests.sample_shop import deliver, fill_raw_zone
 from tests.support import RULES, rows_of, shown
 from tillflow import Layer, schemas
+from tillflow.layers import gold as gold_rows
+from tillflow.plans import incremental
 from tillflow.plans.compaction import compact
 from tillflow.plans.publish import AuditFailed, publish_gold
 from tillflow.plans.refresh import StoredSilver, refresh_silver, run_all
+from tillflow.plans.serve import register_in_catalog
 from tillflow.plans.update import update_all, update_bronze, update_silver
 from tillflow.quality.audit import audit_gold
+from tillflow.queries.runs import gold_release_audit
 
 HEADER = "order_id,customer_id,order_date,total_amount"
 
@@ -21,28 +26,69 @@ def layers_below(spark, folder):
     return [Layer(spark, str(folder / name)) for name in ("bronze", "silver", "gold")]
 
 
+def files_below(folder):
+    return {file for file in folder.rglob("*") if file.is_file()}
+
+
+def assert_equal_to_a_full_run(spark, raw, folder, silver, gold, rules):
+    _, full_silver, full_gold = rebuilt = layers_below(spark, folder)
+    run_all(raw, *rebuilt, rules)
+    for spec in (schemas.SILVER_ORDERS, schemas.SILVER_PRODUCTS):
+        assert shown(silver.read(spec, added_columns=True)) == shown(full_silver.read(spec, added_columns=True))
+    assert shown(silver.read(schemas.SILVER_ORDER_ITEMS)) == shown(full_silver.read(schemas.SILVER_ORDER_ITEMS))
+    for spec in schemas.GOLD_TABLES:
+        assert shown(gold.read(spec)) == shown(full_gold.read(spec))
+
+
 def test_updates_end_where_one_full_run_does(spark, tmp_path):
     raw = fill_raw_zone(tmp_path / "raw")
     bronze, silver, gold = layers_below(spark, tmp_path / "updated")
-    update_all(raw, bronze, silver, gold, RULES, keep_added_columns=True)
-    february = [file for file in silver.read(schemas.SILVER_ORDERS).inputFiles() if "order_month=02" in file]
+    update_all(raw, bronze, silver, gold, replace(RULES, as_of=date(2025, 7, 1)))
+    register_in_catalog(gold, "updated")
+    april = [file for file in silver.read(schemas.SILVER_ORDERS).inputFiles() if "order_month=04" in file]
 
     # This run stops after bronze, which is then compacted before the next run.
-    deliver(tmp_path / "raw" / "orders", second=f"{HEADER},coupon_code\nORD-010,CUST-101,2024-01-31,5,SAVE\n")
-    update_bronze(raw, bronze, keep_added_columns=True)
-    assert compact(bronze.versioned_table(schemas.ORDERS.bronze)) == 11
-    deliver(tmp_path / "raw" / "orders", third=f"{HEADER}\nORD-011,CUST-109,2024-04-01,7\n")
-    counts = update_all(raw, bronze, silver, gold, RULES, keep_added_columns=True)
+    deliver(tmp_path / "raw" / "orders", second=f"{HEADER},coupon_code\nA8,omar,2025-03-31,5,SAVE\n")
+    update_bronze(raw, bronze)
+    assert compact(bronze.versioned_table(schemas.ORDERS.bronze)) == 10
+    deliver(tmp_path / "raw" / "orders", third=f"{HEADER}\nA9,tove,2025-08-01,7\n")
+    dearer = '{"product_id": "lamp", "product_name": "L", "price": 4e3, "unitWeight": 1.50}'
+    deliver(tmp_path / "raw" / "products", second=dearer)
+    counts = update_all(raw, bronze, silver, gold, RULES)
+
+    assert counts["bronze"] == {"orders": 1, "customers": 0, "products": 1}
+    assert [counts["silver"][name] for name in ("orders", "customers", "products")] == [2, 0, 1]
+    assert counts["gold"]["monthly_revenue"] == 2
+    assert april and set(april) < set(silver.read(schemas.SILVER_ORDERS).inputFiles())
+    assert ("A8", "SAVE") in rows_of(silver.read(schemas.SILVER_ORDERS, added_columns=True), "order_id", "coupon_code")
+    assert ("1.50",) in rows_of(silver.read(schemas.SILVER_PRODUCTS, added_columns=True), "unitWeight")
+    assert_equal_to_a_full_run(spark, raw, tmp_path / "rebuilt", silver, gold, RULES)
+    for view in ("vw_monthly_revenue", "vw_top_products", "vw_clv_summary"):
+        assert spark.newSession().table(f"updated.{view}").collect() == spark.table(view).collect()
+
+    files = files_below(tmp_path / "updated")
+    assert not any(count for layer in update_all(raw, bronze, silver, gold, RULES).values() for count in layer.values())
+    assert files_below(tmp_path / "updated") == files
+
+
+def test_an_update_that_fails_its_audit_releases_nothing_and_is_made_up_for(spark, tmp_path, monkeypatch):
+    raw, rules = fill_raw_zone(tmp_path / "raw"), replace(RULES, excluded_statuses=("CANCELLED",))
+    lines = "order_id,product_id,quantity\n"
+    deliver(tmp_path / "raw" / "order_items", first=f"{lines}A1,tent,1\nA1,tent,1\nA9,rope,2\n")
+    bronze, silver, gold = layers_below(spark, tmp_path / "updated")
+    update_all(raw, bronze, silver, gold, rules)
 
-    assert counts["bronze"] == {"orders": 1, "customers": 0, "products": 0}
-    assert counts["silver"] == {"orders": 2, "customers": 0, "products": 0, "order_items": 11}
-    assert february and set(february) < set(silver.read(schemas.SILVER_ORDERS).inputFiles())
+    deliver(tmp_path / "raw" / "order_items", second=f"{lines}A1,tent,1\nA4,mat,1\nunknown,lamp,1\n")
+    with monkeypatch.context() as patched, pytest.raises(AuditFailed, match="monthly_revenue"):
+        patched.setattr(incremental, "_update_monthly_revenue", lambda *arguments: None)
+        update_all(raw, bronze, silver, gold, rules)
+    assert [gold.versioned_table(spec).latest_version() for spec in schemas.GOLD_TABLES] == [1, 1, 1]
 
-    rebuilt = layers_below(spark, tmp_path / "rebuilt")
-    run_all(raw, *rebuilt, RULES, keep_added_columns=True)
-    orders = [shown(layer.read(schemas.SILVER_ORDERS, added_columns=True)) for layer in (silver, rebuilt[1])]
-    assert orders[0] == orders[1] and orders[0][9][-1] == "SAVE"
-    assert all(shown(gold.read(spec)) == shown(rebuilt[2].read(spec)) for spec in schemas.GOLD_TABLES)
+    late_and_cancelled = f"{HEADER},status\nA9,pia,2025-08-01,24,\nA1,ines,2025-03-03,1800,cancelled\n"
+    deliver(tmp_path / "raw" / "orders", second=late_and_cancelled)
+    deliver(tmp_path / "raw" / "customers", second="customer_id,email\nravi,moved@shop.test\n")
+    update_all(raw, bronze, silver, gold, rules)
+    assert_equal_to_a_full_run(spark, raw, tmp_path / "rebuilt", silver, gold, rules)
 
 
 def test_updates_go_on_after_a_full_refresh(spark, tmp_path):
@@ -52,20 +98,20 @@ def test_updates_go_on_after_a_full_refresh(spark, tmp_path):
     update_silver(bronze, silver, RULES)
     refresh_silver(bronze, silver, RULES)
 
-    for number in (11, 12):
-        deliver(tmp_path / "raw" / "orders", **{f"file{number}": f"{HEADER}\nORD-0{number},CUST-101,2024-01-01,1\n"})
+    for count in (8, 9):
+        deliver(tmp_path / "raw" / "orders", **{f"file{count}": f"{HEADER}\nB{count},ines,2025-01-01,1\n"})
         update_bronze(raw, bronze)
         update_silver(bronze, silver, RULES)
-        assert silver.read(schemas.SILVER_ORDERS).count() == number
+        assert silver.read(schemas.SILVER_ORDERS).count() == count
 
 
 def test_gold_is_withheld_when_a_repeated_order_would_double_its_lines(lake, layer):
     silver = StoredSilver(lake["silver"])
     publish_gold(silver, layer, RULES)
-    doubled = silver.orders.union(silver.orders.where("order_id = 'ORD-001'"))
+    doubled = silver.orders.union(silver.orders.where("order_id = 'A1'"))
     broken = SimpleNamespace(orders=doubled, items=silver.items, customers=silver.customers, products=silver.products)
 
-    with pytest.raises(AuditFailed, match="monthly_revenue lines: expected 10.00, found 11.00"):
+    with pytest.raises(AuditFailed, match="monthly_revenue lines: expected 7.00, found 8.00"):
         publish_gold(broken, layer, RULES)
     assert all(shown(layer.read(spec)) == shown(lake["gold"].read(spec)) for spec in schemas.GOLD_TABLES)
 
@@ -82,4 +128,16 @@ def test_the_audit_notices_lost_repeated_and_stale_rows(lake):
         ("monthly_revenue", "revenue"),
     ]
     assert ("top_products", "keys") in failures(top_products=gold["top_products"].union(gold["top_products"]))
-    assert len(failures(replace(RULES, excluded_statuses=("CANCELLED",)))) == 6
+    assert len(failures(replace(RULES, excluded_statuses=("CANCELLED",)))) == 7
+
+    ranking = gold["top_products"]
+    for damaged in (ranking.limit(0), ranking.where("category <> 'BOATS'")):
+        assert [figure for _, figure in failures(top_products=damaged)] == ["revenue", "rows", "units", "winners"]
+    assert failures(top_products=ranking.replace("canoe", "rope", "product_id")) == [("top_products", "winners")]
+
+
+def test_the_release_audit_reports_that_a_failed_release_did_not_happen(spark, hostile_export, monkeypatch):
+    top_products = gold_rows.top_products
+    monkeypatch.setattr(gold_rows, "top_products", lambda *tables: top_products(*tables).limit(0))
+    audit = gold_release_audit(spark, hostile_export)
+    assert set(rows_of(audit, "passed", "released")) == {(True, False), (False, False)}

@@ -1,7 +1,7 @@
 """Finding the accounts that belong to one person.
 
-Accounts are never compared pair by pair. They are grouped by keys whose equality already means a
-match, and each is linked to the least account of its group, so the work is linear in the accounts.
+Accounts are never compared pair by pair. They are grouped by keys whose equality makes a match
+likely, and each is weighed against the least account of its group, so the work is linear in the accounts.
 """
 
 from itertools import combinations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.text import words
 from tillflow.operators.graph import connected_components
-from tillflow.operators.skew import lookup, salted_lookup
+from tillflow.operators.skew import hot_keys, lookup, salted_lookup
 from tillflow.rules import Rules
 from tillflow.scratch import materialize
 from tillflow.session import shuffle_tasks
@@ -25,10 +25,21 @@ _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 _SUBSCRIBER_DIGITS = 10
-# In anything shorter, one typo leaves too little to recognise a value by.
-_MIN_LENGTH = 6
 _FIELDS = ("name", "email", "phone")
 
+# What people enter instead of a value.
+_PLACEHOLDERS = {
+    "name": r"\A((anonymous|customer|guest|test|unknown|user) ?)*\z",
+    "email": r"\A(|na|no|nobody|noemail|none|noreply|null|test|unknown)(@|\z)|\.invalid\z",
+    "phone": r"\A(|([0-9])\2*+|0?123456[0-9]*)\z",
+}
+# The evidence for one person if a field is equal, alike or different. A missing value says nothing.
+_EVIDENCE = {"name": (8, 6, -14), "email": (16, 12, -2), "phone": (13, 12, -2)}
+_ALIKE_NAMES = 0.8
+_MATCH_SCORE = 14
+# A contact that is worth this much links two accounts for review, whatever speaks against them.
+_TELLING_CONTACT = 8
+
 
 def shared_contact_clusters(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Cluster accounts connected by any chain of equal emails or phones; a cluster's id is its least account."""
@@ -67,43 +78,53 @@ def value_per_person(orders: DataFrame, customers: DataFrame, rules: Rules) -> D
     )
 
 
-def similar_accounts(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
-    """Link accounts that are alike in at least two of name, email and phone.
+def similar_accounts(customers: DataFrame) -> DataFrame:
+    """Link accounts that are alike in two of name, email and phone or equal in a contact, and weigh the links.
+
+    Names are compared without case, accents, punctuation or word order; emails with their domain but
+    without dots or a `+tag` in the mailbox; phones by their last ten digits. Two values are alike if
+    those forms become equal when each may lose one character, which covers one wrong, missing, extra
+    or swapped character. The digits of an email must agree, since they are what tells namesakes apart.
 
-    Names are compared without case, accents, punctuation or word order; emails by their mailbox without
-    dots or a `+tag`; phones by their last ten digits. Two values are alike if those forms become equal
-    when each may lose one character, which covers one wrong, missing, extra or swapped character. The
-    digits of a mailbox must agree, since they are what tells namesakes apart.
+    Each field adds to the `score` or takes from it. A contact counts for less the more different
+    people use it, so a shared placeholder fades out while one person may hold any number of accounts.
+    A common name counts a little less, but never so little that namesakes could undo a match.
 
     Each row links `customer_id` to a smaller `matched_customer_id`, lists the fields it is `matched_on`
     and gives each field's similarity from 0 to 1. The `verdict` is 'match', or 'review' for accounts
-    that only have a mailbox or a phone in common, as members of one household may. `person_id` is the
-    least account that matches lead to.
+    that have a contact in common but not enough else, as members of one household may. `person_id` is
+    the least account that matches lead to.
     """
-    forms = materialize(comparison_forms(customers))
-    signatures = materialize(_signatures(_likeness_keys(forms, max_sharers)))
+    forms = materialize(_with_sharing(materialize(comparison_forms(customers))))
+    signatures = materialize(_signatures(_likeness_keys(forms)))
     shared = (
         signatures.groupBy("key_a", "key_b", "fields")
         .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = materialize(
+    candidates = (
         salted_lookup(signatures, shared, "key_a", "inner", also_on=["key_b", "fields"])
         .where("customer_id <> matched_customer_id")
         .groupBy("customer_id", "matched_customer_id")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_set(split(fields, ','))))) AS alike"))
     )
-    matches = links.where("size(alike) > 1").select("customer_id", "matched_customer_id")
-    people = connected_components(matches).toDF("customer_id", "person_id")
     other_forms = forms.toDF(*(f"matched_{name}" for name in forms.columns))
-    described = links.join(people, "customer_id", "left").join(forms, "customer_id")
-    return lookup(described, other_forms, "matched_customer_id").select(
+    links = materialize(
+        lookup(candidates.join(forms, "customer_id"), other_forms, "matched_customer_id")
+        .withColumns({f"{name}_similarity": _similarity(name, f"matched_{name}") for name in _FIELDS})
+        .withColumn("score", sum(map(_evidence, _FIELDS)))
+        .where((F.col("score") >= _MATCH_SCORE) | (F.greatest(*map(_evidence, _FIELDS[1:])) >= _TELLING_CONTACT))
+        .withColumn("verdict", F.when(F.col("score") >= _MATCH_SCORE, "match").otherwise("review"))
+    )
+    matches = links.where("verdict = 'match'").select("customer_id", "matched_customer_id")
+    return links.join(connected_components(matches).toDF("customer_id", "person_id"), "customer_id", "left").select(
         "customer_id",
         "matched_customer_id",
-        F.expr("if(size(alike) > 1, 'match', 'review') AS verdict"),
+        "verdict",
         F.coalesce("person_id", "customer_id").alias("person_id"),
         F.array_join("alike", ",").alias("matched_on"),
-        *(_similarity(name, f"matched_{name}").alias(f"{name}_similarity") for name in _FIELDS),
+        *(f"{name}_similarity" for name in _FIELDS),
+        "score",
     )
 
 
@@ -113,24 +134,56 @@ def comparison_forms(customers: DataFrame) -> DataFrame:
     def plain_words(text: Column) -> Column:
         return words(F.translate(F.lower(text), _ACCENTED, _PLAIN))
 
-    mailbox = F.split("email", r"@| at |\+", 2)[0]
-    return customers.select(
-        "customer_id",
-        F.array_join(F.sort_array(plain_words(F.col("full_name"))), " ").alias("name"),
-        F.array_join(plain_words(mailbox), "").alias("email"),
-        F.right(F.translate("phone", "+", ""), F.lit(_SUBSCRIBER_DIGITS)).alias("phone"),
+    address = F.split(F.lower(F.trim("email")), "@| at ", 2)
+    mailbox = F.array_join(plain_words(F.substring_index(address[0], "+", 1)), "")
+    forms = {
+        "name": F.array_join(F.sort_array(plain_words(F.col("full_name"))), " "),
+        "email": F.concat_ws("@", mailbox, F.get(address, 1)),
+        "phone": F.right(F.translate("phone", "+", ""), F.lit(_SUBSCRIBER_DIGITS)),
+    }
+    real = (F.when(~form.rlike(_PLACEHOLDERS[name]), form).alias(name) for name, form in forms.items())
+    return customers.select("customer_id", *real)
+
+
+def _with_sharing(forms: DataFrame) -> DataFrame:
+    """Add `<field>_sharers`: how many accounts have the name, and how many people use each contact.
+
+    People are told apart by the first letters of their names, which a typo seldom touches.
+    """
+    initials = F.array_sort(F.transform(F.split("name", " "), lambda word: F.left(word, F.lit(2))))
+    person = F.coalesce(F.array_join(initials, ""), F.concat_ws(" ", "email", "phone"))
+    counted = forms
+    for name in _FIELDS:
+        sharers = F.count("*") if name == "name" else F.count_distinct(person)
+        counts = forms.groupBy(name).agg(sharers.alias(f"{name}_sharers")).where(f"{name}_sharers > 1")
+        counted = salted_lookup(counted, counts, name, hot=hot_keys(forms, name))
+    return counted
+
+
+def _evidence(field: str) -> Column:
+    equal, alike, different = _EVIDENCE[field]
+    similarity = F.col(f"{field}_similarity")
+    # Two sharers may well be one person and one typo.
+    doubt = F.log2(F.greatest(f"{field}_sharers", f"matched_{field}_sharers", F.lit(2)) / 2)
+    doubt = F.least(doubt, F.lit(2)) if field == "name" else 4 * doubt
+    is_alike = F.array_contains("alike", field) | (F.lit(field == "name") & (similarity >= _ALIKE_NAMES))
+    return (
+        F.when(similarity.isNull(), 0)
+        .when(similarity == 1, F.greatest(equal - doubt, F.lit(0)))
+        .when(is_alike, F.greatest(alike - doubt, F.lit(0)))
+        .otherwise(different)
     )
 
 
-def _likeness_keys(forms: DataFrame, max_sharers: int) -> DataFrame:
+def _likeness_keys(forms: DataFrame) -> DataFrame:
     """Per account and field, `keys` such that two values are alike exactly when they have one in common.
 
     The keys stand for the value itself and for those of its one-character deletions that some other
     value arrives at too. Deletions that lead nowhere are dropped, which leaves most values one key.
     """
     held = forms.unpivot("customer_id", list(_FIELDS), "field", "value").where("value <> ''")
-    values = held.groupBy("field", "value").count().where(f"field = 'name' OR count <= {max_sharers:d}")
-    may_delete = f"length(value) >= {_MIN_LENGTH} AND NOT (field = 'email' AND substr(value, at, 1) RLIKE '[0-9]')"
+    values = held.select("field", "value").distinct()
+    may_delete = "NOT (field = 'email' AND substr(value, at, 1) RLIKE '[0-9]')"
     shortened = F.expr("if(at = 0, value, overlay(value PLACING '' FROM at FOR 1))")
     variants = (
         # The values are small and their deletions are not, so the partitions must not be merged by size.

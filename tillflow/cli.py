@@ -4,25 +4,30 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans import refresh, update
 from tillflow.plans.compaction import compact
+from tillflow.plans.erasure import erase_inactive_customers
 from tillflow.plans.ingest import ingest
 from tillflow.plans.publish import publish_gold
+from tillflow.plans.recall import recall_orders
 from tillflow.plans.reports import REPORTS, run_report
 from tillflow.plans.resume import RunJournal, attempt_run, refresh_stages
 from tillflow.plans.serve import register_in_catalog
 from tillflow.queries.catalog import all_queries
 from tillflow.rules import Rules
-from tillflow.schemas import ORDER_ITEMS, ORDERS, SOURCES, TableSpec
+from tillflow.schemas import NUMBERED_ORDER_ITEMS, ORDER_ITEMS, ORDERS, SOURCES, Source, TableSpec, quoted
 from tillflow.session import build_session
 from tillflow.sources.layer import Layer
 from tillflow.sources.versioned import VersionedTable
+from tillflow.streaming.feeds import relay_once
 from tillflow.streaming.jobs import LIVE_JOBS, Feeds
+from tillflow.streaming.runner import StreamJob
 
 Arguments = argparse.Namespace
 
@@ -33,23 +38,23 @@ _PLAIN_RULES = {rule.name: rule.default for rule in fields(Rules) if isinstance(
 def run_command(spark: SparkSession, args: Arguments) -> object:
     """Ingest the whole raw zone, then rebuild silver and gold."""
     layers = _layers(spark, args, "bronze", "silver", "gold")
-    return refresh.run_all(args.raw, *layers, _rules(args), args.keep_added_columns)
+    return _registered(refresh.run_all(args.raw, *layers, _rules(args)), layers[-1], args)
 
 
 def update_command(spark: SparkSession, args: Arguments) -> object:
     """Load and clean only the new files, then release audited gold tables."""
     layers = _layers(spark, args, "bronze", "silver", "gold")
-    return update.update_all(args.raw, *layers, _rules(args), args.keep_added_columns)
+    return _registered(update.update_all(args.raw, *layers, _rules(args)), layers[-1], args)
 
 
 def ingest_command(spark: SparkSession, args: Arguments) -> object:
     """Append every file in the raw zone to bronze."""
-    return ingest(args.raw, *_layers(spark, args, "bronze"), keep_added_columns=args.keep_added_columns)
+    return ingest(args.raw, *_layers(spark, args, "bronze"))
 
 
 def ingest_new_command(spark: SparkSession, args: Arguments) -> object:
     """Append the files that no earlier run of this command or of `update` has loaded."""
-    return update.update_bronze(args.raw, *_layers(spark, args, "bronze"), args.keep_added_columns)
+    return update.update_bronze(args.raw, *_layers(spark, args, "bronze"))
 
 
 def silver_command(spark: SparkSession, args: Arguments) -> object:
@@ -66,7 +71,7 @@ def gold_command(spark: SparkSession, args: Arguments) -> object:
 def publish_command(spark: SparkSession, args: Arguments) -> object:
     """Rebuild the gold tables aside and switch readers over if they pass the audit."""
     silver, gold = _layers(spark, args, "silver", "gold")
-    return publish_gold(refresh.StoredSilver(silver), gold, _rules(args))
+    return publish_gold(refresh.StoredSilver(silver), gold, _rules(args)).row_counts
 
 
 def resume_command(spark: SparkSession, args: Arguments) -> object:
@@ -77,22 +82,43 @@ def resume_command(spark: SparkSession, args: Arguments) -> object:
     return attempt_run([cleaning, bridging, aggregating], RunJournal(spark, args.journal))
 
 
+def recall_command(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw the order deliveries of a period, repair silver and gold, and list the restated rows."""
+    layers = _layers(spark, args, "bronze", "silver", "gold")
+    _hand_over(recall_orders(*layers, args.since, args.until, _rules(args)), args)
+
+
+def erase_command(spark: SparkSession, args: Arguments) -> object:
+    """Erase the personal data of the accounts that have been inactive since before a date."""
+    layers = _layers(spark, args, "bronze", "silver", "gold")
+    return {"paths_to_expire": erase_inactive_customers(*layers, args.retention_date)}
+
+
 def live_command(spark: SparkSession, args: Arguments) -> object:
-    """Bring a live table up to date with plain bronze tables, once or at an interval."""
+    """Bring a live table up to date with bronze, once or at an interval."""
     bronze, silver, live = _layers(spark, args, "bronze", "silver", "live")
-    records, items = (bronze.table(source.bronze).read_stream for source in (ORDERS, ORDER_ITEMS))
-    job = LIVE_JOBS[args.name](Feeds(records, items, refresh.StoredSilver(silver), _rules(args)), live)
+    jobs: list[StreamJob] = []
+
+    def follow(source: Source) -> DataFrame:
+        jobs.append(relay_once(bronze, source, replace(live, location=f"{live.location}/feeds/{args.name}")))
+        return jobs[-1].output.read_stream()
+
+    feeds = Feeds(partial(follow, ORDERS), partial(follow, ORDER_ITEMS), refresh.StoredSilver(silver), _rules(args))
+    jobs.append(LIVE_JOBS[args.name](feeds, live))
     if args.every:
-        job.run(processingTime=args.every)
+        for job in jobs:
+            job.start(processingTime=args.every)
+        spark.streams.awaitAnyTermination()
     else:
-        job.drain()
-    return {job.output.spec.name: job.output.read().count()}
+        for job in jobs:
+            job.drain()
+    return {jobs[-1].output.spec.name: jobs[-1].output.read().count()}
 
 
 def compact_command(spark: SparkSession, args: Arguments) -> object:
-    """Rewrite the small files of the versioned bronze tables."""
+    """Rewrite the small files of the bronze tables. Plain tables become versioned ones."""
     (bronze,) = _layers(spark, args, "bronze")
-    tables = [bronze.versioned_table(source.bronze) for source in (*SOURCES, ORDER_ITEMS)]
+    tables = [bronze.adopt(source.bronze) for source in (*SOURCES, NUMBERED_ORDER_ITEMS)]
     return {table.spec.name: compact(table, args.target_mb * 2**20) for table in tables if table.exists()}
 
 
@@ -110,7 +136,7 @@ def restore_command(spark: SparkSession, args: Arguments) -> object:
 
 
 def register_command(spark: SparkSession, args: Arguments) -> object:
-    """Register the gold tables and the dashboard views in the catalog."""
+    """Define the gold tables and the dashboard views in the catalog, once for all later refreshes."""
     return register_in_catalog(*_layers(spark, args, "gold"), args.database)
 
 
@@ -141,11 +167,15 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", run_command, "raw", "bronze", "silver", "gold")
     update_all = add("update", update_command, "raw", "bronze", "silver", "gold")
     ingest_all = add("ingest", ingest_command, "raw", "bronze")
-    ingest_new = add("ingest-new", ingest_new_command, "raw", "bronze")
+    add("ingest-new", ingest_new_command, "raw", "bronze")
     silver = add("silver", silver_command, "bronze", "silver")
     gold = add("gold", gold_command, "silver", "gold")
     publish = add("publish", publish_command, "silver", "gold")
     resume = add("resume", resume_command, "bronze", "silver", "gold", "journal")
+    recall = add("recall", recall_command, "bronze", "silver", "gold")
+    erase = add("erase", erase_command, "bronze", "silver", "gold")
+    for command, option in ((recall, "--since"), (recall, "--until"), (erase, "--retention-date")):
+        command.add_argument(option, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     live = add("live", live_command, "bronze", "silver", "live", names=LIVE_JOBS)
     live.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or the like')
     add("compact", compact_command, "bronze").add_argument("--target-mb", type=int, default=128)
@@ -155,13 +185,13 @@ def build_parser() -> argparse.ArgumentParser:
     report = add("report", report_command, "bronze", "silver", names=REPORTS)
     query = add("query", query_command, "data", names=all_queries())
 
-    for command in (report, query):
+    for command in (report, query, recall):
         command.add_argument("--output", metavar="PATH", help="a new folder for the whole result; else show its start")
-    for command in (run, update_all, ingest_all, ingest_new):
-        command.add_argument("--keep-added-columns", action="store_true", help="store undeclared fields as text")
+    for command in (run, update_all):
+        command.add_argument("--database", help="also define permanent dashboard views there, as `register` does")
     for command in (run, ingest_all, silver, gold, resume):
         command.add_argument("--versioned", action="store_true", help="create tables that keep their versions")
-    for command in (run, update_all, silver, gold, publish, resume, live, report):
+    for command in (run, update_all, silver, gold, publish, resume, recall, live, report):
         command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
         command.add_argument("--exclude-status", action="append", default=[], type=str.upper, metavar="STATUS")
         for name, default in _PLAIN_RULES.items():
@@ -188,6 +218,12 @@ def _rules(args: Arguments) -> Rules:
     return Rules(args.as_of, excluded_statuses=tuple(args.exclude_status), **plain)
 
 
+def _registered(report: object, gold: Layer, args: Arguments) -> object:
+    if args.database and not gold.spark.catalog.tableExists(f"{quoted(args.database)}.vw_clv_summary"):
+        register_in_catalog(gold, args.database)
+    return report
+
+
 def _versioned_table(spark: SparkSession, path: str) -> VersionedTable:
     """A table of unknown columns, for commands that only look at its versions."""
     return VersionedTable(spark, path.rstrip("/"), TableSpec(path, {}))

@@ -1,5 +1,6 @@
 """Small-file and folder operations on whichever file system Spark itself is configured for."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,18 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    system, location = hadoop_path(spark, pattern)
-    return len(system.globStatus(location) or ())
+def numbered_files(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the files `1.json`, `2.json` and so on that are in a folder, in ascending order."""
+    system, location = hadoop_path(spark, f"{folder}/*.json")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    # One string instead of a call into the JVM for each file.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(r"/([0-9]+)\.json[,}]", listed)))
+
+
+def literal_path(path: str) -> str:
+    """A path in the form in which Spark's readers do not take any of it for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

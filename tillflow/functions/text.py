@@ -25,3 +25,7 @@ def empty_as_null(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case, in any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)

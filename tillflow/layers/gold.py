@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.money import rounded_ratio
 from tillflow.functions.text import empty_as_null
-from tillflow.layers.silver import SilverTables
+from tillflow.layers.silver import Sales, SilverTables
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import hot_keys, null_safe_join, salted_lookup
 from tillflow.rules import Rules
-from tillflow.schemas import MONTH, ORDER_ITEMS
+from tillflow.schemas import GOLD_TOP_PRODUCTS, MONTH, ORDER_ITEMS
 from tillflow.scratch import materialize
+from tillflow.session import side_by_side
 
 TOP_PRODUCT_PLACES = 50
 
@@ -35,10 +36,15 @@ def enriched_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     """Every order line with its order, customer and product; a side without a match is all null."""
     # Customers are joined to orders rather than to the more numerous lines, and the result is joined
     # last, so that its many columns are never shuffled once per line.
-    buyers = with_customer(orders.select("order_id", *_ORDER_FIELDS), customers, *_CUSTOMER_FIELDS)
+    # The three searches for hot keys each read a single column, and run at the same time.
     catalog = products.select("product_id", *_PRODUCT_FIELDS)
-    goods = salted_lookup(items.select(*ORDER_ITEMS.columns), catalog, "product_id")
-    return salted_lookup(goods, buyers, "order_id", hot=hot_keys(items, "order_id")).select(
+    searches = {
+        "buyers": lambda: with_customer(orders.select("order_id", *_ORDER_FIELDS), customers, *_CUSTOMER_FIELDS),
+        "goods": lambda: salted_lookup(items.select(*ORDER_ITEMS.columns), catalog, "product_id"),
+        "hot_orders": lambda: hot_keys(items, "order_id"),
+    }
+    buyers, goods, hot_orders = side_by_side(items.sparkSession, searches).values()
+    return salted_lookup(goods, buyers, "order_id", hot=hot_orders).select(
         *ORDER_ITEMS.columns, *_ORDER_FIELDS, *_CUSTOMER_FIELDS, *_PRODUCT_FIELDS
     )
 
@@ -49,7 +55,7 @@ def with_customer(orders: DataFrame, customers: DataFrame, *fields: str) -> Data
     return salted_lookup(orders, customers.select("customer_id", *fields), "customer_id", hot=busy_accounts)
 
 
-def counted_lines(silver: SilverTables, rules: Rules) -> DataFrame:
+def counted_lines(silver: Sales | SilverTables, rules: Rules) -> DataFrame:
     """The lines that count towards gold: all but those of orders with an excluded status."""
     if not rules.excluded_statuses:
         return silver.items
@@ -62,13 +68,15 @@ def count_lines(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.count("*").alias("line_count"))
 
 
-def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order_id on a line, with its `line_count` and, if the order is known, its figures."""
-    return as_sold(count_lines(items).join(orders, "order_id", "left"))
+def sold_orders(items: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """One row per counted order_id on a line, with its `line_count` and, if the order is known, its figures."""
+    return as_sold(count_lines(items).join(orders, "order_id", "left"), rules)
 
 
-def as_sold(counted_orders: DataFrame) -> DataFrame:
+def as_sold(counted_orders: DataFrame, rules: Rules) -> DataFrame:
     """Narrow orders that have a `line_count` to what the monthly and lifetime tables are built from."""
+    if rules.excluded_statuses:
+        counted_orders = counted_orders.where(~F.col("status").isin(*rules.excluded_statuses).eqNullSafe(True))
     return counted_orders.selectExpr(
         "customer_id", "order_date", *MONTH, "total_amount", "line_count", "order_id IS NOT NULL AS has_id"
     )
@@ -96,24 +104,26 @@ def top_products(items: DataFrame, products: DataFrame, places: int = TOP_PRODUC
     counted afterwards and for the winners alone.
     """
     units = items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    winners = materialize(best_sellers(units, products, places))
+    order_counts = (
+        null_safe_join(items, winners, ["product_id"], "semi")
+        .groupBy("product_id")
+        .agg(F.count_distinct("order_id").alias("order_count"))
+    )
+    return null_safe_join(winners, order_counts, ["product_id"]).select(*GOLD_TOP_PRODUCTS.columns)
+
+
+def best_sellers(units: DataFrame, products: DataFrame, places: int = TOP_PRODUCT_PLACES) -> DataFrame:
+    """Value and rank a table of `units_sold` per product, whose other columns pass through."""
     valued = units.join(products, "product_id", "left").select(
-        "product_id",
+        *units.columns,
         "product_name",
         # A partition folder cannot tell an empty category from a missing one.
         empty_as_null("category").alias("category"),
         "price_tier",
-        "units_sold",
         F.expr("units_sold * price").alias("product_revenue"),
     )
-    winners = materialize(top_ranked(valued, [], "product_revenue", places, "revenue_rank"))
-    order_counts = (
-        null_safe_join(items, winners, ["product_id"], "semi")
-        .groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
-    return null_safe_join(winners, order_counts, ["product_id"]).select(
-        *valued.columns, "order_count", "revenue_rank", _stamp()
-    )
+    return top_ranked(valued, [], "product_revenue", places, "revenue_rank").select("*", _stamp())
 
 
 def customer_clv(sold: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
@@ -125,6 +135,11 @@ def customer_clv(sold: DataFrame, customers: DataFrame, rules: Rules) -> DataFra
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return with_contact_and_segment(totals, customers, rules)
+
+
+def with_contact_and_segment(totals: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
+    """Complete the lifetime totals of customers to rows of the gold table."""
     return totals.join(customers.select("customer_id", *_CUSTOMER_FIELDS), "customer_id", "left").select(
         "customer_id",
         *_CUSTOMER_FIELDS,

@@ -16,10 +16,10 @@ from tillflow import schemas
 from tillflow.functions.classes import is_high_value, price_tier
 from tillflow.functions.parsing import parse_date, parse_money
 from tillflow.functions.text import normal_code, normal_email, normal_phone
-from tillflow.operators.latest import keep_latest
+from tillflow.operators.latest import keep_latest, latest_with_summary
 from tillflow.operators.periods import state_periods
 from tillflow.rules import Rules
-from tillflow.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, VERSION, Source
+from tillflow.schemas import CUSTOMERS, NUMBERED_ORDER_ITEMS, ORDER_ITEMS, ORDERS, PRODUCTS, VERSION, Source
 
 # The text fields that cleaning turns into typed values, per source.
 PARSERS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
@@ -48,6 +48,13 @@ class SilverTables(Protocol):
     def items(self) -> DataFrame: ...
 
 
+class Sales(NamedTuple):
+    """Some cleaned orders together with all lines that name them."""
+
+    orders: DataFrame
+    items: DataFrame
+
+
 class Cleaning(NamedTuple):
     """A source, the function that cleans it and the table that stores the result."""
 
@@ -95,12 +102,17 @@ def normalise_orders(records: DataFrame, rules: Rules) -> DataFrame:
             "status": normal_code("status"),
             "order_year": F.expr("lpad(year(order_date), 4, '0')"),
             "order_month": F.expr("lpad(month(order_date), 2, '0')"),
-            "days_since_order": F.expr(f"datediff(DATE '{rules.as_of}', order_date)"),
+            "days_since_order": F.expr(days_since_order(rules)),
             "is_high_value": is_high_value(F.col("total_amount"), rules),
         }
     )
 
 
+def days_since_order(rules: Rules) -> str:
+    """SQL for the age of an order."""
+    return f"datediff(DATE '{rules.as_of}', order_date)"
+
+
 def normalise_customers(records: DataFrame, rules: Rules) -> DataFrame:
     """Normalise contact details row by row. Only a missing country is defaulted, not a blank one."""
     return _typed(records, CUSTOMERS).fillna({"country_code": rules.default_country}).withColumns(
@@ -134,15 +146,37 @@ def lines_from_orders(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_ITEMS.columns, F.lit("order").alias("origin"))
 
 
-def bridge_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+def bridge_lines(items: DataFrame, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The order-to-product bridge: all complete delivered lines, and header lines for orders with none.
 
     Lines have no id, so repeated ones are kept. `origin` is 'items' or 'order'.
     """
     complete = is_complete(ORDER_ITEMS)
-    delivered = items.where(complete).select(*ORDER_ITEMS.columns, F.lit("items").alias("origin"))
+    delivered = items.where(complete).select(*ORDER_ITEMS.columns, F.lit("items").alias("origin"), *carried)
     without_lines = orders.join(delivered.select("order_id").distinct(), "order_id", "anti")
-    return delivered.unionByName(lines_from_orders(without_lines).where(complete))
+    return delivered.unionByName(lines_from_orders(without_lines).where(complete), allowMissingColumns=True)
+
+
+def order_lines(records: DataFrame | None, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The silver lines from bronze line `records`, or from the order headers of a shop that delivers none."""
+    if records is None:
+        return lines_from_orders(orders)
+    # Equal lines are separate sales, but one line of one file counts once however often it was loaded.
+    return bridge_lines(records.dropDuplicates(list(VERSION)), orders, carried)
+
+
+def clean_numbered_lines(records: DataFrame) -> DataFrame:
+    """One row per line id, valued at the price paid, with the number of its complete `deliveries`.
+
+    Equal purchases under two ids are two rows, whereas a line that is sent again or corrected is one.
+    """
+    line_id = F.when(F.col("line_id").rlike(r"\A[0-9]{1,18}\z"), F.col("line_id").try_cast("bigint"))
+    complete = records.withColumn("line_id", line_id).where(is_complete(NUMBERED_ORDER_ITEMS)).drop("_corrupt_record")
+    return (
+        latest_with_summary(complete, ["line_id"], VERSION, deliveries=F.count("*"))
+        .withColumn("unit_price", parse_money(F.col("unit_price")))
+        .withColumns({"line_amount": F.expr("quantity * unit_price"), "_silver_timestamp": F.current_timestamp()})
+    )
 
 
 def customer_versions(records: DataFrame, rules: Rules) -> DataFrame:

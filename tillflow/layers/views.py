@@ -15,6 +15,7 @@ FROM (
            lag(total_revenue) OVER (ORDER BY order_year NULLS FIRST, order_month) AS previous
     FROM {{table}}
 )
+ORDER BY order_year NULLS FIRST, order_month
 """
 
 TOP_PRODUCTS = """

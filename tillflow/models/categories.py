@@ -1,14 +1,12 @@
 """Predicting a product's category from its name."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import empty_as_null, words
 from tillflow.operators.skew import salted_lookup
 from tillflow.scratch import materialize
 
-# Every name is given this empty word. Its faint vote for the largest category decides when no other does.
-_ANY_NAME = ""
 # A word is treated as if it had also been seen this often without a category, which mutes rare words.
 _DOUBT = 2
 
@@ -19,13 +17,13 @@ def predict_categories(products: DataFrame) -> DataFrame:
     Every word of a name votes for each category with the squared share of the other labelled products
     with that word that are in it, so telling words outvote common ones. The product's own label is
     taken out of all counts, which makes this exact leave-one-out prediction: a disagreement is
-    evidence of a wrong label.
+    evidence of a wrong label. A name without any vote gets the category of most other products.
     """
     named = materialize(
         products.select(
             "product_id",
             empty_as_null("category").alias("category"),
-            F.array_union(words("product_name"), F.lit([_ANY_NAME])).alias("words"),
+            F.array_distinct(words("product_name")).alias("words"),
         )
     )
     uses = named.select("product_id", "category", F.explode("words").alias("word"))
@@ -37,14 +35,25 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     support = F.expr("in_candidate - int(category <=> candidate)")
     share = support / F.expr(f"in_any - int(category IS NOT NULL) + {_DOUBT}")
-    weight = F.when(F.col("word") == _ANY_NAME, 1e6).otherwise(1e12)
     predictions = (
         salted_lookup(uses, counts, "word", "inner")
         .where(support > 0)
         .groupBy("product_id", "candidate")
         # Whole numbers add up the same in any order, so ties break the same way on every run.
-        .agg(F.sum((share * share * weight).cast("bigint")).alias("votes"))
+        .agg(F.sum((share * share * 1e12).cast("bigint")).alias("votes"))
         .groupBy("product_id")
         .agg(F.expr("min_by(candidate, struct(-votes, candidate)) AS predicted_category"))
     )
-    return named.select("product_id", "category").join(predictions, "product_id", "left")
+    voted = named.select("product_id", "category").join(predictions, "product_id", "left")
+    return voted.withColumn("predicted_category", F.coalesce("predicted_category", _largest_other(named)))
+
+
+def _largest_other(named: DataFrame) -> Column:
+    """The largest category once a product's own label is taken out, which can only be one of the two largest."""
+    sizes = named.dropna(subset="category").groupBy("category").count().orderBy(F.desc("count"), "category").take(2)
+    claims = [
+        F.struct((F.col("category").eqNullSafe(name).cast("int") - count).alias("lack"), F.lit(name).alias("name"))
+        for name, count in sizes
+    ]
+    nothing = F.expr("struct(0 AS lack, string(NULL) AS name)")
+    return F.array_min(F.array(nothing, *claims))["name"]

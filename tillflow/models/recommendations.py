@@ -18,6 +18,7 @@ _RANKS_PER_ROW = 1024
 _COMMON_RANKS = 64
 # Confidences are whole multiples of one over this, so that they add up the same in any order.
 _CERTAIN = 2**24
+_WEAK_RULES = 3
 
 
 def recommend(
@@ -30,19 +31,30 @@ def recommend(
 ) -> DataFrame:
     """For every buyer before `cut`, the best products that they had not bought by then.
 
-    A product's score is its share of all purchases plus the mean confidence with which the customer's
-    own products lead to it. One product leads to another if they share at least `min_baskets` baskets
-    and those make up at least `min_confidence` of all its links. The lists are exact for that score,
-    yet the work grows with the purchases rather than with customers times products.
+    A product's score is its share of the purchases of all that the customer lacks, plus the mean
+    confidence with which their own products lead to it. One product leads to another if they share at
+    least `min_baskets` baskets and those make up at least `min_confidence` of all its links. A product
+    without such a rule leads, more weakly, to the best sellers that its buyers own. The lists are exact
+    for that score, yet the work grows with the purchases rather than with customers times products.
     """
     past_orders = orders.where(F.col("order_date") < cut).select("order_id", "customer_id")
     named_lines = items.select("order_id", "product_id").dropna()
     lines = materialize(salted_lookup(named_lines, past_orders, "order_id", "inner"))
     purchases = materialize(lines.select("customer_id", "product_id").distinct())
-    owned = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     popularity = _popularity(purchases)
+    owned = materialize(
+        salted_lookup(purchases, popularity, "product_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("owned"),
+            F.expr("1 - sum(buyers) / first(purchases) AS lacking"),
+            F.min("rank").alias("rank"),
+        )
+    )
 
-    rules = lookup(_rules(lines, min_baskets, min_confidence), popularity, "product_id")
+    strong = materialize(_rules(lines, min_baskets, min_confidence))
+    weak = _weak_rules(purchases, owned, popularity, strong, min_confidence)
+    rules = lookup(strong.unionByName(weak), popularity, "product_id")
     related = salted_lookup(purchases.withColumnRenamed("product_id", "led_from"), rules, "led_from", "inner")
     # A product that the customer owns is marked by a mention without a share.
     mentions = [
@@ -64,7 +76,7 @@ def recommend(
     best_first = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(candidates, owned, "customer_id")
-        .withColumn("score", F.expr(f"share + confidence / {_CERTAIN} / owned"))
+        .withColumn("score", F.expr(f"share / lacking + confidence / {_CERTAIN} / owned"))
         .select("customer_id", F.row_number().over(best_first).alias("list_position"), "product_id", "score")
         .where(F.col("list_position") <= list_length)
     )
@@ -74,7 +86,8 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's `share` of all purchases and its `rank` by that share, from 0."""
     buyers = purchases.groupBy("product_id").count()
     ranked = running_totals(buyers, [F.desc("count"), "product_id"], products=F.lit(1), buyers=F.col("count"))
-    return materialize(ranked.selectExpr("product_id", "products_before AS rank", "count / buyers_total AS share"))
+    counts = ["count AS buyers", "buyers_total AS purchases", "count / buyers_total AS share"]
+    return materialize(ranked.selectExpr("product_id", "products_before AS rank", *counts))
 
 
 def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
@@ -92,6 +105,23 @@ def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFra
     )
 
 
+def _weak_rules(
+    purchases: DataFrame, owned: DataFrame, popularity: DataFrame, strong: DataFrame, max_confidence: float
+) -> DataFrame:
+    """For products without a rule: each buyer votes for the best seller that they own, and the top few count."""
+    unruled = lookup(purchases.toDF("customer_id", "led_from"), strong.select("led_from"), "led_from", "anti")
+    votes = salted_lookup(unruled, owned, "customer_id").groupBy("led_from", "rank").count()
+    confidence = f"{max_confidence * _CERTAIN}D * count / (count + 10)"
+    most_voted = Window.partitionBy("led_from").orderBy(F.desc("count"), "rank")
+    return (
+        lookup(votes, popularity, "rank")
+        .where("led_from <> product_id")
+        .withColumn("place", F.row_number().over(most_voted))
+        .where(F.col("place") <= _WEAK_RULES)
+        .selectExpr("led_from", "product_id", f"floor({confidence}) AS confidence")
+    )
+
+
 def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) -> DataFrame:
     """For each customer, enough best sellers to fill a list even if they own all the others among them.
 

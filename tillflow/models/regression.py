@@ -9,32 +9,32 @@ from pyspark.sql import functions as F
 
 from tillflow.scratch import materialize
 
-_MIN_ROWS_PER_FEATURE = 10
 _MAX_LOG = 30.0
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column, prior: float = 0.5) -> Column:
     """Logistic regression: an expression for the probability of the boolean `outcome`."""
-    return _fit(training, features, outcome, "binomial")
+    return _fit(training, features, outcome, "binomial", prior)
 
 
-def fit_count(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_count(training: DataFrame, features: Sequence[Column], outcome: Column, prior: float = 1.0) -> Column:
     """Poisson regression: an expression for the expected value of the non-negative `outcome`."""
-    return _fit(training, features, outcome, "poisson")
+    return _fit(training, features, outcome, "poisson", prior)
 
 
-def _fit(training: DataFrame, features: Sequence[Column], outcome: Column, family: str) -> Column:
+def _fit(training: DataFrame, features: Sequence[Column], outcome: Column, family: str, prior: float) -> Column:
     """Reweighted least squares needs a handful of passes over the data, where gradient descent needs dozens.
 
-    With too few rows or a constant outcome there is nothing to fit, and the mean outcome is predicted.
+    The same model is fitted to any number of rows; the fewer they are, the more the penalty weighs. If the
+    outcome never varies, no feature can explain it, and its mean with one row of the `prior` is predicted.
     """
     as_doubles = training.select(F.array(*features).cast("array<double>"), outcome.cast("double"))
     examples = materialize(as_doubles.toDF("features", "label"))
     rows, mean, spread = examples.selectExpr("count(*)", "avg(label)", "max(label) - min(label)").first()
-    if rows < _MIN_ROWS_PER_FEATURE * len(features) or spread == 0:
-        return F.lit(mean or 0.0)
+    if not spread:
+        return F.lit((rows * (mean or 0.0) + prior) / (rows + 1))
 
-    model = GeneralizedLinearRegression(family=family, regParam=1e-3, maxIter=15, tol=1e-3).fit(
+    model = GeneralizedLinearRegression(family=family, regParam=1e-3 + 0.2 / rows, maxIter=15, tol=1e-3).fit(
         examples.withColumn("features", array_to_vector("features"))
     )
     # The last digits depend on the order in which tasks finish; without them scores are repeatable.

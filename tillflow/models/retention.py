@@ -1,7 +1,8 @@
 """What each customer will do next: stay away, or spend how much.
 
 Both models are trained one horizon earlier. They see the customers as they were then, learn from what
-those did up to the cut, and are then applied to the customers as they are at the cut.
+those did up to the cut, and are then applied to the customers as they are at the cut. A shop too
+young for that is trained on a shorter horizon, and the prediction is extended at a steady rate.
 """
 
 from datetime import date, timedelta
@@ -21,9 +22,9 @@ _PRIOR_ORDERS = 3
 
 def churn_scores(orders: DataFrame, cut: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per customer known before `cut`, the probability of no order in the horizon, and what happened."""
-    earlier, current = _snapshots(orders, cut, horizon_days)
+    earlier, current, stretch = _snapshots(orders, cut, horizon_days)
     churned = F.col("next_orders") == 0
-    probability = fit_probability(earlier, _features(), churned)
+    probability = fit_probability(earlier, _features(), churned, prior=0.5 ** (1 / stretch)) ** stretch
     return current.select(
         "customer_id", "past_orders", churned.alias("churned"), probability.alias("churn_probability")
     )
@@ -35,8 +36,8 @@ def spend_forecast(orders: DataFrame, cut: date, horizon_days: int = HORIZON_DAY
     Spend is expected orders times expected order value. Counts are far less noisy than amounts, of
     which a single mistyped one could otherwise dominate the fit.
     """
-    earlier, current = _snapshots(orders, cut, horizon_days)
-    expected_orders = fit_count(earlier, _features(), F.col("next_orders"))
+    earlier, current, stretch = _snapshots(orders, cut, horizon_days)
+    expected_orders = fit_count(earlier, _features(), F.col("next_orders") * stretch)
     shop_mean = current.selectExpr("double(sum(past_value)) / sum(past_orders)").scalar()
     order_value = (F.col("past_value") + _PRIOR_ORDERS * shop_mean) / (F.col("past_orders") + _PRIOR_ORDERS)
     return current.select(
@@ -47,18 +48,25 @@ def spend_forecast(orders: DataFrame, cut: date, horizon_days: int = HORIZON_DAY
     )
 
 
-def _snapshots(orders: DataFrame, cut: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
-    """Every customer's past and next horizon, seen from one horizon before `cut` and from `cut`."""
-    viewpoints = [cut - timedelta(days=horizon_days), cut]
-    ahead = f"age BETWEEN {1 - horizon_days} AND 0"
+def _snapshots(orders: DataFrame, cut: date, horizon_days: int) -> tuple[DataFrame, DataFrame, float]:
+    """Every customer's past and future, seen from before `cut` and from `cut`, and the ratio of those futures.
+
+    The earlier viewpoint lies one horizon back, but always after half of the orders and half of the
+    history, which a few stray old dates do not lengthen.
+    """
+    usable = materialize(dated(priced(orders)).select("customer_id", "order_date", "total_amount"))
+    ages = usable.select(F.datediff(F.lit(cut), "order_date").alias("age")).where("age > 0")
+    median_age, history_days = ages.select(F.percentile("age", [0.5, 0.99])).first()[0] or (0, 0)
+    training_days = max(int(min(horizon_days, median_age - 1, history_days / 2)), 1)
+    viewpoints = [cut - timedelta(days=training_days), cut]
+    ahead = f"age BETWEEN 1 - if(viewpoint = DATE '{cut}', {horizon_days:d}, {training_days}) AND 0"
     snapshots = materialize(
-        dated(priced(orders))
-        .withColumn("viewpoint", F.explode(F.lit(viewpoints)))
+        usable.withColumn("viewpoint", F.explode(F.lit(viewpoints)))
         .withColumn("age", F.datediff("viewpoint", "order_date"))
         .groupBy("customer_id", "viewpoint")
         .agg(
             F.expr("count_if(age > 0) AS past_orders"),
-            F.expr(f"count_if(age BETWEEN 1 AND {horizon_days:d}) AS recent_orders"),
+            F.expr(f"count_if(age BETWEEN 1 AND {training_days}) AS recent_orders"),
             F.expr("sum(total_amount) FILTER (WHERE age > 0) AS past_value"),
             F.expr("min(age) FILTER (WHERE age > 0) AS recency_days"),
             F.expr("max(age) AS tenure_days"),
@@ -66,12 +74,13 @@ def _snapshots(orders: DataFrame, cut: date, horizon_days: int) -> tuple[DataFra
             F.expr(f"sum(if({ahead}, total_amount, 0)) AS next_value"),
         )
         .where("past_orders > 0")
+        .withColumn("order_rate", F.expr(f"past_orders * {training_days} / greatest(tenure_days, {training_days})"))
     )
     earlier, current = (snapshots.where(F.col("viewpoint") == day) for day in viewpoints)
-    return earlier, current
+    return earlier, current, horizon_days / training_days
 
 
 def _features() -> list[Column]:
     """Rates rather than totals, which for a steady customer would outgrow all that training has seen."""
-    order_rate = F.expr(f"ln(past_orders * {HORIZON_DAYS} / (tenure_days + {HORIZON_DAYS}))")
-    return [order_rate, log_size("recent_orders"), log_size("recency_days"), F.expr("recency_days / tenure_days")]
+    idle_share = F.expr("recency_days / tenure_days")
+    return [F.log("order_rate"), log_size("recent_orders"), log_size("recency_days"), idle_share]

@@ -15,3 +15,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def labelled_union(label: str, parts: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """All rows of all parts, with a first column `label` that says which part each came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def signed_union(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of two states with a `sign` of -1 and 1, so that sums of signed amounts are their difference."""
+    return labelled_union("sign", {-1: before, 1: after})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.session import session_settings, side_by_side
-from tillflow.sources.versioned import Draft, Partition, VersionedTable, partition_of
+from tillflow.sources.versioned import ADOPTED, Draft, Partition, VersionedTable, partition_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -38,6 +38,7 @@ def folder_sizes(table: VersionedTable, version: int | None = None) -> DataFrame
         table.folder_paths(table.version(version).folders), "binaryFile", recursiveFileLookup=True
     )
     folder = F.array_join(F.slice(F.split("path", "/"), -len(partition_by) - 2, len(partition_by) + 1), "/")
+    folder = F.when(folder.startswith("_write="), folder).otherwise(ADOPTED)
     return listing.groupBy(folder.alias("folder")).agg(F.count("*").alias("files"), F.sum("length").alias("size"))
 
 

@@ -1,44 +1,77 @@
-"""Bringing gold up to date from a new delivery, without rereading earlier ones.
+"""Bringing gold up to date from what has changed, without rereading earlier deliveries.
 
-Monthly revenue and lifetime value are both aggregates of one order ledger: a row per order_id with
-the order's latest version and the number of lines seen so far, whichever of the two arrived first.
-A delivery is merged into the ledger, and what it changed there names the months and customers to
-recompute.
+Three ledgers lie beside the gold tables. The order ledger has a row per order_id with the order's
+latest version and its number of lines, whichever arrived first. What changes there names the months
+to recompute, and is posted as a difference to the ledger of each customer's days. The product ledger
+likewise takes the difference in each product's lines.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.layers.gold import as_sold, count_lines, customer_clv, monthly_revenue
-from tillflow.layers.silver import SilverTables
+from tillflow.functions.money import MONEY_TOTAL, rounded_ratio
+from tillflow.layers import gold as gold_rows
+from tillflow.layers.silver import Sales, SilverTables
 from tillflow.operators.latest import latest_with_summary
+from tillflow.operators.pruning import KeySet
 from tillflow.operators.skew import null_safe_join
-from tillflow.operators.unions import union_all
+from tillflow.operators.unions import signed_union, union_all
 from tillflow.plans.merge import Merged, merge_into, upsert_latest
 from tillflow.rules import Rules
 from tillflow.schemas import (
     GOLD_CUSTOMER_CLV,
     GOLD_MONTHLY_REVENUE,
+    GOLD_TOP_PRODUCTS,
     MONTH,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
     VERSION,
     TableSpec,
+    ddl,
 )
 from tillflow.scratch import materialize
 from tillflow.session import side_by_side
 from tillflow.sources.layer import Layer
+from tillflow.sources.versioned import VersionedTable
+
+TableOpener = Callable[[TableSpec], VersionedTable]
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "status", *MONTH, *VERSION)
+_DAY_TOTALS = {"revenue": MONEY_TOTAL, "priced_lines": "bigint", "identified_lines": "bigint", "lines": "bigint"}
+_PRODUCT_TOTALS = dict.fromkeys(("units_sold", "quantified_lines", "order_count", "lines"), "bigint")
 
 ORDER_LEDGER = TableSpec(
     "order_ledger",
     {**{name: SILVER_ORDERS.columns[name] for name in _ORDER_COLUMNS}, "line_count": "bigint"},
     key=("order_id",),
     partition_by=MONTH,
-)
+).for_merges()
+# The busiest account has no more days than the calendar, and a withdrawn first or last order needs no search.
+CUSTOMER_LEDGER = TableSpec(
+    "customer_ledger",
+    {"customer_id": "string", "days": f"array<struct<order_date date, {ddl(_DAY_TOTALS)}>>"},
+    key=("customer_id",),
+).for_merges()
+PRODUCT_LEDGER = TableSpec("product_ledger", {"product_id": "string", **_PRODUCT_TOTALS}, ("product_id",)).for_merges()
+
+_LIFETIME_VALUES = GOLD_CUSTOMER_CLV.for_merges()
+_LEDGERS = (ORDER_LEDGER, CUSTOMER_LEDGER, PRODUCT_LEDGER)
+MAINTAINED_TABLES = (*_LEDGERS, GOLD_MONTHLY_REVENUE, GOLD_TOP_PRODUCTS, _LIFETIME_VALUES)
+
+
+@dataclass(frozen=True)
+class SilverChanges:
+    """The touched orders with all their lines `before` and `after`, and the current customers and products."""
+
+    before: Sales
+    after: Sales
+    changed_customers: DataFrame
+    customers: DataFrame
+    products: DataFrame
 
 
 def apply_delivery(
@@ -48,55 +81,131 @@ def apply_delivery(
     rules: Rules,
     tables: Collection[TableSpec] = (GOLD_MONTHLY_REVENUE, GOLD_CUSTOMER_CLV),
 ) -> None:
-    """Update `tables` with a cleaned delivery; the first one creates them and the ledger beside them.
+    """Update `tables` with a cleaned delivery; the first one creates them and their ledgers.
 
     Lines add up, so each delivery needs its own, increasing `batch` number. The last delivery can then
     be applied again after a failure. A table must be among `tables` for every delivery or for none.
     """
-    merges = {"orders": lambda: _post_to_ledger(gold, delivery, batch)}
+
+    def combine(entries: DataFrame) -> DataFrame:
+        return latest_with_summary(entries, ["order_id"], VERSION, line_count=F.sum("line_count"))
+
+    table_of, contacts = gold.versioned_table, gold.versioned_table(SILVER_CUSTOMERS.for_merges())
+    merges = {"orders": lambda: merge_into(table_of(ORDER_LEDGER), _entries(delivery), batch, combine=combine)}
     if GOLD_CUSTOMER_CLV in tables:
-        merges["customers"] = lambda: upsert_latest(gold.versioned_table(SILVER_CUSTOMERS), delivery.customers, batch)
+        merges["customers"] = lambda: upsert_latest(contacts, delivery.customers, batch)
     merged = side_by_side(gold.spark, merges)
 
     if GOLD_MONTHLY_REVENUE in tables:
-        _update_monthly_revenue(gold, merged["orders"], batch, rules)
+        _update_monthly_revenue(table_of, merged["orders"], rules, batch)
     if GOLD_CUSTOMER_CLV in tables:
-        _update_customer_clv(gold, merged["orders"], merged["customers"], batch, rules)
+        _update_customer_clv(table_of, merged["orders"], merged["customers"].after, contacts.read(), rules, batch)
 
 
-def _post_to_ledger(gold: Layer, delivery: SilverTables, batch: int) -> Merged:
-    def combine(entries: DataFrame) -> DataFrame:
-        return latest_with_summary(entries, ["order_id"], VERSION, line_count=F.sum("line_count"))
+def apply_changes(table_of: TableOpener, changes: SilverChanges, rules: Rules) -> None:
+    """Update all `MAINTAINED_TABLES`, which must be in the state from which the changes start."""
+    current = _entries(changes.after)
+    vanished = null_safe_join(changes.before.orders.select("order_id"), current, ["order_id"], "anti")
+    entries = current.unionByName(vanished, allowMissingColumns=True)
+    orders = merge_into(table_of(ORDER_LEDGER), entries, delete_where="line_count IS NULL")
+    updates = {
+        "months": partial(_update_monthly_revenue, table_of, orders, rules),
+        "customers": partial(
+            _update_customer_clv, table_of, orders, changes.changed_customers, changes.customers, rules
+        ),
+        "products": partial(_update_top_products, table_of, changes, rules),
+    }
+    side_by_side(entries.sparkSession, updates)
 
-    delivered = delivery.orders.select(*_ORDER_COLUMNS).join(count_lines(delivery.items), "order_id", "full")
-    return merge_into(gold.versioned_table(ORDER_LEDGER), delivered.fillna({"line_count": 0}), batch, combine=combine)
+
+def _entries(sales: Sales | SilverTables) -> DataFrame:
+    counted = sales.orders.select(*_ORDER_COLUMNS).join(gold_rows.count_lines(sales.items), "order_id", "full")
+    return counted.fillna({"line_count": 0})
 
 
 def _sold(entries: DataFrame, rules: Rules) -> DataFrame:
-    """The ledger rows that count towards gold."""
-    excluded = F.col("status").isin(list(rules.excluded_statuses))
-    return as_sold(entries.where("line_count > 0").where(~excluded.eqNullSafe(True)))
+    return gold_rows.as_sold(entries.where("line_count > 0"), rules)
 
 
-def _update_monthly_revenue(gold: Layer, orders: Merged, batch: int, rules: Rules) -> None:
+def _update_monthly_revenue(table_of: TableOpener, orders: Merged, rules: Rules, batch: int | None = None) -> None:
     """Recompute the months that orders entered, left or changed in; a month left empty disappears."""
-    sold = _sold(gold.versioned_table(ORDER_LEDGER).read(partitions=orders.partitions), rules)
-    gold.versioned_table(GOLD_MONTHLY_REVENUE).replace_partitions(monthly_revenue(sold), orders.partitions, batch)
-
+    sold = _sold(table_of(ORDER_LEDGER).read(partitions=orders.partitions), rules)
+    table_of(GOLD_MONTHLY_REVENUE).replace_partitions(gold_rows.monthly_revenue(sold), orders.partitions, batch)
 
-def _update_customer_clv(gold: Layer, orders: Merged, customers: Merged, batch: int, rules: Rules) -> None:
-    """Recompute the customers who gained or lost an order or a line, or whose own record changed.
 
-    A customer left without lines is deleted.
-    """
-    clv = gold.versioned_table(GOLD_CUSTOMER_CLV)
-    sold, contacts = _sold(gold.read(ORDER_LEDGER), rules), gold.read(SILVER_CUSTOMERS)
+def _update_customer_clv(
+    table_of: TableOpener,
+    orders: Merged,
+    changed: DataFrame,
+    contacts: DataFrame,
+    rules: Rules,
+    batch: int | None = None,
+) -> None:
+    """Restate the customers whose sales or whose own record changed. One left without lines is deleted."""
+    ledger, clv = table_of(CUSTOMER_LEDGER), table_of(_LIFETIME_VALUES)
+    differences = signed_union(_sold(orders.before, rules), _sold(orders.after, rules)).selectExpr(
+        "customer_id",
+        "order_date",
+        "sign * line_count * zeroifnull(total_amount) AS revenue",
+        "sign * nvl2(total_amount, line_count, 0) AS priced_lines",
+        "sign * if(has_id, line_count, 0) AS identified_lines",
+        "sign * line_count AS lines",
+    )
+    posted = merge_into(ledger, _as_days(differences), batch, combine=lambda rows: _as_days(_days_in(rows)))
     if not clv.exists():
-        clv.overwrite(customer_clv(sold, contacts, rules), batch)
+        clv.overwrite(_lifetime_values(ledger.read(), contacts, rules), batch)
         return
 
-    mentioned = union_all(rows.select("customer_id") for rows in (orders.before, orders.after, customers.after))
+    mentioned = union_all(rows.select("customer_id") for rows in (posted.before, posted.after, changed))
     affected = materialize(mentioned.distinct())
-    sold, contacts = (null_safe_join(rows, affected, ["customer_id"], "semi") for rows in (sold, contacts))
-    updates = null_safe_join(affected, customer_clv(sold, contacts, rules), ["customer_id"], "left")
+    values = _lifetime_values(*map(KeySet(affected).rows_in, (ledger.read(), contacts)), rules)
+    updates = null_safe_join(affected, values, ["customer_id"], "left")
     merge_into(clv, updates, batch, delete_where="clv_segment IS NULL")
+
+
+def _as_days(amounts: DataFrame) -> DataFrame:
+    """Rows of the customer ledger. Days on which everything cancels out, as a change of status does, are left out."""
+    days = _net(amounts, ["customer_id", "order_date"], _DAY_TOTALS)
+    as_array = F.collect_list(F.struct("order_date", *_DAY_TOTALS)).cast(CUSTOMER_LEDGER.columns["days"])
+    return days.groupBy("customer_id").agg(as_array.alias("days"))
+
+
+def _days_in(ledger: DataFrame) -> DataFrame:
+    return ledger.select("customer_id", F.inline("days"))
+
+
+def _lifetime_values(ledger: DataFrame, contacts: DataFrame, rules: Rules) -> DataFrame:
+    totals = (
+        _days_in(ledger)
+        .groupBy("customer_id")
+        .agg(
+            F.expr("if(sum(priced_lines) > 0, sum(revenue), NULL) AS lifetime_value"),
+            F.sum("identified_lines").alias("total_orders"),
+            rounded_ratio("sum(revenue)", "sum(priced_lines)").alias("avg_order_value"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+    return gold_rows.with_contact_and_segment(totals, contacts, rules)
+
+
+def _update_top_products(table_of: TableOpener, changes: SilverChanges, rules: Rules) -> None:
+    """A new price can lift any product, so the ranking reads the catalog, but none of the earlier lines."""
+
+    def totals(sales: Sales) -> DataFrame:
+        by_product = gold_rows.counted_lines(sales, rules).groupBy("product_id")
+        amounts = (F.zeroifnull(F.sum("quantity")), F.count("quantity"), F.count_distinct("order_id"), F.count("*"))
+        return by_product.agg(*amounts).toDF(*PRODUCT_LEDGER.columns)
+
+    ledger, add_up = table_of(PRODUCT_LEDGER), partial(_net, keys=["product_id"], amounts=_PRODUCT_TOTALS)
+    signed = signed_union(totals(changes.before), totals(changes.after))
+    differences = signed.withColumns({name: F.expr(f"sign * {name}") for name in _PRODUCT_TOTALS})
+    merge_into(ledger, add_up(differences), combine=add_up)
+    sold = ledger.read().withColumn("units_sold", F.expr("if(quantified_lines > 0, units_sold, NULL)"))
+    ranked = gold_rows.best_sellers(sold.drop("quantified_lines", "lines"), changes.products)
+    table_of(GOLD_TOP_PRODUCTS).overwrite(ranked)
+
+
+def _net(rows: DataFrame, keys: list[str], amounts: Collection[str]) -> DataFrame:
+    sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sums.where(" OR ".join(f"{name} <> 0" for name in amounts))

@@ -1,20 +1,26 @@
 """Inserting, updating and deleting rows of a stored table by its key.
 
+A merge costs what its batch costs if the table is laid out `for_merges`: only the files whose key
+ranges meet the batch are read, and only those that hold a changed row are rewritten.
+
 Repeating a numbered `batch` writes nothing but reports the same result, so that a job which failed
 after its merge can still finish its later steps.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.latest import keep_latest
+from tillflow.operators.pruning import KeySet
 from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import VERSION, TableSpec, ddl
 from tillflow.scratch import Materializer, materialize
-from tillflow.sources.versioned import Partition, VersionedTable, partition_of
+from tillflow.sources.table import with_data_file
+from tillflow.sources.versioned import Partition, VersionedTable
 
 # Reduces the stored rows and the updates, stacked, to one row per key.
 Combiner = Callable[[DataFrame], DataFrame]
@@ -22,11 +28,16 @@ Combiner = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: the rows of the updated keys before and after, and the partitions it rewrote."""
+    """What a merge did: the rows of the updated keys before and after."""
 
+    table: VersionedTable
     before: DataFrame
     after: DataFrame
-    partitions: set[Partition]
+
+    @cached_property
+    def partitions(self) -> set[Partition]:
+        """The partitions that rows left, entered or changed in."""
+        return self.table.partitions_in(self.before.unionByName(self.after, allowMissingColumns=True))
 
 
 def merge_into(
@@ -38,11 +49,10 @@ def merge_into(
     delete_where: str = "false",
     keep: Materializer = materialize,
 ) -> Merged:
-    """Merge `updates`, one row per key, rewriting only the partitions that hold or receive their keys.
+    """Replace the stored rows of the keys of `updates`, which may move them to other partitions.
 
-    An update replaces the stored row unless `combine` says otherwise, and may move it to the update's
-    partition. Keys whose new row meets `delete_where` are deleted. Of the other partitions only the key
-    columns are read, and not even those when the partition is part of the key.
+    The updates take their place unless `combine` says otherwise. New rows that meet `delete_where` are
+    left out, which deletes their keys.
     """
     spec, survives = table.spec, f"({delete_where}) IS NOT TRUE"
     base = table.version_before(batch)
@@ -50,50 +60,48 @@ def merge_into(
         return _first_load(table, updates.where(survives).select(*spec.columns), batch)
 
     updates = keep(updates)
-    updated_keys = updates.select(*spec.key)
-    placed = updates.select(*spec.partition_by)
-    if not set(spec.partition_by) <= set(spec.key):
-        holders = null_safe_join(table.read(version=base), updated_keys, spec.key, "semi")
-        placed = placed.unionByName(holders.select(*spec.partition_by))
-    partitions = table.partitions_in(placed)
-
-    stored = table.read(version=base, partitions=partitions, added_columns=True)
-    before = null_safe_join(stored.select(*spec.columns), updated_keys, spec.key, "semi")
-    after = (combine(before.unionByName(updates)) if combine else updates).where(survives).select(*spec.columns)
-    bystanders = null_safe_join(stored, updated_keys, spec.key, "anti")
-    table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
-    return Merged(before, after, partitions)
+    keys = updates.select(*spec.key)
+    located = keep(KeySet(keys).rows_in(_located(table, base)))
+    before = located.drop("data_file")
+    after = (keep(combine(before.unionByName(updates))) if combine else updates).where(survives)
+    after = after.select(*spec.columns, *(name for name in table.version(base).added_columns if name in after.columns))
+    _rewrite(table, base, located, keys, after, batch)
+    return Merged(table, before, after)
 
 
 def upsert_latest(table: VersionedTable, cleaned: DataFrame, batch: int | None = None) -> Merged:
     """Merge a cleaned delivery into a silver table; a stored row only gives way to a later version.
 
     Deliveries may therefore be merged in any order and any number of times. Rows that lose are dropped
-    before any partition is rewritten, so a repeated delivery costs one look at the stored keys.
+    before any file is rewritten, so a repeated delivery costs one lookup of its keys.
     """
     base = table.version_before(batch)
     if base == 0:
         return _first_load(table, cleaned, batch)
 
-    key, partition_by = list(table.spec.key), table.spec.partition_by
+    key = list(table.spec.key)
     delivered = materialize(cleaned)
-    rivals = table.read(version=base).join(delivered, key, "semi").select(*key, *VERSION, *partition_by)
+    rivals = KeySet(delivered.select(*key)).rows_in(_located(table, base))
     winners = materialize(_later_than(rivals, delivered, key))
-    vacated = winners.where("_replaced IS NOT NULL").select(*(f"_replaced.{name}" for name in partition_by))
-    partitions = table.partitions_in(winners.select(*partition_by).union(vacated))
+    beaten, after = winners.where("_replaced IS NOT NULL").select(*key, "_replaced.*"), winners.drop("_replaced")
+    _rewrite(table, base, beaten, beaten.select(*key), after, batch)
+    return Merged(table, beaten.drop("data_file"), after)
 
-    stored = table.read(version=base, partitions=partitions, added_columns=True)
-    after = winners.drop("_replaced")
-    bystanders = stored.join(after, key, "anti")
-    table.replace_partitions(bystanders.unionByName(after, allowMissingColumns=True), partitions, batch)
-    return Merged(stored.join(after, key, "semi"), after, partitions)
+
+def delete_rows(table: VersionedTable, condition: Column) -> None:
+    """Delete the rows that meet `condition`, rewriting only what holds any."""
+    base = table.latest_version()
+    if folders := table.folders_holding(_located(table, base).where(condition), base):
+        stored = table.read_contents(replace(table.version(base), folders=folders), added_columns=True)
+        table.replace_folders(stored.where(~condition.eqNullSafe(True)), folders)
 
 
 def change_log_of(spec: TableSpec, name: str, *tracked: str) -> TableSpec:
     """The table in which `log_changes` follows the `tracked` columns of the silver table `spec`."""
     state = {column: spec.columns[column] for column in (*VERSION, *tracked)}
     key = {column: spec.columns[column] for column in spec.key}
-    return TableSpec(name, {**key, **state, "_replaced": f"struct<{ddl(state)}>"}, key=(*key, *VERSION))
+    columns = {**key, **state, "_replaced": f"struct<{ddl(state)}>"}
+    return TableSpec(name, columns, key=(*key, *VERSION), cluster_by=spec.key[:1])
 
 
 def log_changes(log: VersionedTable, cleaned: DataFrame, batch: int, keep: Materializer = materialize) -> DataFrame:
@@ -105,13 +113,34 @@ def log_changes(log: VersionedTable, cleaned: DataFrame, batch: int, keep: Mater
     key = [column for column in log.spec.key if column not in VERSION]
     delivered = cleaned.select(*(column for column in log.spec.columns if column != "_replaced"))
     base = log.version_before(batch)
+    rivals = log.read(version=base).drop("_replaced")
     if base > 0:
         delivered = keep(delivered)
-    rivals = keep_latest(log.read(version=base).drop("_replaced").join(delivered, key, "semi"), key, VERSION)
+        rivals = keep(latest_logged(rivals, delivered.select(*key)))
     log.append(_later_than(rivals, delivered, key), batch)
     return log.written_since(base, until=base + 1)
 
 
+def latest_logged(logged: DataFrame, keys: DataFrame) -> DataFrame:
+    """The latest of the `logged` versions of some stored keys."""
+    return keep_latest(KeySet(keys).rows_in(logged), keys.columns, VERSION)
+
+
+def _located(table: VersionedTable, version: int) -> DataFrame:
+    rows = table.read(version=version)
+    return with_data_file(rows) if table.version(version).folders else rows.withColumn("data_file", F.lit(""))
+
+
+def _rewrite(
+    table: VersionedTable, base: int, located: DataFrame, keys: DataFrame, after: DataFrame, batch: int | None
+) -> None:
+    """Write the files of the `located` rows again, with `after` in place of the rows that have `keys`."""
+    folders = table.folders_holding(located, base)
+    stored = table.read_contents(replace(table.version(base), folders=folders), added_columns=True)
+    bystanders = null_safe_join(stored, keys, keys.columns, "anti")
+    table.replace_folders(bystanders.unionByName(after, allowMissingColumns=True), folders, batch)
+
+
 def _later_than(rivals: DataFrame, delivered: DataFrame, key: list[str]) -> DataFrame:
     """The delivered rows without a rival of an equal or later version, with the beaten one in `_replaced`."""
 
@@ -126,5 +155,4 @@ def _later_than(rivals: DataFrame, delivered: DataFrame, key: list[str]) -> Data
 def _first_load(table: VersionedTable, rows: DataFrame, batch: int | None) -> Merged:
     """The first batch is often a backfill and the largest of all; it has nothing to be compared with."""
     table.overwrite(rows, batch)
-    partitions = {partition_of(folder) for folder in table.version(1).folders}
-    return Merged(table.read(version=0), table.read(version=1), partitions)
+    return Merged(table, table.read(version=0), table.read(version=1))

@@ -11,6 +11,7 @@ from tillflow.layers.silver import SilverTables
 from tillflow.plans.refresh import Rebuild, gold_rebuilds
 from tillflow.quality.audit import audit_gold
 from tillflow.rules import Rules
+from tillflow.scratch import materialize
 from tillflow.session import side_by_side
 from tillflow.sources.layer import Layer
 from tillflow.sources.versioned import Draft
@@ -19,6 +20,10 @@ from tillflow.sources.versioned import Draft
 class AuditFailed(Exception):
     """The new gold tables disagree with silver, so the old ones remain published."""
 
+    def __init__(self, message: str, audit: DataFrame):
+        super().__init__(message)
+        self.audit = audit
+
 
 @dataclass(frozen=True)
 class Pending:
@@ -28,6 +33,14 @@ class Pending:
     row_counts: dict[str, int]
 
 
+@dataclass(frozen=True)
+class Published:
+    """A release that has happened: its row counts by table name, and the audit that it passed."""
+
+    row_counts: dict[str, int]
+    audit: DataFrame
+
+
 @contextmanager
 def release(rebuilds: Sequence[Rebuild]) -> Iterator[Pending]:
     """Rebuild versioned tables aside, let the caller inspect them, then switch readers over.
@@ -60,11 +73,17 @@ def versioned_gold_rebuilds(silver: SilverTables, gold: Layer, rules: Rules) ->
     ]
 
 
-def publish_gold(silver: SilverTables, gold: Layer, rules: Rules) -> dict[str, int]:
-    """Release new gold tables if they pass the audit against silver, and return their row counts."""
+def publish_gold(silver: SilverTables, gold: Layer, rules: Rules) -> Published:
+    """Release new gold tables if they pass the audit against silver."""
     with release(versioned_gold_rebuilds(silver, gold, rules)) as pending:
-        failures = audit_gold(pending.rows, silver, rules).where("NOT passed").collect()
-        if failures:
-            message = "{table_name} {figure}: expected {expected}, found {found}"
-            raise AuditFailed("; ".join(message.format(**failure.asDict()) for failure in failures))
-    return pending.row_counts
+        audit = require_passed(audit_gold(pending.rows, silver, rules))
+    return Published(pending.row_counts, audit)
+
+
+def require_passed(audit: DataFrame) -> DataFrame:
+    """The gate before every release: carry out an audit, and raise `AuditFailed` unless all of it passes."""
+    audit = materialize(audit)
+    if failures := audit.where("NOT passed").collect():
+        message = "{table_name} {figure}: expected {expected}, found {found}"
+        raise AuditFailed("; ".join(message.format(**failure.asDict()) for failure in failures), audit)
+    return audit

@@ -15,6 +15,7 @@ from tillflow.rules import Rules
 from tillflow.schemas import SOURCES, Source
 from tillflow.scratch import materialize
 from tillflow.session import once, side_by_side
+from tillflow.sources.added_fields import with_own_columns
 from tillflow.sources.layer import Layer, TableReader
 from tillflow.sources.table import Table
 
@@ -60,28 +61,22 @@ class StoredSilver:
 def silver_rebuilds(
     bronze: TableReader, silver: Layer, rules: Rules, sources: Sequence[Source] = SOURCES
 ) -> list[Rebuild]:
-    """How to rebuild silver orders, customers and products, with any columns that bronze has gained."""
+    """How to rebuild silver orders, customers and products, with columns for the fields that files have added."""
 
-    def cleaned(source: Source, clean: Callable[[DataFrame, Rules], DataFrame]) -> DataFrame:
-        return clean(bronze.read(source.bronze, added_columns=True), rules)
+    def cleaned(cleaning: silver_rows.Cleaning) -> DataFrame:
+        return cleaning.clean(with_own_columns(bronze.read(cleaning.source.bronze), cleaning.spec), rules)
 
-    return [
-        Rebuild(silver.table(spec), partial(cleaned, source, clean))
-        for source, clean, spec in silver_rows.CLEANING
-        if source in sources
-    ]
+    chosen = (cleaning for cleaning in silver_rows.CLEANING if cleaning.source in sources)
+    return [Rebuild(silver.table(cleaning.spec), partial(cleaned, cleaning)) for cleaning in chosen]
 
 
 def order_lines_rebuild(bronze: Layer, silver: Layer) -> Rebuild:
     """How to rebuild the silver order lines, from the order headers alone if none were ever delivered."""
 
     def lines() -> DataFrame:
-        orders = silver.read(schemas.SILVER_ORDERS)
         delivered = bronze.table(schemas.ORDER_ITEMS.bronze)
-        if not delivered.exists():
-            return silver_rows.lines_from_orders(orders)
-        # Equal lines are separate sales, but one line of one file counts once however often it was loaded.
-        return silver_rows.bridge_lines(delivered.read().dropDuplicates(list(schemas.VERSION)), orders)
+        records = delivered.read() if delivered.exists() else None
+        return silver_rows.order_lines(records, silver.read(schemas.SILVER_ORDERS))
 
     return Rebuild(silver.table(schemas.SILVER_ORDER_ITEMS), lines)
 
@@ -94,7 +89,7 @@ def gold_rebuilds(silver: silver_rows.SilverTables, gold: Layer, rules: Rules) -
 
     @once
     def sold() -> DataFrame:
-        return materialize(gold_rows.sold_orders(gold_rows.counted_lines(silver, rules), silver.orders))
+        return materialize(gold_rows.sold_orders(silver.items, silver.orders, rules))
 
     def monthly_revenue() -> DataFrame:
         return gold_rows.monthly_revenue(sold())
@@ -130,16 +125,21 @@ def refresh_order_lines(bronze: Layer, silver: Layer) -> dict[str, int]:
     return run_rebuilds([order_lines_rebuild(bronze, silver)])
 
 
+def refresh_numbered_lines(raw_location: str, bronze: Layer, silver: Layer) -> dict[str, int]:
+    """Ingest the line files of a shop that numbers its lines, and overwrite its cleaned lines."""
+    ingest(raw_location, bronze, [schemas.NUMBERED_ORDER_ITEMS])
+    lines = silver_rows.clean_numbered_lines(bronze.read(schemas.NUMBERED_ORDER_ITEMS.bronze))
+    return run_rebuilds([Rebuild(silver.table(schemas.SILVER_ORDER_LINES), lambda: lines)])
+
+
 def refresh_gold(silver: Layer, gold: Layer, rules: Rules) -> dict[str, int]:
     """Overwrite the three KPI tables, partitioned and clustered as declared."""
     return run_rebuilds(gold_rebuilds(StoredSilver(silver), gold, rules))
 
 
-def run_all(
-    raw_location: str, bronze: Layer, silver: Layer, gold: Layer, rules: Rules, keep_added_columns: bool = False
-) -> dict[str, dict[str, int]]:
+def run_all(raw_location: str, bronze: Layer, silver: Layer, gold: Layer, rules: Rules) -> dict[str, dict[str, int]]:
     """Ingest, clean, aggregate and create the dashboard views. Returns row counts by layer and table."""
-    counts = {"bronze": ingest(raw_location, bronze, keep_added_columns=keep_added_columns)}
+    counts = {"bronze": ingest(raw_location, bronze)}
     counts["silver"] = refresh_silver(bronze, silver, rules) | refresh_order_lines(bronze, silver)
     counts["gold"] = refresh_gold(silver, gold, rules)
     create_views(gold)

@@ -24,7 +24,7 @@ class RunJournal:
         self.location = location
 
     def begin_attempt(self) -> int:
-        attempt = filesystem.count_matches(self.spark, f"{self.location}/attempts/*.json") + 1
+        attempt = max(filesystem.numbered_files(self.spark, f"{self.location}/attempts"), default=0) + 1
         started = {"attempt": attempt, "application": self.spark.sparkContext.applicationId}
         filesystem.publish_text(self.spark, f"{self.location}/attempts/{attempt}.json", json.dumps(started))
         return attempt

@@ -13,34 +13,53 @@ def create_views(gold: Layer) -> list[str]:
 
 
 def register_in_catalog(gold: Layer, database: str) -> list[str]:
-    """Register the gold tables as external tables and their views as permanent ones in `database`.
+    """Define the gold tables and their views in `database`, once, for all sessions that share the catalog.
 
-    Other sessions that share the catalog can then query them. Run it after each refresh. Each release
-    of a versioned table gets a catalog table of its own, such as `top_products_v7`, to which the views
-    are then switched, so their readers never see a mix.
+    No refresh has to touch the catalog again. A query on a versioned table finds the latest release
+    by itself and never sees a mix of two. A session that has already read a plain table needs
+    `REFRESH TABLE` after it is overwritten.
     """
     spark = gold.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for spec in GOLD_TABLES:
-        name, folder = _name_and_folder(gold.table(spec))
-        table = f"{quoted(database)}.{name}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) USING {gold.file_format} "
-            f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION :path",
-            args={"path": folder},
-        )
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        name, stored = f"{quoted(database)}.{spec.name}", gold.table(spec)
+        (_define_latest_release if isinstance(stored, VersionedTable) else _define_external_table)(name, stored)
         for view, select in VIEWS[spec.name].items():
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {select.format(table=table)}")
+            spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{view} AS {select.format(table=name)}")
     return [f"{database}.{view}" for spec in GOLD_TABLES for view in VIEWS[spec.name]]
 
 
-def _name_and_folder(stored: Table) -> tuple[str, str]:
-    """What to call a stored table in the catalog, and the one folder that holds exactly its rows."""
-    if not isinstance(stored, VersionedTable):
-        return stored.spec.name, stored.path
-    version = stored.latest_version()
-    writes = {folder.split("/")[0] for folder in stored.version(version).folders}
-    if len(writes) != 1:
-        raise ValueError(f"{stored.path} is empty or has been merged into, so no single folder holds it.")
-    return f"{stored.spec.name}_v{version}", stored.folder_paths(list(writes))[0]
+def _define_external_table(name: str, table: Table) -> None:
+    """Partitions are not declared, so that Spark finds them in the folder rather than in the catalog."""
+    columns, partition_by = table.spec.columns, table.spec.partition_by
+    ordered = {column: columns[column] for column in sorted(columns, key=partition_by.__contains__)}
+    statement = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(ordered)}) USING {table.file_format} LOCATION :path"
+    table.spark.sql(statement, args={"path": table.path})
+
+
+def _define_latest_release(name: str, table: VersionedTable) -> None:
+    """A view that reads the latest version file and then only the writes that it lists.
+
+    Both are read by path, because a session would remember the files of a catalog table.
+    """
+    spec = table.spec
+    # Reading by path takes the columns from a file, so there has to be one even while the table is empty.
+    anchor = "/".join([f"{table.path}/data/_write=columns", *(f"{column}=none" for column in spec.partition_by)])
+    table.read(version=0).drop(*spec.partition_by).write.save(anchor, table.file_format, "ignore")
+    # That folder also makes Spark infer text for the partition values, which keeps '01' from becoming 1.
+    file = "url_decode(replace(substring_index(_metadata.file_path, '/data/_write=', -1), '+', '%2B'))"
+    folder = f"substring_index({file}, '/', {len(spec.partition_by) + 1})"
+    table.spark.sql(
+        f"""CREATE OR REPLACE VIEW {name} AS
+        WITH latest AS (
+            SELECT max_by(value, int(substring_index(_metadata.file_name, '.', 1))) AS version
+            FROM text.{quoted(f"{table.path}/_versions/*.json")}
+        ), listed AS (
+            SELECT substr(entry, length('_write=') + 1) AS entry
+            FROM (SELECT explode(from_json(version, 'folders array<string>').folders) AS entry FROM latest)
+        )
+        SELECT {", ".join(map(quoted, spec.columns))}
+        FROM {table.file_format}.{quoted(f"{table.path}/data")}
+        WHERE array_contains((SELECT collect_set(substring_index(entry, '/', 1)) FROM listed), _write)
+          AND ({folder} IN (TABLE listed) OR {file} IN (TABLE listed))"""
+    )

@@ -1,28 +1,59 @@
-"""The recurring run: only new files are read, and only their records are cleaned."""
+"""The recurring run, in which every step works on what is new: files, then records, then orders."""
 
+import json
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
-from tillflow.layers.silver import CLEANING, Cleaning
+from pyspark.sql import DataFrame
+
+from tillflow import filesystem, schemas
+from tillflow.layers import silver as silver_rows
+from tillflow.layers.silver import CLEANING, CONTACT, Cleaning, Sales
+from tillflow.operators.changes import changes_between
+from tillflow.operators.pruning import KeySet
+from tillflow.plans.incremental import MAINTAINED_TABLES, PRODUCT_LEDGER, SilverChanges, apply_changes
 from tillflow.plans.ingest import delivered_sources
-from tillflow.plans.merge import upsert_latest
-from tillflow.plans.publish import publish_gold
-from tillflow.plans.refresh import StoredSilver, refresh_order_lines
+from tillflow.plans.merge import merge_into, upsert_latest
+from tillflow.plans.publish import require_passed
 from tillflow.plans.serve import create_views
+from tillflow.quality.audit import audit_changes
 from tillflow.rules import Rules
-from tillflow.schemas import ORDERS, SILVER_ORDERS_BY_MONTH, Source
+from tillflow.schemas import GOLD_TABLES, ORDER_ITEMS, ORDERS, VERSION, Source, TableSpec
+from tillflow.scratch import materialize
 from tillflow.session import session_defaults, side_by_side
+from tillflow.sources.added_fields import with_own_columns
 from tillflow.sources.layer import Layer
-from tillflow.sources.versioned import NO_BATCH
+from tillflow.sources.versioned import NO_BATCH, StagedTable, VersionedTable
 from tillflow.streaming.ingest import ingest_new_files
 from tillflow.streaming.runner import stream_settings
 
+# All lines of an order are replaced together. Their origin tells a reloaded line from a repeated purchase.
+_ORDER_LINES = replace(
+    schemas.SILVER_ORDER_ITEMS.with_columns(**{name: schemas.LINEAGE[name] for name in VERSION}), key=("order_id",)
+).for_merges()
+_DELIVERED_LINES = "delivered_lines"
+
+
+def update_all(raw_location: str, bronze: Layer, silver: Layer, gold: Layer, rules: Rules) -> dict[str, dict[str, int]]:
+    """Load and clean what is new, then release audited gold tables. Returns rows written by layer and table.
+
+    A run without new files writes nothing. One that stops at any point is completed by the next, and
+    dashboards can read throughout.
+    """
+    counts = {"bronze": update_bronze(raw_location, bronze), "silver": update_silver(bronze, silver, rules)}
+    written = update_gold(bronze, silver, gold, rules)
+    counts["silver"][_ORDER_LINES.name] = written.pop(_ORDER_LINES.name)
+    create_views(gold)
+    return counts | {"gold": written}
 
-def update_bronze(raw_location: str, bronze: Layer, keep_added_columns: bool = False) -> dict[str, int]:
+
+def update_bronze(raw_location: str, bronze: Layer) -> dict[str, int]:
     """Append the files that no earlier call has loaded, and return the rows added per source."""
     spark = bronze.spark
 
     def load(source: Source) -> int:
-        job = ingest_new_files(raw_location, bronze, source, keep_added_columns)
+        job = ingest_new_files(raw_location, bronze, source)
         before = job.output.latest_version()
         job.drain()
         return job.output.written_since(before).count()
@@ -36,33 +67,103 @@ def update_silver(bronze: Layer, silver: Layer, rules: Rules) -> dict[str, int]:
     """Merge what versioned bronze has gained into silver, and return the rows inserted or replaced.
 
     A silver table's batch number is the bronze version that it has caught up with, so its rows and its
-    progress are published in the same step. Rows that no new record replaces keep the `days_since_order`
-    and the flags of the run that cleaned them; after a change of rules, refresh silver in full.
+    progress are published in the same step. Rows that no new record replaces keep the flags of the run
+    that cleaned them; after a change of limits, refresh silver in full.
     """
 
     def catch_up(cleaning: Cleaning) -> int:
         delivered = bronze.versioned_table(cleaning.source.bronze)
-        table = silver.versioned_table(SILVER_ORDERS_BY_MONTH if cleaning.source == ORDERS else cleaning.spec)
-        done, latest = table.version().batch, delivered.latest_version()
-        if done == NO_BATCH:
-            return table.overwrite(cleaning.clean(delivered.read(version=latest, added_columns=True), rules), latest)
-        if done == latest:
+        spec = merged_orders(rules) if cleaning.source == ORDERS else cleaning.spec.for_merges()
+        table = silver.versioned_table(spec)
+        stored, latest = table.version(), delivered.latest_version()
+        if stored.batch == latest:
             return 0
-        records = delivered.written_since(done, until=latest, added_columns=True)
+        if stored.batch == NO_BATCH:
+            records = with_own_columns(delivered.read(version=latest), spec)
+            return table.overwrite(cleaning.clean(records, rules), latest)
+        records = with_own_columns(delivered.written_since(stored.batch, until=latest), spec, stored.added_columns)
         return upsert_latest(table, cleaning.clean(records, rules), latest).after.count()
 
     return side_by_side(bronze.spark, {cleaning.spec.name: partial(catch_up, cleaning) for cleaning in CLEANING})
 
 
-def update_all(
-    raw_location: str, bronze: Layer, silver: Layer, gold: Layer, rules: Rules, keep_added_columns: bool = False
-) -> dict[str, dict[str, int]]:
-    """Load and clean what is new, then release audited gold tables. Returns rows written by layer and table.
+def merged_orders(rules: Rules) -> TableSpec:
+    """The layout of silver orders under updates. Ages are worked out on reading, so all count from one day."""
+    ages = {"days_since_order": silver_rows.days_since_order(rules)}
+    return replace(schemas.SILVER_ORDERS_BY_MONTH, computed=ages).for_merges()
+
 
-    A run that stops at any point is completed by the next one, and dashboards can read throughout.
+def update_gold(bronze: Layer, silver: Layer, gold: Layer, rules: Rules) -> dict[str, int]:
+    """Carry the changes since the last call into the order lines and gold; returns the rows written to each.
+
+    All work is staged on the versions that the last call recorded, and released only if it passes the
+    audit. Everything is built afresh if those versions have expired or the rules have changed.
     """
-    counts = {"bronze": update_bronze(raw_location, bronze, keep_added_columns)}
-    counts["silver"] = update_silver(bronze, silver, rules) | refresh_order_lines(bronze, silver)
-    counts["gold"] = publish_gold(StoredSilver(silver), gold, rules)
-    create_views(gold)
-    return counts
+    inputs = {cleaning.spec.name: silver.versioned_table(cleaning.spec) for cleaning in CLEANING}
+    inputs[_DELIVERED_LINES] = bronze.versioned_table(ORDER_ITEMS.bronze)
+    outputs = {_ORDER_LINES.name: silver.versioned_table(_ORDER_LINES)}
+    outputs |= {spec.name: gold.versioned_table(spec) for spec in MAINTAINED_TABLES}
+    reported = [_ORDER_LINES.name, *(spec.name for spec in GOLD_TABLES)]
+
+    current = {name: table.latest_version() for name, table in inputs.items()}
+    progress = _Progress(gold, f"{replace(rules, as_of=None)}, lines delivered: {current[_DELIVERED_LINES] > 0}")
+    last = progress.last_versions(inputs | outputs)
+    if current.items() <= last.items():
+        return dict.fromkeys(reported, 0)
+
+    staged = {name: StagedTable(table, last[name]) for name, table in outputs.items()}
+    changes = _merge_order_lines(staged[_ORDER_LINES.name], inputs, last)
+    apply_changes(lambda spec: staged[spec.name], changes, rules)
+    rewritten = {name: table.rewritten_since(table.start) for name, table in staged.items()}
+    require_passed(audit_changes(rewritten, PRODUCT_LEDGER, changes.before, changes.after, rules))
+    progress.record(current | {name: table.release() for name, table in staged.items()})
+    return side_by_side(gold.spark, {name: rewritten[name][1].count for name in reported})
+
+
+class _Progress:
+    """The table versions at the end of each update, and the `terms` under which they hold."""
+
+    def __init__(self, gold: Layer, terms: str):
+        self._spark, self._folder, self._terms = gold.spark, f"{gold.location}/_updates", terms
+        self._number = max(filesystem.numbered_files(self._spark, self._folder), default=0)
+
+    def last_versions(self, tables: Mapping[str, VersionedTable]) -> dict[str, int]:
+        """The versions to go on from; all zero if there is nothing usable to go on from."""
+        if self._number:
+            terms, versions = json.loads(filesystem.read_text(self._spark, f"{self._folder}/{self._number}.json"))
+            if terms == self._terms and all(versions[name] in (0, *tables[name].version_numbers()) for name in tables):
+                return versions
+        return dict.fromkeys(tables, 0)
+
+    def record(self, versions: Mapping[str, int]) -> None:
+        entry = json.dumps([self._terms, versions])
+        filesystem.publish_text(self._spark, f"{self._folder}/{self._number + 1}.json", entry)
+
+
+def _merge_order_lines(
+    lines: StagedTable, inputs: Mapping[str, VersionedTable], last: Mapping[str, int]
+) -> SilverChanges:
+    """Replace the lines of the orders that changed or gained lines, and describe all that changed in silver."""
+    orders, customers, delivered = inputs["orders"], inputs["customers"], inputs[_DELIVERED_LINES]
+    dimensions = customers.read(), inputs["products"].read()
+
+    def lines_of(items: DataFrame, headers: DataFrame) -> DataFrame:
+        found = silver_rows.order_lines(items if delivered.exists() else None, headers, VERSION)
+        return lines.read(version=0).unionByName(found, allowMissingColumns=True)
+
+    if not lines.exists():
+        lines.overwrite(lines_of(delivered.read(), orders.read()))
+        before, after = Sales(orders.read(version=0), lines.read(version=0)), Sales(orders.read(), lines.read())
+        return SilverChanges(before, after, customers.read(), *dimensions)
+
+    changed = changes_between(*orders.rewritten_since(last["orders"]), "order_id", list(ORDERS.columns)[1:])
+    arrived = delivered.written_since(last[_DELIVERED_LINES]).where(silver_rows.is_complete(ORDER_ITEMS))
+    touched = materialize(changed.select("order_id").union(arrived.select("order_id")).distinct())
+    old, new = map(materialize, map(KeySet(touched).rows_in, (orders.read(version=last["orders"]), orders.read())))
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return lines_of(stored.where("origin = 'items'").unionByName(arrived, allowMissingColumns=True), new)
+
+    merged = merge_into(lines, lines.read(version=0).unionByName(touched, allowMissingColumns=True), combine=combine)
+    contacts = changes_between(*customers.rewritten_since(last["customers"]), "customer_id", CONTACT)
+    return SilverChanges(Sales(old, merged.before), Sales(new, merged.after), contacts, *dimensions)

@@ -1,17 +1,24 @@
-"""Control totals that must hold before gold tables are shown to anyone."""
+"""Control totals that must hold before gold tables are shown to anyone.
 
-from collections.abc import Mapping
+Expected totals come from silver alone and are summed line by line, which is not how gold computes
+them, and lines are counted before any join. So an audit notices lost partitions, stale tables, wrong
+winners, and lines that a repeated silver key has multiplied.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import MONEY_TOTAL
-from tillflow.layers.gold import counted_lines
-from tillflow.layers.silver import SilverTables
-from tillflow.operators.skew import hot_keys, null_safe_join, salted_lookup
+from tillflow.layers.gold import TOP_PRODUCT_PLACES, counted_lines
+from tillflow.layers.silver import Sales, SilverTables
+from tillflow.operators.ranking import top_ranked
+from tillflow.operators.skew import null_safe_join, salted_lookup
 from tillflow.operators.unions import union_all
 from tillflow.rules import Rules
 from tillflow.schemas import GOLD_CUSTOMER_CLV, GOLD_MONTHLY_REVENUE, GOLD_TABLES, GOLD_TOP_PRODUCTS, TableSpec
+from tillflow.scratch import materialize
 
 # Per gold table, the figures that are checked and the columns that add up to them.
 CONTROL_TOTALS = {
@@ -19,41 +26,74 @@ CONTROL_TOTALS = {
     GOLD_TOP_PRODUCTS.name: {"revenue": "product_revenue", "units": "units_sold"},
     GOLD_CUSTOMER_CLV.name: {"revenue": "lifetime_value", "lines": "total_orders"},
 }
+_BY_ORDER = (GOLD_MONTHLY_REVENUE, GOLD_CUSTOMER_CLV)
 
 
 def audit_gold(gold: Mapping[str, DataFrame], silver: SilverTables, rules: Rules) -> DataFrame:
     """One row per gold table and `figure`: what is `expected`, what was `found` and whether it `passed`.
 
-    Expected totals are summed line by line from silver, which is not how gold computes them, and lines
-    are counted before any join. So the audit notices lost partitions, stale tables and lines that a
-    repeated silver key has multiplied. Every table must also have as many `keys` as rows.
+    Every table must have as many `keys` as rows. The ranking must have as many `rows` as silver has
+    winners, and have all these `winners` in their places.
     """
-    items = counted_lines(silver, rules)
-    by_order = (GOLD_MONTHLY_REVENUE, GOLD_CUSTOMER_CLV)
-    amounts = salted_lookup(items, silver.orders.select("order_id", "total_amount"), "order_id")
-    best_sellers = null_safe_join(items, gold[GOLD_TOP_PRODUCTS.name], ["product_id"], "semi")
-    prices = silver.products.select("product_id", "price")
-    valued = salted_lookup(best_sellers, prices, "product_id", hot=hot_keys(items, "product_id"))
-
+    items, ranking = counted_lines(silver, rules), gold[GOLD_TOP_PRODUCTS.name]
+    sales = (
+        salted_lookup(items, silver.products.select("product_id", "price"), "product_id")
+        .groupBy("product_id")
+        .agg(F.expr("sum(quantity * price) AS revenue"), F.expr("sum(quantity) AS units"))
+    )
+    winners = materialize(top_ranked(sales, [], "revenue", TOP_PRODUCT_PLACES, "revenue_rank"))
+    in_place = null_safe_join(winners, ranking, ["product_id", "revenue_rank"], "semi")
+    of_winners = {"revenue": "sum(revenue)", "units": "sum(units)", "rows": "count(*)", "winners": "count(*)"}
     figures = [
-        _figures(items, by_order, expected={"lines": "count(order_id)"}),
-        _figures(amounts, by_order, expected={"revenue": "sum(total_amount)"}),
-        _figures(valued, (GOLD_TOP_PRODUCTS,), expected={"revenue": "sum(quantity * price)", "units": "sum(quantity)"}),
+        _expected_by_order(items, silver.orders),
+        _figures(winners, [GOLD_TOP_PRODUCTS], expected=of_winners),
+        _figures(in_place, [GOLD_TOP_PRODUCTS], found={"winners": "count(*)"}),
+        _figures(ranking, [GOLD_TOP_PRODUCTS], found={"rows": "count(*)"}),
+        *(_found(gold[spec.name], spec, CONTROL_TOTALS[spec.name]) for spec in GOLD_TABLES),
     ]
-    for spec in GOLD_TABLES:
-        found = {figure: f"sum({column})" for figure, column in CONTROL_TOTALS[spec.name].items()}
-        found["keys"] = f"count(DISTINCT struct({', '.join(spec.key)}))"
-        figures.append(_figures(gold[spec.name], (spec,), expected={"keys": "count(*)"}, found=found))
-    return (
-        union_all(figures)
-        .groupBy("table_name", "figure")
-        .pivot("side", ["expected", "found"])
-        .agg(F.max("value"))
-        .withColumn("passed", F.expr("expected = found"))
-    )
+    return _compared(union_all(figures))
+
+
+def audit_changes(
+    rewritten: Mapping[str, tuple[DataFrame, DataFrame]], units: TableSpec, before: Sales, after: Sales, rules: Rules
+) -> DataFrame:
+    """Like `audit_gold` for an update: each total must move by as much as that of the touched orders does.
+
+    `rewritten` has the replaced and the new rows of each table, among them that of the `units` per product.
+    """
+
+    def figures(state: int, sales: Sales) -> DataFrame:
+        items = counted_lines(sales, rules)
+        return union_all(
+            [
+                _expected_by_order(items, sales.orders),
+                _figures(items, [units], expected={"units": "sum(quantity)"}),
+                _found(rewritten[units.name][state], units, {"units": "units_sold"}),
+                *(_found(rewritten[spec.name][state], spec, CONTROL_TOTALS[spec.name]) for spec in _BY_ORDER),
+            ]
+        )
+
+    return _compared(figures(0, before).withColumn("value", -F.col("value")).union(figures(1, after)))
+
+
+def _expected_by_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+    amounts = salted_lookup(items, orders.select("order_id", "total_amount"), "order_id")
+    lines = _figures(items, _BY_ORDER, expected={"lines": "count(order_id)"})
+    return lines.union(_figures(amounts, _BY_ORDER, expected={"revenue": "sum(total_amount)"}))
+
+
+def _found(rows: DataFrame, spec: TableSpec, totals: Mapping[str, str]) -> DataFrame:
+    found = {figure: f"sum({column})" for figure, column in totals.items()}
+    found["keys"] = f"count(DISTINCT struct({', '.join(spec.key)}))"
+    return _figures(rows, [spec], expected={"keys": "count(*)"}, found=found)
+
+
+def _compared(figures: DataFrame) -> DataFrame:
+    sides = figures.groupBy("table_name", "figure").pivot("side", ["expected", "found"]).agg(F.sum("value"))
+    return sides.withColumn("passed", F.expr("expected <=> found"))
 
 
-def _figures(rows: DataFrame, tables: tuple[TableSpec, ...], **sides: Mapping[str, str]) -> DataFrame:
+def _figures(rows: DataFrame, tables: Iterable[TableSpec], **sides: Mapping[str, str]) -> DataFrame:
     """Evaluate SQL aggregates in one pass, as (table_name, side, figure, value) rows for each of `tables`."""
     entries = ", ".join(
         f"struct('{side}' AS side, '{figure}' AS figure, cast(coalesce({aggregate}, 0) AS {MONEY_TOTAL}) AS value)"

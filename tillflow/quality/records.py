@@ -57,13 +57,14 @@ def faulty_records(records: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def cleaning_balance(records: DataFrame, source: Source) -> DataFrame:
-    """One row that counts the bronze records and those that cleaning drops as incomplete or superseded."""
-    complete = is_complete(source)
+def cleaning_balance(records: DataFrame, source: Source, silver_rows: int) -> DataFrame:
+    """One row that splits the bronze records into the incomplete, the superseded and the `silver_rows` written."""
+    complete, kept = is_complete(source), F.lit(silver_rows).cast("bigint")
     return records.agg(
         F.count("*").alias("bronze_rows"),
         F.count_if(~complete).alias("incomplete_rows"),
-        (F.count_if(complete) - F.count_distinct(F.when(complete, F.col(source.key)))).alias("superseded_rows"),
+        (F.count_if(complete) - kept).alias("superseded_rows"),
+        kept.alias("silver_rows"),
     )
 
 

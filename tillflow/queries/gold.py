@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.layers.gold import counted_lines, enriched_lines, monthly_revenue, sold_orders
+from tillflow.layers.gold import enriched_lines, monthly_revenue, sold_orders
 from tillflow.layers.views import create_session_views
 from tillflow.queries.shop import RULES, Shop, query, stored, without_audit
 from tillflow.schemas import GOLD_CUSTOMER_CLV, GOLD_MONTHLY_REVENUE, GOLD_TOP_PRODUCTS, TableSpec
@@ -36,8 +36,8 @@ def gold_monthly_revenue_net(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how much of the reported revenue the shop keeps.
     """
     shop = Shop(spark, data_dir)
-    items = counted_lines(shop, replace(RULES, excluded_statuses=("CANCELLED", "RETURNED")))
-    return without_audit(stored(monthly_revenue(sold_orders(items, shop.orders)), GOLD_MONTHLY_REVENUE))
+    sold = sold_orders(shop.items, shop.orders, replace(RULES, excluded_statuses=("CANCELLED", "RETURNED")))
+    return without_audit(stored(monthly_revenue(sold), GOLD_MONTHLY_REVENUE))
 
 
 @query

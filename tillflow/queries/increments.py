@@ -31,7 +31,7 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deliveries come late and repeated, and a full rebuild for each would be too slow.
     """
-    table = new_layer(spark).versioned_table(schemas.SILVER_ORDERS_BY_MONTH)
+    table = new_layer(spark).versioned_table(schemas.SILVER_ORDERS_BY_MONTH.for_merges())
     history, third_quarter, fourth_quarter = Shop(spark, data_dir).split_at(THIRD_QUARTER, FOURTH_QUARTER)
     for delivery in (history, fourth_quarter, third_quarter, third_quarter):
         upsert_latest(table, delivery.orders)

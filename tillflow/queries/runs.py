@@ -1,23 +1,50 @@
 """Whole jobs run from end to end, including drills for failures and concurrent readers."""
 
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.operators.skew import lookup
 from tillflow.operators.unions import labelled_union
-from tillflow.plans.publish import release, versioned_gold_rebuilds
-from tillflow.plans.refresh import Rebuild, refresh_gold, run_all, run_rebuilds, silver_rebuilds
+from tillflow.plans.erasure import ERASURE_LOG, erase_inactive_customers
+from tillflow.plans.publish import AuditFailed, publish_gold, release, versioned_gold_rebuilds
+from tillflow.plans.recall import recall_orders
+from tillflow.plans.refresh import (
+    Rebuild,
+    StoredSilver,
+    gold_rebuilds,
+    refresh_gold,
+    run_all,
+    run_rebuilds,
+    silver_rebuilds,
+)
 from tillflow.plans.resume import RunJournal, attempt_run, refresh_stages
+from tillflow.plans.serve import register_in_catalog
 from tillflow.plans.update import update_all
-from tillflow.quality.audit import CONTROL_TOTALS, audit_gold
-from tillflow.queries.shop import FOURTH_QUARTER, RULES, Shop, new_layer, query
-from tillflow.schemas import GOLD_TABLES, TableSpec
+from tillflow.quality.audit import CONTROL_TOTALS
+from tillflow.queries.shop import FOURTH_QUARTER, RULES, START_OF_2024, Shop, new_layer, query
+from tillflow.schemas import CUSTOMERS, GOLD_TABLES, ORDERS, TableSpec
 from tillflow.scratch import scratch_path
 from tillflow.sources.layer import Layer
 
+_BAD_WEEK = (date(2025, 10, 20), date(2025, 10, 27))
+
+# What each dashboard view calls a row, its revenue and its volume.
+_HEADLINES = {
+    "vw_monthly_revenue": ("order_year || '-' || order_month", "total_revenue", "total_orders"),
+    "vw_top_products": ("product_id", "product_revenue", "units_sold"),
+    "vw_clv_summary": ("clv_segment", "segment_total_revenue", "customer_count"),
+    "vw_kpi_summary": ("string(NULL)", "total_revenue_all_time", "total_orders_all_time"),
+}
+
 
 class RunStopped(Exception):
     """Raised by the restart drill in place of a real failure."""
@@ -25,13 +52,24 @@ class RunStopped(Exception):
 
 @dataclass(frozen=True)
 class InterruptedRebuild(Rebuild):
-    """A rebuild of a monthly table that is stopped with only some of its partitions in place."""
-
-    last_month_written: str = "01"
+    """A rebuild of a plain monthly table in which the task that writes all but January fails at its last row."""
 
     def run(self) -> int:
-        self.table.overwrite(self.rows().where(F.col("order_month") <= self.last_month_written))
-        raise RunStopped(self.table.path)
+        rows = self.rows()
+        doomed = self.table.spark.sql("SELECT 'stop' AS order_year, 'stop' AS order_month")
+        failing = (
+            rows.unionByName(doomed, allowMissingColumns=True)
+            .repartitionById(2, F.expr("int(order_month <> '01')"))
+            .sortWithinPartitions(*schemas.MONTH)
+            .withColumn("total_orders", F.expr("if(order_month = 'stop', raise_error('Drill'), total_orders)"))
+        )
+        # With this committer, the files of a task that finishes first stay in the table.
+        writer = failing.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        try:
+            writer.save(self.table.path, self.table.file_format, "overwrite", list(schemas.MONTH))
+        except (Py4JJavaError, PySparkException) as failure:
+            raise RunStopped(self.table.path) from failure
+        raise AssertionError("The write was meant to fail.")
 
 
 @query
@@ -130,13 +168,83 @@ def gold_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def gold_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control totals that decide whether newly written gold tables are released to dashboards.
+    """Write gold aside, release it only if its control totals agree with silver, and return those totals.
 
     Wrong figures are cheaper to hold back than to retract.
     """
-    shop = Shop(spark, data_dir)
-    with release(versioned_gold_rebuilds(shop, new_layer(spark), RULES)) as pending:
-        return audit_gold(pending.rows, shop, RULES)
+    gold = new_layer(spark)
+    try:
+        audit = publish_gold(Shop(spark, data_dir), gold, RULES).audit
+    except AuditFailed as failure:
+        audit = failure.audit
+    return audit.withColumn("released", F.lit(any(gold.versioned_table(spec).exists() for spec in GOLD_TABLES)))
+
+
+@query
+def permanent_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the dashboard views once, release gold twice, and report what a new session reads after each.
+
+    Dashboards should follow every release without anyone registering it.
+    """
+    shop, gold, database = Shop(spark, data_dir), new_layer(spark), f"dashboards_{uuid4().hex}"
+
+    def read_as_analyst() -> DataFrame:
+        analyst, folder = spark.newSession(), scratch_path(spark)
+        views = {
+            name: analyst.table(f"{database}.{name}")
+            .withColumn("as_presented", F.monotonically_increasing_id())
+            .selectExpr("row_number() OVER (ORDER BY as_presented)", *headline)
+            .toDF("row_position", "row_key", "revenue", "volume")
+            for name, headline in _HEADLINES.items()
+        }
+        seen = labelled_union("view_name", views)
+        seen.write.parquet(folder)
+        return spark.read.schema(seen.schema).parquet(folder)
+
+    run_rebuilds(versioned_gold_rebuilds(shop.before(FOURTH_QUARTER), gold, RULES))
+    register_in_catalog(replace(gold, spark=spark.newSession()), database)
+    first = read_as_analyst()
+    run_rebuilds(versioned_gold_rebuilds(shop, gold, RULES))
+    return labelled_union("release_number", {1: first, 2: read_as_analyst()})
+
+
+@query
+def delivery_recall_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw one week of order deliveries from stored layers and report every row that this restates.
+
+    Whoever has already used the wrong figures needs to know exactly which ones changed.
+    """
+    return recall_orders(*_stored_sales(Shop(spark, data_dir), versioned=True), *_BAD_WEEK, RULES)
+
+
+@query
+def customer_erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that have been inactive since before 2024, and show their rows in all three layers.
+
+    Personal data may be kept only as long as it is needed, whereas the revenue figures must stay.
+    """
+    bronze, silver, gold = _stored_sales(Shop(spark, data_dir), versioned=False)
+    erase_inactive_customers(bronze, silver, gold, START_OF_2024)
+    tables = {
+        "bronze": bronze.read(CUSTOMERS.bronze.with_columns(lifetime_value="double")),
+        "silver": silver.read(schemas.SILVER_CUSTOMERS.with_columns(lifetime_value="double")),
+        "gold": gold.read(schemas.GOLD_CUSTOMER_CLV.with_columns(phone="string")),
+    }
+    shown = [*CUSTOMERS.columns, "lifetime_value"]
+    rows = labelled_union("layer", {name: table.select(*shown) for name, table in tables.items()})
+    logged = bronze.read(ERASURE_LOG).select("customer_id", F.lit(True).alias("erased"))
+    return lookup(rows, logged, "customer_id").fillna({"erased": False})
+
+
+def _stored_sales(shop: Shop, versioned: bool) -> list[Layer]:
+    """Bronze, silver and gold layers with all the orders, lines and customers of an export."""
+    bronze, silver, gold = layers = [replace(new_layer(shop.spark), versioned=versioned) for _ in range(3)]
+    sources = (ORDERS, CUSTOMERS)
+    run_rebuilds([Rebuild(bronze.table(source.bronze), partial(shop.records, source)) for source in sources])
+    run_rebuilds([*silver_rebuilds(bronze, silver, RULES, sources), _delivered_lines(shop, silver)])
+    monthly_revenue, _, customer_clv = gold_rebuilds(StoredSilver(silver), gold, RULES)
+    run_rebuilds([monthly_revenue, customer_clv])
+    return layers
 
 
 def _size_and_revenue(spec: TableSpec) -> list[Column]:

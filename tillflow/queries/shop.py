@@ -44,7 +44,7 @@ class Shop(Deliveries):
 
     @property
     def monthly_revenue(self) -> DataFrame:
-        return gold.monthly_revenue(gold.sold_orders(self.items, self.orders))
+        return gold.monthly_revenue(gold.sold_orders(self.items, self.orders, RULES))
 
     @property
     def top_products(self) -> DataFrame:
@@ -52,7 +52,7 @@ class Shop(Deliveries):
 
     @property
     def customer_clv(self) -> DataFrame:
-        return gold.customer_clv(gold.sold_orders(self.items, self.orders), self.customers, RULES)
+        return gold.customer_clv(gold.sold_orders(self.items, self.orders, RULES), self.customers, RULES)
 
     def unpack_files(self, source_name: str | None = None, raw_location: str | None = None) -> str:
         """Place the archived files, of one source or all, in a raw zone and return its location."""

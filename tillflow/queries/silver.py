@@ -1,5 +1,7 @@
 """Cleaning the exported records and storing them as silver tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,14 @@ from tillflow import schemas
 from tillflow.layers.silver import CLEANING, bridge_lines, customer_versions, price_versions
 from tillflow.operators.unions import labelled_union, union_all
 from tillflow.plans.ingest import ingest
-from tillflow.plans.refresh import refresh_silver
+from tillflow.plans.refresh import refresh_numbered_lines, refresh_silver
+from tillflow.plans.update import update_bronze, update_silver
 from tillflow.quality.records import QUARANTINE, cleaning_balance, faulty_records
 from tillflow.queries.shop import RULES, START_OF_2025, Shop, new_layer, query, stored, without_audit
 from tillflow.schemas import CUSTOMERS, ORDERS, SOURCES
+from tillflow.scratch import scratch_path
+from tillflow.sources.added_fields import added_values
+from tillflow.sources.landing import place_files
 
 
 @query
@@ -48,13 +54,8 @@ def silver_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop, silver = Shop(spark, data_dir), new_layer(spark)
     refresh_silver(shop, silver, RULES)
-    refresh_silver(shop, silver, RULES)
-    balances = {
-        spec.name: cleaning_balance(shop.records(source), source).withColumn(
-            "silver_rows", silver.read(spec).select(F.count("*")).scalar()
-        )
-        for source, _, spec in CLEANING
-    }
+    counts = refresh_silver(shop, silver, RULES)
+    balances = {source.name: cleaning_balance(shop.records(source), source, counts[source.name]) for source in SOURCES}
     return labelled_union("table_name", balances)
 
 
@@ -89,12 +90,43 @@ def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze, silver = new_layer(spark), new_layer(spark)
     for wave in Shop(spark, data_dir).split_at(START_OF_2025):
-        ingest(wave.unpack_files(ORDERS.name), bronze, [ORDERS], keep_added_columns=True)
+        ingest(wave.unpack_files(ORDERS.name), bronze, [ORDERS])
         refresh_silver(bronze, silver, RULES, [ORDERS])
     orders = silver.read(schemas.SILVER_ORDERS.with_columns(coupon_code="string"))
     return orders.select("order_id", "customer_id", "order_date", "total_amount", "quantity", "coupon_code")
 
 
+@query
+def silver_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history in full and the rest incrementally, and list every undeclared value that reached silver.
+
+    Whatever upstream starts to send must be there on the day that someone asks for it.
+    """
+    bronze, silver = (replace(new_layer(spark), versioned=True) for _ in ("bronze", "silver"))
+    history, recent = Shop(spark, data_dir).split_at(START_OF_2025)
+    ingest(history.unpack_files(), bronze)
+    update_silver(bronze, silver, RULES)
+    update_bronze(recent.unpack_files(), bronze)
+    update_silver(bronze, silver, RULES)
+    records = {
+        source.name: silver.read(spec).select(F.col(source.key).alias("record_id"), schemas.ADDED_FIELDS)
+        for source, _, spec in CLEANING
+    }
+    return added_values(labelled_union("source_name", records), "source_name", "record_id")
+
+
+@query
+def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the numbered order line files and keep each line's latest record, valued at the price paid.
+
+    A line that is sent twice is one sale, whereas two equal purchases are two.
+    """
+    raw_location, silver = scratch_path(spark), new_layer(spark)
+    place_files(Shop(spark, data_dir).table("landing_line_files"), raw_location, [schemas.NUMBERED_ORDER_ITEMS])
+    refresh_numbered_lines(raw_location, new_layer(spark), silver)
+    return without_audit(silver.read(schemas.SILVER_ORDER_LINES))
+
+
 @query
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every account's contact details, with the period in which it was valid.

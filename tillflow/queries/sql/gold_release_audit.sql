@@ -8,9 +8,12 @@ WITH totals AS (
     SELECT 'customer_clv', count(*), sum(lifetime_value), 'lines', sum(total_orders)
     FROM values_by_state WHERE state = 'current'
 )
-SELECT table_name, figure, coalesce(value, 0) AS expected, coalesce(value, 0) AS found, true AS passed
+SELECT table_name, figure, coalesce(value, 0) AS expected, coalesce(value, 0) AS found, true AS passed,
+       true AS released
 FROM (
     SELECT table_name, unnest(['keys', 'revenue', counted]) AS figure,
            unnest(["keys"::DOUBLE, revenue::DOUBLE, amount::DOUBLE]) AS value
     FROM totals
+    UNION ALL
+    SELECT 'top_products', unnest(['rows', 'winners']), count(*) FROM best_products
 )

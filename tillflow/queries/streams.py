@@ -50,8 +50,8 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Someone can chase them before the customer complains.
     """
     inbox = _inbox(Shop(spark, data_dir), "raw_orders")
-    job = orders.open_orders(inbox.stream, new_layer(spark), RULES)
-    return replay(job, [inbox], _WAVES).where("is_stalled").drop("is_stalled")
+    job = orders.stalled_orders(inbox.stream, new_layer(spark), RULES)
+    return replay(job, [inbox], _WAVES)
 
 
 @query

@@ -1,7 +1,7 @@
 """What the shop delivers, and the declared shape and layout of the bronze, silver and gold tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from tillflow.functions.money import MONEY, MONEY_TOTAL
 
@@ -29,6 +29,9 @@ class TableSpec:
         min_files: For a clustered table, how many files to aim for even when it is small.
         is_summary: Whether each partition holds only a handful of rows.
         arrives_in_order: Whether rows come grouped by partition anyway, so that writing needs no shuffle.
+        is_merged_into: Whether a versioned table keeps its files small and lists them one by one, so
+            that a merge can replace single files instead of whole partitions.
+        computed: SQL for columns that readers of a versioned table get afresh instead of as stored.
     """
 
     name: str
@@ -39,6 +42,12 @@ class TableSpec:
     min_files: int = 1
     is_summary: bool = False
     arrives_in_order: bool = False
+    is_merged_into: bool = False
+    computed: Mapping[str, str] = field(default_factory=dict)
+
+    def for_merges(self) -> "TableSpec":
+        """The same table in small files that each hold one range of keys. Readers need not know of it."""
+        return replace(self, cluster_by=self.key[:1], is_merged_into=True)
 
     def with_columns(self, **columns: str) -> "TableSpec":
         """The same table with further declared columns, which read as null where a file lacks them."""
@@ -48,7 +57,11 @@ class TableSpec:
 # Where a record came from. Of two versions of one id, the greater in these columns is the later.
 VERSION = ("_landed_at", "_source_file", "_line_no")
 
+# A JSON object of the fields that a record was delivered with beyond the declared ones.
+ADDED_FIELDS = "_added_fields"
+
 LINEAGE = {
+    ADDED_FIELDS: "string",
     "_landed_at": "timestamp_ntz",
     "_source_file": "string",
     "_line_no": "bigint",
@@ -119,6 +132,14 @@ ORDER_ITEMS = Source(
     critical=("order_id", "product_id", "quantity"),
 )
 
+# The same folder as delivered by a shop that numbers its lines and states the price paid.
+NUMBERED_ORDER_ITEMS = Source(
+    ORDER_ITEMS.name,
+    "csv",
+    {"line_id": "string", **ORDER_ITEMS.columns, "unit_price": "string"},
+    critical=("line_id", *ORDER_ITEMS.critical),
+)
+
 _SILVER_AUDIT = {**LINEAGE, "_silver_timestamp": "timestamp"}
 
 SILVER_ORDERS = TableSpec(
@@ -144,6 +165,18 @@ SILVER_PRODUCTS = TableSpec(
     "products", {**PRODUCTS.columns, "price": MONEY, "price_tier": "string", **_SILVER_AUDIT}, key=("product_id",)
 )
 SILVER_ORDER_ITEMS = TableSpec("order_items", {**ORDER_ITEMS.columns, "origin": "string"})
+SILVER_ORDER_LINES = TableSpec(
+    "order_lines",
+    {
+        **NUMBERED_ORDER_ITEMS.columns,
+        "line_id": "bigint",
+        "unit_price": MONEY,
+        "line_amount": MONEY_TOTAL,
+        "deliveries": "bigint",
+        **_SILVER_AUDIT,
+    },
+    key=("line_id",),
+)
 
 _VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
 SILVER_CUSTOMER_HISTORY = TableSpec(

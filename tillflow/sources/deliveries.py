@@ -1,8 +1,8 @@
-"""An export of everything a shop has delivered, as five Parquet tables in one folder.
+"""An export of everything a shop has delivered, as Parquet tables in one folder.
 
 `raw_orders`, `raw_customers` and `raw_products` hold the unparsed records with `landed_at`,
-`source_file` and `line_no`; `order_items` holds the order lines with `landed_at`; `landing_files` is
-an archive of whole files. An export can stand in for a bronze layer.
+`source_file` and `line_no`; `order_items` holds the order lines with `landed_at`; `landing_files` and
+`landing_line_files` are archives of whole files. An export can stand in for a bronze layer.
 """
 
 from dataclasses import dataclass, replace
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import epoch_micros
-from tillflow.schemas import ORDER_ITEMS, SOURCES, Source, TableSpec, ddl
+from tillflow.schemas import ADDED_FIELDS, ORDER_ITEMS, SOURCES, Source, TableSpec, ddl
 
 _ARRIVAL = {"landed_at": "timestamp_ntz"}
 _ORIGIN = {**_ARRIVAL, "source_file": "string", "line_no": "int"}
+_ARCHIVE = "file_path string, source_name string, landed_at timestamp_ntz, content string"
 
 TABLE_SCHEMAS = {
     **{f"raw_{source.name}": ddl({**source.columns, **_ORIGIN}) for source in SOURCES},
     "order_items": ddl({**ORDER_ITEMS.columns, **_ARRIVAL}),
-    "landing_files": "file_path string, source_name string, landed_at timestamp_ntz, content string",
+    "landing_files": _ARCHIVE,
+    "landing_line_files": _ARCHIVE,
 }
 
 
@@ -43,7 +45,7 @@ class Deliveries:
         return replace(self, until=day)
 
     def table(self, name: str) -> DataFrame:
-        """One of the five tables, as exported."""
+        """One of the tables, as exported."""
         rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         if self.since:
             rows = rows.where(f"landed_at >= TIMESTAMP_NTZ '{self.since}'")
@@ -72,6 +74,7 @@ def as_bronze(exported: DataFrame, source_name: str) -> DataFrame:
     """Give exported records, batch or streaming, the lineage columns of a bronze table."""
     return exported.withColumnsRenamed({name: f"_{name}" for name in _ORIGIN}).withColumns(
         {
+            **dict.fromkeys(("_corrupt_record", ADDED_FIELDS), F.lit(None).cast("string")),
             "_source_name": F.lit(source_name),
             "_ingestion_timestamp": F.timestamp_micros(epoch_micros("_landed_at")),
         }

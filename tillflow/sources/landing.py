@@ -6,38 +6,46 @@ from an archive carries its original arrival time and path in its name instead:
     orders/20250701T061500000000Z--orders%2Foutlet17%2Ecsv
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from urllib.parse import unquote, urlparse
+
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import filesystem
 from tillflow.functions.times import utc_time
 from tillflow.operators.skew import spread
-from tillflow.schemas import SOURCES
+from tillflow.schemas import SOURCES, Source
 
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _STAMPED_NAME = r"/([0-9]{8}T[0-9]{12})Z--(.*)\z"
 # File systems limit the length of a name, so a longer one is cut into nested folders.
 _NAME_LENGTH = 200
 
+# Hadoop's settings for S3, and the names that Arrow has for them.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
-def place_files(files: DataFrame, raw_location: str) -> None:
+def place_files(files: DataFrame, raw_location: str, sources: Sequence[Source] = SOURCES) -> None:
     """Write archived files (file_path, source_name, landed_at, content) unchanged into the raw zone.
 
     The executors write in parallel. A file appears under its final name only once it is complete, so
     a task can be lost and repeated while a stream watches the folder.
     """
-    folders = {
-        source.name: filesystem.make_folder(files.sparkSession, f"{raw_location}/{source.name}")
-        for source in SOURCES
-    }
+    targets = {source.name: _writable_folder(files.sparkSession, f"{raw_location}/{source.name}") for source in sources}
 
     def write(rows):
         from urllib.parse import quote
         from uuid import uuid4
 
-        from pyarrow.fs import FileSystem
-
-        targets = {name: FileSystem.from_uri(uri.replace("s3a://", "s3://", 1)) for name, uri in folders.items()}
         for source_name, stamp, file_path, content in rows:
             system, folder = targets[source_name]
             draft = f"{folder}/.{uuid4().hex}"
@@ -52,18 +60,39 @@ def place_files(files: DataFrame, raw_location: str) -> None:
 
     # Unlike `date_format`, this does not pass a zoneless time through the session's time zone.
     stamps = F.to_csv(F.struct("landed_at"), {"timestampNTZFormat": _STAMP_FORMAT})
-    ingested = spread(files.where(F.col("source_name").isin(*folders)))
+    ingested = spread(files.where(F.col("source_name").isin(*targets)))
     ingested.select("source_name", stamps, "file_path", F.col("content").cast("binary")).foreachPartition(write)
 
 
+def _writable_folder(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Create a folder, and return a file system and path by which Python tasks reach it with Spark's settings."""
+    settings = spark._jsc.hadoopConfiguration()
+    scheme = urlparse(folder).scheme or urlparse(settings.get("fs.defaultFS")).scheme
+    if scheme not in ("file", "hdfs", "s3", "s3a"):
+        raise ValueError(f"Files can be placed on a shared disk, HDFS or S3, but not at {folder}")
+    uri = filesystem.make_folder(spark, folder)
+    if scheme in ("file", "hdfs"):
+        return fs.FileSystem.from_uri(uri)
+    bucket, path = urlparse(uri).netloc, unquote(urlparse(uri).path)
+    options = {
+        option: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}") or None
+        for name, option in _S3_SETTINGS.items()
+    }
+    return fs.S3FileSystem(**options), bucket + path
+
+
 def file_columns() -> list[Column]:
     """What a file scan must select so that `with_origin` can be applied later."""
     return [F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.file_modification_time").alias("_modified")]
 
 
+def path_of(uri: str) -> Column:
+    """The path that a column of percent-encoded file URIs stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Turn the `file_columns` into `_source_file` and `_landed_at`."""
-    path = F.url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B")))
     stamp = F.regexp_extract("_path", _STAMPED_NAME, 1)
     original_path = F.try_url_decode(F.translate(F.regexp_extract("_path", _STAMPED_NAME, 2), "/", ""))
     stamped = (stamp != "") & original_path.isNotNull()
@@ -73,4 +102,4 @@ def with_origin(rows: DataFrame) -> DataFrame:
             utc_time("_modified")
         ),
     }
-    return rows.withColumn("_path", path).withColumns(origin).drop("_path", "_modified")
+    return rows.withColumn("_path", path_of("_uri")).withColumns(origin).drop("_path", "_modified")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import filesystem
 from tillflow.schemas import TableSpec
 from tillflow.sources.table import Table
-from tillflow.sources.versioned import VersionedTable
+from tillflow.sources.versioned import ADOPTED, Contents, VersionedTable
 
 
 class TableReader(Protocol):
@@ -44,6 +44,12 @@ class Layer:
             raise ValueError(f"{self._path(spec)} is a plain table, whose rows versions would hide.")
         return VersionedTable(self.spark, self._path(spec), spec, self.file_format)
 
+    def adopt(self, spec: TableSpec) -> VersionedTable:
+        """Like `versioned_table`, but the files of an unpartitioned plain table become version 1 where they lie."""
+        if self._holds_plain_table(spec) and not spec.partition_by:
+            VersionedTable(self.spark, self._path(spec), spec).publish([Contents([ADOPTED])], based_on=0)
+        return self.versioned_table(spec)
+
     def read(self, spec: TableSpec, *, added_columns: bool = False) -> DataFrame:
         """An input table. A missing one is an error, lest a mistyped location empty everything downstream."""
         table = self.table(spec)
@@ -55,4 +61,5 @@ class Layer:
         return f"{self.location.rstrip('/')}/{spec.name}"
 
     def _holds_plain_table(self, spec: TableSpec) -> bool:
-        return filesystem.exists(self.spark, f"{self._path(spec)}/_SUCCESS")
+        path = self._path(spec)
+        return filesystem.exists(self.spark, f"{path}/_SUCCESS") and not VersionedTable(self.spark, path, spec).exists()

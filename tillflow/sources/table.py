@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +15,9 @@ from tillflow.session import cores
 
 log = logging.getLogger(__name__)
 
+# The setting that bounds the files of tables that are merged into, and so what one changed row can cost.
+MERGED_FILE_ROWS = "spark.tillflow.merge.rowsPerFile"
+
 
 class Table:
     """An ordinary Spark data source folder, which any other tool can read too."""
@@ -43,6 +47,18 @@ class Table:
         """Replace all rows, partitions and added columns of the table and return the new row count."""
         return self._save(self._arrange(self._conform(rows)), self.path, "overwrite")
 
+    def rewrite(self, rows: DataFrame) -> int:
+        """Like `overwrite`, for rows that are read from the table itself.
+
+        They are first copied to a new folder beside it, which stays if the overwrite fails.
+        """
+        copy = f"{self.path}.rewrite-{uuid4().hex}"
+        rows.write.parquet(copy)
+        row_count = self.overwrite(self.spark.read.schema(rows.schema).parquet(copy))
+        system, location = filesystem.hadoop_path(self.spark, copy)
+        system.delete(location, True)
+        return row_count
+
     def _scan(self, paths: Sequence[str], added_columns: Mapping[str, str], **options: str) -> DataFrame:
         columns = {**self.spec.columns, **self._undeclared(added_columns)}
         rows = self.spark.read.load(list(paths), self.file_format, ddl(columns), **options)
@@ -88,7 +104,10 @@ class Table:
         if self.spec.cluster_by:
             order = [CLUSTER_KEY] if CLUSTER_KEY in rows.columns else self.spec.cluster_by
             rows = rows.sortWithinPartitions(*partition_by, *order).drop(CLUSTER_KEY)
-        rows.write.save(path, self.file_format, mode, list(partition_by) or None, partitionOverwriteMode="static")
+        writer = rows.write
+        if self.spec.is_merged_into:
+            writer = writer.option("maxRecordsPerFile", self.spark.conf.get(MERGED_FILE_ROWS, "100000"))
+        writer.save(path, self.file_format, mode, list(partition_by) or None, partitionOverwriteMode="static")
         row_count = written.get["rows"]
         log.info("Wrote %d rows to %s", row_count, self.path)
         return row_count

@@ -7,11 +7,11 @@ up the table from then on:
     orders/data/_write=3f2a/order_year=2025/order_month=07/part-0.parquet
     orders/_versions/1.json
 
-A write that stops midway is never listed. Nothing is deleted. A table has one writer at a time.
+A write that stops midway is never listed. Nothing is deleted. A table has one writer at a time. One
+that is merged into lists single files in place of folders.
 """
 
 import json
-import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import pairwise
@@ -19,9 +19,10 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow import filesystem
-from tillflow.schemas import quoted
+from tillflow.schemas import ddl, quoted
 from tillflow.sources.table import Table
 
 # The values of a table's partition columns, as text.
@@ -29,15 +30,19 @@ Partition = tuple[str | None, ...]
 
 NO_BATCH = -1
 
+# Stands for the files that a table had while it was plain, which lie beside `data`.
+ADOPTED = "part-*"
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Contents:
-    """Some of the `folders` below a table's `data`, and the names and types of their undeclared columns."""
+    """Some of the `folders` below a table's `data`, the types of undeclared columns, and the computed columns."""
 
     folders: Sequence[str] = ()
     added_columns: Mapping[str, str] = field(default_factory=dict)
+    computed: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -73,10 +78,14 @@ class VersionedTable(Table):
 
     def is_begun(self) -> bool:
         """Whether anything has been written, published or not."""
-        return filesystem.exists(self.spark, f"{self.path}/data")
+        return filesystem.exists(self.spark, f"{self.path}/data") or self.exists()
 
     def latest_version(self) -> int:
-        return filesystem.count_matches(self.spark, f"{self.path}/_versions/*.json")
+        return max(self.version_numbers(), default=0)
+
+    def version_numbers(self) -> list[int]:
+        """The versions that have not been expired, in ascending order."""
+        return filesystem.numbered_files(self.spark, f"{self.path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the latest. Version 0 is the empty table."""
@@ -106,7 +115,17 @@ class VersionedTable(Table):
         return self.read_contents(contents, added_columns=added_columns)
 
     def read_stream(self) -> DataFrame:
-        raise TypeError(f"A file stream would also see the drafts of {self.path}; follow it with `written_since`.")
+        """Every file as it is written. Repeated batches and compactions show the same rows again."""
+        reader = self.spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
+        return reader.load(self.path, self.file_format, ddl(self.spec.columns))
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that only `version` has, and of those that only the latest one has."""
+        old, new = self.version(version), self.version()
+        return tuple(
+            self.read_contents(replace(one, folders=sorted({*one.folders} - {*other.folders})))
+            for one, other in ((old, new), (new, old))
+        )
 
     def written_since(self, version: int, *, until: int | None = None, added_columns: bool = False) -> DataFrame:
         """The rows that later versions wrote, compactions aside: the new rows of an append-only table."""
@@ -124,29 +143,48 @@ class VersionedTable(Table):
         if not contents.folders:
             nulls = (f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in {**self.spec.columns, **added}.items())
             return self.spark.range(0).where("false").selectExpr(*nulls)
-        return self._scan(self.folder_paths(contents.folders), added, basePath=f"{self.path}/data")
+        is_partitioned = any(map(partition_of, contents.folders))
+        options = {"basePath": f"{self.path}/data"} if is_partitioned else {"recursiveFileLookup": "true"}
+        rows = self._scan(self.folder_paths(contents.folders), added, **options)
+        computed = {name: F.expr(expression) for name, expression in contents.computed.items()}
+        return rows.withColumns(computed) if computed else rows
 
     def folder_paths(self, folders: Sequence[str]) -> list[str]:
         """Full paths for a Spark reader, which would take braces in a partition value for a pattern."""
-        return [f"{self.path}/data/" + re.sub(r"[{}]", r"\\\g<0>", folder) for folder in folders]
+        return [self._path_of(folder if folder == ADOPTED else filesystem.literal_path(folder)) for folder in folders]
+
+    def folders_holding(self, rows: DataFrame, version: int) -> list[str]:
+        """What `version` lists for the `data_file` of some of its rows."""
+        places = set()
+        for (uri,) in rows.select("data_file").dropna().distinct().collect():
+            _, in_data, file = unquote(uri).rpartition("/data/_write=")
+            places |= {f"_write={file}", f"_write={file.rpartition('/')[0]}"} if in_data else {ADOPTED}
+        return [folder for folder in self._checked(self.version(version)).folders if folder in places]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         return self.replace_partitions(rows, (), batch)
 
     def overwrite(self, rows: DataFrame, batch: int | None = None) -> int:
-        return self.replace_partitions(rows, None, batch)
+        return self.replace_folders(rows, None, batch)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Partition] | None, batch: int | None = None
-    ) -> int:
-        """Swap `partitions` (None for all) for `rows`. Those for which there are no rows disappear."""
+    def rewrite(self, rows: DataFrame) -> int:
+        """Like `overwrite`, but the table keeps its batch number."""
         number = self.latest_version()
-        current = self.version(number)
-        if batch is not None and batch <= current.batch:
+        draft = self.draft(rows)
+        self.publish([draft], based_on=number, batch=self.version(number).batch)
+        return draft.row_count
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], batch: int | None = None) -> int:
+        """Swap `partitions` for `rows`. Those for which there are no rows disappear."""
+        return self.replace_folders(rows, self._folders_of(partitions, self.version()), batch)
+
+    def replace_folders(self, rows: DataFrame, folders: Collection[str] | None, batch: int | None = None) -> int:
+        """Swap some of the listed `folders`, or with None all, for `rows`."""
+        number = self.latest_version()
+        if batch is not None and batch <= self.version(number).batch:
             return 0
-        replacing = None if partitions is None else self._folders_of(partitions, current)
         draft = self.draft(rows)
-        self.publish([draft], based_on=number, replacing=replacing, batch=batch)
+        self.publish([draft], based_on=number, replacing=folders, batch=batch)
         return draft.row_count
 
     def draft(self, rows: DataFrame, *, as_arranged: bool = False) -> Draft:
@@ -154,10 +192,10 @@ class VersionedTable(Table):
         path = f"{self.path}/data/_write=w{uuid4().hex}"
         rows = self._conform(rows)
         row_count = self._save(rows if as_arranged else self._arrange(rows), path, "errorifexists")
-        depth = len(self.spec.partition_by)
-        found = filesystem.find(self.spark, path + "/*=*" * depth) if row_count else []
-        folders = ["/".join(folder.split("/")[-depth - 1 :]) for folder in found]
-        return Draft(folders, self._undeclared(dict(rows.dtypes)), row_count)
+        levels = ["*=*"] * len(self.spec.partition_by) + ["part-*"] * self.spec.is_merged_into
+        found = filesystem.find(self.spark, "/".join([path, *levels])) if row_count else []
+        folders = ["/".join(folder.split("/")[-len(levels) - 1 :]) for folder in found]
+        return Draft(folders, self._undeclared(dict(rows.dtypes)), self.spec.computed, row_count)
 
     def publish(
         self,
@@ -173,19 +211,20 @@ class VersionedTable(Table):
         Fails if another version has followed `based_on` in the meantime.
         """
         base = Version() if replacing is None else self.version(based_on)
-        folders, added_columns = sorted({*base.folders} - {*(replacing or ())}), dict(base.added_columns)
+        folders = sorted({*base.folders} - {*(replacing or ())})
+        added_columns, computed = dict(base.added_columns), dict(base.computed)
         for draft in drafts:
             folders += draft.folders
             added_columns |= draft.added_columns
-        version = Version(folders, added_columns, base.batch if batch is None else batch, same_rows)
-        filesystem.publish_text(self.spark, self._version_file(based_on + 1), json.dumps(asdict(version)))
+            computed |= draft.computed
+        batch = base.batch if batch is None else batch
+        self._record(based_on + 1, Version(folders, added_columns, computed, batch, same_rows))
 
     def restore(self, version: int) -> None:
         """Take back later writes by publishing an earlier version again. No data is copied."""
-        latest = self.latest_version()
-        if not 1 <= version <= latest:
+        if version not in self.version_numbers():
             raise ValueError(f"{self.path} has no version {version}")
-        self.publish([self.version(version)], based_on=latest)
+        self.publish([self.version(version)], based_on=self.latest_version())
 
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which `rows` fall: one entry per folder, however many rows there are."""
@@ -199,23 +238,60 @@ class VersionedTable(Table):
 
         They can be expired from storage once no reader and no downstream job is that far behind.
         """
-        latest = self.latest_version()
-        first_kept = max(latest - max(keep_versions, 1), 0) + 1
-        old = {folder for number in range(1, first_kept) for folder in self.version(number).folders}
-        for number in range(first_kept, latest + 1):
+        numbers, kept = self.version_numbers(), max(keep_versions, 1)
+        old = {folder for number in numbers[:-kept] for folder in self.version(number).folders}
+        for number in numbers[-kept:]:
             old.difference_update(self.version(number).folders)
-        return [f"{self.path}/data/{folder}" for folder in sorted(old)]
+        return [self._path_of(folder) for folder in sorted(old)]
 
     def _folders_of(self, partitions: Collection[Partition], contents: Contents) -> list[str]:
+        return [folder for folder in self._checked(contents).folders if partition_of(folder) in partitions]
+
+    def _checked(self, contents: Contents) -> Contents:
         if any(len(partition_of(folder)) != len(self.spec.partition_by) for folder in contents.folders):
             raise ValueError(f"{self.path} is not partitioned by {self.spec.partition_by}; overwrite it first.")
-        return [folder for folder in contents.folders if partition_of(folder) in partitions]
+        return contents
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder == ADOPTED else f"{self.path}/data/{folder}"
+
+    def _record(self, number: int, version: Version) -> None:
+        filesystem.publish_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number}.json"
 
 
+class StagedTable(VersionedTable):
+    """Changes on top of one version of a table, which nobody else sees until they are released together.
+
+    `start` is the number that this version has among the staged ones.
+    """
+
+    def __init__(self, table: VersionedTable, version: int):
+        super().__init__(table.spark, table.path, table.spec, table.file_format)
+        self._table, self._follows = table, table.latest_version()
+        self._versions = [Version(), table.version(version)] if version else [Version()]
+        self.start = self.latest_version()
+
+    def version_numbers(self) -> list[int]:
+        return list(range(1, len(self._versions)))
+
+    def version(self, number: int | None = None) -> Version:
+        return self._versions[-1 if number is None else number]
+
+    def release(self) -> int:
+        """Show readers the staged state, unless it is what they see already, and return its version."""
+        if self._follows and {*self.version().folders} == {*self._table.version(self._follows).folders}:
+            return self._follows
+        self._table.publish([self.version()], based_on=self._follows)
+        return self._follows + 1
+
+    def _record(self, number: int, version: Version) -> None:
+        self._versions.append(version)
+
+
 def partition_of(folder: str) -> Partition:
     """The partition values in a folder name such as `_write=3f2a/category=TOYS%2FGAMES`."""
-    values = (part.partition("=")[2] for part in folder.split("/")[1:])
+    values = (part.partition("=")[2] for part in folder.split("/")[1:] if "=" in part)
     return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)

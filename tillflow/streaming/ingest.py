@@ -5,23 +5,14 @@ from pyspark.sql import DataFrame
 from tillflow.layers.bronze import with_audit
 from tillflow.schemas import Source
 from tillflow.scratch import Materializer
-from tillflow.sources.csv_files import number_lines, parse_records, scan_lines
-from tillflow.sources.json_files import number_objects, scan_objects
+from tillflow.sources.csv_files import parse_lines, scan_lines
+from tillflow.sources.json_files import parse_documents, scan_documents
 from tillflow.sources.layer import Layer
 from tillflow.streaming.runner import StreamJob
 
 
-def ingest_new_files(
-    raw_location: str,
-    bronze: Layer,
-    source: Source,
-    keep_added_columns: bool = False,
-    max_files_per_batch: int = 100_000,
-) -> StreamJob:
-    """A job that appends the source's files to its bronze table as they arrive.
-
-    Added columns are kept for CSV only, since a JSON stream needs its keys before it starts.
-    """
+def ingest_new_files(raw_location: str, bronze: Layer, source: Source, max_files_per_batch: int = 100_000) -> StreamJob:
+    """A job that appends the source's files to its bronze table as they arrive, with the rows of a batch load."""
     folder = f"{raw_location}/{source.name}"
     # By default Spark overlooks a file that is a week older than the newest one it has seen.
     reader = bronze.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
@@ -29,11 +20,8 @@ def ingest_new_files(
     table = bronze.versioned_table(source.bronze)
 
     def append(scanned: DataFrame, batch: int, keep: Materializer) -> None:
-        if is_csv:
-            records = parse_records(number_lines(scanned, keep), source, keep_added_columns)
-        else:
-            records = number_objects(scanned)
+        records = parse_lines(scanned, source, keep) if is_csv else parse_documents(scanned, source)
         table.append(with_audit(records, source), batch)
 
-    stream = scan_lines(reader, folder) if is_csv else scan_objects(reader, folder, source.columns)
+    stream = scan_lines(reader, folder) if is_csv else scan_documents(reader, folder)
     return StreamJob(stream, append, table, appended=[table])

@@ -30,7 +30,7 @@ class Feeds:
 LIVE_JOBS: Mapping[str, Callable[[Feeds, Layer], StreamJob]] = {
     "stream_silver_orders": lambda feeds, layer: orders.live_orders(feeds.records(), layer, feeds.rules),
     "stream_monthly_revenue": lambda feeds, layer: orders.live_monthly_revenue(feeds.records(), layer, feeds.rules),
-    "stream_stalled_orders": lambda feeds, layer: orders.open_orders(feeds.records(), layer, feeds.rules),
+    "stream_stalled_orders": lambda feeds, layer: orders.stalled_orders(feeds.records(), layer, feeds.rules),
     "stream_arrival_windows": lambda feeds, layer: monitoring.arrival_windows(feeds.records(), layer),
     "stream_high_value_alerts": lambda feeds, layer: monitoring.high_value_alerts(
         feeds.records(), feeds.silver.customers, layer, feeds.rules

@@ -8,6 +8,7 @@ from tillflow.functions.money import MONEY
 from tillflow.functions.parsing import parse_money
 from tillflow.functions.text import normal_code
 from tillflow.layers.silver import is_complete
+from tillflow.operators.pruning import KeySet
 from tillflow.operators.skew import hot_keys, salted_lookup
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, TableSpec
@@ -34,6 +35,7 @@ HIGH_VALUE_ALERTS = TableSpec(
         "email": "string",
         "country_code": "string",
     },
+    cluster_by=("order_id",),
 )
 
 
@@ -67,7 +69,7 @@ def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, ru
 
     A change of status repeats the amount and raises nothing, however much later it comes. A corrected
     amount or customer raises a new alert. Alerts are never withdrawn, so their table is all the memory
-    that the job needs. Unlike a streaming `dropDuplicates`, this merges copies before it shuffles them.
+    that the job needs, and a batch reads only the part of it around its own order ids.
     """
     alerts = layer.versioned_table(HIGH_VALUE_ALERTS)
     high_values = (
@@ -78,7 +80,8 @@ def high_value_alerts(records: DataFrame, customers: DataFrame, layer: Layer, ru
     contacts = customers.select("customer_id", "email", "country_code")
 
     def append(sightings: DataFrame, batch: int, keep: Materializer) -> None:
-        unreported = sightings.distinct().join(alerts.read(), sightings.columns, "anti")
-        alerts.append(salted_lookup(unreported, contacts, "customer_id", hot=hot_keys(sightings, "customer_id")), batch)
+        seen = keep(sightings.distinct())
+        unreported = seen.join(KeySet(seen).rows_in(alerts.read()), seen.columns, "anti")
+        alerts.append(salted_lookup(unreported, contacts, "customer_id", hot=hot_keys(seen, "customer_id")), batch)
 
     return StreamJob(high_values, append, alerts, appended=[alerts])

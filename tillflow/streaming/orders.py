@@ -1,10 +1,13 @@
 """Live tables that follow the latest version of every order.
 
 A correction can arrive months late, so no watermark could ever retire an order from a state store.
-What a job must remember about old orders is therefore a stored table of its own. All jobs take a
-stream of order records with bronze lineage columns.
+What a job must remember about old orders is therefore a stored table of its own, sorted by id so
+that a batch reads only the files around its own orders. All jobs take a stream of order records with
+bronze lineage columns.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from tillflow.functions.money import MONEY_TOTAL
 from tillflow.layers.silver import clean_orders, is_complete, normalise_orders
 from tillflow.operators.latest import latest_with_summary
 from tillflow.operators.unions import union_all
-from tillflow.plans.merge import change_log_of, log_changes, merge_into
+from tillflow.plans.merge import change_log_of, latest_logged, log_changes, merge_into
 from tillflow.rules import Rules
 from tillflow.schemas import MONTH, ORDERS, SILVER_ORDERS, VERSION, TableSpec
 from tillflow.scratch import Materializer
@@ -23,7 +26,7 @@ OPEN_STATUSES = ("PENDING", "SHIPPED")
 
 LIVE_ORDERS = TableSpec(
     "live_orders", {**SILVER_ORDERS.columns, "first_landed_at": "timestamp_ntz"}, key=("order_id",), partition_by=MONTH
-)
+).for_merges()
 LIVE_MONTHLY_REVENUE = TableSpec(
     "live_monthly_revenue",
     {
@@ -36,25 +39,23 @@ LIVE_MONTHLY_REVENUE = TableSpec(
     },
     key=MONTH,
 )
-OPEN_ORDERS = TableSpec(
-    "open_orders",
-    {
-        "order_id": "string",
-        "customer_id": "string",
-        "status": "string",
-        "overdue_at": "timestamp_ntz",
-        "is_stalled": "boolean",
-    },
+STALLED_ORDERS = TableSpec(
+    "stalled_orders",
+    {"order_id": "string", "customer_id": "string", "status": "string", "overdue_at": "timestamp_ntz"},
     key=("order_id",),
-)
+).for_merges()
 _REVENUE_LOG = change_log_of(SILVER_ORDERS, "live_monthly_revenue/state", *MONTH, "total_amount", "is_high_value")
-_STATUS_LOG = change_log_of(SILVER_ORDERS, "open_orders/state", "customer_id", "status")
+# Parquet can skip files by a date, but not by a time without a zone.
+_STATUS_LOG = change_log_of(
+    SILVER_ORDERS.with_columns(landed_on="date"), "stalled_orders/state", "customer_id", "status", "landed_on"
+)
+_CLOCK = TableSpec("stalled_orders/clock", {"_landed_at": "timestamp_ntz"})
 
 
 def live_orders(records: DataFrame, layer: Layer, rules: Rules) -> StreamJob:
     """Keep a silver orders table current, with the arrival of each order's first complete record.
 
-    A batch rewrites only the months that its orders are in, or were in before a correction.
+    A batch rewrites only the files that hold one of its orders.
     """
     orders = layer.versioned_table(LIVE_ORDERS)
 
@@ -101,21 +102,28 @@ def live_monthly_revenue(records: DataFrame, layer: Layer, rules: Rules) -> Stre
     return StreamJob(records, update, monthly, appended=[log])
 
 
-def open_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: int = 14) -> StreamJob:
-    """Keep the list of pending and shipped orders; one `is_stalled` after `patience_days` without news.
+def stalled_orders(records: DataFrame, layer: Layer, rules: Rules, patience_days: int = 14) -> StreamJob:
+    """Keep the list of pending and shipped orders that have gone `patience_days` without news.
 
     Age is measured against the newest complete record of any order rather than the wall clock, so a
-    replay or an outage upstream does not declare everything stalled.
+    replay or an outage upstream does not declare everything stalled. A batch looks only at its own
+    orders and at those whose time ran out as it moved the clock.
     """
-    listed, log = layer.versioned_table(OPEN_ORDERS), layer.versioned_table(_STATUS_LOG)
+    stalled, log, clocks = map(layer.versioned_table, (STALLED_ORDERS, _STATUS_LOG, _CLOCK))
+    patience = timedelta(days=patience_days)
 
     def update(rows: DataFrame, batch: int, keep: Materializer) -> None:
-        changes = log_changes(log, clean_orders(rows, rules), batch, keep)
-        clock = log.read().select(F.max("_landed_at")).scalar()
-        silent = listed.read().drop("is_stalled").join(changes, "order_id", "anti")
-        heard_of = changes.where(F.col("status").isin(*OPEN_STATUSES)).selectExpr(
-            "order_id", "customer_id", "status", f"_landed_at + INTERVAL {patience_days:d} DAYS AS overdue_at"
-        )
-        listed.overwrite(silent.unionByName(heard_of).withColumn("is_stalled", F.col("overdue_at") < clock), batch)
-
-    return StreamJob(records, update, listed, appended=[log])
+        cleaned = clean_orders(rows, rules).withColumn("landed_on", F.col("_landed_at").cast("date"))
+        states = log_changes(log, cleaned, batch, keep)
+        earlier = clocks.read(version=clocks.version_before(batch))
+        clocks.overwrite(earlier.union(states.select("_landed_at")).selectExpr("max(_landed_at) AS _landed_at"), batch)
+        if was := earlier.dropna().first():
+            days = ((clock[0] - patience).date() for clock in (was, clocks.read().first()))
+            falling_due = log.read().where(F.col("landed_on").between(*days) & F.col("status").isin(*OPEN_STATUSES))
+            states = latest_logged(log.read(), keep(states.union(falling_due).select("order_id").distinct()))
+        overdue_at = F.col("_landed_at") + patience
+        is_stalled = F.col("status").isin(*OPEN_STATUSES) & (overdue_at < clocks.read().scalar())
+        verdicts = states.withColumns({"overdue_at": overdue_at, "is_stalled": is_stalled})
+        merge_into(stalled, verdicts, batch, delete_where="is_stalled IS NOT TRUE", keep=keep)
+
+    return StreamJob(records, update, stalled, appended=[log])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.plans.compaction import compact
 from tillflow.scratch import Materializer, temporary_tables
 from tillflow.session import MANY_SMALL_FILES, cores, session_defaults, session_settings
+from tillflow.sources.table import Table
 from tillflow.sources.versioned import VersionedTable
 
 # Called with a micro-batch, its number and a `materialize` whose tables last until the batch is done.
@@ -37,7 +38,7 @@ class StreamJob:
 
     stream: DataFrame
     handle: BatchHandler
-    output: VersionedTable
+    output: Table
     appended: Sequence[VersionedTable] = ()
     compact_every: int = 50
     output_mode: str = "append"
