@@ -13,13 +13,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tillflow.llm.arrays import lists_of, offsets_of, runs_within
 from tillflow.llm.tasks import CHUNK_BYTES, Batches, map_batches, map_texts
-from tillflow.llm.vocabulary import SPLIT_PATTERN
+from tillflow.llm.vocabulary import SPLIT_PATTERN, PreTokenizer
 from tillflow.operators.skew import spread
 
 # Byte b is written as the letter U+0100 + b, so that no piece holds white space or a control character.
@@ -94,13 +93,13 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._model = sentencepiece_model(ranks)
         self._rank_of_piece = sorted(ranks.values())
-        self._pattern = regex.compile(pattern)
+        self._pre_tokenize = PreTokenizer(pattern)
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many belong to each."""
-        pre_tokens = [self._pattern.findall(text, concurrent=False) for text in texts]
+        pre_tokens = list(map(self._pre_tokenize, texts))
         self._remember(set().union(*pre_tokens))
         encoded = [b"".join(map(self._memo.__getitem__, of_text)) for of_text in pre_tokens]
         return np.frombuffer(b"".join(encoded), np.int32), np.array([len(ids) // 4 for ids in encoded])

@@ -2,8 +2,15 @@
 
 import base64
 import os
+import re
+import sys
+from functools import cache
+from itertools import groupby
 from pathlib import Path
 
+import regex
+import tiktoken
+
 # Cuts a text into the pre-tokens within which byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -15,3 +22,28 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL)
     lines = (line.split() for line in file.read_bytes().splitlines() if line.strip())
     return {token: int(rank) for encoded, rank in lines if (token := base64.b64decode(encoded))}
+
+
+class PreTokenizer:
+    """Cuts texts by a pattern exactly where tiktoken would."""
+
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self._pattern, self._too_new = regex.compile(pattern), _letters_unknown_to_tiktoken()
+
+    def __call__(self, text: str) -> list[str]:
+        if not self._too_new.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        as_symbols = self._too_new.sub("\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
+
+
+@cache
+def _letters_unknown_to_tiktoken() -> re.Pattern:
+    """Matches the letters and digits of a later Unicode version than tiktoken's, to which they are mere symbols."""
+    wanted, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    letters = "".join(regex.findall(f"{wanted}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    probe = tiktoken.Encoding("letters", pat_str=wanted, mergeable_ranks=single_bytes, special_tokens={})
+    unknown = sorted(set(letters).difference(probe.decode(probe.encode_ordinary(letters))))
+    runs = (list(run) for _, run in groupby(enumerate(unknown), lambda entry: ord(entry[1]) - entry[0]))
+    ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    return re.compile(f"[{ranges}]" if ranges else "(?!)")
