@@ -29,7 +29,8 @@ def brute_force(rows, items):
     windows = windows_of(items)
     sizes = {len(window) for window in windows}
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
-        found = [(at, size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in windows]
+        stretches = ((at, size) for size in sizes for at in range(len(words) - size + 1))
+        found = [(at, size) for at, size in stretches if words[at : at + size] in windows]
         hit = {position for at, size in found for position in range(at, at + size)}
         named = {str(item) for at, size in found for item in windows[words[at : at + size]] if item is not None}
         yield doc_id, len(words), len(hit), sorted(named)
@@ -46,7 +47,7 @@ def test_passages_are_merged_and_nine_words_are_not_enough(spark):
 
 
 @pytest.mark.parametrize("bitmap_bits", [1 << 28, 64])
-def test_odd_rows_and_short_items_match_brute_force_however_full_the_bitmap(spark, many_tasks, monkeypatch, bitmap_bits):
+def test_odd_rows_and_short_items_match_brute_force_with_any_bitmap(spark, many_tasks, monkeypatch, bitmap_bits):
     monkeypatch.setattr(decontamination, "_MAX_BITS", bitmap_bits)
     items = [(1, prose("long", 40)), (2, "BAKE"), (3, "ba be"), (4, "東京 😀 İß"), (5, None), (6, "..."), (None, ITEM)]
     items += [(7, "a b a b a b a b a b"), (7, prose("repeated", 12)), (8, prose("one text", 4)), (9, "ünï cödé")]

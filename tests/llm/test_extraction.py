@@ -19,6 +19,7 @@ PARAGRAPHS = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 STORY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 2)}</a></li>' for number in range(5))
 REMARK, RANT = prose("remark", 14), prose("rant", 200)
+COMMENT = f'<div><a href="/u">kim</a><p>{REMARK}</p></div>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>"
@@ -27,12 +28,12 @@ LAYOUTS = {
     "named": f'<div id="cookieBar">{REMARK}</div><div class="wrap has-sidebar"><div class="entry">{STORY}</div>'
     f'<div class="comment-list"><p>{RANT}</p><p>{RANT}</p></div></div><div class="site_footer">{REMARK}</div>',
     "opaque": f'<div class="a1"><ul>{LINKS}</ul></div><div class="b2">{REMARK}</div><div class="c3">{STORY}</div>'
-    f'<div class="d4"><div><a href="/u">kim</a><p>{REMARK}</p></div><div><a href="/u">sam</a><p>{REMARK}</p></div></div>',
+    f'<div class="d4">{COMMENT}{COMMENT}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>{REMARK}<tr><td>{REMARK}</table>",
     "insets": f'<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="advert">{REMARK}</div><p>{SHORT}'
     f"<aside><p>{REMARK}</aside><p hidden>{REMARK}<p>{LAST}<form><label>{REMARK}</label></form></article>",
     "line breaks": f"<ul>{LINKS}</ul><div><h2>{TITLE}</h2>{FIRST}<br><br>{SHORT}<br>{LAST}</div><div>{REMARK}</div>",
-    "one form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div><div class=footer>{REMARK}</div></form>",
+    "one form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div><p class=footer>{REMARK}</form>",
     "bare": f"<nav>{LINKS}</nav>{STORY}<footer>{REMARK}</footer>",
     "list": f"<article><h1>{TITLE}</h1><blockquote>{FIRST}</blockquote><ol><li>{SHORT}<li>{LAST}</ol></article>",
 }
@@ -66,7 +67,8 @@ def test_message_passing_equals_summing_over_all_labellings():
 def test_blocks_are_decoded_and_free_of_markup():
     markup = """<title>t</title><script>"</p>"</script><style>p{}</style><p> a&amp;b&#233;\n <b>bo</b>ld<br>line
         <p>open<!-- note --><![if x]><button>no</button><ul><li>one<li><i>two</ul>tail</i> 1 < 2"""
-    assert [node.text for node in dom.parse(markup) if node.text] == ["a&bé bold line", "open", "one", "two", "tail 1 < 2"]
+    blocks = [node.text for node in dom.parse(markup) if node.text]
+    assert blocks == ["a&bé bold line", "open", "one", "two", "tail 1 < 2"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -82,7 +84,7 @@ def test_held_out_layouts_are_labelled_accurately(model):
 
 def test_labelled_pages_decide_what_counts_as_content(spark):
     page = '<article><p>{}</p></article><aside data-label="content"><p>{}</p></aside>'
-    labelled = pages(spark, [(number, None, page.format(prose(number, 30), prose(-number, 30))) for number in range(20)])
+    labelled = pages(spark, [(n, None, page.format(prose(n, 30), prose(-n, 30))) for n in range(20)])
     model = extraction.train(labelled, starters=0)
     assert extraction.main_texts([f"<article><p>{FIRST}</p></article><aside><p>{LAST}</p></aside>"], model) == [LAST]
 
@@ -92,7 +94,8 @@ def test_odd_rows(spark, model):
     rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), (4, "u", long_story), (5, "u", FIRST)]
     rows += [(6, "u", "<div>" * 3000 + f"<article>{STORY}"), *[(None, "u", LAYOUTS["semantic"])] * 2]
     texts = ["", "", "", " ".join(BLOCKS[1:] * 3000), FIRST, *[" ".join(BLOCKS)] * 3]
-    assert rows_of(extraction.extract(pages(spark, rows), model)) == [(*row[:2], text) for row, text in zip(rows, texts)]
+    found = extraction.extract(pages(spark, rows), model)
+    assert rows_of(found) == [(*row[:2], text) for row, text in zip(rows, texts)]
 
 
 def test_empty_table(spark):

@@ -32,7 +32,8 @@ def rule_spans(text):
 
 def revealed(spark, texts, **options):
     found = rows_of(find_personal_data(documents(spark, list(enumerate(texts))), **options))
-    return {(span.kind, texts[doc_id][span.start : span.end]) for doc_id, spans in found for span in spans if not span.by_rule}
+    spans = ((texts[doc_id], span) for doc_id, of_text in found for span in of_text if not span.by_rule)
+    return {(span.kind, text[span.start : span.end]) for text, span in spans}
 
 
 def test_rules_match_plain_regular_expressions_on_hostile_text(spark, many_tasks):

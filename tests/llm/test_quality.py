@@ -101,7 +101,7 @@ def test_empty_tables_and_a_language_without_words(spark):
     untrained = kneser_ney.train(documents(spark, []))
     assert rows_of(quality.classify(in_languages(spark, []), untrained)) == []
     found = quality.classify(in_languages(spark, [(1, "some words", "a"), (2, "more", "a"), (3, "", "b")]), untrained)
-    assert rows_of(found, "doc_id", "round(perplexity, 5)", "keep") == [(1, 2.0, True), (2, 2.0, True), (3, None, False)]
+    assert rows_of(found, "doc_id", "round(perplexity, 5)", "keep") == [(1, 2, True), (2, 2, True), (3, None, False)]
 
 
 def test_held_out_good_documents_stay_and_junk_goes(spark, corpus_dir):

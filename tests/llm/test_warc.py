@@ -39,7 +39,8 @@ def test_equal_payloads_become_revisits_from_100_bytes(spark, tmp_path, many_tas
 
 def test_archives_hold_one_gzip_member_per_record_even_for_a_huge_page(spark, tmp_path):
     htmls = [PAGE, "long " * 3_500_000]
-    warc.write_archives(pages(spark, [(n, "http://a.example/p?q#f", html) for n, html in enumerate(htmls)]), f"{tmp_path}/w")
+    page_rows = [(number, "http://a.example/p?q#f", html) for number, html in enumerate(htmls)]
+    warc.write_archives(pages(spark, page_rows), f"{tmp_path}/w")
     members = []
     for file in (tmp_path / "w").glob("*.warc.gz"):
         rest = file.read_bytes()
@@ -57,7 +58,8 @@ def test_archives_hold_one_gzip_member_per_record_even_for_a_huge_page(spark, tm
 def test_captures_are_assembled_across_files_whichever_record_names_the_other(spark, tmp_path):
     first = [record("warcinfo", "i"), record("request", "q1", "r1"), record("request", "q2"), record("response", "r3")]
     second = [record("response", "r1"), record("revisit", "r2", "q2"), record("metadata", "m1", "q1", "r1")]
-    second += [record("metadata", "m2", "q2"), record("metadata", "m3", "r2"), record("request", "q4", "lost"), first[1]]
+    second += [record("metadata", "m2", "q2"), record("metadata", "m3", "r2"), record("request", "q4", "lost")]
+    second.append(first[1])
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))

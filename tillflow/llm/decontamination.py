@@ -126,10 +126,12 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
         .where("size <= n_words AND start BETWEEN 0 AND n_words - size")
     )
     stretch = "slice(split(context, ' '), greatest(lead - offset, 0) + 1, size)"
-    agreement = f"array_join(zip_with({stretch}, split(phrase, ' '), (found, wanted) -> if(found = wanted, 'x', ' ')), '')"
+    marks = f"zip_with({stretch}, split(phrase, ' '), (found, wanted) -> if(found = wanted, 'x', ' '))"
+    runs = f"split(array_join({marks}, ''), ' ')"
     # A run of r agreeing words holds r - width + 1 shingles.
-    shared = f"aggregate(split({agreement}, ' '), 0, (total, run) -> total + greatest(length(run) - width + 1, 0))"
-    occurrences = candidates.where(f"{shared} >= needed").selectExpr("row_key", "phrase", "start", "start + size AS end")
+    shared = f"aggregate({runs}, 0, (total, run) -> total + greatest(length(run) - width + 1, 0))"
+    verified = candidates.where(f"{shared} >= needed")
+    occurrences = verified.selectExpr("row_key", "phrase", "start", "start + size AS end")
     rows = sightings.where("token IS NULL").select("row_key", "doc_id", "n_words")
     return rows, materialize(occurrences), windows.select("phrase", "item_id").distinct()
 

@@ -44,8 +44,10 @@ class _Designer:
         columns = [self._maybe(0.3, self._sidebar()), middle, self._maybe(0.5, self._sidebar())]
         if self._happens(0.15):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        logo = self._element(self._chance.choice(["h1", "div", "p"]), self._link() if self._happens(0.6) else self._text(3))
-        top = self._maybe(0.7, self._part("header", logo + self._maybe(0.5, self._menu()))) + self._maybe(0.7, self._menu())
+        name = self._link() if self._happens(0.6) else self._text(3)
+        logo = self._element(self._chance.choice(["h1", "div", "p"]), name)
+        header = self._part("header", logo + self._maybe(0.5, self._menu()))
+        top = self._maybe(0.7, header) + self._maybe(0.7, self._menu())
         footer = self._part("footer", self._maybe(0.5, self._links()) + self._blurb())
         form = self._part("form", f"{self._blurb()}<input><button>{self._text(1)}</button>")
         notices = [self._maybe(0.4, self._notice()) for _ in range(3)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.rows import row_key
-from tillflow.operators.skew import lookup, null_safe_join, spread
+from tillflow.operators.skew import lookup, null_safe_join
 from tillflow.scratch import materialize
 
 # Possessive quantifiers and the guards on where a match may start keep the time linear and Java's
@@ -113,7 +113,7 @@ def _matches(documents: DataFrame) -> DataFrame:
 
     detectors = {**_RULES, "candidate": _CANDIDATE}
     found = F.when(text.rlike(r"[0-9@\[(]"), F.concat(*(matches_of(*detector) for detector in detectors.items())))
-    keyed = spread(documents.select(row_key(documents).alias("row_key"), "doc_id", "text"))
+    keyed = documents.select(row_key(documents).alias("row_key"), "doc_id", "text")
     exploded = keyed.select("row_key", "doc_id", F.posexplode_outer(found).alias("number", "match"))
     return exploded.select("row_key", "doc_id", "number", "match.*")
 
@@ -153,7 +153,8 @@ def _is_valid(detector: Column, value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     from_the_right = F.regexp_extract_all(F.reverse(digits), F.lit("."), 0).cast("array<int>")
     weighted = F.transform(from_the_right, lambda digit, place: digit * (1 + place % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    checksum = F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+    return checksum % 10 == 0
 
 
 def _patterns() -> Column:

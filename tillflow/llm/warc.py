@@ -46,9 +46,8 @@ def write_archives(
     The metadata record carries the page id. Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")).withColumn(
-        "capture", F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    )
+    captures = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    captures = captures.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     originals = (
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -130,7 +129,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def with_originals(captures: DataFrame) -> DataFrame:
     """Add `original`, the capture that holds the payload: the one that a revisit refers to, or else itself."""
-    holders = captures.where("response.record_type = 'response'").selectExpr("capture_id AS holder", "struct(*) AS original")
+    responses = captures.where("response.record_type = 'response'")
+    holders = responses.selectExpr("capture_id AS holder", "struct(*) AS original")
     seekers = captures.withColumn("holder", F.coalesce("response.refers_to", "capture_id"))
     return lookup(seekers, holders, "holder").drop("holder")
 

@@ -25,7 +25,7 @@ class Record(NamedTuple):
 
 
 def parse(content: memoryview) -> Iterator[Record]:
-    """The records of a plain or gzipped file. Damage ends it with a record of type `damaged` that says what is wrong."""
+    """The records of a plain or gzipped file. Damage ends it with a record of type `damaged` that describes it."""
     stream = io.BufferedReader(_GzipMembers(content), 1 << 16) if content[:2] == _GZIP_MAGIC else io.BytesIO(content)
     try:
         while line := stream.readline(_MAX_LINE_BYTES):
