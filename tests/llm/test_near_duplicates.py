@@ -43,7 +43,7 @@ def signature(weights, length=2000):
 
 
 @pytest.mark.parametrize("repeats", [1, 40, 30_000])
-@pytest.mark.parametrize("one, other", [([3, 1, 0], [1, 1, 2]), ([1, 1], [5, 5]), ([4, 4, 1], [4, 4, 0]), ([1], [0, 1])])
+@pytest.mark.parametrize("one, other", [([3, 1], [1, 1, 2]), ([1, 1], [5, 5]), ([4, 4, 1], [4, 4]), ([1], [0, 1])])
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(one, other, repeats):
     one, other = (np.tile(np.pad(weights, (0, 3 - len(weights))), repeats) for weights in (one, other))
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
@@ -59,7 +59,7 @@ def test_the_threshold_is_exact_and_repetition_counts(spark):
 
 
 def test_clouds_chains_and_boilerplate_match_brute_force(spark, many_tasks, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 10)
+    monkeypatch.setattr(near_duplicates, "_TILE_BYTES", 40_000)
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
     chain = prose("chain", 400).split()
     texts = [edited(prose("cloud", 120), number, 2 + number % 3) for number in range(250)]
@@ -69,14 +69,20 @@ def test_clouds_chains_and_boilerplate_match_brute_force(spark, many_tasks, monk
     assert rows_of(group_copies(documents(spark, corpus)), "doc_id", "cluster_id") == brute_force(corpus)
 
 
-def test_large_groups_and_shared_passages_are_not_verified_pair_by_pair(spark, monkeypatch):
-    counts, verify = [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+def test_large_groups_and_shared_passages_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, compare = [], near_duplicates._links_across_camps
+
+    def count_and_compare(members, *rest):
+        tiled.append(members.where("tiles > 1 AND tile < open_tiles").count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_TILE_BYTES", 200_000)
+    monkeypatch.setattr(near_duplicates, "_links_across_camps", count_and_compare)
     texts = [edited(prose("template", 300), number, 1) for number in range(1500)]
     texts += [f"{prose('licence', 60)} {prose(number, 30)}" for number in range(1500)]
     found = group_copies(documents(spark, list(enumerate(texts))))
     assert rows_of(found.where("keep").groupBy("cluster_size").count()) == [(1, 1500), (1500, 1)]
-    assert sum(counts) <= 25 * len(texts)
+    assert sum(tiled) <= 25
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):

@@ -28,8 +28,7 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, se
     later ones if it has not. The row of an empty set is all `NO_DART`.
     """
     # A region is cut into strips of height one, and a strip into squares that expect one dart each.
-    strip_owners = np.repeat(owners, weights)
-    strips = _derive(np.repeat(elements, weights), ranges(0, weights))
+    strip_owners, strips = np.repeat(owners, weights), strips_of(elements, weights)
     masses = np.bincount(strip_owners, minlength=sets)
     durations = np.ceil(length * (math.log(length) + 2) / np.maximum(masses, 1)).astype(np.int64)
 
@@ -51,6 +50,11 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, se
     return earliest
 
 
+def strips_of(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One hash for each unit of each element's weight. Two sets share as many as the lesser weight."""
+    return _derive(np.repeat(elements, weights), ranges(0, weights))
+
+
 def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     """For each signature, one hash per band that covers the band's number and all its coordinates."""
     coordinates = signature_rows.reshape(len(signature_rows), bands, -1)

@@ -3,15 +3,19 @@
 Texts that share a band fall into one bucket. The groups are those that verifying every pair of
 every bucket would give, but they are reached without listing those pairs:
 
-1. Identical texts become one node, and each node is verified against one pivot per bucket.
-2. In buckets that then still span several groups, a node stays only if other groups hold enough
-   of its shingles for any link to be possible. That ends the buckets that boilerplate causes.
-3. What is left is verified across groups, wherever those overlaps leave room for a link.
+1. Identical texts become one node, and each node is verified against one pivot per bucket. That
+   puts most copies into common camps and settles their buckets.
+2. A bucket that still spans several camps goes to one task, which gets all exact overlaps from a
+   matrix product and returns just enough links to connect what is similar.
+3. A bucket too large for a task first loses the nodes that share too little with other camps for
+   any link, as those do that boilerplate brought in. The rest is cut into tiles, and tiles of the
+   largest camp are not compared with each other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,9 @@ from tillflow.operators.graph import connected_components
 from tillflow.operators.skew import lookup, spread
 from tillflow.scratch import materialize
 
-# A bucket is compared in tiles of about this many members, each in a task of its own.
-_TILE_MEMBERS = 1000
+# A tile holds about this much text, and at most about this many texts.
+_TILE_BYTES, _TILE_MEMBERS = 4_000_000, 1000
+_MATRIX_CELLS = 1 << 22
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 _ROUNDING = 1e-12
 
@@ -68,10 +73,11 @@ def drop_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _grouped_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(row_key(documents).alias("row_key"), "doc_id", digest("text").alias("node"), "text")
-    schema = "row_key binary, doc_id long, node binary, buckets array<long>"
+    schema = "row_key binary, doc_id long, node binary, bulk long, buckets array<long>"
     sketches = materialize(map_texts(spread(texts), partial(_sketch, similarity), schema))
 
-    rows = materialize(_with_component(sketches.drop("buckets"), _components(sketches, texts, similarity)))
+    rows = lookup(sketches, connected_components(_links(sketches, texts, similarity)), "node")
+    rows = rows.select("row_key", "doc_id", F.coalesce("component", "node").alias("component"))
     groups = rows.groupBy("component").agg(
         F.min("doc_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
@@ -82,69 +88,92 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(sketches: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, component) for every text that is linked with a different one."""
-    entries = sketches.dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket"))
+def _links(sketches: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of nodes that connect the same groups as all links would."""
+    entries = sketches.dropDuplicates(["node"]).select("node", "bulk", F.explode("buckets").alias("bucket"))
     members = materialize(lookup(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket", "semi"))
     suspects = broadcast_if_small(members.select("node").distinct())
     texts = materialize(all_texts.select("node", "text").join(suspects, "node", "semi").dropDuplicates(["node"]))
 
     pivots = members.groupBy("bucket").agg(F.min("node").alias("other"))
-    components = connected_components(_verified(lookup(members, pivots, "bucket"), texts, similarity))
+    to_pivots = materialize(_verified(lookup(members, pivots, "bucket"), texts, similarity))
+    camped = lookup(members, _camps(to_pivots), "node").withColumn("camp", F.coalesce("camp", "node"))
 
-    unsettled = materialize(_in_mixed_buckets(_with_component(members, components)))
-    linkable = _linkable(unsettled.select("node", "component").distinct().join(texts, "node"), similarity)
-    remaining = materialize(unsettled.join(linkable, "node"))
-    further_links = materialize(_verified(_pairs_across_groups(remaining, similarity), texts, similarity))
-    return components if further_links.isEmpty() else connected_components(components.union(further_links))
+    unsettled = materialize(_in_mixed_buckets(camped))
+    crowded = unsettled.where("tiles > 1").select(*camped.columns)
+    if not crowded.isEmpty():
+        linkable = _linkable(crowded.select("node", "camp").distinct().join(texts, "node"), similarity)
+        thinned = materialize(crowded.join(linkable, "node", "semi"))
+        unsettled = unsettled.where("tiles = 1").unionByName(_in_mixed_buckets(thinned))
+    return to_pivots.union(_links_across_camps(unsettled, texts, similarity))
 
 
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(nodes, components, "node").withColumn("component", F.coalesce("component", "node"))
+def _camps(to_pivots: DataFrame) -> DataFrame:
+    """(node, camp). The nodes of a camp are known to be connected: they share a pivot, or their pivots a node."""
+    first_pivots = to_pivots.groupBy("node").agg(F.min("other").alias("first"))
+    of_pivots = to_pivots.join(first_pivots, "node").groupBy("other").agg(F.min("first")).toDF("first", "camp")
+    return lookup(first_pivots, of_pivots, "first").drop("first")
 
 
-def _in_mixed_buckets(members: DataFrame, bucket: str = "bucket") -> DataFrame:
-    mixed = members.select(bucket, "component").distinct().groupBy(bucket).count().where("count > 1")
-    return lookup(members, mixed, bucket, "semi")
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several camps, each in one of its bucket's `tiles`.
+
+    The first `open_tiles` hold the members outside the largest camp. Of buckets with the same members, one stays.
+    """
+    buckets = (
+        members.groupBy("bucket", "camp")
+        .agg(F.sum("bulk").alias("bulk"), F.bit_xor(F.xxhash64("node")).alias("roster"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("camps"),
+            F.bit_xor("roster").alias("roster"),
+            F.expr("max(struct(bulk, camp)).camp AS largest"),
+            F.expr(f"ceil((sum(bulk) - max(bulk)) / {_TILE_BYTES}) AS open_tiles"),
+            F.expr(f"if(sum(bulk) > {_TILE_BYTES}, ceil(max(bulk) / {_TILE_BYTES}), 0) AS closed_tiles"),
+        )
+        .where("camps > 1")
+        .dropDuplicates(["roster"])
+    )
+    tile = """if(camp = largest AND closed_tiles > 0,
+                 open_tiles + pmod(xxhash64(node), closed_tiles), pmod(xxhash64(node), open_tiles))"""
+    return lookup(members, buckets, "bucket", "inner").selectExpr(
+        *members.columns, f"{tile} AS tile", "open_tiles", "open_tiles + closed_tiles AS tiles"
+    )
 
 
 def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes of whose whole weight, `mass`, other groups hold a large enough part, `shared`."""
+    """The nodes of whose weight other camps hold at least the share that a link needs."""
 
     def list_shingles(chunk: pa.RecordBatch, of_chunk: list[str]) -> Iterator[tuple]:
         owners, elements, weights = _weighted_shingles(of_chunk, similarity.shingle)
         masses = np.bincount(owners, weights).astype(np.int64)[owners]
-        yield chunk["node"].take(owners), chunk["component"].take(owners), masses, elements.view(np.int64), weights
+        yield chunk["node"].take(owners), chunk["camp"].take(owners), masses, elements.view(np.int64), weights
 
-    schema = "node binary, component binary, mass long, shingle long, weight long"
-    shingles = map_texts(texts, list_shingles, schema)
-    overlaps = _in_mixed_buckets(shingles, "shingle").groupBy("node", "mass").agg(F.sum("weight").alias("shared"))
+    shingles = map_texts(texts, list_shingles, "node binary, camp binary, mass long, shingle long, weight long")
+    shared = shingles.select("shingle", "camp").distinct().groupBy("shingle").count().where("count > 1")
+    overlaps = lookup(shingles, shared, "shingle", "semi").groupBy("node", "mass").agg(F.sum("weight").alias("shared"))
     return overlaps.where(F.col("shared") / F.col("mass") >= similarity.threshold - _ROUNDING)
 
 
-def _pairs_across_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members outside each bucket's largest group with the members of its other groups."""
-    buckets = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(component, struct(count, component)) AS largest"),
-            F.expr(f"ceil(sum(count) / {_TILE_MEMBERS}) AS tiles"),
+def _links_across_camps(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let each open tile meet every tile of its bucket, and return the camps that each meeting connects."""
+
+    def connect(batches: Batches) -> Iterator[Iterator]:
+        rows = (
+            row
+            for chunk, of_chunk in text_chunks(batches)
+            for row in zip(chunk["meeting"].to_pylist(), chunk["camp"].to_pylist(), of_chunk)
         )
-    )
-    placed = lookup(members, buckets, "bucket")
-    one = placed.where("component <> largest").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    other = placed.withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-    overlap = F.least("one.shared", "other.shared")
-    best_case = overlap / (F.col("one.mass") + F.col("other.mass") - overlap)
-    return (
-        one.alias("one")
-        .join(other.alias("other"), ["bucket", "tile"])
-        .where("other.component = other.largest OR one.component < other.component")
-        .where(best_case >= similarity.threshold - _ROUNDING)
-        .selectExpr("greatest(one.node, other.node) AS node", "least(one.node, other.node) AS other")
-    )
+        for _, present in groupby(rows, lambda row: row[0]):
+            _, camps, of_meeting = zip(*present)
+            roots = _roots(_all_similarities(list(of_meeting), similarity.shingle) >= similarity.threshold - _ROUNDING)
+            if links := {(camp, camps[root]) for camp, root in zip(camps, roots) if camp != camps[root]}:
+                yield zip(*links)
+
+    visits = members.selectExpr("*", "explode(sequence(0, if(tile < open_tiles, tiles, open_tiles) - 1)) AS host")
+    meetings = visits.selectExpr("xxhash64(bucket, least(tile, host), greatest(tile, host)) AS meeting", "node", "camp")
+    gathered = lookup(meetings, texts, "node").drop("node").repartition("meeting").sortWithinPartitions("meeting")
+    return map_batches(gathered, connect, "node binary, other binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,7 +194,8 @@ def _sketch(similarity: Similarity, chunk: pa.RecordBatch, texts: list[str]) ->
     signatures = darts.signatures(*_weighted_shingles(texts, similarity.shingle), len(texts), length)
     has_words = signatures[:, 0] != darts.NO_DART
     buckets = darts.band_keys(signatures, similarity.bands)[has_words]
-    yield chunk["row_key"], chunk["doc_id"], chunk["node"], lists_of(buckets.ravel(), has_words * similarity.bands)
+    bulks = [max(len(text), _TILE_BYTES // _TILE_MEMBERS) for text in texts]
+    yield *chunk.drop_columns("text").columns, bulks, lists_of(buckets.ravel(), has_words * similarity.bands)
 
 
 def _weighted_shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,5 +220,35 @@ def _similarities(ones: list[str], others: list[str], size: int) -> np.ndarray:
     return overlaps / np.maximum(masses - overlaps, 1)
 
 
+def _all_similarities(texts: list[str], size: int) -> np.ndarray:
+    """The matrix of weighted Jaccard similarities. Only shingles that several texts have are multiplied."""
+    owners, hashes, weights = _weighted_shingles(texts, size)
+    owners, strips = np.repeat(owners, weights), darts.strips_of(hashes, weights)
+    masses = np.bincount(owners, minlength=len(texts))
+    _, numbers, holders = np.unique(strips, return_inverse=True, return_counts=True)
+    is_shared = holders[numbers] > 1
+    owners, columns = owners[is_shared], (np.cumsum(holders > 1) - 1)[numbers[is_shared]]
+
+    overlaps, count = np.zeros((len(texts), len(texts))), columns.max(initial=0) + 1
+    width = min(_MATRIX_CELLS // len(texts), count)
+    for start in range(0, count, width):
+        inside = (columns >= start) & (columns < start + width)
+        incidence = np.zeros((len(texts), width), np.float32)
+        incidence[owners[inside], columns[inside] - start] = 1
+        overlaps += incidence @ incidence.T
+    return overlaps / (masses[:, None] + masses - overlaps)
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each node of an adjacency matrix, the first node of its component."""
+    roots = np.full(len(linked), -1)
+    for root in range(len(linked)):
+        frontier = [root] if roots[root] < 0 else []
+        while len(frontier):
+            roots[frontier] = root
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
+    return roots
+
+
 def _per_text(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return hashes + owners.view(np.uint64) * GOLDEN
