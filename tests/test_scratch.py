@@ -3,7 +3,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tillflow.scratch import materialize, scratch_path, temporary_tables
+from tillflow.scratch import materialize, rolling_table, scratch_path, temporary_tables
 
 
 def test_intermediate_tables_go_below_the_configured_folder(spark):
@@ -26,3 +26,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(spark)
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    store = rolling_table(spark)
+    first = store(spark.range(3))
+    files = first.inputFiles()
+    assert store(first.where("id > 0")).count() == 2
+    assert not any(Path(urlparse(file).path).exists() for file in files)

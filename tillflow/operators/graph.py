@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import hot_keys, lookup, salted_lookup
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, rolling_table
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -17,9 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     geometrically, and they are repeated until every component is a star.
     """
     ends = edges.toDF("one", "other").where("one <> other")
-    links = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
+    store = rolling_table(edges.sparkSession)
+    links = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     roots = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -69,9 +70,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     # Every arc has a reverse, so no node drops out for lack of incoming arcs.
     scores = nodes.select("number", F.lit(even_share).alias("score"))
+    store = rolling_table(edges.sparkSession)
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = store(scores)
         passed_on = salted_lookup(arcs, scores, "number", "inner", hubs)
         scores = passed_on.groupBy(F.col("target").alias("number")).agg(score.alias("score"))
     return nodes.join(scores, "number").select("node", "neighbours", "score")

@@ -41,6 +41,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
         system.delete(location, True)
 
 
+def rolling_table(spark: SparkSession) -> Materializer:
+    """A `materialize` for iterations: once a table is written, the one written before it is removed."""
+    written: list[str] = []
+
+    def replace(rows: DataFrame) -> DataFrame:
+        written.append(scratch_path(spark))
+        stored = _write_and_read(spark, rows, written[-1])
+        if len(written) > 1:
+            system, location = hadoop_path(spark, written.pop(0))
+            system.delete(location, True)
+        return stored
+
+    return replace
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
