@@ -34,6 +34,8 @@ LAYOUTS = {
     f"<aside><p>{REMARK}</aside><p hidden>{REMARK}<p>{LAST}<form><label>{REMARK}</label></form></article>",
     "line breaks": f"<ul>{LINKS}</ul><div><h2>{TITLE}</h2>{FIRST}<br><br>{SHORT}<br>{LAST}</div><div>{REMARK}</div>",
     "one form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div><p class=footer>{REMARK}</form>",
+    "misleading name": f'<div>{REMARK}</div><div class="sidebar-right"><div>{STORY}</div><aside>{RANT}</aside></div>',
+    "one cell": f"<table><tr><td><ul>{LINKS}</ul><td><b>{TITLE}</b><br>{FIRST}<br>{SHORT}<br>{LAST}</table>",
     "bare": f"<nav>{LINKS}</nav>{STORY}<footer>{REMARK}</footer>",
     "list": f"<article><h1>{TITLE}</h1><blockquote>{FIRST}</blockquote><ol><li>{SHORT}<li>{LAST}</ol></article>",
 }
@@ -76,6 +78,12 @@ def test_the_article_is_found_in_any_layout(model, layout):
     assert extraction.main_texts([f"<html><body>{LAYOUTS[layout]}"], model) == [" ".join(BLOCKS)]
 
 
+def test_a_page_without_an_article_has_no_text(model):
+    frames = [f"<footer>{REMARK}", f"<header><h1>Site</h1></header><nav>{LINKS}</nav><footer>{REMARK}"]
+    frames.append(f"<nav>{LINKS}</nav><div class=ad>{REMARK}</div><article><h1></h1></article><footer>{REMARK}")
+    assert extraction.main_texts(frames, model) == [""] * 3
+
+
 def test_held_out_layouts_are_labelled_accurately(model):
     held_out = Pages([dom.parse(page) for page in starter_pages(200, seed=1)])
     agreeing = (model.infer(held_out.forest())[0][:, CONTENT] >= 0.5) == (held_out.states() == CONTENT)

@@ -18,7 +18,8 @@ _TAGS_OF_KIND = {
     "header": "header hgroup",
     "chrome": "nav aside footer form menu dialog fieldset search",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6 caption legend summary",
+    "subtitle": "h2",
+    "heading": "h3 h4 h5 h6 caption legend summary",
     "paragraph": "p pre blockquote figcaption",
     "list": "ul ol dl",
     "item": "li dt dd",
@@ -102,6 +103,8 @@ class _TreeBuilder(HTMLParser):
                 self._end_implied(*_IMPLIED_ENDS[tag])
         if tag == "br":
             self.handle_data(" ")
+        if tag == "body":
+            self.nodes[0].label = dict(attrs).get(LABEL_ATTRIBUTE)
         if tag in _VOID or tag in _IGNORED:
             return
         attributes = dict(attrs)
@@ -138,7 +141,9 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._silenced:
             self._pieces.append(data)
-            self._link_chars += self._in_link * len(data)
+            # The separators in a row of links belong to the links.
+            if self._in_link or self._link_chars and not any(map(str.isalnum, data)):
+                self._link_chars += len(data)
 
     def close(self) -> None:
         super().close()

@@ -17,7 +17,7 @@ from tillflow.operators.skew import spread
 
 
 def train(
-    pages: DataFrame, max_pages: int = 100, max_page_chars: int = 200_000, starters: int = 400
+    pages: DataFrame, max_pages: int = 100, max_page_chars: int = 200_000, starters: int = 500
 ) -> tree_model.TreeModel:
     """Fit the model to a repeatable sample of the labelled rows of (html), and to the starter layouts.
 
@@ -27,7 +27,7 @@ def train(
     names, so that what it shows carries over to pages that have none.
     """
     # Drawing first spares the other pages the search for labels and the ranking.
-    drawn = pages.select("html").where(uniform_draw("html") < 20 * max_pages / max(pages.count(), 1))
+    drawn = pages.select("html").where(uniform_draw("html") < 5 * max_pages / max(pages.count(), 1))
     promising = F.col("html").rlike(f"(?i)<article|<main|{dom.LABEL_ATTRIBUTE}") & (F.length("html") <= max_page_chars)
     sample = [dom.parse(html) for html, in drawn.where(promising).orderBy(uniform_draw("html")).take(max_pages)]
     own = [tree for tree in sample if Pages([tree]).labelled()]

@@ -36,52 +36,72 @@ class Pages:
     def forest(self) -> Forest:
         chars, blocks = self._below(self._chars), self._below(self._is("text"))
         plain = self._chars - self._link_chars
-        # Each boilerplate name above a node makes it less likely to be the article, but a name on a
-        # wrapper of the whole page affects all nodes alike.
-        doubts = self._above(self._named_boilerplate)
-        doubted = doubts > self._page_best(np.where(self._chars > 0, doubts, len(doubts)), np.minimum)
+        page_plain = self._below(plain)[self._root_of]
+        # A name such as sidebar-right is not believed of an element that holds the title and much of the text.
+        holds_story = (self._below(self._is("title") | self._is("main")) > 0) & (4 * self._below(plain) > page_plain)
+        # Nor is one believed of a frame around all the parts of a page, such as a page-wide form.
+        named = self._named_boilerplate | self._named_content
+        has_parts = (self._below(named) > named) | (self._below(plain > 0) > 2)
+        is_frame = (chars == chars[self._root_of]) & has_parts
+        named_boilerplate = self._named_boilerplate & ~holds_story & ~is_frame
+        doubted = self._above(named_boilerplate) > 0
         articles = (self._is("article") | self._is("main")) & ~doubted
         in_article, in_named = self._above(articles) > 0, self._above(self._named_content & ~doubted) > 0
         in_page_header = (self._above(self._is("header")) > 0) & ~in_article & ~in_named
         prose = plain * np.where(in_article, 8, 1 + 2 * in_named) // np.where(doubted | in_page_header, 50, 1)
-        titles = self._is("title") & ~doubted & ~in_page_header
+        titles, subtitles = (self._is(kind) & ~doubted & ~in_page_header for kind in ("title", "subtitle"))
 
+        # An element is titled if it has prose besides a title, which the box around a site's name has not.
+        headings = titles | subtitles
+        has_more = self._below(prose) > self._of_children(self._below(prose) * headings) + 20
+        titled, headed = ((self._of_children(flags) > 0) & has_more for flags in (titles, headings))
         # The core of a page is the element with most prose directly in it or in its children.
         direct = self._of_children(prose)
-        holdings = direct * ~self._is("paragraph") + self._of_children(direct)
-        holdings = (holdings + 100 * self._of_children(titles)) * np.where(self._of_children(titles) > 0, 3, 1)
+        holdings = direct * ~self._is("paragraph") + 0.7 * self._of_children(direct * ~self._is("cell"))
+        # A heading counts in favour of its element, unless that is only a section among its parent's own prose.
+        leads = headed & (holdings >= holdings[self._parents] * (self._depths > 1))
+        holdings = (holdings + 100 * (leads | titled)) * (1 + leads + 2 * titled)
         core = (holdings > 0) & (holdings == self._page_best(holdings, np.maximum))
         in_core, around_core = self._above(core) > 0, self._below(core) > 0
-        titled = self._of_children(titles) > 0
 
+        def relations_to(flags: np.ndarray) -> list[np.ndarray]:
+            """Being such an element, inside one, around one, beside all of them, or the core of a page without any."""
+            inside, around = self._above(flags) > 0, self._below(flags) > flags
+            on_page = self._below(flags)[self._root_of] > 0
+            return [flags, inside & ~doubted, around, on_page & ~inside & ~around, in_core & ~on_page]
+
+        prose_share = self._below(prose) / np.maximum(self._below(prose)[self._root_of], 1)
+        holds_most = (prose_share > 0.6) & ~self._is("text") & ~self._is("paragraph")
         link_density = self._below(self._link_chars) / np.maximum(chars, 1)
+        in_prose_block = self._above(headings | self._is("paragraph")) > 0
         columns = [
             *(self._kinds == number for number in range(len(dom.KINDS))),
-            self._named_boilerplate & doubted,
+            named_boilerplate,
             self._named_content,
             doubted,
-            in_article & ~doubted,
             in_named & ~doubted,
             in_page_header,
-            (self._above(articles & self._is("article")) > 0) & ~doubted,
-            ~in_article & (self._below(articles)[self._root_of] > 0),
-            self._below(articles) > articles,
-            self._below(titles) > 0,
-            titled,
-            (self._above(titled) > 0) & ~doubted,
+            self._below(plain * ~(doubted | in_page_header))[self._root_of] == 0,
+            *relations_to(articles),
+            *relations_to(articles & self._is("article")),
+            *relations_to(titled),
+            *relations_to(headed),
+            *relations_to(holds_most & (self._of_children(holds_most) == 0)),
+            self._below(titles & in_core) > 0,
             self._passed(titles),
             core,
             in_core & ~doubted,
             around_core & ~core,
             self._passed(core) & ~in_core,
             (self._of_children(core)[self._parents] > 0) & ~core,
-            link_density,
-            link_density > 0.6,
+            link_density * in_prose_block,
+            link_density * ~in_prose_block,
+            (link_density > 0.4) & ~in_prose_block,
             link_density[self._parents],
             chars == 0,
             np.log1p(chars) / 5,
             np.log1p(chars / np.maximum(blocks, 1)) / 5,
-            self._below(prose) / np.maximum(self._below(prose)[self._root_of], 1),
+            prose_share,
         ]
         return Forest(self._parents, self._depths, np.array(columns, float).T)
 
@@ -92,12 +112,13 @@ class Pages:
         """
         marked = np.array([node.label == dom.CONTENT for node in self.nodes])
         excluded = np.array([node.label == dom.BOILERPLATE for node in self.nodes])
-        excluded |= self._named_boilerplate & (self._below(marked)[self._root_of] == 0)
-        allowed = self._above(excluded) == 0
+        unlabelled = self._below(marked | excluded)[self._root_of] == 0
+        allowed = self._above(excluded | self._named_boilerplate & unlabelled) == 0
         for kind in ("article", "main"):
-            declared = self._is(kind) & allowed
+            declared = self._is(kind) & allowed & unlabelled
             marked |= declared & (self._below(declared) == 1)[self._root_of] & (self._below(marked) == 0)[self._root_of]
-        content = (self._above(marked) > 0) & allowed
+        # The root is never content itself, or a page with little around its article would be taken whole.
+        content = (self._above(marked) > 0) & allowed & (self._depths > 0)
         return np.select([content, self._below(content) > 0], [CONTENT, WRAPPER], BOILERPLATE)
 
     def labelled(self) -> np.ndarray:

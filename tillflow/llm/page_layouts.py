@@ -38,15 +38,28 @@ class _Designer:
         self._style = chance.choice(["semantic", "named", "opaque"])
 
     def page(self) -> str:
-        middle = self._article() + self._maybe(0.5, self._comments()) + self._maybe(0.2, self._sidebar())
+        return self._plain_page() if self._happens(0.1) else self._framed_page()
+
+    def _plain_page(self) -> str:
+        """The article stands directly in the body."""
+        story = self._story() if self._happens(0.7) else self._prose()
+        menu = self._maybe(0.5, self._links(f' {LABEL_ATTRIBUTE}="{BOILERPLATE}"'))
+        footer = self._maybe(0.5, self._inset(self._part("footer", self._blurb())))
+        return f'<body {LABEL_ATTRIBUTE}="{CONTENT}">{menu}{story}{footer}'
+
+    def _framed_page(self) -> str:
+        has_article = self._style == "opaque" or self._happens(0.88)
+        middle = self._article() if has_article else self._inset(self._part("article", ""))
+        middle += self._maybe(0.5, self._comments()) + self._maybe(0.2, self._sidebar())
         if self._happens(0.5):
             middle = self._part("main", self._maybe(0.3, self._menu()) + self._maybe(0.2, self._notice()) + middle)
         columns = [self._maybe(0.3, self._sidebar()), middle, self._maybe(0.5, self._sidebar())]
-        if self._happens(0.15):
+        columns.append(self._maybe(0.2 * has_article, self._teasers()))
+        if self._happens(0.2):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         name = self._link() if self._happens(0.6) else self._text(3)
         logo = self._element(self._chance.choice(["h1", "div", "p"]), name)
-        header = self._part("header", logo + self._maybe(0.5, self._menu()))
+        header = self._part("header", logo + self._maybe(0.6, self._chance.choice([self._menu(), self._link_row()])))
         top = self._maybe(0.7, header) + self._maybe(0.7, self._menu())
         footer = self._part("footer", self._maybe(0.5, self._links()) + self._blurb())
         form = self._part("form", f"{self._blurb()}<input><button>{self._text(1)}</button>")
@@ -55,18 +68,26 @@ class _Designer:
         body = self._wrapped(body + notices[2])
         return f"<html><body>{self._element('form', body) if self._happens(0.05) else body}</body></html>"
 
-    def _article(self) -> str:
-        paragraph = self._chance.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
+    def _story(self) -> str:
+        paragraph = self._chance.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [5, 1, 1])[0]
         blocks = [self._block(paragraph) for _ in range(self._chance.choice([0, 1, 2, 4, 7, 12]))]
         body = paragraph.format(self._prose()) + "".join(blocks)
-        title = self._element("h1" if self._happens(0.85) else "h2", self._text(7))
+        tag = self._chance.choices(["h1", "h2", "div", "b"], [12, 3, 2, 2])[0]
+        title = self._element(tag, self._link() if tag == "h1" and self._happens(0.1) else self._text(7))
         if self._happens(0.2):
             title = self._part("header", title)
         if self._happens(0.3):
             body = self._part("body", body)
         ending = self._inset(self._comments()) if self._happens(0.15) else ""
-        ending += self._maybe(0.15, self._inset(self._part("footer", self._blurb())))
-        return self._part("article", self._maybe(0.9, title) + body + ending, f' {LABEL_ATTRIBUTE}="{CONTENT}"')
+        ending += self._maybe(0.3, self._inset(self._part(self._chance.choice(["footer", "notice"]), self._blurb())))
+        return self._maybe(0.9, title) + body + ending
+
+    def _article(self) -> str:
+        story, label = self._story(), f' {LABEL_ATTRIBUTE}="{CONTENT}"'
+        if self._style == "opaque" and self._happens(0.2):
+            beside = self._element("td", self._links() + self._maybe(0.5, self._blurb()))
+            return f"<table><tr>{beside}{self._element('td', story, label)}</tr></table>"
+        return self._part("article", story, label)
 
     def _block(self, paragraph: str) -> str:
         def repeated(template: str, words: int) -> str:
@@ -94,24 +115,33 @@ class _Designer:
 
     def _comments(self) -> str:
         author = self._chance.choice(["", f"<div>{self._link()}</div>", f"<b>{self._text(2)}</b>"])
-        comments = (self._part("comment", author + self._blurb(30)) for _ in range(self._chance.choice([1, 2, 3, 8])))
+        comments = [author + self._blurb(30) for _ in range(self._chance.choice([1, 2, 3, 8]))]
+        if self._happens(0.7):
+            comments = [self._part("comment", comment) for comment in comments]
         return self._part("comments", self._maybe(0.6, self._element("h3", self._text(2))) + "".join(comments))
 
+    def _teasers(self) -> str:
+        teasers = (self._part("article", self._element("h2", self._link()) + self._blurb()) for _ in range(3))
+        return self._element("div", "".join(teasers))
+
     def _sidebar(self) -> str:
         heading = self._maybe(0.6, self._element("h3", self._text(2)))
         return self._part("sidebar", heading + self._maybe(0.4, self._blurb()) + self._maybe(0.85, self._links()))
 
     def _menu(self) -> str:
-        return self._part("menu", self._links())
+        return self._part("menu", self._links() if self._happens(0.7) else self._link_row())
 
     def _notice(self) -> str:
         return self._part("notice", self._blurb() + self._maybe(0.4, self._link()))
 
     def _links(self, attributes: str = "") -> str:
-        links = [self._link() for _ in range(self._chance.randint(3, 6))]
-        if self._happens(0.3):
-            return self._element("div", " | ".join(links), attributes)
-        return self._element("ul", "".join(f"<li>{link}</li>" for link in links), attributes)
+        if self._happens(0.4):
+            return self._element("div", self._link_row(), attributes)
+        return self._element("ul", "<li>" + self._link_row().replace(" | ", "<li>"), attributes)
+
+    def _link_row(self) -> str:
+        words = self._chance.choice([1, 2, 4])
+        return " | ".join(f'<a href="/">{self._text(words).strip()}</a>' for _ in range(self._chance.randint(3, 6)))
 
     def _part(self, name: str, inner: str, attributes: str = "") -> str:
         tag, classes = _PARTS[name]
@@ -123,7 +153,7 @@ class _Designer:
         return self._wrapped(self._element("div", inner)) if self._happens(0.35) else inner
 
     def _prose(self) -> str:
-        return self._text(self._chance.choice([3, 20, 50, 70])) + self._maybe(0.2, self._link() + self._text(8))
+        return self._text(self._chance.choice([1, 4, 20, 50, 70])) + self._maybe(0.25, self._link())
 
     def _blurb(self, words: int = 14) -> str:
         return self._element("p", self._text(words)) if self._happens(0.6) else self._text(words)

@@ -64,21 +64,26 @@ class TreeModel:
         return marginals, edges, log_partition + np.log(totals).sum()
 
 
-def fit(forest: Forest, labels: np.ndarray, states: int, penalty: float = 0.3, iterations: int = 80) -> TreeModel:
+def fit(forest: Forest, labels: np.ndarray, states: int, penalty: float = 0.3, iterations: int = 90) -> TreeModel:
     """The model under which the labels are most likely, with a squared penalty on all its parameters."""
     observed = np.eye(states)[labels]
     children = np.flatnonzero(forest.depths > 0)
     statistics = np.vstack([forest.features.T @ observed, observed[forest.parents[children]].T @ observed[children]])
 
+    # The features overlap heavily, so the search runs in coordinates in which they are uncorrelated.
+    inputs = np.hstack([forest.features, observed[forest.parents] * (forest.depths > 0)[:, None]])
+    basis = np.linalg.cholesky(np.linalg.inv(inputs.T @ inputs / 100 + penalty * np.eye(len(statistics))))
+
     def model_of(parameters: np.ndarray) -> TreeModel:
         return TreeModel(parameters[:-states], parameters[-states:])
 
-    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+        parameters = basis @ point
         marginals, edges, log_partition = model_of(parameters).infer(forest)
         loss = log_partition - np.vdot(parameters, statistics) + penalty / 2 * np.vdot(parameters, parameters)
-        return loss, np.vstack([forest.features.T @ marginals, edges]) - statistics + penalty * parameters
+        return loss, basis.T @ (np.vstack([forest.features.T @ marginals, edges]) - statistics + penalty * parameters)
 
-    return model_of(_minimise(loss_and_gradient, np.zeros_like(statistics), iterations))
+    return model_of(basis @ _minimise(loss_and_gradient, np.zeros_like(statistics), iterations))
 
 
 def _minimise(objective: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
