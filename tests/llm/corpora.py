@@ -3,10 +3,11 @@
 import hashlib
 from random import Random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, in_order
 
 SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no".split()
 
@@ -53,5 +54,12 @@ def table_rows(data_dir, name, *columns):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def sql_rows(data_dir, statement):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark", "pages"):
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return in_order(connection.sql(statement).fetchall())
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()

@@ -3,9 +3,9 @@ import re
 
 import pytest
 
-from tests.llm.corpora import documents, odd_rows, prose, sha256, table_rows
+from tests.llm.corpora import documents, odd_rows, prose, sha256, sql_rows, table_rows
 from tests.support import frame, in_order, rows_of
-from tillflow.llm import decontamination, queries
+from tillflow.llm import crosscheck, decontamination, queries
 from tillflow.llm.decontamination import Matching, drop_contaminated, find_overlaps
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
@@ -85,11 +85,12 @@ def test_empty_tables(spark):
     assert rows_of(find_overlaps(documents(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, 12, 0, [], [])]
 
 
-def test_query_matches_brute_force(spark, corpus_dir):
+def test_query_matches_brute_force_and_sql(spark, corpus_dir):
     rows = table_rows(corpus_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, n_words, n_hit, len(named), sha256(",".join(named)), n_hit > 0)
         for doc_id, n_words, n_hit, named in brute_force(rows, table_rows(corpus_dir, "benchmark", "item_id", "text"))
     ]
-    assert rows_of(queries.benchmark_overlap(spark, corpus_dir)) == in_order(expected)
+    found = rows_of(queries.benchmark_overlap(spark, corpus_dir))
+    assert found == in_order(expected) == sql_rows(corpus_dir, crosscheck.BENCHMARK_OVERLAP)
     assert any(row[-1] for row in expected)

@@ -3,9 +3,9 @@ import zlib
 
 import pytest
 
-from tests.llm.corpora import sha256, table_rows, with_clashing_columns
+from tests.llm.corpora import sha256, sql_rows, with_clashing_columns
 from tests.support import frame, in_order, rows_of
-from tillflow.llm import queries, rows, warc, warc_format
+from tillflow.llm import crosscheck, queries, rows, warc, warc_format
 
 PAGE = "<p>Zürich 😀</p>\r\n\r\nWARC/1.1\r\n\x00" * 10
 
@@ -91,7 +91,5 @@ def test_empty_table(spark, tmp_path):
     assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == []
 
 
-def test_query_gives_every_page_back(spark, corpus_dir):
-    page_rows = table_rows(corpus_dir, "pages", "page_id", "html", "url")
-    found = rows_of(queries.warc_round_trip(spark, corpus_dir), "page_id", "payload_digest", "requested_uri")
-    assert found == sorted((page_id, sha256(html), url) for page_id, html, url in page_rows)
+def test_query_agrees_with_sql(spark, corpus_dir):
+    assert rows_of(queries.warc_round_trip(spark, corpus_dir)) == sql_rows(corpus_dir, crosscheck.WARC_ROUND_TRIP)
