@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.hashing import uniform_draw
 from tillflow.llm.arrays import equal_runs, gathered, offsets_of, pack, ranges, scramble, unpack
-from tillflow.llm.rows import count_cutoff
+from tillflow.llm.rows import count_cutoff, freeing_shuffles
 from tillflow.llm.tasks import Batches, map_batches, text_chunks
 from tillflow.llm.words import Alphabet, Words
 from tillflow.operators.skew import spread
 from tillflow.scratch import materialize, scratch_path
-from tillflow.session import session_settings, shuffle_tasks
+from tillflow.session import shuffle_tasks
 
 # Words are what white space separates. Case and punctuation stay, because they are what gives junk away.
 _ALPHABET = Alphabet(r"\S", lowered=None)
@@ -40,12 +40,11 @@ _WORDS_AT_ONCE = 1_500_000
 _LOAD_SAMPLE = 0.02
 # Log probabilities are summed as whole multiples of this, so that the order of the sum does not matter.
 _QUANTUM = 2.0**-24
-# Removes each shuffle as soon as its result is stored, instead of whenever the JVM collects its garbage.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A parcel holds `keys` and their `values` for one task. The kinds are sorted so that the model arrives first.
 _PARCEL_SCHEMA = "task int, kind int, keys binary, values binary"
-_COUNTS, _BOOSTS, _BACKOFFS, _OCCURRENCES = range(4)
+_COUNTS, _BOOSTS, _BACKOFFS, _OCCURRENCES, _SCORES = range(5)
+_SCORE_SCHEMA = "doc_id long, n_words long, n long, log long"
 _WORD_STATISTICS = ("once", "twice", "thrice", "four_times", "more_often", "total", "preceders")
 
 
@@ -85,7 +84,7 @@ def train(trusted: DataFrame, vocabulary_size: int = 500_000) -> Model:
     def tally(batches: Batches) -> Iterator[np.ndarray]:
         return (_counts_of_counts(counts)[:, None] for _, counts in _read_counts(batches))
 
-    with session_settings(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         partial_counts = map_batches(texts, count_words, "word long, n long")
         words = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
         distinct, total = words.selectExpr("count(*)", "zeroifnull(sum(n))").first()
@@ -111,17 +110,17 @@ def perplexities(documents: DataFrame, model: Model, passes: int = 4) -> DataFra
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     splits, folder = _splits(texts, model), scratch_path(spark)
-    with session_settings(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         for number in range(min(passes, model.shards)):
             tasks = _Tasks(np.where(np.arange(model.shards) % passes == number, splits, 0))
             weights = map_batches(model.counts, partial(_deal_weights, model.discounts, tasks), _PARCEL_SCHEMA)
             asked = map_batches(spread(texts), partial(_deal_occurrences, model.vocabulary, tasks), _PARCEL_SCHEMA)
             joined = weights.union(asked).repartitionById(tasks.count, "task").sortWithinPartitions("kind")
-            shares = map_batches(joined, partial(_score, model.lower_orders), "doc_id long, n_words long, n long, log long")
-            sums = (F.sum(name).alias(name) for name in shares.columns[1:])
-            shares.groupBy("doc_id").agg(*sums).write.parquet(folder, mode="append")
+            shares = map_batches(joined, partial(_deal_scores, model.lower_orders, tasks.count), _PARCEL_SCHEMA)
+            sums = map_batches(shares.repartitionById(tasks.count, "task"), _sum_scores, _SCORE_SCHEMA)
+            sums.write.parquet(folder, mode="append")
     perplexity = F.exp(-F.sum("log") / F.sum("n") * _QUANTUM).alias("perplexity")
-    stored = spark.read.schema(shares.schema).parquet(folder)
+    stored = spark.read.schema(_SCORE_SCHEMA).parquet(folder)
     return stored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity)
 
 
@@ -227,17 +226,23 @@ def _sharded_counts(rows: DataFrame, list_keys: Callable[[Batches], Iterable], s
             yield _parcels(_COUNTS, _shard_of(keys >> shift, shards), keys, counts)
 
     def merge(batches: Batches) -> Iterator[tuple]:
-        keys = counts = np.zeros(0, np.int64)
-        for parts in gathered(_read_counts(batches), lambda part: len(part[0]), _WORDS_AT_ONCE):
-            keys, counts = map(np.concatenate, zip((keys, counts), *parts))
-            order = np.argsort(keys, kind="stable")
-            starts, _ = equal_runs(keys[order])
-            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+        keys, counts = _add_up(batches, width=1)
         yield _parcels(_COUNTS, _shard_of(keys >> shift, shards), keys, counts)
 
     return map_batches(map_batches(rows, deal, _PARCEL_SCHEMA).repartitionById(shards, "task"), merge, _PARCEL_SCHEMA)
 
 
+def _add_up(batches: Batches, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a task's parcels, and for each key the sums of its `width` values."""
+    keys, sums = np.zeros(0, np.int64), np.zeros((0, width), np.int64)
+    for parts in gathered(_read_counts(batches), lambda part: len(part[1]), _WORDS_AT_ONCE):
+        keys, values = map(np.concatenate, zip((keys, sums.ravel()), *parts))
+        order = np.argsort(keys, kind="stable")
+        starts, _ = equal_runs(keys[order])
+        keys, sums = keys[order[starts]], np.add.reduceat(values.reshape(-1, width)[order], starts)
+    return keys, sums
+
+
 def _word_statistics(batches: Batches) -> Iterator[tuple]:
     """By word: how many bigrams of each count it starts, their total, and how many bigrams it ends."""
     for pairs, counts in _read_counts(batches):
@@ -289,9 +294,20 @@ def _deal_occurrences(vocabulary: Broadcast, tasks: _Tasks, batches: Batches) ->
         yield _parcels(_OCCURRENCES, *map(np.concatenate, zip(*parts)))
 
 
-def _score(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
-    """Load one shard's weights and stream its occurrences past them."""
-    lower_orders: _LowerOrders = shared.value
+def _deal_scores(lower_orders: Broadcast, tasks: int, batches: Batches) -> Iterator[tuple]:
+    """A document has a share in nearly every shard, so the shares too travel in parcels rather than as rows."""
+    for parts in gathered(_score(lower_orders.value, batches), lambda part: part[1].size, _WORDS_AT_ONCE):
+        doc_ids, shares = map(np.concatenate, zip(*parts))
+        yield _parcels(_SCORES, _shard_of(doc_ids, tasks), doc_ids, shares)
+
+
+def _sum_scores(batches: Batches) -> Iterator[tuple]:
+    doc_ids, sums = _add_up(batches, width=3)
+    yield doc_ids, *sums.T
+
+
+def _score(lower_orders: _LowerOrders, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Load one shard's weights and stream its occurrences past them. Gives ids with their words, steps and logs."""
     tables = {_BOOSTS: _Table(), _BACKOFFS: _Table()}
     for kind, parcels in groupby(_rows(batches), lambda parcel: parcel["kind"]):
         if kind != _OCCURRENCES:
@@ -305,8 +321,8 @@ def _score(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
             logs -= (words == _UNKNOWN) * math.log(lower_orders.unknown_words)
             logs = np.where(words == _START, 0.0, logs) + tables[_BACKOFFS][pairs]
             starts, _ = equal_runs(doc_ids)
-            amounts = (words > _END, words != _START, np.rint(logs / _QUANTUM))
-            yield doc_ids[starts], *(np.add.reduceat(amount.astype(np.int64), starts) for amount in amounts)
+            amounts = np.array([words > _END, words != _START, np.rint(logs / _QUANTUM)], np.int64)
+            yield doc_ids[starts], np.add.reduceat(amounts, starts, axis=1).T
 
 
 def _parcels(kind: int, tasks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple:

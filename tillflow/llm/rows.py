@@ -1,9 +1,12 @@
-"""Telling the rows of a corpus apart, and applying decisions to them without moving their texts."""
+"""Table steps that the operators share: telling rows apart, checked broadcasts, bounded vocabularies."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.scratch import materialize
+from tillflow.session import session_settings
 
 # Rows of a few fixed-width keys: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
@@ -47,3 +50,8 @@ def count_cutoff(counts: DataFrame, max_rows: int) -> int:
         if rows > max_rows:
             return count
     return 0
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a shuffle is removed once its result is stored, not whenever the JVM collects garbage."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
