@@ -41,7 +41,7 @@ def test_rules_match_plain_regular_expressions_on_hostile_text(spark, many_tasks
     chance = Random(1)
     rows = [(number, "".join(chance.choices(pieces, k=150))) for number in range(300)]
     rows += [*odd_rows(), (-1, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1 99999999999999999999.1.1.1")]
-    rows += [(-2, "1 " * 50_000), (-3, "x@y.zz " * 5000), *[(-4, "+49 30 1234567 +49 30 7654321")] * 2]
+    rows += [(-2, "1 " * 50_000 + "1x"), (-3, "x@y.zz " * 5000), *[(-4, "+49 30 1234567 +49 30 7654321")] * 2]
     found = find_personal_data(documents(spark, rows))
     by_rule = "transform(filter(spans, span -> span.by_rule), span -> (span.kind, span.start, span.end))"
     assert rows_of(found, "doc_id", by_rule) == in_order((doc_id, rule_spans(text)) for doc_id, text in rows)

@@ -2,7 +2,7 @@
 
 The findings of the rules are the seeds. The words around each identifier-like string are its
 patterns, and patterns and strings form a graph. A pattern is trusted for a kind if most strings that
-it surrounds are of that kind, and then vouches for its other strings, which in the next round lend
+it surrounds are of that kind, and then vouches for its other strings, which in turn lend
 their own confidence to further patterns (after Agichtein and Gravano, DL 2000).
 
 Everything is built-in Spark SQL. The corpus is read once, and only short mentions are shuffled.
@@ -33,7 +33,7 @@ _CANDIDATE = (
     r"(?<![A-Za-z0-9_@.+-])(?:"
     r"[A-Za-z0-9_.+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++"
     r"|[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![A-Za-z0-9])"
-    r"|\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?![A-Za-z_@])"
+    r"|\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,30}+(?![A-Za-z_@])"
     r"|(?=[A-Za-z_.+-]*+[0-9@])[A-Za-z0-9@][A-Za-z0-9_@.+-]{4,}[A-Za-z0-9]"
     r")"
 )
