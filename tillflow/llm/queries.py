@@ -23,6 +23,7 @@ from tillflow.llm import (
     secret_scan,
     warc,
 )
+from tillflow.llm.rows import freeing_shuffles
 from tillflow.llm.vocabulary import read_ranks
 from tillflow.scratch import materialize, scratch_path
 
@@ -97,12 +98,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing a repeated payload once, and report what the archives give back for each page."""
     folder = scratch_path(spark)
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    # The report needs only the size and digest of a page, so the pages themselves stay out of the joins.
-    records = warc.read_records(spark, folder).selectExpr(
-        "* EXCEPT (file, record_no, date, http_head, payload)", "if(record_type = 'metadata', payload, NULL) AS payload"
-    )
-    captures = warc.with_originals(materialize(warc.assemble_captures(materialize(records))))
+    with freeing_shuffles(spark):
+        warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+        # The report needs only the size and digest of a page, so the pages themselves stay out of the joins.
+        records = warc.read_records(spark, folder).drop("file", "record_no", "date", "http_head")
+        needed_of = {"payload": "metadata", "payload_digest": "response", "target_uri": "request"}
+        slim = {name: F.when(F.col("record_type") == kind, F.col(name)) for name, kind in needed_of.items()}
+        captures = warc.with_originals(materialize(warc.assemble_captures(materialize(records.withColumns(slim)))))
     return captures.select(
         warc.page_id_in("metadata").alias("page_id"),
         "original.response.payload_bytes",
