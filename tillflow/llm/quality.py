@@ -21,7 +21,8 @@ def classify(documents: DataFrame, model: kneser_ney.Model, keep_share: float =
     Perplexities differ between languages, so the threshold is the exact `keep_share` quantile over
     all documents of the same `lang`; null is a language of its own. Documents at the threshold are
     kept, so ties are never split. A row without words or without an id has no perplexity and is not
-    kept. Rows that share an id are scored as one text. Other columns are ignored.
+    kept. Rows that share an id are scored as one text. Other columns are ignored. Documents that
+    the model was trained on score far lower than any other, which is why they are practically always kept.
     """
     scores = kneser_ney.perplexities(documents, model)
     scored = materialize(lookup(documents.select("doc_id", "lang"), scores, "doc_id"))
