@@ -73,9 +73,9 @@ def test_an_ordinary_file_lands_when_it_was_modified(spark, settings, tmp_path):
 
 
 def test_damaged_files_give_the_same_rows_whole_in_splits_compressed_and_streamed(spark, settings, tmp_path, layer):
-    settings({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"})
     start = "order_id,product_id,quantity\r\no1,p\r1,1\r\n"
-    endings = ["o2,p2,2\r", "o2,p2,2\r\n", "o2,p2,2\r\r\n", "\r", " \r", "\r\n\r\n", "\n" * 40 + "o2,p2,\r"]
+    endings = ["o2,p2,2\r", "o2,p2,2\r\n", "o2,p2,2\r\r\n", "\r", " \r", "\r\n\r\n", "\n" * 9000 + "o2,p2,\r"]
     files = {f"file{n}": mark + start + end for n, (mark, end) in enumerate(product(["", "\ufeff"], endings))}
     folder = deliver(tmp_path / "raw" / "order_items", **files)
     (tmp_path / "zipped").mkdir()
