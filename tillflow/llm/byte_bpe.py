@@ -35,20 +35,24 @@ _NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3,
 _MEMO_BYTES, _BYTES_PER_ENTRY = 64 << 20, 160
 
 
-def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, and_decode: bool = False
+) -> DataFrame:
     """(doc_id, n_tokens, token_ids) for every row of (doc_id, text), without a shuffle.
 
     Each match of `pattern` is encoded separately, and there are no special tokens. A null or empty
     text has no tokens. Repeated rows and null ids stay as they are; other columns are ignored.
+    `and_decode` adds what `decode` would, but in the same worker instead of a second one per task.
     """
     codec = documents.sparkSession.sparkContext.broadcast(Codec(ranks, pattern))
 
-    def encode_chunk(chunk: pa.RecordBatch, texts: list[str]) -> Iterator[tuple]:
+    def encode_chunk(chunk: pa.RecordBatch, texts: list[str]) -> Iterator[list]:
         ids, sizes = codec.value.encode(texts)
-        yield chunk["doc_id"], sizes, lists_of(ids, sizes)
+        token_ids = lists_of(ids, sizes)
+        yield [chunk["doc_id"], sizes, token_ids, *([codec.value.decode(token_ids)] if and_decode else [])]
 
-    texts = spread(documents.select("doc_id", "text"))
-    return map_texts(texts, encode_chunk, "doc_id long, n_tokens long, token_ids array<int>")
+    schema = "doc_id long, n_tokens long, token_ids array<int>" + (", decoded binary" if and_decode else "")
+    return map_texts(spread(documents.select("doc_id", "text")), encode_chunk, schema)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

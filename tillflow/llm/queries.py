@@ -53,10 +53,9 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, which sizes the corpus in tokens and shows that nothing is lost."""
-    ranks = read_ranks()
-    return byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return byte_bpe.encode(read_table(spark, data_dir, "documents"), read_ranks(), and_decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -22,6 +22,7 @@ Batches = Iterable[pa.RecordBatch]
 # A text is never cut, so a longer one is a chunk of its own.
 CHUNK_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
@@ -29,7 +30,7 @@ _lock = threading.Lock()
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Give `compute` the batches of each task. It yields sets of columns, as lists or arrays, in schema order."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -53,7 +54,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch, list[str]], It
 
 def text_function(spark: SparkSession, compute: Callable[[list[str]], Sequence], result: str) -> Callable[..., Column]:
     """A column function from `compute`, which returns one value of the type `result` for each text."""
-    _ship_package(spark)
+    _prepare(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -82,6 +83,13 @@ def _chunks_of(*columns: pa.Array) -> Iterator[slice]:
     return runs_within(256 + sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns), CHUNK_BYTES)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, workers get their rows in batches of 4 MB instead of Spark's 64 MB."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * CHUNK_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed. One run from an archive already is."""
     context = spark.sparkContext
