@@ -45,13 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids, decoded_sha256) for every row. The digest is of what the ids decode to."""
-    ranks = read_ranks()
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = byte_bpe.encode(docs, read_ranks(), and_decode=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
