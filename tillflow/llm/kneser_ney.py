@@ -36,7 +36,7 @@ _BITS = 21
 _WORD, _PAIR = (1 << _BITS) - 1, (1 << 2 * _BITS) - 1
 
 _WORDS_PER_SHARD = 1_000_000
-_WORDS_AT_ONCE = 1_500_000
+_WORDS_AT_ONCE = 700_000
 _LOAD_SAMPLE = 0.02
 # Log probabilities are summed as whole multiples of this, so that the order of the sum does not matter.
 _QUANTUM = 2.0**-24
