@@ -65,6 +65,14 @@ def test_discoveries_teach_further_patterns_in_later_iterations(spark):
     assert revealed(spark, texts, seeds=seeds) == once | {("staff", "S-10215")}
 
 
+def test_an_iteration_that_only_raises_confidences_does_not_end_the_search(spark):
+    seeds = frame(spark, [("staff", f"S-1{number:04}") for number in range(200)], "kind string, value string")
+    # "badge" has 200/217 at first and 0.985 next, so "approved by" has 15/20 of that: 0.69, then 0.74.
+    texts = [f"badge S-1{number:04}" for number in range(215)]
+    texts += [f"approved by S-1{number:04}" for number in range(200, 218)]
+    assert revealed(spark, texts, seeds=seeds) == {("staff", f"S-1{number:04}") for number in range(218)}
+
+
 def test_one_seed_repeated_many_times_makes_no_pattern(spark):
     assert revealed(spark, ["call +44 20 7946 0001"] * 50 + ["call 020 7946 0999"]) == set()
 

@@ -9,6 +9,7 @@ Everything is built-in Spark SQL. The corpus is read once, and only short mentio
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,11 +195,18 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping)
     )
     confidence = F.round(F.sum("confidence") / (F.col("degree") + bootstrapping.doubt), 9).alias("confidence")
     beliefs = strongest(seeds.withColumn("confidence", F.lit(1.0)))
+    total = _total_confidence(beliefs)
     for _ in range(bootstrapping.iterations):
         scored = lookup(graph, beliefs, "instance", "inner").groupBy("pattern", "degree", "kind").agg(confidence)
         trusted = scored.where(F.col("confidence") >= bootstrapping.min_confidence).drop("degree")
         vouched = null_safe_join(graph, trusted, ["pattern"]).where(plausible).select(*beliefs.columns)
-        earlier, beliefs = beliefs, strongest(beliefs.union(vouched))
-        if beliefs.count() == earlier.count():
+        beliefs = strongest(beliefs.union(vouched))
+        earlier, total = total, _total_confidence(beliefs)
+        if total == earlier:
             break
     return beliefs
+
+
+def _total_confidence(beliefs: DataFrame) -> Decimal | None:
+    """No confidence ever falls, so while this exact sum stays the same, nothing was added or strengthened."""
+    return beliefs.agg(F.sum(F.col("confidence").cast("decimal(18, 9)"))).first()[0]
