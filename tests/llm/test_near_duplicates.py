@@ -7,7 +7,7 @@ import pytest
 import regex
 
 from tests.llm.corpora import documents, odd_rows, prose, table_rows
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 from tillflow.llm import darts, near_duplicates, queries, rows
 from tillflow.llm.arrays import scramble
 from tillflow.llm.near_duplicates import drop_copies, group_copies
@@ -92,6 +92,14 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert [doc_id for doc_id, in rows_of(kept, "doc_id")] == [9001, *range(9003, 9010), 9009, 9011]
 
 
+def test_a_repeated_row_does_not_make_the_other_texts_move(spark):
+    texts = [(number, prose(number, 30)) for number in range(20)]
+    kept = drop_copies(documents(spark, [*texts, texts[0]]))
+    unmoved, _, moved = executed_plan(kept).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in unmoved and "LeftAnti" not in moved and "LeftSemi" in moved
+    assert rows_of(kept, "doc_id", "text") == texts
+
+
 def test_empty_table(spark):
     assert rows_of(group_copies(documents(spark, []))) == []
 

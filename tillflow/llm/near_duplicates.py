@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import darts
 from tillflow.llm.arrays import GOLDEN, lists_of, locate
-from tillflow.llm.rows import broadcast_if_small, digest, row_key, without_rows
+from tillflow.llm.rows import broadcast_if_small, digest, only_rows, row_key, without_rows
 from tillflow.llm.tasks import Batches, map_batches, map_texts, text_chunks
 from tillflow.llm.words import Words
 from tillflow.operators.graph import connected_components
@@ -67,8 +67,10 @@ def drop_copies(documents: DataFrame, similarity: Similarity = Similarity()) ->
     """Exactly one row, with all its columns, of each group that `group_copies` finds."""
     copies = _grouped_rows(documents, similarity).where("cluster_size > 1")
     verdicts = materialize(copies.groupBy("row_key", "keep").count())
-    kept = without_rows(documents, verdicts.where("NOT keep"))
-    return kept if verdicts.where("keep AND count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    kept = without_rows(documents, verdicts.where("NOT keep OR count > 1"))
+    # No key tells the repeats of a row apart, so these rows alone are shuffled to pick one of each.
+    repeated = verdicts.where("keep AND count > 1")
+    return kept if repeated.isEmpty() else kept.union(only_rows(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _grouped_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -35,8 +35,12 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not among the rejected ones."""
-    keys = broadcast_if_small(rejected.select("row_key"))
-    return documents.join(keys, row_key(documents) == keys["row_key"], "anti")
+    return _join_on_row_key(documents, rejected, "anti")
+
+
+def only_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `row_key` is among the chosen ones."""
+    return _join_on_row_key(documents, chosen, "semi")
 
 
 def count_cutoff(counts: DataFrame, max_rows: int) -> int:
@@ -55,3 +59,8 @@ def count_cutoff(counts: DataFrame, max_rows: int) -> int:
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a shuffle is removed once its result is stored, not whenever the JVM collects garbage."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _join_on_row_key(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(named.select("row_key"))
+    return documents.join(keys, row_key(documents) == keys["row_key"], how)
