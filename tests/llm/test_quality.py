@@ -97,6 +97,14 @@ def test_each_language_has_its_own_exact_threshold_among_odd_rows(spark, model):
     assert unscored == {(doc_id, 0, False) for doc_id in (9001, 9002, 9003, None)}
 
 
+def test_rows_with_a_shared_or_null_id_are_judged_by_their_own_text(spark, model, textbook):
+    texts = [(1, prose(1, 20)), (2, prose(2, 30)), (2, prose(3, 40)), *[(3, prose(4, 50))] * 2, (None, prose(5, 60))]
+    corpus = in_languages(spark, [(*row, "a") for row in texts])
+    found = rows_of(quality.classify(corpus, model), "n_words", "doc_id", "perplexity")
+    assert [row[:2] for row in found] == [(len(text.split()), doc_id) for doc_id, text in texts]
+    assert [row[2] for row in found] == pytest.approx([textbook.perplexity(text) for _, text in texts], rel=1e-6)
+
+
 def test_empty_tables_and_a_language_without_words(spark):
     untrained = kneser_ney.train(documents(spark, []))
     assert rows_of(quality.classify(in_languages(spark, []), untrained)) == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import kneser_ney
 from tillflow.llm.rows import broadcast_if_small
 from tillflow.operators.cumulative import ranked_percentile, value_ranks
-from tillflow.operators.skew import lookup, null_safe_join
+from tillflow.operators.skew import lookup, null_safe_join, split_large_groups
 from tillflow.scratch import materialize
 
 
@@ -20,12 +20,11 @@ def classify(documents: DataFrame, model: kneser_ney.Model, keep_share: float =
 
     Perplexities differ between languages, so the threshold is the exact `keep_share` quantile over
     all documents of the same `lang`; null is a language of its own. Documents at the threshold are
-    kept, so ties are never split. A row without words or without an id has no perplexity and is not
-    kept. Rows that share an id are scored as one text. Other columns are ignored. Documents that
+    kept, so ties are never split. A row without words has no perplexity and is not kept. Every row
+    is judged by its own text, also where ids repeat or are null. Other columns are ignored. Documents that
     the model was trained on score far lower than any other, which is why they are practically always kept.
     """
-    scores = kneser_ney.perplexities(documents, model)
-    scored = materialize(lookup(documents.select("doc_id", "lang"), scores, "doc_id"))
+    scored = materialize(_scored(documents.select("doc_id", "lang", "text"), model))
     distributions = value_ranks(scored.where("perplexity IS NOT NULL"), ["lang"], "perplexity")
     thresholds = distributions.groupBy("lang").agg(ranked_percentile("perplexity", str(keep_share)).alias("threshold"))
     return null_safe_join(scored, materialize(thresholds), ["lang"], "left").select(
@@ -36,3 +35,13 @@ def classify(documents: DataFrame, model: kneser_ney.Model, keep_share: float =
         "threshold",
         F.expr("coalesce(perplexity <= threshold, false) AS keep"),
     )
+
+
+def _scored(rows: DataFrame, model: kneser_ney.Model) -> DataFrame:
+    """Rows are scored under their ids, which compress best. Those without an id of their own go by their text."""
+    named, sharing = split_large_groups(rows.where("doc_id IS NOT NULL"), "doc_id", max_rows=1)
+    named, unnamed = named.withColumn("key", F.col("doc_id")), rows.where("doc_id IS NULL")
+    others = (unnamed if sharing is None else unnamed.union(sharing)).withColumn("key", F.xxhash64("text"))
+    texts = named.union(materialize(others.dropDuplicates(["key"]))).selectExpr("key AS doc_id", "text")
+    scores = kneser_ney.perplexities(texts, model).withColumnRenamed("doc_id", "key")
+    return lookup(named.union(others).drop("text"), scores, "key").drop("key")
