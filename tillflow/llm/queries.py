@@ -76,7 +76,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document. A fifth of them is held out of training, to measure the accuracy on."""
+    """The language of each document. A fifth of them is held out of training, to measure the accuracy on.
+
+    A row without an id is in neither part: it is predicted but not learned from, and its `held_out` is null.
+    """
     documents = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.train(documents.where(~held_out))
