@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, in_order, rows_of
+from tillflow.operators import pairs
 from tillflow.operators.changes import changes_between
 from tillflow.operators.cumulative import ranked_percentile, running_totals, value_ranks
 from tillflow.operators.graph import connected_components, pagerank
@@ -86,6 +87,21 @@ def test_top_ranked_keeps_all_ties_and_puts_nulls_last(spark):
     assert rows_of(top_ranked(scores, [], "score", 5, "place"), "name", "place")[-2:] == [("d", 4), ("e", 5)]
 
 
+def test_top_ranked_agrees_with_ranking_whole_groups(spark, many_tasks):
+    score = "if(id % 4 = 0 AND id > 8, NULL, pmod(hash(id), 40)) AS score"
+    scores = spark.range(0, 600, numPartitions=7).selectExpr("id", "nullif(id % 4, 1) AS league", score)
+    expected = scores.selectExpr("*", "rank() OVER (PARTITION BY league ORDER BY score DESC) AS place")
+    assert rows_of(top_ranked(scores, ["league"], "score", 9, "place")) == rows_of(expected.where("place <= 9"))
+
+
+def test_top_ranked_leaves_a_huge_tie_spread_over_tasks(spark):
+    scores = spark.range(0, 800_000, numPartitions=32).selectExpr("id", "if(id < 3, id, NULL) AS score")
+    ranked = top_ranked(scores, [], "score", 5, "place")
+    assert rows_of(ranked.groupBy("place").count()) == [(1, 1), (2, 1), (3, 1), (4, 799_997)]
+    per_task = ranked.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in rows_of(per_task)) < 500_000
+
+
 def test_running_totals_cross_slices_and_long_ties(spark):
     draw = random.Random(0)
     rows = sorted((draw.choice([5, 5, draw.randrange(99)]), f"n{n:03d}") for n in range(300))
@@ -139,6 +155,14 @@ def test_frequent_pairs_match_brute_force(spark, min_baskets, small_basket):
     assert rows_of(found) == in_order((*pair, count) for pair, count in counts.items() if count >= min_baskets)
 
 
+def test_no_pair_of_a_rare_item_is_listed(spark, monkeypatch):
+    listed, add_up = [], pairs._add_up
+    monkeypatch.setattr(pairs, "_add_up", lambda found: listed.append(found.count()) or add_up(found))
+    members = spark.range(900).selectExpr("id div 300 AS basket", "if(id % 300 < 2, id % 300, id) AS item")
+    assert rows_of(frequent_pairs(members, 3)) == [(0, 1, 3)]
+    assert listed == [3]
+
+
 def test_baskets_that_hold_the_whole_catalog_are_not_squared(spark):
     giants = spark.range(400_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     ordinary = frame(spark, [(2, 10), (2, 20), (3, 10), (3, -1)], "basket bigint, item bigint")

@@ -24,10 +24,10 @@ def frequent_pairs(
 ) -> DataFrame:
     """Pairs `item_a` < `item_b` that share at least `min_baskets` baskets, counted in `baskets`.
 
-    `members` holds non-null (basket, item) rows, whose repeats do not count, and is read several times.
+    `members` holds non-null (basket, item) rows, whose repeats do not count, and is read twice.
     The two sizes only choose the method and never change the result.
     """
-    small, large = split_large_groups(members, "basket", small_basket)
+    small, large = split_large_groups(_without_rare_items(members, min_baskets), "basket", small_basket)
     found = _pairs_of_small_baskets(small)
     if large is None:
         return _add_up(found).where(F.col("baskets") >= min_baskets)
@@ -38,6 +38,12 @@ def frequent_pairs(
     return _add_up(completed).where(F.col("baskets") >= min_baskets)
 
 
+def _without_rare_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """An item on fewer rows than `min_baskets` is in no frequent pair, so none of its pairs need be listed."""
+    common = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return materialize(lookup(members.select("basket", "item"), common, "item", "semi"))
+
+
 def _add_up(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
 

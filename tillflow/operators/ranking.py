@@ -5,12 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import null_safe_join
+from tillflow.scratch import Materializer, materialize
 
-def top_ranked(rows: DataFrame, groups: Sequence[str], measure: str, places: int, rank: str) -> DataFrame:
+
+def top_ranked(
+    rows: DataFrame, groups: Sequence[str], measure: str, places: int, rank: str, keep: Materializer = materialize
+) -> DataFrame:
     """The rows in the first `places` places of their group, with the place in the column `rank`.
 
-    Ties share a place and are all kept; a null measure comes last. For up to 1000 places Spark drops
-    the rows that cannot place before the shuffle, so a group is never gathered whole.
+    Ties share a place and are all kept; a null measure comes last. Only rows that place within their
+    own task go on, and their places follow from how often each value occurs among them. So a group
+    is never gathered in one task, not even if all its rows are tied.
     """
-    best_first = Window.partitionBy(*groups).orderBy(F.desc_nulls_last(measure))
-    return rows.withColumn(rank, F.rank().over(best_first)).where(F.col(rank) <= places)
+    best_first = F.desc_nulls_last(measure)
+    place_in_task = F.rank().over(Window.partitionBy("_task", *groups).orderBy(best_first))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn(rank, place_in_task)
+    finalists = keep(ranked.where(F.col(rank) <= places).drop(rank))
+
+    keys, in_group = ["_task", *groups, measure], Window.partitionBy(*groups).orderBy(best_first)
+    at_least_as_good = F.sum("_tied").over(in_group)
+    equally_good = F.sum("_tied").over(in_group.rangeBetween(Window.currentRow, Window.currentRow))
+    placing_values = (
+        finalists.groupBy(*keys)
+        .agg(F.count("*").alias("_tied"))
+        .withColumn(rank, at_least_as_good - equally_good + 1)
+        .where(F.col(rank) <= places)
+        .select(*keys, F.col(rank).cast("int"))
+    )
+    return null_safe_join(finalists, placing_values, keys).drop("_task")

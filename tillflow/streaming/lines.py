@@ -79,7 +79,7 @@ def product_leaderboard(items: DataFrame, products: DataFrame, layer: Layer, pla
             .join(prices, "product_id")
             .selectExpr(*MONTHLY_UNITS.columns, "units_sold * price AS product_revenue")
         )
-        ranked = top_ranked(valued, ["month_start"], "product_revenue", places, "revenue_rank")
+        ranked = top_ranked(valued, ["month_start"], "product_revenue", places, "revenue_rank", keep)
         leaderboard.replace_partitions(ranked, merged.partitions, batch)
 
     sales = items.dropna(subset=["product_id", "quantity"]).selectExpr(
