@@ -5,10 +5,11 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import RULES, executed_plan
+from tests.support import RULES, executed_plan, rows_of
 from tillflow.analytics.sales import units_by_period
 from tillflow.functions.hashing import uniform_draw
 from tillflow.layers.gold import enriched_lines, sold_orders
+from tillflow.models import categories
 from tillflow.queries.shop import Shop
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -55,5 +56,14 @@ def test_looking_for_busy_accounts_does_not_deduplicate_all_orders(shop):
     assert "xxhash64" in before_shuffle and "xxhash64" not in after_shuffle
 
 
+def test_a_product_meets_only_the_categories_that_use_its_words(spark, monkeypatch):
+    joined, join = [], categories.salted_lookup
+    monkeypatch.setattr(categories, "salted_lookup", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    name = "repeat(char(97 + id % 20), 4) AS product_name"
+    products = spark.range(100).selectExpr("string(id) AS product_id", name, "string(id % 20) AS category")
+    assert rows_of(categories.predict_categories(products), "category = predicted_category") == [(True,)] * 100
+    assert [rows.count() for rows in joined] == [100]
+
+
 def test_the_wide_fact_forces_no_broadcast(shop):
     assert "Broadcast" not in executed_plan(enriched_lines(shop.items, shop.orders, shop.customers, shop.products))
