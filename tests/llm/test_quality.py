@@ -82,6 +82,14 @@ def test_perplexities_match_the_textbook_however_the_join_is_cut(spark, monkeypa
     assert rows_of(kneser_ney.perplexities(corpus, model, passes=3)) == found
 
 
+def test_every_repeated_word_is_known_however_many_there_are(spark):
+    texts = [" ".join(f"w{number}x{place}" for place in range(1000)) for number in range(511)]
+    model = kneser_ney.train(documents(spark, list(enumerate(texts[1:] * 2))))
+    junk, *trusted = (row[2] for row in rows_of(kneser_ney.perplexities(documents(spark, [*enumerate(texts)]), model)))
+    assert junk > 1000 * max(trusted) and min(trusted) == pytest.approx(max(trusted))
+    assert model.vocabulary.select("number").distinct().count() == 510_000
+
+
 def test_each_language_has_its_own_exact_threshold_among_odd_rows(spark, model):
     rows = [(number, prose(-number, 50, "ba ke li mo nu".split()), "near") for number in range(100, 121)]
     rows += [(number, "the same text", "tied") for number in range(200, 205)]

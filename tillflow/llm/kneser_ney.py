@@ -1,39 +1,38 @@
-"""An interpolated modified Kneser-Ney trigram model whose counts stay sharded (Chen and Goodman, 1998).
+"""An interpolated modified Kneser-Ney trigram model whose tables all stay sharded (Chen and Goodman, 1998).
 
-Only tables with one entry per vocabulary word are broadcast. A trigram is three word numbers in one
-integer, and trigrams travel in compressed arrays of one shard each, at about six bytes apiece.
+Texts are gathered in blocks, and the distinct words of each block are joined with the vocabulary, which
+numbers them. Frequent words get small numbers, so trigrams compress well in arrays of one shard each.
 
-The probability of w after u v is backoff(u v) * (boost(u v w) + P(w | v)). The second factor needs
-only counts that end in v w. The first is charged one word earlier, to the trigram that ends in u v.
-So one join, sharded on the last two words, gives a document's whole log probability.
+The log probability of a text is a sum of weights, one for each of its words, pairs and trigrams. A word
+weighs its unigram probability, and a pair or trigram what it gains over the next lower order, which is
+nothing if it was never seen. Words and pairs also carry their backoff as the context of the next word.
+So after the vocabulary, one join, sharded on the last two words, gives a document's whole log probability.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.hashing import uniform_draw
-from tillflow.llm.arrays import equal_runs, gathered, offsets_of, pack, ranges, scramble, unpack
-from tillflow.llm.rows import count_cutoff, freeing_shuffles
+from tillflow.llm.arrays import GOLDEN, equal_runs, gathered, offsets_of, pack, ranges, scramble, unpack
+from tillflow.llm.rows import freeing_shuffles
 from tillflow.llm.tasks import Batches, map_batches, text_chunks
 from tillflow.llm.words import Alphabet, Words
 from tillflow.operators.skew import spread
-from tillflow.scratch import materialize, scratch_path
+from tillflow.scratch import Materializer, materialize, scratch_path, temporary_tables
 from tillflow.session import shuffle_tasks
 
 # Words are what white space separates. Case and punctuation stay, because they are what gives junk away.
 _ALPHABET = Alphabet(r"\S", lowered=None)
 _START, _END, _UNKNOWN, _FIRST_WORD = range(4)
-_BITS = 21
-_WORD, _PAIR = (1 << _BITS) - 1, (1 << 2 * _BITS) - 1
 
 _WORDS_PER_SHARD = 1_000_000
 _WORDS_AT_ONCE = 700_000
@@ -41,152 +40,102 @@ _LOAD_SAMPLE = 0.02
 # Log probabilities are summed as whole multiples of this, so that the order of the sum does not matter.
 _QUANTUM = 2.0**-24
 
-# A parcel holds `keys` and their `values` for one task. The kinds are sorted so that the model arrives first.
-_PARCEL_SCHEMA = "task int, kind int, keys binary, values binary"
-_COUNTS, _BOOSTS, _BACKOFFS, _OCCURRENCES, _SCORES = range(5)
-_SCORE_SCHEMA = "doc_id long, n_words long, n long, log long"
-_WORD_STATISTICS = ("once", "twice", "thrice", "four_times", "more_often", "total", "preceders")
+# A parcel holds `width` columns of integers for one task. The kinds are sorted so that the model arrives first.
+_PARCEL_SCHEMA = "task int, kind int, width int, columns binary"
+_TRIGRAMS, _PAIRS, _OCCURRENCES, _SCORES = range(4)
+_BLOCK_SCHEMA = "doc_id array<long>, n_words array<long>, places binary, words array<long>"
+_NUMBERED_SCHEMA = "doc_id array<long>, n_words array<long>, log array<long>, numbers binary"
+_SHARD_SCHEMA = "block int, boosts binary, backoffs binary, pairs binary, words array<long>"
+_SCORE_SCHEMA = "doc_id long, log long"
+_FOLLOWERS = ("once", "twice", "thrice", "four_times", "more_often")
+_WORD_STATISTICS = (*_FOLLOWERS, "total", "preceders")
 
 
 @dataclass(frozen=True)
 class Model:
-    """The stored trigram counts, sharded by their first two words, and the broadcast tables per word."""
+    """The stored (word, number, log) of all known words, and the stored weights of all pairs and trigrams."""
 
-    counts: DataFrame
+    vocabulary: DataFrame
+    weights: DataFrame
     shards: int
-    discounts: np.ndarray
-    vocabulary: Broadcast
-    lower_orders: Broadcast
+    # The weights of a text's start, its end and the unknown word.
+    marker_logs: tuple[int, ...]
 
 
-def train(trusted: DataFrame, vocabulary_size: int = 500_000) -> Model:
+def train(trusted: DataFrame, passes: int = 4) -> Model:
     """Count every trigram in the `text` of all rows. Nothing is sampled or pruned.
 
-    The vocabulary is the most frequent words that occur more than once, at most `vocabulary_size`.
-    All others count as one unknown word, whose probability they share equally. Null and empty texts
-    add nothing. Without any text, all words are equally probable.
+    The vocabulary is all words that occur more than once, however many they are. Those that occur once
+    teach the model where to expect a new word: they count as one unknown word, whose probability they
+    share equally. Null and empty texts add nothing. Without any text, all words are equally probable.
+    The shards are weighed in `passes` groups, so that only one group's shuffle is on disk at a time.
     """
-    if vocabulary_size > _WORD - _FIRST_WORD:
-        raise ValueError(f"The vocabulary can hold at most {_WORD - _FIRST_WORD} words.")
-    spark, texts = trusted.sparkSession, spread(trusted.select("text"))
+    spark = trusted.sparkSession
+    texts = spread(trusted.select("text")).withColumn("doc_id", F.lit(0).cast("long"))
 
     def count_words(batches: Batches) -> Iterator[tuple]:
         hashes = (Words(of_chunk, _ALPHABET).hashes.view(np.int64) for _, of_chunk in text_chunks(batches))
         return (np.unique(group, return_counts=True) for group in _at_once(hashes))
 
-    def list_trigrams(batches: Batches) -> Iterator[np.ndarray]:
-        trigrams = (vocabulary.value.trigrams(of_chunk)[0] for _, of_chunk in text_chunks(batches))
-        return _at_once(keys[keys & _WORD != _START] for keys in trigrams)
-
-    def list_last_pairs(batches: Batches) -> Iterator[np.ndarray]:
-        return _at_once(keys & _PAIR for keys, _ in _read_counts(batches))
-
-    def tally(batches: Batches) -> Iterator[np.ndarray]:
-        return (_counts_of_counts(counts)[:, None] for _, counts in _read_counts(batches))
+    with freeing_shuffles(spark), temporary_tables(spark) as store:
+        words = store(map_batches(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        known, unknown, total = words.selectExpr("count_if(n > 1)", "count_if(n = 1)", "zeroifnull(sum(n))").first()
+        shards = max(shuffle_tasks(spark), math.ceil(total / _WORDS_PER_SHARD))
+        numbers = store(words.where("n > 1").select("word", _word_number(shards).alias("number")))
 
-    with freeing_shuffles(spark):
-        partial_counts = map_batches(texts, count_words, "word long, n long")
-        words = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-        distinct, total = words.selectExpr("count(*)", "zeroifnull(sum(n))").first()
-        frequent = words.where(F.col("n") > max(count_cutoff(words, vocabulary_size), 1)).toArrow()
-        by_frequency = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-        vocabulary = spark.sparkContext.broadcast(_Vocabulary(by_frequency))
+        counted = _counted_shards(texts, numbers, shards, store)
+        schema = ", ".join(f"{name} long" for name in ("word", *_WORD_STATISTICS))
+        markers = spark.range(_FIRST_WORD, numPartitions=1).toDF("word")
+        statistics = map_batches(counted.select("pairs"), _word_statistics, schema).unionByName(markers, True)
+        summed = statistics.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _WORD_STATISTICS))
+        lower_orders, discounts = _lower_orders(store(summed), known, unknown)
 
-        shards = max(shuffle_tasks(spark), math.ceil(total / _WORDS_PER_SHARD))
-        counts = materialize(_sharded_counts(texts, list_trigrams, shards, shift=_BITS))
-        tallies = map_batches(counts, tally, "n1 long, n2 long, n3 long, n4 long").groupBy().sum().fillna(0).first()
-        # A bigram counts once for each different word that precedes it.
-        continuations = _sharded_counts(counts, list_last_pairs, shards, shift=0)
-        lower_orders = _LowerOrders.of(continuations, len(frequent), distinct - len(frequent))
-    return Model(counts, shards, _discounts(tallies), vocabulary, spark.sparkContext.broadcast(lower_orders))
+        groups = (counted.where(F.col("block") % passes == number) for number in range(passes))
+        joined = (_looked_up(group, lower_orders.drop("log")) for group in groups)
+        weights = [materialize(map_batches(group, partial(_weigh, discounts), _PARCEL_SCHEMA)) for group in joined]
+        logs = lower_orders.selectExpr("word AS number", "log")
+        marker_logs = tuple(log for _, log in sorted(logs.where(F.col("number") < _FIRST_WORD).collect()))
+        vocabulary = materialize(numbers.join(logs.hint("merge"), "number"))
+    return Model(vocabulary, reduce(DataFrame.union, weights), shards, marker_logs)
 
 
 def perplexities(documents: DataFrame, model: Model, passes: int = 4) -> DataFrame:
     """(doc_id, n_words, perplexity) for each id whose text has words. Rows that share an id are scored together.
 
-    The end of a text is predicted like a word. The shards are joined in `passes` groups, one after
-    another: each reads the documents again, but only its own share is on disk at a time.
+    The end of a text is predicted like a word. The documents are numbered, and then the shards are joined,
+    in `passes` groups, one after another, so that only one group's shuffle is on disk at a time.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    splits, folder = _splits(texts, model), scratch_path(spark)
-    with freeing_shuffles(spark):
+    folder = scratch_path(spark)
+    with freeing_shuffles(spark), temporary_tables(spark) as store:
+        splits = _splits(texts, model)
+        groups = (spread(texts.where(F.pmod(F.xxhash64("doc_id"), passes) == number)) for number in range(passes))
+        parts = [_numbered(group, model.vocabulary, model.marker_logs, store) for group in groups]
+        numbered = reduce(DataFrame.union, parts)
         for number in range(min(passes, model.shards)):
             tasks = _Tasks(np.where(np.arange(model.shards) % passes == number, splits, 0))
-            weights = map_batches(model.counts, partial(_deal_weights, model.discounts, tasks), _PARCEL_SCHEMA)
-            asked = map_batches(spread(texts), partial(_deal_occurrences, model.vocabulary, tasks), _PARCEL_SCHEMA)
+            of_pass = model.weights.where(F.col("task") % passes == number)
+            weights = map_batches(of_pass, partial(_deal_weights, tasks), _PARCEL_SCHEMA)
+            asked = map_batches(numbered, partial(_deal_occurrences, tasks), _PARCEL_SCHEMA)
             joined = weights.union(asked).repartitionById(tasks.count, "task").sortWithinPartitions("kind")
-            shares = map_batches(joined, partial(_deal_scores, model.lower_orders, tasks.count), _PARCEL_SCHEMA)
-            sums = map_batches(shares.repartitionById(tasks.count, "task"), _sum_scores, _SCORE_SCHEMA)
+            shares = map_batches(joined, partial(_deal_scores, tasks.count), _PARCEL_SCHEMA)
+            sums = map_batches(shares.repartitionById(tasks.count, "task"), _add_up, _SCORE_SCHEMA)
             sums.write.parquet(folder, mode="append")
-    perplexity = F.exp(-F.sum("log") / F.sum("n") * _QUANTUM).alias("perplexity")
-    stored = spark.read.schema(_SCORE_SCHEMA).parquet(folder)
+        of_words = materialize(numbered.select(F.inline(F.arrays_zip("doc_id", "n_words", "log"))))
+    stored = of_words.unionByName(spark.read.schema(_SCORE_SCHEMA).parquet(folder), allowMissingColumns=True)
+    perplexity = F.exp(-F.sum("log") / F.sum(F.col("n_words") + 1) * _QUANTUM).alias("perplexity")
     return stored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity)
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    hashes: np.ndarray
-
-    def trigrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The trigrams that end in each text's start, its words and its end, and how many each text has."""
-        words = Words(texts, _ALPHABET)
-        places = self._index.get_indexer(words.hashes.view(np.int64))
-        # Each text is padded with three starts and one end.
-        bounds = offsets_of(words.counts + 4)
-        padded = np.full(bounds[-1], _START)
-        padded[ranges(bounds[:-1] + 3, words.counts)] = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
-        padded[bounds[1:] - 1] = _END
-        sizes = np.where(words.counts > 0, words.counts + 2, 0)
-        return (padded[:-2] << 2 * _BITS | padded[1:-1] << _BITS | padded[2:])[ranges(bounds[:-1], sizes)], sizes
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-
-@dataclass(frozen=True)
-class _LowerOrders:
-    """Per word: its unigram probability, and the total count and backoff weight of the bigrams that it starts."""
-
-    unigrams: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    discounts: np.ndarray
-    unknown_words: int
-
-    @classmethod
-    def of(cls, continuations: DataFrame, known_words: int, unknown_words: int) -> "_LowerOrders":
-        schema = ", ".join(f"{name} long" for name in ("word", *_WORD_STATISTICS))
-        summed = map_batches(continuations, _word_statistics, schema).groupBy("word").sum(*_WORD_STATISTICS).toArrow()
-        table = np.zeros((len(_WORD_STATISTICS), _FIRST_WORD + known_words), np.int64)
-        table[:, summed["word"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-        followers, totals, preceders = table[:5], table[5], table[6]
-
-        kept = preceders - _discounts(_counts_of_counts(preceders))[np.minimum(preceders, 3)]
-        unigrams = kept / max(preceders.sum(), 1)
-        unigrams += (1 - unigrams.sum()) / (len(unigrams) - 1)
-        discounts = _discounts(followers[:4].sum(axis=1))
-        backoffs = np.where(totals > 0, discounts[[1, 2, 3, 3, 3]] @ followers / np.maximum(totals, 1), 1.0)
-        return cls(unigrams, np.maximum(totals, 1), backoffs, discounts, max(unknown_words, 1))
-
-    def probabilities(self, pairs: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-        first = pairs >> _BITS
-        kept = continuations - self.discounts[np.minimum(continuations, 3)]
-        return kept / self.totals[first] + self.backoffs[first] * self.unigrams[pairs & _WORD]
-
-
 class _Tasks:
     """The tasks of one join. Shard `s` is split over `splits[s]` of them, and left out if that is zero."""
 
     def __init__(self, splits: np.ndarray):
         self._splits, self._firsts, self.count = splits, offsets_of(splits), int(splits.sum())
 
-    def all_of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in `pairs`, each with every task of its shard."""
-        shards = _shard_of(pairs, len(self._splits))
-        splits = self._splits[shards]
-        return np.repeat(np.arange(len(pairs)), splits), ranges(self._firsts[shards], splits)
+    def all_of(self, shard: int) -> range:
+        return range(self._firsts[shard], self._firsts[shard + 1])
 
     def one_of(self, pairs: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in `pairs`, each with the task of its shard that its salt picks."""
@@ -196,13 +145,82 @@ class _Tasks:
 
 
 class _Table:
-    """Values by key, and zero for any other key."""
+    """The last of some columns by the words in the others, and zero for any other words."""
+
+    def __init__(self, columns: np.ndarray = np.zeros((2, 0), np.int64)):
+        self._index, self._values = pd.Index(_keys(columns[:-1])), np.append(columns[-1], 0)
+
+    def __getitem__(self, words: np.ndarray) -> np.ndarray:
+        return self._values[self._index.get_indexer(_keys(words))]
+
+
+def _word_number(shards: int) -> Column:
+    """Distinct numbers that grow as words get rarer. Each of many groups is ranked alone, and they take turns."""
+    groups = 16 * shards
+    group = F.pmod("word", F.lit(groups))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("n"), "word")).cast("long")
+    return _FIRST_WORD + (rank - 1) * groups + group
+
+
+def _numbered(texts: DataFrame, vocabulary: DataFrame, marker_logs: tuple[int, ...], store: Materializer) -> DataFrame:
+    """Blocks of texts with the `numbers` of their words, and per text the summed weights of the words alone."""
+
+    def split(batches: Batches) -> Iterator[tuple]:
+        for chunk, of_chunk in text_chunks(batches):
+            words = Words(of_chunk, _ALPHABET)
+            filled = words.counts > 0
+            if filled.any():
+                yield chunk["doc_id"].to_numpy()[filled], words.counts[filled], words.hashes.view(np.int64)
+
+    def gather(batches: Batches) -> Iterator[tuple]:
+        for parts in gathered(split(batches), lambda part: len(part[2]), _WORDS_AT_ONCE):
+            doc_ids, sizes, hashes = map(np.concatenate, zip(*parts))
+            places, words = pd.factorize(hashes)
+            yield [doc_ids], [sizes], [pack(places)], [words]
+
+    def number(batches: Batches) -> Iterator[tuple]:
+        for block in _rows(batches):
+            places, sizes = unpack(block["places"].as_py(), np.int64), block["n_words"].values.to_numpy()
+            logs = np.add.reduceat(_found(block, "log", marker_logs[_UNKNOWN])[places], offsets_of(sizes)[:-1])
+            logs += marker_logs[_START] + marker_logs[_END]
+            numbers = _found(block, "number", _UNKNOWN)[places]
+            yield [block["doc_id"].values.to_numpy()], [sizes], [logs], [pack(numbers)]
+
+    with temporary_tables(texts.sparkSession) as hold:
+        blocks = hold(map_batches(texts, gather, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()))
+        return store(map_batches(_looked_up(blocks, vocabulary), number, _NUMBERED_SCHEMA))
+
+
+def _looked_up(blocks: DataFrame, table: DataFrame) -> DataFrame:
+    """Replace the distinct `words` of each stored block by their count, and add what was `found` for them in `table`.
+
+    Spark takes arrays to be short, so without the hints it could choose to broadcast a side of any size.
+    """
+    asked = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    entries = F.collect_list(F.struct("place", *table.drop("word").columns)).alias("found")
+    found = asked.join(table.hint("merge"), "word").groupBy("block").agg(entries)
+    return blocks.withColumn("words", F.size("words")).join(found.hint("merge"), "block", "left")
+
+
+def _found(block: pa.StructScalar, name: str, default: float) -> np.ndarray:
+    """One looked-up column, in the order of the block's words."""
+    values = np.full(block["words"].as_py(), default)
+    if block["found"].is_valid:
+        entries = block["found"].values
+        values[entries.field("place").to_numpy()] = entries.field(name).to_numpy()
+    return values
 
-    def __init__(self, keys: np.ndarray = np.zeros(0, np.int64), values: np.ndarray = np.zeros(0, np.int64)):
-        self.keys, self._index, self._values = keys, pd.Index(keys), np.append(values, 0)
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._index.get_indexer(keys)]
+def _trigrams(block: pa.StructScalar) -> np.ndarray:
+    """Four columns: a text's id, and the trigrams that end in its start, its words and its end."""
+    sizes = block["n_words"].values.to_numpy()
+    # Each text is padded with three starts and one end.
+    bounds = offsets_of(sizes + 4)
+    padded = np.full(bounds[-1], _START)
+    padded[ranges(bounds[:-1] + 3, sizes)] = unpack(block["numbers"].as_py(), np.int64)
+    padded[bounds[1:] - 1] = _END
+    firsts, doc_ids = ranges(bounds[:-1], sizes + 2), np.repeat(block["doc_id"].values.to_numpy(), sizes + 2)
+    return np.array([doc_ids, padded[firsts], padded[1:][firsts], padded[2:][firsts]])
 
 
 def _discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -218,136 +236,208 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _sharded_counts(rows: DataFrame, list_keys: Callable[[Batches], Iterable], shards: int, shift: int) -> DataFrame:
-    """One parcel of sorted keys and their counts per shard. A key's shard follows from `key >> shift`."""
+def _counted_shards(texts: DataFrame, numbers: DataFrame, shards: int, store: Materializer) -> DataFrame:
+    """Count the trigrams in shards of their first two words, and store them as shards of their last two."""
 
     def deal(batches: Batches) -> Iterator[tuple]:
-        for keys, counts in (np.unique(keys, return_counts=True) for keys in list_keys(batches)):
-            yield _parcels(_COUNTS, _shard_of(keys >> shift, shards), keys, counts)
+        for trigrams in (_trigrams(block)[1:] for block in _rows(batches)):
+            counts = _counted(trigrams[:, trigrams[2] != _START])
+            yield _parcels(_TRIGRAMS, _shard_of(_keys(counts[:2]), shards), counts)
 
     def merge(batches: Batches) -> Iterator[tuple]:
-        keys, counts = _add_up(batches, width=1)
-        yield _parcels(_COUNTS, _shard_of(keys >> shift, shards), keys, counts)
-
-    return map_batches(map_batches(rows, deal, _PARCEL_SCHEMA).repartitionById(shards, "task"), merge, _PARCEL_SCHEMA)
-
-
-def _add_up(batches: Batches, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a task's parcels, and for each key the sums of its `width` values."""
-    keys, sums = np.zeros(0, np.int64), np.zeros((0, width), np.int64)
-    for parts in gathered(_read_counts(batches), lambda part: len(part[1]), _WORDS_AT_ONCE):
-        keys, values = map(np.concatenate, zip((keys, sums.ravel()), *parts))
-        order = np.argsort(keys, kind="stable")
-        starts, _ = equal_runs(keys[order])
-        keys, sums = keys[order[starts]], np.add.reduceat(values.reshape(-1, width)[order], starts)
-    return keys, sums
+        return (([pack(counts.ravel())], *_counts_of_counts(counts[3])[:, None]) for counts in _add_up(batches))
+
+    with temporary_tables(texts.sparkSession) as hold:
+        numbered = _numbered(texts, numbers.withColumn("log", F.lit(0)), (0, 0, 0), hold)
+        dealt = map_batches(numbered, deal, _PARCEL_SCHEMA).repartitionById(shards, "task")
+        counts = hold(map_batches(dealt, merge, "counts binary, n1 long, n2 long, n3 long, n4 long"))
+        discounts = _discounts(counts.groupBy().sum().fillna(0).first())
+        boosts = map_batches(counts, partial(_deal_boosts, discounts, shards), _PARCEL_SCHEMA)
+        return store(map_batches(boosts.repartitionById(shards, "task"), _gather_shard, _SHARD_SCHEMA))
+
+
+def _deal_boosts(discounts: np.ndarray, shards: int, batches: Batches) -> Iterator[tuple]:
+    """Turn counts into the logs of the terms of P(w | u v) = backoff(u v) * (boost(u v w) + P(w | v))."""
+    for shard in _rows(batches):
+        trigrams = _unpacked(shard["counts"], 4)
+        counts, starts = trigrams[3], _run_starts(trigrams[:2])
+        taken = discounts[np.minimum(counts, 3)]
+        freed = np.add.reduceat(taken, starts)
+        backoffs = np.vstack([trigrams[:2, starts], _whole_log(freed / np.add.reduceat(counts, starts))])
+        trigrams[3] = _whole_log((counts - taken) / np.repeat(freed, np.diff(starts, append=len(counts))))
+        for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, backoffs)):
+            yield _parcels(kind, _shard_of(_keys(columns[-3:-1]), shards), columns)
+
+
+def _gather_shard(batches: Batches) -> Iterator[tuple]:
+    for shard, parcels in groupby(_rows(batches), lambda parcel: parcel["task"].as_py()):
+        parts = {_TRIGRAMS: [np.zeros((4, 0), np.int64)], _PAIRS: [np.zeros((3, 0), np.int64)]}
+        for parcel in parcels:
+            parts[parcel["kind"].as_py()].append(_opened(parcel))
+        boosts, backoffs = np.hstack(parts.pop(_TRIGRAMS)), np.hstack(parts.pop(_PAIRS))
+        boosts = boosts.take(np.argsort(boosts[0], kind="stable"), axis=1)
+        # A bigram counts once for each different word that precedes it.
+        pairs = _counted(boosts[1:3])
+        words = pd.unique(pairs[:2].ravel())
+        yield [shard], *([pack(columns.ravel())] for columns in (boosts, backoffs, pairs)), [words]
 
 
 def _word_statistics(batches: Batches) -> Iterator[tuple]:
     """By word: how many bigrams of each count it starts, their total, and how many bigrams it ends."""
-    for pairs, counts in _read_counts(batches):
-        words, places = np.unique([pairs >> _BITS, pairs & _WORD], return_inverse=True)
-        firsts, seconds = places.reshape(2, -1)
+    for pairs in (_unpacked(shard["pairs"], 3) for shard in _rows(batches)):
+        places, words = pd.factorize(pairs[:2].ravel())
+        (firsts, seconds), counts = places.reshape(2, -1), pairs[2]
         followers = np.bincount((np.minimum(counts, 5) - 1) * len(words) + firsts, minlength=5 * len(words))
         totals = np.bincount(firsts, counts, len(words)).astype(np.int64)
         yield words, *followers.reshape(5, -1), totals, np.bincount(seconds, minlength=len(words))
 
 
+def _lower_orders(statistics: DataFrame, known_words: int, unknown_words: int) -> tuple[DataFrame, np.ndarray]:
+    """(word, unigram, total, backoff, log) and the discounts of bigrams. Total and backoff are of those it starts."""
+    word, total, preceders = F.col("word"), F.col("total"), F.col("preceders")
+    tallies = [F.count_if(F.least(preceders, F.lit(5)) == count) for count in range(1, 6)]
+    totals = [F.zeroifnull(F.sum(name)) for name in ("preceders", *_FOLLOWERS)]
+    bigrams, *sums = statistics.agg(*totals, *tallies).first()
+    discounts, word_discounts, classes = _discounts(sums[:4]), _discounts(sums[5:9]), [1, 2, 3, 3, 3]
+
+    even_share = (float(word_discounts[classes] @ sums[5:]) / bigrams if bigrams else 1.0) / (known_words + 2)
+    kept = preceders - F.get(F.lit(word_discounts.tolist()), F.least(preceders, F.lit(3)).cast("int"))
+    unigram = kept / max(bigrams, 1) + even_share
+    freed = sum(F.col(name) * discount for name, discount in zip(_FOLLOWERS, discounts[classes].tolist()))
+    backoff = F.when(total > 0, freed / total).otherwise(1.0)
+    own = F.when(word == _START, 1.0).when(word == _UNKNOWN, unigram / max(unknown_words, 1)).otherwise(unigram)
+    log = F.rint(F.log(own * backoff) / _QUANTUM).cast("long")
+    columns = {"unigram": unigram, "total": total, "backoff": backoff, "log": log}
+    return statistics.withColumns(columns).select("word", *columns), discounts
+
+
+def _weigh(discounts: np.ndarray, batches: Batches) -> Iterator[tuple]:
+    """The weights of each shard's trigrams and pairs, given the lower orders of its words."""
+    for shard in _rows(batches):
+        pairs, trigrams = _unpacked(shard["pairs"], 3), _unpacked(shard["boosts"], 4)
+        firsts, seconds = pd.factorize(pairs[:2].ravel())[0].reshape(2, -1)
+        unseen = _found(shard, "backoff", np.nan)[firsts] * _found(shard, "unigram", np.nan)[seconds]
+        seen = unseen + (pairs[2] - discounts[np.minimum(pairs[2], 3)]) / _found(shard, "total", np.nan)[firsts]
+        endings = pd.Index(_keys(pairs[:2])).get_indexer(_keys(trigrams[1:3]))
+        trigrams[3] = _whole_log(1 + np.exp(trigrams[3] * _QUANTUM) / seen[endings])
+        pairs[2] = _whole_log(seen / unseen)
+        pairs = _summed(np.hstack([pairs, _unpacked(shard["backoffs"], 3)]))
+        for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, pairs)):
+            yield _parcels(kind, np.full(columns.shape[1], shard["block"].as_py()), columns)
+
+
 def _splits(texts: DataFrame, model: Model) -> np.ndarray:
     """Over how many tasks to split each shard, by its load in a sample. This never affects a result."""
-    vocabulary, shards = model.vocabulary, model.shards
+    shards = model.shards
 
     def count_load(batches: Batches) -> Iterator[tuple]:
-        pairs = (vocabulary.value.trigrams(of_chunk)[0] & _PAIR for _, of_chunk in text_chunks(batches))
-        return (np.unique(_shard_of(group, shards), return_counts=True) for group in _at_once(pairs))
+        pairs = (_keys(_trigrams(block)[2:]) for block in _rows(batches))
+        return (np.unique(_shard_of(of_block, shards), return_counts=True) for of_block in pairs)
 
-    sample = texts.where(uniform_draw("doc_id") < _LOAD_SAMPLE).select("text")
-    counted = map_batches(sample, count_load, "shard long, n long").groupBy("shard").sum("n").toArrow()
+    with temporary_tables(texts.sparkSession) as store:
+        sample = texts.where(uniform_draw("doc_id") < _LOAD_SAMPLE)
+        numbered = _numbered(sample, model.vocabulary, model.marker_logs, store)
+        counted = map_batches(numbered, count_load, "shard long, n long").groupBy("shard").sum("n").toArrow()
     loads = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), shards) + 1
     return np.maximum(np.rint(loads / loads.mean()), 1).astype(np.int64)
 
 
-def _deal_weights(discounts: np.ndarray, tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
-    """Turn counts into the boost of each trigram and the log backoff of each context."""
-    for parts in gathered(_read_counts(batches), lambda part: len(part[0]), _WORDS_PER_SHARD // 2):
-        trigrams, counts = map(np.concatenate, zip(*parts))
-        starts, sizes = equal_runs(trigrams >> _BITS)
-        taken = discounts[np.minimum(counts, 3)]
-        freed = np.add.reduceat(taken, starts)
-        boosts, backoffs = (counts - taken) / np.repeat(freed, sizes), np.log(freed / np.add.reduceat(counts, starts))
-        for kind, keys, values in ((_BOOSTS, trigrams, boosts), (_BACKOFFS, trigrams[starts] >> _BITS, backoffs)):
-            chosen, targets = tasks.all_of(keys & _PAIR)
-            yield _parcels(kind, targets, keys[chosen], values[chosen].astype(np.float32))
+def _deal_weights(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
+    """A copy of each parcel for every task of its shard."""
+    for parcel in _rows(batches):
+        shard, *content = parcel.as_py().values()
+        yield from (([task], *([value] for value in content)) for task in tasks.all_of(shard))
+
 
+def _deal_occurrences(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
+    """Parcels of document ids and the trigrams in those documents."""
+    for occurrences in map(_trigrams, _rows(batches)):
+        chosen, targets = tasks.one_of(_keys(occurrences[2:]), occurrences[0])
+        yield _parcels(_OCCURRENCES, targets, occurrences.take(chosen, axis=1))
 
-def _deal_occurrences(vocabulary: Broadcast, tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
-    """Parcels whose keys are document ids and whose values are the trigrams in those documents."""
 
-    def occurrences() -> Iterator[tuple]:
-        for chunk, texts in text_chunks(batches):
-            trigrams, sizes = vocabulary.value.trigrams(texts)
-            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
-            chosen, targets = tasks.one_of(trigrams & _PAIR, doc_ids)
-            yield targets, doc_ids[chosen], trigrams[chosen]
+def _deal_scores(tasks: int, batches: Batches) -> Iterator[tuple]:
+    """A document has a share in nearly every shard, so the shares too travel in parcels rather than as rows."""
+    return (_parcels(_SCORES, _shard_of(shares[0], tasks), shares) for shares in _at_once(_score(batches)))
 
-    for parts in gathered(occurrences(), lambda part: len(part[0]), _WORDS_AT_ONCE):
-        yield _parcels(_OCCURRENCES, *map(np.concatenate, zip(*parts)))
 
+def _score(batches: Batches) -> Iterator[np.ndarray]:
+    """Load one shard's weights and stream its occurrences past them. Gives ids with their logs."""
+    tables = {_TRIGRAMS: _Table(), _PAIRS: _Table()}
+    for kind, parcels in groupby(_rows(batches), lambda parcel: parcel["kind"].as_py()):
+        if kind != _OCCURRENCES:
+            tables[kind] = _Table(np.hstack([*map(_opened, parcels)]))
+            continue
+        for occurrences in _at_once(map(_opened, parcels), 100_000):
+            logs = tables[_TRIGRAMS][occurrences[1:]] + tables[_PAIRS][occurrences[2:]]
+            starts, _ = equal_runs(occurrences[0])
+            yield np.array([occurrences[0, starts], np.add.reduceat(logs, starts)])
 
-def _deal_scores(lower_orders: Broadcast, tasks: int, batches: Batches) -> Iterator[tuple]:
-    """A document has a share in nearly every shard, so the shares too travel in parcels rather than as rows."""
-    for parts in gathered(_score(lower_orders.value, batches), lambda part: part[1].size, _WORDS_AT_ONCE):
-        doc_ids, shares = map(np.concatenate, zip(*parts))
-        yield _parcels(_SCORES, _shard_of(doc_ids, tasks), doc_ids, shares)
 
+def _add_up(batches: Batches) -> Iterator[np.ndarray]:
+    """All parcels of a task `_summed`, if it has any."""
+    sums = []
+    for columns in _at_once(map(_opened, _rows(batches))):
+        sums = [_summed(np.hstack([*sums, columns]))]
+    yield from sums
 
-def _sum_scores(batches: Batches) -> Iterator[tuple]:
-    doc_ids, sums = _add_up(batches, width=3)
-    yield doc_ids, *sums.T
 
+def _summed(columns: np.ndarray) -> np.ndarray:
+    """The sums of the last column by the others, in their order."""
+    columns = columns.take(np.lexsort(columns[-2::-1]), axis=1)
+    starts = _run_starts(columns[:-1])
+    sums = columns.take(starts, axis=1)
+    sums[-1] = np.add.reduceat(columns[-1], starts)
+    return sums
 
-def _score(lower_orders: _LowerOrders, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Load one shard's weights and stream its occurrences past them. Gives ids with their words, steps and logs."""
-    tables = {_BOOSTS: _Table(), _BACKOFFS: _Table()}
-    for kind, parcels in groupby(_rows(batches), lambda parcel: parcel["kind"]):
-        if kind != _OCCURRENCES:
-            tables[kind] = _Table(*map(np.concatenate, zip(*(_opened(parcel, np.float32) for parcel in parcels))))
-            continue
-        continuations = _Table(*np.unique(tables[_BOOSTS].keys & _PAIR, return_counts=True))
-        for parts in gathered(map(_opened, parcels), lambda part: len(part[0]), 100_000):
-            doc_ids, trigrams = map(np.concatenate, zip(*parts))
-            pairs, words = trigrams & _PAIR, trigrams & _WORD
-            logs = np.log(tables[_BOOSTS][trigrams] + lower_orders.probabilities(pairs, continuations[pairs]))
-            logs -= (words == _UNKNOWN) * math.log(lower_orders.unknown_words)
-            logs = np.where(words == _START, 0.0, logs) + tables[_BACKOFFS][pairs]
-            starts, _ = equal_runs(doc_ids)
-            amounts = np.array([words > _END, words != _START, np.rint(logs / _QUANTUM)], np.int64)
-            yield doc_ids[starts], np.add.reduceat(amounts, starts, axis=1).T
-
-
-def _parcels(kind: int, tasks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple:
-    """The columns of one parcel per task. Keys mostly rise, so they are stored as differences."""
+
+def _counted(words: np.ndarray) -> np.ndarray:
+    return _summed(np.vstack([words, np.ones_like(words[0])]))
+
+
+def _run_starts(columns: np.ndarray) -> np.ndarray:
+    changes = np.ones(columns.shape[1], bool)
+    changes[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+    return np.flatnonzero(changes)
+
+
+def _whole_log(values: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(values) / _QUANTUM).astype(np.int64)
+
+
+def _parcels(kind: int, tasks: np.ndarray, columns: np.ndarray) -> tuple:
+    """One parcel per task. The first column mostly rises, so it is stored as differences."""
     order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
     starts, sizes = equal_runs(tasks[order])
-    members = [order[start : start + size] for start, size in zip(starts, sizes)]
-    packed_keys = [pack(np.diff(keys[of_task], prepend=0)) for of_task in members]
-    return tasks[order[starts]], [kind] * len(members), packed_keys, [pack(values[of_task]) for of_task in members]
+    packed = []
+    for start, size in zip(starts, sizes):
+        of_task = columns.take(order[start : start + size], axis=1)
+        of_task[0] = np.diff(of_task[0], prepend=0)
+        packed.append(pack(of_task.ravel()))
+    return tasks[order[starts]], [kind] * len(packed), [len(columns)] * len(packed), packed
+
+
+def _opened(parcel: pa.StructScalar) -> np.ndarray:
+    columns = _unpacked(parcel["columns"], parcel["width"].as_py())
+    columns[0] = np.cumsum(columns[0])
+    return columns
 
 
-def _opened(parcel: dict, value_type: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(unpack(parcel["keys"], np.int64)), unpack(parcel["values"], value_type)
+def _unpacked(packed: pa.Scalar, width: int) -> np.ndarray:
+    return unpack(packed.as_py(), np.int64).reshape(width, -1)
 
 
-def _read_counts(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return map(_opened, _rows(batches))
+def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+def _at_once(parts: Iterable[np.ndarray], limit: int = _WORDS_AT_ONCE) -> Iterator[np.ndarray]:
+    return map(np.hstack, gathered(parts, lambda part: part.shape[-1], limit))
 
 
-def _at_once(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    return map(np.concatenate, gathered(parts, len, _WORDS_AT_ONCE))
+def _keys(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each pair or trigram of word numbers."""
+    return reduce(lambda keys, column: scramble(keys + GOLDEN) + column, words.view(np.uint64)).view(np.int64)
 
 
 def _shard_of(keys: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
