@@ -4,6 +4,7 @@ import random
 import string
 
 from tests.support import frame, rows_of
+from tillflow.analytics import identity
 from tillflow.analytics.identity import shared_contact_clusters, similar_accounts
 
 SCHEMA = "customer_id string, full_name string, email string, phone string"
@@ -57,6 +58,23 @@ def test_domains_keep_namesakes_apart_and_strangers_never_undo_a_match(spark):
         assert rows_of(similar_accounts(frame(spark, rows, SCHEMA)), "customer_id", "person_id") == expected
 
 
+def test_a_relative_with_the_least_id_hides_no_match(spark, monkeypatch):
+    monkeypatch.setattr(identity, "_ACCOUNTS_PER_TILE", 1, raising=False)
+    accounts = [
+        ("a1", "Maria Smithers", "maria@one.test", "5550100231"),
+        ("a2", "Jonathan Smithers", "jon@two.test", "5550100231"),
+        ("a3", "Jonatan Smithes", "smithy@three.test", "5550100231"),
+        ("b1", "Ida Marsh", "household@shop.test", None),
+        *((f"b{n}", "Per Holm", "household@shop.test", None) for n in (2, 3, 4)),
+    ]
+    matches = similar_accounts(frame(spark, accounts, SCHEMA)).where("verdict = 'match'")
+    assert rows_of(matches, "customer_id", "matched_customer_id", "person_id", "matched_on") == [
+        ("a3", "a2", "a2", "phone"),
+        ("b3", "b2", "b2", "email,name"),
+        ("b4", "b2", "b2", "email,name"),
+    ]
+
+
 def test_precision_and_recall_among_common_names_relatives_and_a_shop_address(spark):
     draw, accounts = random.Random(1), []
     for number in range(600):

@@ -1,7 +1,7 @@
 """Finding the accounts that belong to one person.
 
-Accounts are never compared pair by pair. They are grouped by keys whose equality makes a match
-likely, and each is weighed against the least account of its group, so the work is linear in the accounts.
+Accounts are grouped by keys whose equality makes a match likely, and each is weighed against the least
+account of its group. Only the groups that then still hold several persons are compared pair by pair.
 """
 
 from itertools import combinations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.text import words
 from tillflow.operators.graph import connected_components
-from tillflow.operators.skew import hot_keys, lookup, salted_lookup
+from tillflow.operators.skew import hot_keys, lookup, null_safe_join, salted_lookup
 from tillflow.rules import Rules
 from tillflow.scratch import materialize
 from tillflow.session import shuffle_tasks
@@ -40,6 +40,9 @@ _MATCH_SCORE = 14
 # A contact that is worth this much links two accounts for review, whatever speaks against them.
 _TELLING_CONTACT = 8
 
+_SIGNATURE = ("key_a", "key_b", "fields")
+_ACCOUNTS_PER_TILE = 256
+
 
 def shared_contact_clusters(customers: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Cluster accounts connected by any chain of equal emails or phones; a cluster's id is its least account."""
@@ -93,31 +96,28 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
     Each row links `customer_id` to a smaller `matched_customer_id`, lists the fields it is `matched_on`
     and gives each field's similarity from 0 to 1. The `verdict` is 'match', or 'review' for accounts
     that have a contact in common but not enough else, as members of one household may. `person_id` is
-    the least account that matches lead to.
+    the least account that matches lead to. Not every pair is a row, but any two accounts that match end up
+    as one person. Links for review go to the least account that has the details in question.
     """
     forms = materialize(_with_sharing(materialize(comparison_forms(customers))))
-    signatures = materialize(_signatures(_likeness_keys(forms)))
+    keys = _likeness_keys(forms).groupBy("customer_id").pivot("field", list(_FIELDS)).agg(F.first("keys"))
+    accounts = materialize(forms.join(keys.toDF("customer_id", *(f"{name}_keys" for name in _FIELDS)), "customer_id"))
+    signatures = materialize(_signatures(accounts))
     shared = (
-        signatures.groupBy("key_a", "key_b", "fields")
+        signatures.groupBy(*_SIGNATURE)
         .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    candidates = (
-        salted_lookup(signatures, shared, "key_a", "inner", also_on=["key_b", "fields"])
-        .where("customer_id <> matched_customer_id")
-        .groupBy("customer_id", "matched_customer_id")
-        .agg(F.expr("sort_array(array_distinct(flatten(collect_set(split(fields, ','))))) AS alike"))
-    )
-    other_forms = forms.toDF(*(f"matched_{name}" for name in forms.columns))
-    links = materialize(
-        lookup(candidates.join(forms, "customer_id"), other_forms, "matched_customer_id")
-        .withColumns({f"{name}_similarity": _similarity(name, f"matched_{name}") for name in _FIELDS})
-        .withColumn("score", sum(map(_evidence, _FIELDS)))
-        .where((F.col("score") >= _MATCH_SCORE) | (F.greatest(*map(_evidence, _FIELDS[1:])) >= _TELLING_CONTACT))
-        .withColumn("verdict", F.when(F.col("score") >= _MATCH_SCORE, "match").otherwise("review"))
-    )
-    matches = links.where("verdict = 'match'").select("customer_id", "matched_customer_id")
-    return links.join(connected_components(matches).toDF("customer_id", "person_id"), "customer_id", "left").select(
+    members = materialize(salted_lookup(signatures, shared, "key_a", "inner", also_on=["key_b", "fields"]))
+    candidates = members.select("customer_id", "matched_customer_id").where("customer_id <> matched_customer_id")
+    pairs = lookup(candidates.distinct().join(accounts, "customer_id"), _as_matched(accounts), "matched_customer_id")
+    links = materialize(_weighed(pairs))
+    persons = _persons(links)
+    further = materialize(_further_matches(members.where("holders > 2"), accounts, persons))
+    if not further.isEmpty():
+        links = links.unionByName(further)
+        persons = _persons(links)
+    return links.join(persons, "customer_id", "left").select(
         "customer_id",
         "matched_customer_id",
         "verdict",
@@ -160,12 +160,92 @@ def _with_sharing(forms: DataFrame) -> DataFrame:
     return counted
 
 
+def _as_matched(accounts: DataFrame) -> DataFrame:
+    return accounts.toDF(*(name if name in _SIGNATURE else f"matched_{name}" for name in accounts.columns))
+
+
+def _weighed(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The pairs of accounts that match or deserve a review, with their evidence and the columns `kept`."""
+    alike = (F.when(F.arrays_overlap(f"{name}_keys", f"matched_{name}_keys"), name) for name in sorted(_FIELDS))
+    similarities = {f"{name}_similarity": _similarity(name, f"matched_{name}") for name in _FIELDS}
+    return (
+        pairs.withColumns({"alike": F.array(*alike), **similarities})
+        .withColumn("score", sum(map(_evidence, _FIELDS)))
+        .where((F.col("score") >= _MATCH_SCORE) | (F.greatest(*map(_evidence, _FIELDS[1:])) >= _TELLING_CONTACT))
+        .withColumn("verdict", F.when(F.col("score") >= _MATCH_SCORE, "match").otherwise("review"))
+        .select("customer_id", "matched_customer_id", "alike", *similarities, "score", "verdict", *kept)
+    )
+
+
+def _persons(links: DataFrame) -> DataFrame:
+    matches = links.where("verdict = 'match'").select("customer_id", "matched_customer_id")
+    return connected_components(matches).toDF("customer_id", "person_id")
+
+
+def _further_matches(members: DataFrame, accounts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Matches within signature groups that join different `persons`, one per account and other person.
+
+    Accounts with equal forms score alike against any other, and no worse against each other. So the
+    least of them stands for all, and the rest are only weighed against it.
+    """
+    hopeful = materialize(
+        members.select("customer_id", *_SIGNATURE)
+        .join(accounts, "customer_id")
+        .where(_best_score() >= _MATCH_SCORE)
+        .join(persons, "customer_id", "left")
+        .withColumn("person_id", F.coalesce("person_id", "customer_id"))
+    )
+    least = hopeful.groupBy(*_FIELDS).agg(F.min("customer_id").alias("customer_id")).select("customer_id")
+    distinct = materialize(hopeful.join(least, "customer_id", "semi"))
+    originals = _as_matched(distinct).withColumns({name: F.col(f"matched_{name}") for name in _FIELDS})
+    copies = null_safe_join(hopeful, originals, [*_SIGNATURE, *_FIELDS])
+    pairs = copies.unionByName(_pairs_in_tiles(distinct))
+    apart = pairs.where("customer_id > matched_customer_id AND person_id <> matched_person_id")
+    matches = _weighed(apart, "matched_person_id").where("verdict = 'match'")
+    link = F.min_by(F.struct(*matches.drop("matched_person_id").columns), "matched_customer_id")
+    return matches.groupBy("customer_id", "matched_person_id").agg(link.alias("link")).select("link.*")
+
+
+def _best_score() -> Column:
+    """What an account scores at most on its name and the contacts among a signature's `fields`.
+
+    A pair that gains from a further contact also meets in a group of both contacts, so no match is lost.
+    """
+
+    def at_most(field: str) -> Column:
+        counts = F.col("name").isNotNull() if field == "name" else F.col("fields").contains(field)
+        return F.when(counts, F.greatest(_EVIDENCE[field][0] - _doubt(field, ""), F.lit(0))).otherwise(0)
+
+    return sum(map(at_most, _FIELDS))
+
+
+def _pairs_in_tiles(members: DataFrame) -> DataFrame:
+    """All pairs within each group that holds several persons. Every two tiles of a group meet on their own."""
+    tiles = F.ceil(F.count("*") / _ACCOUNTS_PER_TILE).alias("tiles")
+    groups = members.groupBy(*_SIGNATURE).agg(tiles, F.expr("min(person_id) < max(person_id) AS mixed"))
+    tiled = (
+        null_safe_join(members, groups.where("mixed"), _SIGNATURE)
+        .withColumn("tile", F.pmod(F.xxhash64("customer_id"), "tiles"))
+        .withColumn("other_tile", F.expr("explode(sequence(0, tiles - 1))"))
+        .drop("tiles", "mixed")
+    )
+    others = _as_matched(tiled).withColumnsRenamed({"matched_tile": "other_tile", "matched_other_tile": "tile"})
+    # The tiles are small and their pairs are not, so the partitions must not be merged by size.
+    meeting, tasks = [*_SIGNATURE, "tile", "other_tile"], shuffle_tasks(members.sparkSession)
+    pairs = tiled.repartition(tasks, *meeting).join(others.repartition(tasks, *meeting).hint("merge"), meeting)
+    return pairs.drop("tile", "other_tile")
+
+
+def _doubt(field: str, *sides: str) -> Column:
+    # Two sharers may well be one person and one typo.
+    doubt = F.log2(F.greatest(*(f"{side}{field}_sharers" for side in sides), F.lit(2)) / 2)
+    return F.least(doubt, F.lit(2)) if field == "name" else 4 * doubt
+
+
 def _evidence(field: str) -> Column:
     equal, alike, different = _EVIDENCE[field]
     similarity = F.col(f"{field}_similarity")
-    # Two sharers may well be one person and one typo.
-    doubt = F.log2(F.greatest(f"{field}_sharers", f"matched_{field}_sharers", F.lit(2)) / 2)
-    doubt = F.least(doubt, F.lit(2)) if field == "name" else 4 * doubt
+    doubt = _doubt(field, "", "matched_")
     is_alike = F.array_contains("alike", field) | (F.lit(field == "name") & (similarity >= _ALIKE_NAMES))
     return (
         F.when(similarity.isNull(), 0)
@@ -203,7 +283,7 @@ def _likeness_keys(forms: DataFrame) -> DataFrame:
     return salted_lookup(held, keys, "value", "inner", also_on=["field"])
 
 
-def _signatures(keyed: DataFrame) -> DataFrame:
+def _signatures(accounts: DataFrame) -> DataFrame:
     """Accounts are linked by an equal signature: a key each of two `fields`, or a whole email or phone."""
 
     def evidence(fields: str, keys_a: str, keys_b: str) -> Column:
@@ -211,10 +291,9 @@ def _signatures(keyed: DataFrame) -> DataFrame:
 
     two_alike = [evidence(f"{a},{b}", f"{a}_keys", f"{b}_keys") for a, b in combinations(_FIELDS, 2)]
     one_equal = [evidence(field, f"{field}_whole", f"{field}_whole") for field in ("email", "phone")]
+    wholes = {f"{name}_whole": F.when(F.col(name) != "", F.array(F.xxhash64(name))) for name in ("email", "phone")}
     return (
-        keyed.groupBy("customer_id")
-        .pivot("field", list(_FIELDS))
-        .agg(F.first("keys").alias("keys"), F.first(F.array(F.xxhash64("value"))).alias("whole"))
+        accounts.withColumns(wholes)
         .select("customer_id", F.inline(F.array(*two_alike, *one_equal)))
         .withColumn("key_a", F.explode("keys_a"))
         .withColumn("key_b", F.explode("keys_b"))
