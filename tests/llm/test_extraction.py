@@ -97,6 +97,20 @@ def test_labelled_pages_decide_what_counts_as_content(spark):
     assert extraction.main_texts([f"<article><p>{FIRST}</p></article><aside><p>{LAST}</p></aside>"], model) == [LAST]
 
 
+@pytest.mark.parametrize(
+    "rare, common",
+    [
+        ('<article><p>{}</p></article><aside data-label="content"><p>{}</p></aside>', "<article><p>{}</article>"),
+        ("<aside><p>{}</p></aside><article><p>{}</p></article>", "<article>{}</article><article>teaser</article>"),
+    ],
+)
+def test_a_few_labelled_pages_are_found_among_many(spark, rare, common):
+    rows = [(n, None, rare.format(prose(n, 30), prose(-n, 30))) for n in range(1, 4)]
+    rows += [(n, None, common.format(n)) for n in range(4, 3000)]
+    model = extraction.train(pages(spark, rows), max_pages=3, starters=0)
+    assert extraction.main_texts([rare.format(FIRST, LAST).replace(' data-label="content"', "")], model) == [LAST]
+
+
 def test_odd_rows(spark, model):
     long_story = f"<article>{PARAGRAPHS * 3000}</article>"
     rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), (4, "u", long_story), (5, "u", FIRST)]

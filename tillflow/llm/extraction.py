@@ -4,6 +4,10 @@ Parent and child are tied by learned potentials, so a short line is kept because
 the article's paragraphs, and a long one is dropped because it stands among the comments.
 """
 
+from bisect import insort
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from tillflow.functions.hashing import uniform_draw
 from tillflow.llm import dom, tree_model
 from tillflow.llm.page_features import CONTENT, STATES, Pages
 from tillflow.llm.page_layouts import starter_pages
-from tillflow.llm.tasks import text_function
+from tillflow.llm.tasks import Batches, map_batches, strings, text_function
 from tillflow.operators.skew import spread
 
 
@@ -23,14 +27,13 @@ def train(
 
     A page is labelled if elements carry `data-label="content"` and, inside those, "boilerplate", or
     else if it declares exactly one `article` or `main`. The sample has at most `max_pages` pages of
-    at most `max_page_chars` characters. Each is learned twice, once without its semantic tags and
-    names, so that what it shows carries over to pages that have none.
+    at most `max_page_chars` characters, and pages with `data-label` come first. Each is learned twice,
+    once without its semantic tags and names, so that what it shows carries over to pages that have none.
     """
-    # Drawing first spares the other pages the search for labels and the ranking.
-    drawn = pages.select("html").where(uniform_draw("html") < 5 * max_pages / max(pages.count(), 1))
     promising = F.col("html").rlike(f"(?i)<article|<main|{dom.LABEL_ATTRIBUTE}") & (F.length("html") <= max_page_chars)
-    sample = [dom.parse(html) for html, in drawn.where(promising).orderBy(uniform_draw("html")).take(max_pages)]
-    own = [tree for tree in sample if Pages([tree]).labelled()]
+    drawn = pages.select("html").where(promising).withColumn("draw", uniform_draw("html"))
+    labelled = map_batches(drawn, partial(_first_labelled, max_pages), "unmarked boolean, draw double, html string")
+    own = [dom.parse(page.html) for page in labelled.orderBy("unmarked", "draw").take(max_pages)]
     trees = [*own, *own, *map(dom.parse, starter_pages(starters))]
     if not trees:
         raise ValueError("There is no labelled page to learn from.")
@@ -59,3 +62,20 @@ def main_texts(markup: list[str], model: tree_model.TreeModel, min_probability:
         if text := pages.nodes[number].text:
             blocks[pages.owners[number]].append(text)
     return [" ".join(of_page) for of_page in blocks]
+
+
+def _first_labelled(count: int, batches: Batches) -> Iterator[tuple]:
+    """A task's first `count` labelled pages by (unmarked, draw). Only a page that could be among them is parsed."""
+    first: list[tuple[bool, float, str]] = []
+    for batch in batches:
+        markup = strings(batch["html"])
+        at_best = (dom.LABEL_ATTRIBUTE not in html.lower() for html in markup)
+        for unmarked, draw, html in sorted(zip(at_best, batch["draw"].to_pylist(), markup)):
+            if first and len(first) == count and (unmarked, draw, html) >= first[-1]:
+                break
+            tree = dom.parse(html)
+            if Pages([tree]).labelled():
+                insort(first, (all(node.label != dom.CONTENT for node in tree), draw, html))
+                del first[count:]
+    if first:
+        yield tuple(zip(*first))
