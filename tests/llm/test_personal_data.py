@@ -73,6 +73,15 @@ def test_an_iteration_that_only_raises_confidences_does_not_end_the_search(spark
     assert revealed(spark, texts, seeds=seeds) == {("staff", f"S-1{number:04}") for number in range(218)}
 
 
+def test_a_long_chain_of_contexts_is_followed_to_its_end(spark):
+    seeds = frame(spark, [("staff", f"S-1{number:04}") for number in range(24)], "kind string, value string")
+    # Each context has one string more than the one before, and is trusted only once all its others are known.
+    contexts = ["badge", "owner", "clerk", "author", "signer", "holder"]
+    texts = [f"{word} S-1{number:04}" for step, word in enumerate(contexts) for number in range(25 + step)]
+    found = revealed(spark, texts, seeds=seeds, bootstrapping=Bootstrapping(min_confidence=0.95, doubt=0.0))
+    assert found == {("staff", f"S-1{number:04}") for number in range(30)}
+
+
 def test_one_seed_repeated_many_times_makes_no_pattern(spark):
     assert revealed(spark, ["call +44 20 7946 0001"] * 50 + ["call 020 7946 0999"]) == set()
 
@@ -80,6 +89,7 @@ def test_one_seed_repeated_many_times_makes_no_pattern(spark):
 def test_empty_table_and_no_python_on_the_executors(spark, monkeypatch):
     plans, store = [], personal_data.materialize
     monkeypatch.setattr(personal_data, "materialize", lambda rows: plans.append(rows) or store(rows))
+    monkeypatch.setattr(personal_data, "rolling_table", lambda spark: personal_data.materialize)
     found = find_personal_data(documents(spark, []))
     assert rows_of(found) == []
     for rows in [*plans, found]:

@@ -10,13 +10,14 @@ Everything is built-in Spark SQL. The corpus is read once, and only short mentio
 
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.rows import row_key
 from tillflow.operators.skew import lookup, null_safe_join
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, rolling_table
 
 # Possessive quantifiers and the guards on where a match may start keep the time linear and Java's
 # stack flat on long runs of letters or digits. They do not change what matches.
@@ -56,10 +57,12 @@ _CONTEXT_TOKEN = r"\p{L}+|[^\p{L}\s]+"
 class Bootstrapping:
     """A pattern's confidence is the summed confidence of its strings, over their number plus `doubt`.
 
-    By default a pattern needs seven seeds before it can vouch for one unknown string.
+    By default a pattern needs seven seeds before it can vouch for one unknown string. Unless a number
+    of `iterations` is given, the search goes on until no confidence rises. That point always comes, since
+    confidences have nine decimals, never fall and never pass 1.
     """
 
-    iterations: int = 4
+    iterations: int | None = None
     min_confidence: float = 0.7
     doubt: float = 2.0
 
@@ -184,10 +187,11 @@ def _graph(mentions: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
     """(instance, kind, confidence) for the seeds and every string that a trusted pattern vouches for."""
+    store = rolling_table(graph.sparkSession)
 
     def strongest(claims: DataFrame) -> DataFrame:
         best = claims.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        return materialize(best.select("instance", "best.kind", "best.confidence"))
+        return store(best.select("instance", "best.kind", "best.confidence"))
 
     plausible = F.coalesce(
         *(F.when(F.col("kind") == kind, F.col("instance").rlike(shape)) for kind, shape in _PLAUSIBLE.items()),
@@ -196,7 +200,7 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping)
     confidence = F.round(F.sum("confidence") / (F.col("degree") + bootstrapping.doubt), 9).alias("confidence")
     beliefs = strongest(seeds.withColumn("confidence", F.lit(1.0)))
     total = _total_confidence(beliefs)
-    for _ in range(bootstrapping.iterations):
+    for _ in islice(count(), bootstrapping.iterations):
         scored = lookup(graph, beliefs, "instance", "inner").groupBy("pattern", "degree", "kind").agg(confidence)
         trusted = scored.where(F.col("confidence") >= bootstrapping.min_confidence).drop("degree")
         vouched = null_safe_join(graph, trusted, ["pattern"]).where(plausible).select(*beliefs.columns)
