@@ -57,6 +57,23 @@ def test_pruning_skips_most_documents_and_loses_no_hit(terms_per_query):
     assert postings.probed < 0.05 * 50 * size
 
 
+def test_a_batch_of_queries_keeps_the_threshold_and_the_ties_of_each():
+    chance, size = np.random.default_rng(1), 3000
+    shares = 0.9 / np.arange(1, 201) ** 0.8
+    impacts = ((chance.random((200, size)) < shares[:, None]) * chance.integers(1, 9, (200, size))).astype(np.float32)
+    impacts[:, 640:1280] /= 64
+    postings = Postings(size, (impacts > 0).sum(axis=1), impacts.nonzero()[1], impacts[impacts > 0])
+    sizes, thresholds = np.array([0, 1, 3, 60, 60, 60, 150]), np.array([0, 0, 9, 0, 35, 1000, 0.0])
+    asked = [chance.choice(200, count, replace=False) for count in sizes]
+    expected = []
+    for query, (terms, threshold) in enumerate(zip(asked, thresholds)):
+        scores = impacts[terms].sum(axis=0, dtype=float)
+        best = (scores >= max(threshold, np.sort(scores)[-10])) & (scores > 0)
+        expected += [(query, document, scores[document]) for document in np.flatnonzero(best)]
+    assert sorted(zip(*postings.top_of_each(np.concatenate(asked), sizes, 10, thresholds))) == expected
+    assert postings.probed < 0.05 * len(sizes) * size
+
+
 def test_odd_rows_and_ties_match_brute_force_over_many_shards_and_blocks(spark, many_tasks):
     rows = [(number, prose(number % 150, 5 + number % 150)) for number in range(900)] + odd_rows()
     asked = [(1, "ba"), (2, prose(7, 12)), (3, prose("long", 3000)), (4, "東京 CÖDÉ"), (5, None), (6, "absent")]

@@ -120,7 +120,9 @@ class _QueryBlock:
         known = index.frequencies.join(asked, "term", "semi").toArrow().sort_by("term")
         vocabulary, frequencies = known["term"].to_numpy(), known["frequency"].to_numpy()
         idf = np.log1p((index.n_documents - frequencies + 0.5) / (frequencies + 0.5))
-        ids, lists = (column.combine_chunks() for column in queries.select("query_id", "terms").toArrow().columns)
+        # Neighbours are searched together, and queries of one size can skip much the same blocks and lists.
+        by_size = queries.select("query_id", "terms", F.size("terms").alias("size")).toArrow().sort_by("size")
+        ids, lists = (by_size[name].combine_chunks() for name in ("query_id", "terms"))
         terms = locate(vocabulary, lists.flatten().to_numpy())
         offsets = offsets_of(terms >= 0)[offsets_of(lists.value_lengths().to_numpy())]
         mean_length = index.n_words / index.n_documents if index.n_words else 1.0
@@ -164,15 +166,30 @@ def _search_shards(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
     """The best hits of each query in a task's shards. Each shard starts from the threshold of those before it."""
     block: _QueryBlock = shared.value
     k = block.ranking.k
-    best: list[list[tuple[float, int]]] = [[] for _ in block.ids]
+    # A place that no document has taken yet has the score zero.
+    best_scores, best_ids = np.zeros((len(block.ids), k)), np.zeros((len(block.ids), k), np.int64)
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         postings, doc_ids = block.postings_in(shard), shard["doc_ids"].values.to_numpy()
-        for hits, start, end in zip(best, block.offsets, block.offsets[1:]):
-            documents, scores = postings.top(block.terms[start:end], k, -hits[-1][0] if len(hits) == k else 0.0)
-            first = np.lexsort((doc_ids[documents], -scores))[:k]
-            hits[:] = sorted([*hits, *zip((-scores[first]).tolist(), doc_ids[documents[first]].tolist())])[:k]
-    answered = [number for number, hits in enumerate(best) if hits]
-    yield block.ids[answered], [best[number] for number in answered]
+        for start in range(0, len(block.ids), postings.batch_size):
+            end = start + postings.batch_size
+            offsets, scores, ids = block.offsets[start : end + 1], best_scores[start:end], best_ids[start:end]
+            terms = block.terms[offsets[0] : offsets[-1]]
+            queries, documents, found = postings.top_of_each(terms, np.diff(offsets), k, scores[:, -1])
+            scores[:], ids[:] = _with_hits(scores, ids, queries, found, doc_ids[documents])
+    taken = best_scores > 0
+    hits = pa.StructArray.from_arrays([-best_scores[taken], best_ids[taken]], ["cost", "doc_id"])
+    yield block.ids[taken[:, 0]], lists_of(hits, taken.sum(axis=1)[taken[:, 0]])
+
+
+def _with_hits(
+    scores: np.ndarray, ids: np.ndarray, queries: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ranked scores and ids, one row per query, once the new hits of `queries` have taken their places."""
+    n_queries, k = scores.shape
+    queries = np.append(np.repeat(np.arange(n_queries), k), queries)
+    scores, ids = np.append(scores, new_scores), np.append(ids, new_ids)
+    best = np.lexsort((ids, -scores, queries))[offsets_of(np.bincount(queries))[:-1, None] + np.arange(k)]
+    return scores[best], ids[best]
 
 
 def _merged(found: DataFrame, index: Index, ranking: Ranking) -> DataFrame:

@@ -1,17 +1,20 @@
 """Block-max WAND over one shard of an inverted index (Ding and Suel, SIGIR 2011).
 
 A document is scored in full only if an upper bound of its score reaches the threshold, the k-th
-best score so far. The two tests of the method are applied to arrays instead of one cursor at a time:
+best score so far. The two tests of the method are applied to arrays instead of one cursor at a time,
+and to a batch of queries at once, which then traverse their long lists together in one matrix product:
 
-- Block-max test: a block of documents is skipped if the block maxima of all the query's lists
-  together stay below the threshold.
+- Block-max test: a block of documents is skipped if, for each query, the block maxima of all its
+  lists together stay below the threshold.
 - Pivot test: the lists before the pivot, whose maxima together cannot reach the threshold, are never
   traversed. Their block maxima stand in for them, and they are probed only for documents that pass.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
-from tillflow.llm.arrays import equal_runs, offsets_of, owners_of, ranges
+from tillflow.llm.arrays import equal_runs, offsets_of, owners_of
 
 BLOCK = 64
 
@@ -20,68 +23,121 @@ _LONG_LIST = 1 / 12
 # The lists before the pivot may make up this share of the threshold. With all of it, as many lists
 # as possible would be skipped, but nearly every document on any other list would have to be probed.
 _PIVOT_SHARE = 0.3
+# The arrays of a batch hold about this many values each, whatever the size of the shard.
+_VALUES_AT_ONCE = 1 << 20
 
 
 class Postings:
     """The lists of a shard of `size` documents: term `t` has the next `lengths[t]` documents and impacts.
 
-    An impact is a term's positive share of a document's score. `probed` counts the documents scored in full.
+    An impact is a term's positive share of a document's score. `probed` counts the documents scored in full,
+    and `batch_size` is the number of queries to ask at once.
     """
 
     def __init__(self, size: int, lengths: np.ndarray, documents: np.ndarray, impacts: np.ndarray):
         self._padded = -(-size // BLOCK) * BLOCK
-        self._starts, self._documents, self._impacts = offsets_of(lengths), documents, impacts
-        long = np.flatnonzero(lengths >= _LONG_LIST * self._padded)
-        entries, lists = ranges(self._starts[long], lengths[long]), owners_of(lengths[long])
-        maxima = np.maximum.reduceat(impacts[entries], equal_runs(lists)[0])
+        long = lengths >= _LONG_LIST * self._padded
+        on_long, lists = np.repeat(long, lengths), owners_of(lengths[long])
+        maxima = np.maximum.reduceat(impacts[on_long], equal_runs(lists)[0])
 
-        # Long lists are numbered by rising maximum, so sorting a query's numbers sorts them for the pivot.
+        # Long lists are numbered by rising maximum, so those before the pivot come first.
         numbers = np.argsort(np.argsort(maxima))
         self._maxima = np.sort(maxima)
-        self._long_lists = np.zeros((len(long), self._padded), np.float32)
-        self._long_lists[numbers[lists], documents[entries]] = impacts[entries]
-        self._blocks = self._long_lists.reshape(len(long), self._padded // BLOCK, BLOCK)
-        self._block_maxima = self._blocks.max(axis=2)
+        self._long_lists = np.zeros((self._padded, len(maxima)), np.float32)
+        self._long_lists[documents[on_long], numbers[lists]] = impacts[on_long]
+        self._block_maxima = self._long_lists.reshape(self._padded // BLOCK, BLOCK, len(maxima)).max(axis=1).T
         self._number_of = np.full(len(lengths), -1, np.int32)
         self._number_of[long] = numbers
-        self._short_lengths = np.where(self._number_of < 0, lengths, 0)
+        short_lengths = np.where(long, 0, lengths)
+        self._short_documents = _as_byte_strings(documents[~on_long].astype(np.int32), short_lengths)
+        self._short_impacts = _as_byte_strings(impacts[~on_long].astype(np.float32), short_lengths)
+        self.batch_size = max(_VALUES_AT_ONCE // max(self._padded, len(maxima)), 1)
         self.probed = 0
 
     def top(self, terms: np.ndarray, k: int, threshold: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The documents and exact scores in the first `k` places, ties included, that reach `threshold`."""
-        numbers = self._number_of[terms]
-        long = np.sort(numbers[numbers >= 0])[:, None]
-        entries = ranges(self._starts[terms], self._short_lengths[terms])
-        of_short = np.bincount(self._documents[entries], self._impacts[entries], self._padded)
+        return self.top_of_each(terms, np.array([len(terms)]), k, np.array([threshold]))[1:]
 
-        def full_scores(documents: np.ndarray) -> np.ndarray:
+    def top_of_each(self, terms: np.ndarray, sizes: np.ndarray, k: int, thresholds: np.ndarray) -> tuple:
+        """Like `top`, where query `i` has the next `sizes[i]` terms. Gives each hit's query, document and score."""
+        numbers = self._number_of[terms]
+        asked = np.zeros((len(sizes), len(self._maxima)), np.float32)
+        asked[owners_of(sizes)[numbers >= 0], numbers[numbers >= 0]] = 1
+        of_short = self._short_scores(terms, sizes)
+        by_block = of_short.reshape(len(sizes), -1, BLOCK)
+        short_maxima = by_block.max(axis=2)
+        thresholds = np.maximum(thresholds, np.finfo(np.float32).tiny)
+
+        def full_scores(queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
             self.probed += len(documents)
-            return of_short[documents] + self._long_lists[long, documents].sum(axis=0, dtype=np.float64)
+            scores = of_short[queries, documents]
+            for part in (slice(start, start + BLOCK) for start in range(0, len(scores), BLOCK)):
+                scores[part] += (self._long_lists[documents[part]] * asked[queries[part]]).sum(axis=1, dtype=float)
+            return scores
+
+        def raise_thresholds(queries: np.ndarray, leaders: np.ndarray) -> None:
+            if leaders.shape[1] == k:
+                scores = full_scores(np.repeat(queries, k), leaders.ravel()).reshape(-1, k)
+                thresholds[queries] = np.maximum(thresholds[queries], scores.min(axis=1))
 
         # The leaders on the rare terms give a first threshold, so that pruning starts at once.
-        threshold = max(threshold, _kth(full_scores(_leaders(of_short, 2 * k)), k), np.finfo(float).tiny)
+        fresh = np.flatnonzero(thresholds == np.finfo(np.float32).tiny)
+        blocks = _leaders(short_maxima[fresh], k)
+        raise_thresholds(fresh, blocks * BLOCK + by_block[fresh[:, None], blocks].argmax(axis=2))
         # Bounds are summed in single precision, so they are given the benefit of its rounding errors.
-        slack = 1 - (len(long) + 2) * 2.0**-23
-
-        pivot = np.searchsorted(np.cumsum(self._maxima[long]), _PIVOT_SHARE * threshold)
-        block_maxima, by_block = self._block_maxima[long[:, 0]], of_short.reshape(-1, BLOCK)
-        live = np.flatnonzero(by_block.max(axis=1) + block_maxima.sum(axis=0) >= slack * threshold)
-        untraversed = block_maxima[:pivot].sum(axis=0)[live, None]
-        bounds = (by_block[live] + (self._blocks[long[pivot:], live].sum(axis=0) + untraversed)).ravel()
-
-        def documents_at(places: np.ndarray) -> np.ndarray:
-            return live[places // BLOCK] * BLOCK + places % BLOCK
-
-        threshold = max(threshold, _kth(full_scores(documents_at(_leaders(bounds, 2 * k))), k))
-        candidates = documents_at(np.flatnonzero(bounds >= slack * threshold))
-        scores = full_scores(candidates)
-        best = scores >= max(threshold, _kth(scores, k))
-        return candidates[best], scores[best]
+        slack = 1 - (asked.sum(axis=1, dtype=float) + 4) * 2.0**-23
+
+        pivot = (np.cumsum(asked * self._maxima, axis=1) < _PIVOT_SHARE * thresholds[:, None]).all(axis=0).sum()
+        live = (short_maxima + asked @ self._block_maxima >= (slack * thresholds)[:, None]).any(axis=0)
+        bounds = self._long_bounds(asked, pivot, live)
+        bounds += of_short.astype(np.float32)
+
+        def passing() -> np.ndarray:
+            return bounds >= (slack * thresholds).astype(np.float32)[:, None]
+
+        crowded = np.flatnonzero([np.count_nonzero(of_query) > 2 * k for of_query in passing()])
+        raise_thresholds(crowded, _leaders(bounds[crowded], k))
+        queries, documents = np.divmod(np.flatnonzero(passing()), self._padded)
+        scores = full_scores(queries, documents)
+        best = scores >= np.maximum(thresholds, _kth_of_each(queries, scores, len(sizes), k))[queries]
+        return queries[best], documents[best], scores[best]
+
+    def _short_scores(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """By query and document, the exact score on the short lists."""
+        scores = np.zeros((len(sizes), self._padded))
+        documents, impacts = self._short_documents[terms].tolist(), self._short_impacts[terms].tolist()
+        for of_query, (start, end) in zip(scores, pairwise(offsets_of(sizes).tolist())):
+            places = np.frombuffer(b"".join(documents[start:end]), np.int32).astype(np.intp)
+            np.add.at(of_query, places, np.frombuffer(b"".join(impacts[start:end]), np.float32).astype(float))
+        return scores
+
+    def _long_bounds(self, asked: np.ndarray, pivot: int, live: np.ndarray) -> np.ndarray:
+        """By query and document of a live block, no less than the score on the long lists."""
+        bounds = np.zeros((len(asked), self._padded), np.float32)
+        for first, count in zip(*equal_runs(live)):
+            if live[first]:
+                run = slice(first * BLOCK, (first + count) * BLOCK)
+                np.matmul(asked[:, pivot:], self._long_lists[run, pivot:].T, out=bounds[:, run])
+        bounds.reshape(len(asked), -1, BLOCK)[:] += (asked[:, :pivot] @ self._block_maxima[:pivot])[:, :, None]
+        return bounds
+
+
+def _as_byte_strings(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One string per list, so that a query's lists are gathered by copying each whole, not posting by posting."""
+    content, offsets, filled = values.tobytes(), offsets_of(lengths[lengths > 0]) * values.itemsize, lengths > 0
+    strings = np.full(len(lengths), b"", object)
+    strings[filled] = np.fromiter((content[start:end] for start, end in pairwise(offsets.tolist())), object)
+    return strings
 
 
 def _leaders(values: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(values, -count)[-count:] if len(values) > count else np.arange(len(values))
+    """The places of the `count` greatest values of each row, or of all if there are fewer."""
+    count = min(count, values.shape[1])
+    return np.argpartition(values, -count, axis=1)[:, -count:]
 
 
-def _kth(scores: np.ndarray, k: int) -> float:
-    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
+def _kth_of_each(queries: np.ndarray, scores: np.ndarray, n_queries: int, k: int) -> np.ndarray:
+    """The k-th best score of each query, or zero if it has fewer."""
+    counts = np.bincount(queries, minlength=n_queries)
+    ranked = np.append(scores[np.lexsort((-scores, queries))], 0.0)
+    return ranked[np.where(counts >= k, offsets_of(counts)[:-1] + k - 1, -1)]
