@@ -65,5 +65,13 @@ def test_a_product_meets_only_the_categories_that_use_its_words(spark, monkeypat
     assert [rows.count() for rows in joined] == [100]
 
 
+def test_votes_are_summed_only_in_tasks_whose_number_grows_with_them(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.session._ROWS_IN_MEMORY", 4, raising=False)
+    products = spark.range(100).selectExpr("string(id) product_id", "'kite' product_name", "string(id % 4) category")
+    plan = executed_plan(categories.predict_categories(products))
+    _, before_shuffle = re.split(r"Exchange hashpartitioning\(product_id#\d+, 100\), REPARTITION", plan)
+    assert "HashAggregate(keys=[product_id" not in before_shuffle
+
+
 def test_the_wide_fact_forces_no_broadcast(shop):
     assert "Broadcast" not in executed_plan(enriched_lines(shop.items, shop.orders, shop.customers, shop.products))

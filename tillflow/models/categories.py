@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import empty_as_null, words
 from tillflow.operators.skew import salted_lookup
 from tillflow.scratch import materialize
+from tillflow.session import tasks_for
 
 # A word is treated as if it had also been seen this often without a category, which mutes rare words.
 _DOUBT = 2
@@ -35,12 +36,17 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     support = F.expr("in_candidate - int(category <=> candidate)")
     share = support / F.expr(f"in_any - int(category IS NOT NULL) + {_DOUBT}")
+    votes_by_word = uses.groupBy("word").agg((F.count("*") * F.count_distinct("category")).alias("votes"))
+    tasks = tasks_for(products.sparkSession, votes_by_word.selectExpr("zeroifnull(sum(votes))").first()[0])
     predictions = (
         salted_lookup(uses, counts, "word", "inner")
         .where(support > 0)
-        .groupBy("product_id", "candidate")
         # Whole numbers add up the same in any order, so ties break the same way on every run.
-        .agg(F.sum((share * share * 1e12).cast("bigint")).alias("votes"))
+        .select("product_id", "candidate", (share * share * 1e12).cast("bigint").alias("votes"))
+        # The votes of one word are all for different products. Summed before the shuffle, they would only fill memory.
+        .repartition(tasks, "product_id")
+        .groupBy("product_id", "candidate")
+        .agg(F.sum("votes").alias("votes"))
         .groupBy("product_id")
         .agg(F.expr("min_by(candidate, struct(-votes, candidate)) AS predicted_category"))
     )
