@@ -3,7 +3,7 @@
 import random
 import string
 
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 from tillflow.analytics import identity
 from tillflow.analytics.identity import shared_contact_clusters, similar_accounts
 
@@ -75,6 +75,18 @@ def test_a_relative_with_the_least_id_hides_no_match(spark, monkeypatch):
     ]
 
 
+def test_deletions_are_shuffled_once_and_values_like_no_other_get_no_keys(spark, many_tasks):
+    accounts = [
+        ("a", "Anna Quill", "anna@one.test", "5550100231"),
+        ("b", "Anna Quill", "quill@two.test", "5550100232"),
+        ("c", "Per Hollm", "per@three.test", "5550177460"),
+    ]
+    keys = identity._likeness_keys(identity.comparison_forms(frame(spark, accounts, SCHEMA)))
+    expected = [(account, field, 1) for account in "ab" for field in ("name", "phone")]
+    assert rows_of(keys, "customer_id", "field", "size(keys)") == expected
+    assert executed_plan(keys).count("Generate explode") == 1
+
+
 def test_precision_and_recall_among_common_names_relatives_and_a_shop_address(spark):
     draw, accounts = random.Random(1), []
     for number in range(600):

@@ -6,16 +6,16 @@ account of its group. Only the groups that then still hold several persons are c
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.classes import clv_segment
 from tillflow.functions.text import words
 from tillflow.operators.graph import connected_components
-from tillflow.operators.skew import hot_keys, lookup, null_safe_join, salted_lookup
+from tillflow.operators.skew import hot_keys, lookup, null_safe_join, salted_lookup, spread
 from tillflow.rules import Rules
 from tillflow.scratch import materialize
-from tillflow.session import shuffle_tasks
+from tillflow.session import shuffle_tasks, tasks_for
 
 # An email or phone held by more accounts than this is a placeholder, not a person's.
 MAX_SHARERS = 10
@@ -101,6 +101,8 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
     """
     forms = materialize(_with_sharing(materialize(comparison_forms(customers))))
     keys = _likeness_keys(forms).groupBy("customer_id").pivot("field", list(_FIELDS)).agg(F.first("keys"))
+    # Every signature takes a contact, so accounts with nothing but a namesake go no further.
+    keys = keys.dropna(how="all", subset=_FIELDS[1:])
     accounts = materialize(forms.join(keys.toDF("customer_id", *(f"{name}_keys" for name in _FIELDS)), "customer_id"))
     signatures = materialize(_signatures(accounts))
     shared = (
@@ -256,31 +258,41 @@ def _evidence(field: str) -> Column:
 
 
 def _likeness_keys(forms: DataFrame) -> DataFrame:
-    """Per account and field, `keys` such that two values are alike exactly when they have one in common.
+    """Per account and field, `keys` such that two accounts' values are alike exactly when they have one in common.
 
-    The keys stand for the value itself and for those of its one-character deletions that some other
-    value arrives at too. Deletions that lead nowhere are dropped, which leaves most values one key.
+    The keys stand for the value itself and for its one-character deletions. Those at which no other
+    account arrives are dropped, so a value that is like no other has no row.
     """
+    spark = forms.sparkSession
     held = forms.unpivot("customer_id", list(_FIELDS), "field", "value").where("value <> ''")
-    values = held.select("field", "value").distinct()
+    values = materialize(
+        held.groupBy("field", "value")
+        .agg(F.expr("count(*) > 1 AS repeated"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    tasks = tasks_for(spark, values.selectExpr("zeroifnull(sum(length(value) + 1))").first()[0])
+
+    def key_of(value: Column | str) -> Column:
+        # Losing a first letter can change the order of a name's words, so they are sorted again.
+        return F.xxhash64("field", F.sort_array(F.split(value, " "))).alias("key")
+
     may_delete = "NOT (field = 'email' AND substr(value, at, 1) RLIKE '[0-9]')"
     shortened = F.expr("if(at = 0, value, overlay(value PLACING '' FROM at FOR 1))")
-    variants = (
-        # The values are small and their deletions are not, so the partitions must not be merged by size.
-        values.repartition(shuffle_tasks(forms.sparkSession), "value")
-        .selectExpr("field", "value", "explode(sequence(0, length(value))) AS at")
+    same_key = Window.partitionBy("key")
+    met = (
+        spread(values)
+        .selectExpr("field", "value", "number", "explode(sequence(0, length(value))) AS at")
         .where(f"at = 0 OR ({may_delete})")
-        # Losing a first letter can change the order of a name's words, so they are sorted again.
-        .select("field", "value", F.xxhash64("field", F.sort_array(F.split(shortened, " "))).alias("key"), "at")
-    )
-    meeting_points = variants.groupBy("key").agg(F.expr("min(xxhash64(value)) < max(xxhash64(value)) AS shared"))
-    keys = (
-        lookup(variants, meeting_points.where("shared"), "key")
-        .where("at = 0 OR shared")
-        .groupBy("field", "value")
-        .agg(F.collect_set("key").alias("keys"))
+        # There is a deletion for every character, so they are shuffled only once, and as two numbers each.
+        .select("number", key_of(shortened))
+        .repartition(tasks, "key")
+        .withColumn("shared", F.min("number").over(same_key) < F.max("number").over(same_key))
+        .where("shared")
+        .drop("shared")
     )
-    return salted_lookup(held, keys, "value", "inner", also_on=["field"])
+    own = values.where("repeated").select("number", key_of("value"))
+    keys = values.join(met.union(own).groupBy("number").agg(F.collect_set("key").alias("keys")), "number")
+    return salted_lookup(held, keys.select("field", "value", "keys"), "value", "inner", also_on=["field"])
 
 
 def _signatures(accounts: DataFrame) -> DataFrame:
@@ -291,7 +303,7 @@ def _signatures(accounts: DataFrame) -> DataFrame:
 
     two_alike = [evidence(f"{a},{b}", f"{a}_keys", f"{b}_keys") for a, b in combinations(_FIELDS, 2)]
     one_equal = [evidence(field, f"{field}_whole", f"{field}_whole") for field in ("email", "phone")]
-    wholes = {f"{name}_whole": F.when(F.col(name) != "", F.array(F.xxhash64(name))) for name in ("email", "phone")}
+    wholes = {f"{name}_whole": F.when(F.isnotnull(f"{name}_keys"), F.array(F.xxhash64(name))) for name in _FIELDS[1:]}
     return (
         accounts.withColumns(wholes)
         .select("customer_id", F.inline(F.array(*two_alike, *one_equal)))
