@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duckdb_over, frame, rows_of
+from tests.support import assert_same_rows, duckdb_over, executed_plan, frame, rows_of
+from tillflow.models import recommendations
 from tillflow.models.cancellation import cancellation_risk
 from tillflow.models.categories import predict_categories
 from tillflow.models.demand import category_forecast
@@ -124,6 +125,18 @@ def test_recommendations_are_new_complete_and_useful(spark, request, export):
     assert hits >= 0.9 * popular_hits or popular_hits < 100
 
 
+def test_candidates_are_shuffled_once_and_pieces_change_no_list(spark, many_tasks, monkeypatch):
+    orders = spark.range(60).selectExpr("id AS order_id", "int(sqrt(id)) AS customer_id", "date'2025-01-01' order_date")
+    items = spark.range(180).selectExpr("id % 60 AS order_id", "string(pmod(hash(id), 40)) AS product_id")
+    lists = recommendations.recommend(items, orders, CUT)
+    assert executed_plan(lists).partition("Union")[0].count("Exchange") == 1
+
+    monkeypatch.setattr(recommendations, "_LARGE_CUSTOMER", 10)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 4)
+    assert rows_of(recommendations.recommend(items, orders, CUT)) == rows_of(lists)
+    assert len(rows_of(lists)) == 8 * 10
+
+
 def test_categories_are_recovered_from_names(spark, shop_export):
     result = models.product_category_prediction(spark, shop_export)
     expected = exact(shop_export, "SELECT product_id, nullif(category, '') FROM silver_products")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tillflow.analytics.baskets import basket_members
 from tillflow.operators.cumulative import running_totals
 from tillflow.operators.pairs import frequent_pairs
-from tillflow.operators.skew import lookup, salted_lookup
+from tillflow.operators.skew import lookup, salted_lookup, spread
 from tillflow.operators.unions import union_all
 from tillflow.scratch import materialize
-from tillflow.session import shuffle_tasks
+from tillflow.session import shuffle_tasks, tasks_for
 
 _RANKS_PER_ROW = 1024
-# The first ranks are handed to most customers, which makes them hot keys.
-_COMMON_RANKS = 64
+# A customer who owns more products than this has too many candidates for one task.
+_LARGE_CUSTOMER = 50_000
+_PIECE = ["customer_id", "piece"]
 # Confidences are whole multiples of one over this, so that they add up the same in any order.
 _CERTAIN = 2**24
 _WEAK_RULES = 3
@@ -54,7 +55,7 @@ def recommend(
 
     strong = materialize(_rules(lines, min_baskets, min_confidence))
     weak = _weak_rules(purchases, owned, popularity, strong, min_confidence)
-    rules = lookup(strong.unionByName(weak), popularity, "product_id")
+    rules = materialize(lookup(strong.unionByName(weak), popularity.select("product_id", "share"), "product_id"))
     related = salted_lookup(purchases.withColumnRenamed("product_id", "led_from"), rules, "led_from", "inner")
     # A product that the customer owns is marked by a mention without a share.
     mentions = [
@@ -62,25 +63,45 @@ def recommend(
         _most_popular(owned, popularity, list_length).withColumn("confidence", F.lit(0)),
         purchases.withColumns({"share": F.lit(None), "confidence": F.lit(0)}),
     ]
+    sizes = [
+        rules.select(F.col("led_from").alias("product_id")).join(popularity, "product_id").selectExpr("buyers AS n"),
+        owned.selectExpr(f"2 * owned + {list_length} AS n"),
+    ]
+    tasks = tasks_for(items.sparkSession, union_all(sizes).selectExpr("zeroifnull(sum(n))").first()[0])
+    return _best_mentioned(union_all(mentions), owned, list_length, tasks)
+
+
+def _best_mentioned(mentions: DataFrame, owned: DataFrame, list_length: int, tasks: int) -> DataFrame:
+    """Add up, score and rank each customer's mentions. They far outnumber the purchases, so one shuffle serves all.
+
+    The mentions of the largest customers are dealt out by product, and the best of each piece are ranked again.
+    """
+    largest = owned.where(F.col("owned") > _LARGE_CUSTOMER).orderBy(F.desc("owned")).take(tasks)
+    is_large = F.col("customer_id").isin([row.customer_id for row in largest])
+    pieces = F.when(is_large, tasks).otherwise(1)
     candidates = (
-        union_all(mentions)
-        .groupBy("customer_id", "product_id")
+        mentions.withColumn("piece", F.pmod(F.hash("product_id"), pieces))
+        .repartition(tasks, *_PIECE)
+        .groupBy(*_PIECE, "product_id")
         .agg(
             F.max("share").alias("share"),
             F.sum("confidence").alias("confidence"),
             F.every(F.isnotnull("share")).alias("is_new"),
         )
         .where("is_new")
-    )
-    # Ids share their first characters, which are all that Spark's fast sort looks at; their hashes do not.
-    best_first = Window.partitionBy(F.xxhash64("customer_id"), "customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        lookup(candidates, owned, "customer_id")
+        .join(owned.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).hint("shuffle_hash"), _PIECE)
         .withColumn("score", F.expr(f"share / lacking + confidence / {_CERTAIN} / owned"))
-        .select("customer_id", F.row_number().over(best_first).alias("list_position"), "product_id", "score")
-        .where(F.col("list_position") <= list_length)
     )
 
+    def best(scored: DataFrame, *group: str) -> DataFrame:
+        # Ids share their first characters, which are all that Spark's fast sort looks at; their hashes do not.
+        best_first = Window.partitionBy(F.xxhash64("customer_id"), *group).orderBy(F.desc("score"), "product_id")
+        position = F.row_number().over(best_first).alias("list_position")
+        return scored.select("customer_id", position, "product_id", "score").where(f"list_position <= {list_length}")
+
+    lists = best(candidates, *_PIECE)
+    return best(lists, "customer_id") if largest else lists
+
 
 def _popularity(purchases: DataFrame) -> DataFrame:
     """Each product's `share` of all purchases and its `rank` by that share, from 0."""
@@ -125,13 +146,20 @@ def _weak_rules(
 def _most_popular(owned: DataFrame, popularity: DataFrame, list_length: int) -> DataFrame:
     """For each customer, enough best sellers to fill a list even if they own all the others among them.
 
-    The ranks are handed out in pieces, so a customer who owns most of the catalog spans many tasks.
+    The first ranks go to nearly everyone and are broadcast. Later ones are handed out in pieces, so a
+    customer who owns most of the catalog spans many tasks.
     """
-    ranks = (
-        owned.withColumn("last", F.col("owned") + list_length - 1)
-        .withColumn("first", F.explode(F.expr(f"sequence(0L, last, {_RANKS_PER_ROW})")))
+
+    def ranks_of(pieces: DataFrame) -> DataFrame:
+        ranks = f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank"
+        return pieces.selectExpr("customer_id", ranks)
+
+    wanted = owned.selectExpr("customer_id", "0L AS first", f"owned + {list_length - 1} AS last")
+    later_pieces = (
+        wanted.where(F.col("last") >= _RANKS_PER_ROW)
+        .withColumn("first", F.explode(F.expr(f"sequence({_RANKS_PER_ROW}L, last, {_RANKS_PER_ROW})")))
         .repartition(shuffle_tasks(owned.sparkSession), "customer_id", "first")
-        .selectExpr("customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank")
     )
-    best_sellers = salted_lookup(ranks, popularity, "rank", "inner", hot=range(_COMMON_RANKS))
-    return best_sellers.select("customer_id", "product_id", "share")
+    first = ranks_of(spread(wanted)).join(F.broadcast(popularity.where(F.col("rank") < _RANKS_PER_ROW)), "rank")
+    later = lookup(ranks_of(later_pieces), popularity, "rank", "inner")
+    return first.unionByName(later).select("customer_id", "product_id", "share")
