@@ -205,6 +205,22 @@ def test_compaction_keeps_every_row_and_approaches_the_target(spark, layer, part
     assert compact(table, target_file_bytes=200_000) == 0
 
 
+def test_compaction_does_not_buffer_a_file_to_sort_it(spark, layer, monkeypatch):
+    table, plans = layer.versioned_table(SPEC), []
+    for number in range(2):
+        table.append(frame(spark, [(number, "a", 1)], SCHEMA))
+
+    def explained(rows, **options):
+        spark.sql(f"CREATE TABLE same_layout ({SCHEMA}) USING parquet PARTITIONED BY (part)")
+        plans.append(spark.sql("EXPLAIN INSERT INTO same_layout BY NAME SELECT * FROM {rows}", rows=rows).first()[0])
+        spark.sql("DROP TABLE same_layout")
+        return VersionedTable.draft(table, rows, **options)
+
+    monkeypatch.setattr(table, "draft", explained)
+    assert compact(table) == 2
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
 def test_a_compaction_that_stops_before_its_last_step_loses_nothing(spark, layer, monkeypatch):
     table = layer.versioned_table(SPEC)
     rows = [(1, "a", 1), (2, "b", None)]

@@ -47,8 +47,8 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
 
     Folders whose files already average half the target are left alone, so the work is proportional to
     what has been appended since the last compaction. Each task reads some small files and writes one
-    large one, without a shuffle. The new files replace the old in a single step at the very end, so
-    stopping midway loses nothing.
+    large one, without a shuffle or a sort. The new files replace the old in a single step at the very
+    end, so stopping midway loses nothing.
     """
     version = table.latest_version()
     stored = table.version(version)
@@ -73,11 +73,13 @@ def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
     }
     if not crowded:
         return 0
-    splits = {
+    settings = {
         "spark.sql.files.maxPartitionBytes": math.ceil(target_file_bytes / _SPLITS_PER_FILE),
         "spark.sql.files.openCostInBytes": 0,
+        # A task's rows are all of one partition. With no writer to spare, Spark would still buffer them to sort by it.
+        "spark.sql.maxConcurrentOutputFileWriters": 2,
     }
-    with _turn, session_settings(table.spark, splits):
+    with _turn, session_settings(table.spark, settings):
         drafts = side_by_side(table.spark, {key: partial(rewrite, folders) for key, folders in crowded.items()})
 
     replaced = {folder.name for folders in crowded.values() for folder in folders}
