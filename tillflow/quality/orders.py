@@ -16,6 +16,7 @@ from tillflow.operators.unions import labelled_union
 from tillflow.rules import Rules
 from tillflow.schemas import ORDERS, VERSION
 from tillflow.scratch import materialize
+from tillflow.session import tasks_for
 
 # Medians of cents and of distances from such a median need up to four decimals.
 _EXACT_MEDIAN = "decimal(22,4)"
@@ -50,14 +51,15 @@ def reconcile_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -
 
     That value is unknown as soon as one line lacks a quantity or a price.
     """
-    line_values = (
-        salted_lookup(items, products.select("product_id", "price"), "product_id")
-        .groupBy("order_id")
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("if(count(quantity, price) = count(*), sum(quantity * price), NULL) AS lines_value"),
-        )
-    )
+    lines = salted_lookup(items.where("order_id IS NOT NULL"), products.select("product_id", "price"), "product_id")
+    tasks = tasks_for(items.sparkSession, items.count())
+    # The join scatters an order's lines, so summing them before the shuffle only fills memory, unless they are many.
+    if huge := [order for order in hot_keys(items, "order_id") if order is not None]:
+        in_huge = F.col("order_id").isin(huge)
+        ordinary = lines.where(~in_huge).repartition(tasks, "order_id")
+        line_values = _line_values(ordinary).union(_line_values(lines.where(in_huge))).repartition(tasks, "order_id")
+    else:
+        line_values = _line_values(lines.repartition(tasks, "order_id"))
     difference = F.col("total_amount") - F.col("lines_value")
     verdict = (
         F.when(F.col("line_count").isNull(), "no_lines")
@@ -76,6 +78,13 @@ def reconcile_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -
     )
 
 
+def _line_values(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("if(count(quantity, price) = count(*), sum(quantity * price), NULL) AS lines_value"),
+    )
+
+
 def late_arrivals(order_records: DataFrame, rules: Rules) -> DataFrame:
     """Per order month, how long its orders took to first arrive and what arrived after the month ended."""
     needed = ["order_id", "order_date", "total_amount", "status", *VERSION]
