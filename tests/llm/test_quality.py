@@ -59,6 +59,11 @@ def textbook():
     return TextbookModel([*(text for _, text in TRUSTED), "rare words seen once"])
 
 
+def zipf_texts(count, length):
+    """Made-up texts with a few frequent words and many rare ones."""
+    return [" ".join(map(str, words)) for words in np.random.default_rng(0).zipf(1.15, (count, length)) % 20_000]
+
+
 def in_languages(spark, rows):
     return with_clashing_columns(frame(spark, rows, "doc_id long, text string, lang string"))
 
@@ -90,6 +95,28 @@ def test_every_repeated_word_is_known_however_many_there_are(spark):
     assert model.vocabulary.select("number").distinct().count() == 510_000
 
 
+def test_words_beyond_the_broadcast_are_joined_and_score_the_same(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ROWS", 100)
+    texts = zipf_texts(40, 200)
+    model, textbook = kneser_ney.train(documents(spark, [*enumerate(texts[:30])])), TextbookModel(texts[:30])
+    assert 0 < len(model.frequent_words.value) < 100 < len(textbook.vocabulary)
+    found = rows_of(kneser_ney.perplexities(documents(spark, [*enumerate(texts)]), model, passes=1))
+    assert [row[2] for row in found] == pytest.approx([*map(textbook.perplexity, texts)], rel=1e-6)
+
+
+def test_the_stored_model_takes_less_than_five_bytes_per_trigram(spark):
+    texts = zipf_texts(300, 1000)
+    textbook = TextbookModel(texts)
+    trigrams = {gram for text in texts for gram in textbook.trigrams(text)}
+    model = kneser_ney.train(documents(spark, [*enumerate(texts)]))
+    assert model.weights.selectExpr("sum(length(columns))").first()[0] < 5 * len(trigrams)
+
+
+def test_word_numbers_too_large_for_one_sort_key_are_still_sorted():
+    columns = np.random.default_rng(0).choice([0, 1, 2**21, 2**33, 2**33 + 1], (3, 500))
+    assert columns[:, kneser_ney._order_of(columns)].T.tolist() == sorted(columns.T.tolist())
+
+
 def test_each_language_has_its_own_exact_threshold_among_odd_rows(spark, model):
     rows = [(number, prose(-number, 50, "ba ke li mo nu".split()), "near") for number in range(100, 121)]
     rows += [(number, "the same text", "tied") for number in range(200, 205)]

@@ -3,7 +3,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillflow.llm.arrays import pack, runs_within, unpack
+from tillflow.llm.arrays import pack, pack_runs, runs_within, unpack, unpack_run
 from tillflow.llm.words import Words
 
 TEXTS = st.lists(st.text(alphabet="abAB é1東.\n😀", max_size=40), min_size=1, max_size=6)
@@ -40,3 +40,9 @@ def test_packed_arrays_come_back_unchanged(values):
 
 def test_runs_keep_to_their_limit_unless_they_have_one_member():
     assert list(runs_within(np.array([4, 5, 30, 1, 9, 1]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+
+
+def test_packed_runs_keep_integers_of_any_size_and_sign():
+    columns = np.array([[0, 0, 0, 0], [255, 256, 1, 2**63 - 1], [-1, 1, -129, 0], [-(2**63), 2**63 - 1, 0, -1]])
+    runs = [unpack_run(packed).tolist() for packed in pack_runs(columns, [0, 1])]
+    assert runs == [columns[:, :1].tolist(), columns[:, 1:].tolist()]

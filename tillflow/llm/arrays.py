@@ -1,6 +1,7 @@
 """NumPy idioms that the text operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -96,3 +97,37 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes, dtype: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(planes, axis=1).view(dtype).ravel()
+
+
+def pack_runs(columns: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes]:
+    """Like `pack` for each run of rows of some 64-bit integer columns, without the bytes that a column never uses."""
+    widths, planes = [], []
+    for column in columns:
+        # The sign moves to the lowest bit, so that small negative numbers are short too.
+        is_signed = column.min(initial=0) < 0
+        unsigned = np.ascontiguousarray((column << 1) ^ (column >> 63) if is_signed else column).view(np.uint64)
+        width = max((int(unsigned.max(initial=0)).bit_length() + 7) // 8, 1)
+        widths.append(-width if is_signed else width)
+        planes.extend(unsigned.view(np.uint8)[position::8].copy() for position in range(width))
+    header, compressor = np.array([len(widths), *widths], np.int8).tobytes(), zstandard.ZstdCompressor(level=1)
+
+    def compressed(start: int, stop: int) -> Iterator[bytes]:
+        stream = compressor.compressobj(int(stop - start) * len(planes))
+        for plane in planes:
+            yield stream.compress(plane[start:stop]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        yield stream.flush()
+
+    return [b"".join([header, *compressed(*run)]) for run in pairwise([*starts, columns.shape[1]])]
+
+
+def unpack_run(packed: bytes) -> np.ndarray:
+    widths = np.frombuffer(packed, np.int8, packed[0], 1).tolist()
+    content = zstandard.decompress(memoryview(packed)[1 + len(widths) :])
+    planes = np.frombuffer(content, np.uint8).reshape(sum(map(abs, widths)), -1)
+    columns, remaining = np.zeros((len(widths), planes.shape[1]), np.int64), iter(planes)
+    for column, width in zip(columns, widths):
+        for position in range(abs(width)):
+            column.view(np.uint8)[position::8] = next(remaining)
+        if width < 0:
+            column[:] = (column.view(np.uint64) >> 1).view(np.int64) ^ -(column & 1)
+    return columns

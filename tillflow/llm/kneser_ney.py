@@ -1,16 +1,17 @@
 """An interpolated modified Kneser-Ney trigram model whose tables all stay sharded (Chen and Goodman, 1998).
 
-Texts are gathered in blocks, and the distinct words of each block are joined with the vocabulary, which
-numbers them. Frequent words get small numbers, so trigrams compress well in arrays of one shard each.
+Texts are gathered in blocks and their words are numbered: the most frequent ones from a broadcast of bounded
+size, all others by a join. Frequent words get small numbers, so trigrams compress well in arrays of one shard each.
 
 The log probability of a text is a sum of weights, one for each of its words, pairs and trigrams. A word
 weighs its unigram probability, and a pair or trigram what it gains over the next lower order, which is
 nothing if it was never seen. Words and pairs also carry their backoff as the context of the next word.
 So after the vocabulary, one join, sharded on the last two words, gives a document's whole log probability.
+Nearly all weights differ, so a shard stores the few values that they follow from, and the join works them out.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -18,12 +19,14 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.hashing import uniform_draw
-from tillflow.llm.arrays import GOLDEN, equal_runs, gathered, offsets_of, pack, ranges, scramble, unpack
-from tillflow.llm.rows import freeing_shuffles
+from tillflow.llm.arrays import GOLDEN, equal_runs, gathered, offsets_of, pack_runs, ranges, scramble, unpack_run
+from tillflow.llm.rows import MAX_BROADCAST_ROWS, freeing_shuffles
 from tillflow.llm.tasks import Batches, map_batches, text_chunks
 from tillflow.llm.words import Alphabet, Words
 from tillflow.operators.skew import spread
@@ -40,35 +43,38 @@ _LOAD_SAMPLE = 0.02
 # Log probabilities are summed as whole multiples of this, so that the order of the sum does not matter.
 _QUANTUM = 2.0**-24
 
-# A parcel holds `width` columns of integers for one task. The kinds are sorted so that the model arrives first.
-_PARCEL_SCHEMA = "task int, kind int, width int, columns binary"
-_TRIGRAMS, _PAIRS, _OCCURRENCES, _SCORES = range(4)
+# A parcel holds columns of integers for one task. The kinds are sorted so that the model arrives first.
+_PARCEL_SCHEMA = "task int, kind int, columns binary"
+_TRIGRAMS, _PAIRS, _LOGS, _WORDS, _OCCURRENCES, _SCORES = range(6)
 _BLOCK_SCHEMA = "doc_id array<long>, n_words array<long>, places binary, words array<long>"
 _NUMBERED_SCHEMA = "doc_id array<long>, n_words array<long>, log array<long>, numbers binary"
-_SHARD_SCHEMA = "block int, boosts binary, backoffs binary, pairs binary, words array<long>"
 _SCORE_SCHEMA = "doc_id long, log long"
 _FOLLOWERS = ("once", "twice", "thrice", "four_times", "more_often")
 _WORD_STATISTICS = (*_FOLLOWERS, "total", "preceders")
+_LOWER_ORDERS = ("unigram", "total", "backoff")
 
 
 @dataclass(frozen=True)
 class Model:
-    """The stored (word, number, log) of all known words, and the stored weights of all pairs and trigrams."""
+    """The stored (word, number, log) of all known words, and stored parcels that give the `weights` of each shard."""
 
     vocabulary: DataFrame
     weights: DataFrame
     shards: int
     # The weights of a text's start, its end and the unknown word.
     marker_logs: tuple[int, ...]
+    pair_discounts: np.ndarray
+    # The vocabulary and the lower orders of the words that are numbered below `MAX_BROADCAST_ROWS`.
+    frequent_words: Broadcast
+    frequent_orders: Broadcast
 
 
-def train(trusted: DataFrame, passes: int = 4) -> Model:
+def train(trusted: DataFrame) -> Model:
     """Count every trigram in the `text` of all rows. Nothing is sampled or pruned.
 
     The vocabulary is all words that occur more than once, however many they are. Those that occur once
     teach the model where to expect a new word: they count as one unknown word, whose probability they
     share equally. Null and empty texts add nothing. Without any text, all words are equally probable.
-    The shards are weighed in `passes` groups, so that only one group's shuffle is on disk at a time.
     """
     spark = trusted.sparkSession
     texts = spread(trusted.select("text")).withColumn("doc_id", F.lit(0).cast("long"))
@@ -83,20 +89,17 @@ def train(trusted: DataFrame, passes: int = 4) -> Model:
         shards = max(shuffle_tasks(spark), math.ceil(total / _WORDS_PER_SHARD))
         numbers = store(words.where("n > 1").select("word", _word_number(shards).alias("number")))
 
-        counted = _counted_shards(texts, numbers, shards, store)
-        schema = ", ".join(f"{name} long" for name in ("word", *_WORD_STATISTICS))
-        markers = spark.range(_FIRST_WORD, numPartitions=1).toDF("word")
-        statistics = map_batches(counted.select("pairs"), _word_statistics, schema).unionByName(markers, True)
-        summed = statistics.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _WORD_STATISTICS))
-        lower_orders, discounts = _lower_orders(store(summed), known, unknown)
+        counted = _counted_shards(texts, numbers, shards)
+        statistics = store(_word_statistics(counted, shards))
+        lower_orders, discounts = _lower_orders(statistics, known, unknown)
+        weights = counted.union(materialize(_rare_orders(counted, lower_orders)))
+        frequent_orders = _as_columns(lower_orders.where(_is_frequent("word")).toArrow())
 
-        groups = (counted.where(F.col("block") % passes == number) for number in range(passes))
-        joined = (_looked_up(group, lower_orders.drop("log")) for group in groups)
-        weights = [materialize(map_batches(group, partial(_weigh, discounts), _PARCEL_SCHEMA)) for group in joined]
         logs = lower_orders.selectExpr("word AS number", "log")
         marker_logs = tuple(log for _, log in sorted(logs.where(F.col("number") < _FIRST_WORD).collect()))
         vocabulary = materialize(numbers.join(logs.hint("merge"), "number"))
-    return Model(vocabulary, reduce(DataFrame.union, weights), shards, marker_logs)
+    frequent = _frequent_words(vocabulary), spark.sparkContext.broadcast(frequent_orders)
+    return Model(vocabulary, weights, shards, marker_logs, discounts, *frequent)
 
 
 def perplexities(documents: DataFrame, model: Model, passes: int = 4) -> DataFrame:
@@ -111,15 +114,16 @@ def perplexities(documents: DataFrame, model: Model, passes: int = 4) -> DataFra
     with freeing_shuffles(spark), temporary_tables(spark) as store:
         splits = _splits(texts, model)
         groups = (spread(texts.where(F.pmod(F.xxhash64("doc_id"), passes) == number)) for number in range(passes))
-        parts = [_numbered(group, model.vocabulary, model.marker_logs, store) for group in groups]
+        parts = [_numbered(group, model.vocabulary, model.frequent_words, model.marker_logs, store) for group in groups]
         numbered = reduce(DataFrame.union, parts)
+        weigh = partial(_weigh, model.pair_discounts, model.frequent_orders)
         for number in range(min(passes, model.shards)):
             tasks = _Tasks(np.where(np.arange(model.shards) % passes == number, splits, 0))
             of_pass = model.weights.where(F.col("task") % passes == number)
             weights = map_batches(of_pass, partial(_deal_weights, tasks), _PARCEL_SCHEMA)
             asked = map_batches(numbered, partial(_deal_occurrences, tasks), _PARCEL_SCHEMA)
             joined = weights.union(asked).repartitionById(tasks.count, "task").sortWithinPartitions("kind")
-            shares = map_batches(joined, partial(_deal_scores, tasks.count), _PARCEL_SCHEMA)
+            shares = map_batches(joined, partial(_deal_scores, weigh, tasks.count), _PARCEL_SCHEMA)
             sums = map_batches(shares.repartitionById(tasks.count, "task"), _add_up, _SCORE_SCHEMA)
             sums.write.parquet(folder, mode="append")
         of_words = materialize(numbered.select(F.inline(F.arrays_zip("doc_id", "n_words", "log"))))
@@ -140,14 +144,14 @@ class _Tasks:
     def one_of(self, pairs: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in `pairs`, each with the task of its shard that its salt picks."""
         shards = _shard_of(pairs, len(self._splits))
-        chosen = np.flatnonzero(self._splits[shards])
+        chosen = np.flatnonzero((self._splits > 0)[shards])
         return chosen, self._firsts[shards[chosen]] + _shard_of(salts[chosen], self._splits[shards[chosen]])
 
 
 class _Table:
     """The last of some columns by the words in the others, and zero for any other words."""
 
-    def __init__(self, columns: np.ndarray = np.zeros((2, 0), np.int64)):
+    def __init__(self, columns: np.ndarray):
         self._index, self._values = pd.Index(_keys(columns[:-1])), np.append(columns[-1], 0)
 
     def __getitem__(self, words: np.ndarray) -> np.ndarray:
@@ -162,7 +166,19 @@ def _word_number(shards: int) -> Column:
     return _FIRST_WORD + (rank - 1) * groups + group
 
 
-def _numbered(texts: DataFrame, vocabulary: DataFrame, marker_logs: tuple[int, ...], store: Materializer) -> DataFrame:
+def _is_frequent(number: str) -> Column:
+    return F.col(number) < MAX_BROADCAST_ROWS
+
+
+def _frequent_words(vocabulary: DataFrame) -> Broadcast:
+    """Nearly every block has these words, so a join would move each of them once per block."""
+    frequent = vocabulary.where(_is_frequent("number")).toArrow().sort_by("number")
+    return vocabulary.sparkSession.sparkContext.broadcast(frequent.to_pandas().set_index("word"))
+
+
+def _numbered(
+    texts: DataFrame, vocabulary: DataFrame, frequent: Broadcast, marker_logs: tuple[int, ...], store: Materializer
+) -> DataFrame:
     """Blocks of texts with the `numbers` of their words, and per text the summed weights of the words alone."""
 
     def split(batches: Batches) -> Iterator[tuple]:
@@ -175,20 +191,24 @@ def _numbered(texts: DataFrame, vocabulary: DataFrame, marker_logs: tuple[int, .
     def gather(batches: Batches) -> Iterator[tuple]:
         for parts in gathered(split(batches), lambda part: len(part[2]), _WORDS_AT_ONCE):
             doc_ids, sizes, hashes = map(np.concatenate, zip(*parts))
-            places, words = pd.factorize(hashes)
-            yield [doc_ids], [sizes], [pack(places)], [words]
+            places = frequent.value.index.get_indexer(hashes)
+            rare = np.flatnonzero(places < 0)
+            among_rare, words = pd.factorize(hashes[rare])
+            places[rare] = len(frequent.value) + among_rare
+            yield [doc_ids], [sizes], pack_runs(places[None]), [words]
 
     def number(batches: Batches) -> Iterator[tuple]:
         for block in _rows(batches):
-            places, sizes = unpack(block["places"].as_py(), np.int64), block["n_words"].values.to_numpy()
-            logs = np.add.reduceat(_found(block, "log", marker_logs[_UNKNOWN])[places], offsets_of(sizes)[:-1])
-            logs += marker_logs[_START] + marker_logs[_END]
-            numbers = _found(block, "number", _UNKNOWN)[places]
-            yield [block["doc_id"].values.to_numpy()], [sizes], [logs], [pack(numbers)]
+            (places,), sizes = unpack_run(block["places"].as_py()), block["n_words"].values.to_numpy()
+            logs = np.append(frequent.value["log"], _found(block, "log", marker_logs[_UNKNOWN]))[places]
+            numbers = np.append(frequent.value["number"], _found(block, "number", _UNKNOWN))[places]
+            of_texts = np.add.reduceat(logs, offsets_of(sizes)[:-1]) + marker_logs[_START] + marker_logs[_END]
+            yield [block["doc_id"].values.to_numpy()], [sizes], [of_texts], pack_runs(numbers[None])
 
     with temporary_tables(texts.sparkSession) as hold:
         blocks = hold(map_batches(texts, gather, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()))
-        return store(map_batches(_looked_up(blocks, vocabulary), number, _NUMBERED_SCHEMA))
+        joined = _looked_up(blocks, vocabulary.where(~_is_frequent("number")))
+        return store(map_batches(joined, number, _NUMBERED_SCHEMA))
 
 
 def _looked_up(blocks: DataFrame, table: DataFrame) -> DataFrame:
@@ -211,16 +231,18 @@ def _found(block: pa.StructScalar, name: str, default: float) -> np.ndarray:
     return values
 
 
-def _trigrams(block: pa.StructScalar) -> np.ndarray:
-    """Four columns: a text's id, and the trigrams that end in its start, its words and its end."""
+def _trigrams(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams that end in each text's two starts, its words and its end: their text's id, and three columns.
+
+    Those that end in a start reach back to the end of the text before. They are never counted, so the only
+    weight that they add is the backoff of two starts.
+    """
     sizes = block["n_words"].values.to_numpy()
-    # Each text is padded with three starts and one end.
-    bounds = offsets_of(sizes + 4)
+    bounds = 2 + offsets_of(sizes + 3)
     padded = np.full(bounds[-1], _START)
-    padded[ranges(bounds[:-1] + 3, sizes)] = unpack(block["numbers"].as_py(), np.int64)
-    padded[bounds[1:] - 1] = _END
-    firsts, doc_ids = ranges(bounds[:-1], sizes + 2), np.repeat(block["doc_id"].values.to_numpy(), sizes + 2)
-    return np.array([doc_ids, padded[firsts], padded[1:][firsts], padded[2:][firsts]])
+    padded[ranges(bounds[:-1] + 2, sizes)] = unpack_run(block["numbers"].as_py())[0]
+    padded[bounds - 1] = _END
+    return np.repeat(block["doc_id"].values.to_numpy(), sizes + 3), sliding_window_view(padded, 3).T
 
 
 def _discounts(counts_of_counts: Iterable[int]) -> np.ndarray:
@@ -236,60 +258,79 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _counted_shards(texts: DataFrame, numbers: DataFrame, shards: int, store: Materializer) -> DataFrame:
+def _counted_shards(texts: DataFrame, numbers: DataFrame, shards: int) -> DataFrame:
     """Count the trigrams in shards of their first two words, and store them as shards of their last two."""
 
     def deal(batches: Batches) -> Iterator[tuple]:
-        for trigrams in (_trigrams(block)[1:] for block in _rows(batches)):
-            counts = _counted(trigrams[:, trigrams[2] != _START])
+        for _, trigrams in map(_trigrams, _rows(batches)):
+            counts = _counted(trigrams.compress(trigrams[2] != _START, axis=1))
             yield _parcels(_TRIGRAMS, _shard_of(_keys(counts[:2]), shards), counts)
 
     def merge(batches: Batches) -> Iterator[tuple]:
-        return (([pack(counts.ravel())], *_counts_of_counts(counts[3])[:, None]) for counts in _add_up(batches))
-
-    with temporary_tables(texts.sparkSession) as hold:
-        numbered = _numbered(texts, numbers.withColumn("log", F.lit(0)), (0, 0, 0), hold)
-        dealt = map_batches(numbered, deal, _PARCEL_SCHEMA).repartitionById(shards, "task")
-        counts = hold(map_batches(dealt, merge, "counts binary, n1 long, n2 long, n3 long, n4 long"))
-        discounts = _discounts(counts.groupBy().sum().fillna(0).first())
+        for counts in _add_up(batches):
+            yield *_parcel(_TRIGRAMS, 0, counts), *_counts_of_counts(counts[3])[:, None]
+
+    spark, vocabulary = texts.sparkSession, numbers.withColumn("log", F.lit(0))
+    with temporary_tables(spark) as hold:
+        with temporary_tables(spark) as until_counted:
+            numbered = _numbered(texts, vocabulary, _frequent_words(vocabulary), (0, 0, 0), until_counted)
+            dealt = map_batches(numbered, deal, _PARCEL_SCHEMA).repartitionById(shards, "task")
+            counts = hold(map_batches(dealt, merge, f"{_PARCEL_SCHEMA}, n1 long, n2 long, n3 long, n4 long"))
+        discounts = _discounts(counts.groupBy().sum("n1", "n2", "n3", "n4").fillna(0).first())
         boosts = map_batches(counts, partial(_deal_boosts, discounts, shards), _PARCEL_SCHEMA)
-        return store(map_batches(boosts.repartitionById(shards, "task"), _gather_shard, _SHARD_SCHEMA))
+        return materialize(map_batches(boosts.repartitionById(shards, "task"), _gather_shard, _PARCEL_SCHEMA))
 
 
 def _deal_boosts(discounts: np.ndarray, shards: int, batches: Batches) -> Iterator[tuple]:
     """Turn counts into the logs of the terms of P(w | u v) = backoff(u v) * (boost(u v w) + P(w | v))."""
-    for shard in _rows(batches):
-        trigrams = _unpacked(shard["counts"], 4)
+    for trigrams in map(_opened, _rows(batches)):
         counts, starts = trigrams[3], _run_starts(trigrams[:2])
         taken = discounts[np.minimum(counts, 3)]
         freed = np.add.reduceat(taken, starts)
-        backoffs = np.vstack([trigrams[:2, starts], _whole_log(freed / np.add.reduceat(counts, starts))])
+        backoffs = np.vstack([trigrams[:2].take(starts, axis=1), _whole_log(freed / np.add.reduceat(counts, starts))])
         trigrams[3] = _whole_log((counts - taken) / np.repeat(freed, np.diff(starts, append=len(counts))))
         for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, backoffs)):
             yield _parcels(kind, _shard_of(_keys(columns[-3:-1]), shards), columns)
 
 
 def _gather_shard(batches: Batches) -> Iterator[tuple]:
+    """A shard's pairs (v, w, count, backoff) and trigrams (place of the pair v w, u, boost).
+
+    Backoffs and boosts are given by their places among the shard's distinct logs, the most common first.
+    """
     for shard, parcels in groupby(_rows(batches), lambda parcel: parcel["task"].as_py()):
-        parts = {_TRIGRAMS: [np.zeros((4, 0), np.int64)], _PAIRS: [np.zeros((3, 0), np.int64)]}
-        for parcel in parcels:
-            parts[parcel["kind"].as_py()].append(_opened(parcel))
-        boosts, backoffs = np.hstack(parts.pop(_TRIGRAMS)), np.hstack(parts.pop(_PAIRS))
-        boosts = boosts.take(np.argsort(boosts[0], kind="stable"), axis=1)
+        parts = _by_kind(parcels, {_TRIGRAMS: 4, _PAIRS: 3})
+        boosts, backoffs = parts.pop(_TRIGRAMS), parts.pop(_PAIRS)
         # A bigram counts once for each different word that precedes it.
-        pairs = _counted(boosts[1:3])
-        words = pd.unique(pairs[:2].ravel())
-        yield [shard], *([pack(columns.ravel())] for columns in (boosts, backoffs, pairs)), [words]
+        counts = np.insert(_counted(boosts[1:3]), 3, 0, axis=0)
+        pairs = _summed(np.hstack([counts, np.insert(backoffs, 2, 0, axis=0)]), amounts=2)
+        order = _order_of(boosts[[1, 2, 0]])
+        trigrams = np.array([np.repeat(np.arange(pairs.shape[1]), pairs[2]), boosts[0][order], boosts[3][order]])
+        logs = pd.Series(np.append(pairs[3], trigrams[2])).value_counts().index
+        pairs[3], trigrams[2] = logs.get_indexer(pairs[3]), logs.get_indexer(trigrams[2])
+        for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, pairs), (_LOGS, logs.to_numpy()[None])):
+            yield _parcel(kind, shard, columns)
+
 
+def _word_statistics(counted: DataFrame, shards: int) -> DataFrame:
+    """By word, markers included: how many bigrams of each count it starts, their total, and how many it ends."""
 
-def _word_statistics(batches: Batches) -> Iterator[tuple]:
-    """By word: how many bigrams of each count it starts, their total, and how many bigrams it ends."""
-    for pairs in (_unpacked(shard["pairs"], 3) for shard in _rows(batches)):
-        places, words = pd.factorize(pairs[:2].ravel())
-        (firsts, seconds), counts = places.reshape(2, -1), pairs[2]
-        followers = np.bincount((np.minimum(counts, 5) - 1) * len(words) + firsts, minlength=5 * len(words))
-        totals = np.bincount(firsts, counts, len(words)).astype(np.int64)
-        yield words, *followers.reshape(5, -1), totals, np.bincount(seconds, minlength=len(words))
+    def deal(batches: Batches) -> Iterator[tuple]:
+        for pairs in map(_opened, _rows(batches)):
+            pairs = pairs.compress(pairs[2] > 0, axis=1)
+            places, words = pd.factorize(pairs[:2].ravel(), sort=True)
+            (firsts, seconds), counts = np.split(places, 2), pairs[2]
+            followers = np.bincount((np.minimum(counts, 5) - 1) * len(words) + firsts, minlength=5 * len(words))
+            totals = np.bincount(firsts, counts, len(words)).astype(np.int64)
+            columns = np.array([words, *np.split(followers, 5), totals, np.bincount(seconds, minlength=len(words))])
+            yield _parcels(_WORDS, _shard_of(words, shards), columns)
+
+    dealt = map_batches(counted.where(F.col("kind") == _PAIRS), deal, _PARCEL_SCHEMA).repartitionById(shards, "task")
+    schema = ", ".join(f"{name} long" for name in ("word", *_WORD_STATISTICS))
+    summed = map_batches(dealt, partial(_add_up, amounts=len(_WORD_STATISTICS)), schema)
+    markers = counted.sparkSession.range(_FIRST_WORD, numPartitions=1).toDF("word")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _WORD_STATISTICS)
+    return summed.unionByName(markers, allowMissingColumns=True).groupBy("word").agg(*sums)
 
 
 def _lower_orders(statistics: DataFrame, known_words: int, unknown_words: int) -> tuple[DataFrame, np.ndarray]:
@@ -311,19 +352,42 @@ def _lower_orders(statistics: DataFrame, known_words: int, unknown_words: int) -
     return statistics.withColumns(columns).select("word", *columns), discounts
 
 
-def _weigh(discounts: np.ndarray, batches: Batches) -> Iterator[tuple]:
-    """The weights of each shard's trigrams and pairs, given the lower orders of its words."""
-    for shard in _rows(batches):
-        pairs, trigrams = _unpacked(shard["pairs"], 3), _unpacked(shard["boosts"], 4)
-        firsts, seconds = pd.factorize(pairs[:2].ravel())[0].reshape(2, -1)
-        unseen = _found(shard, "backoff", np.nan)[firsts] * _found(shard, "unigram", np.nan)[seconds]
-        seen = unseen + (pairs[2] - discounts[np.minimum(pairs[2], 3)]) / _found(shard, "total", np.nan)[firsts]
-        endings = pd.Index(_keys(pairs[:2])).get_indexer(_keys(trigrams[1:3]))
-        trigrams[3] = _whole_log(1 + np.exp(trigrams[3] * _QUANTUM) / seen[endings])
-        pairs[2] = _whole_log(seen / unseen)
-        pairs = _summed(np.hstack([pairs, _unpacked(shard["backoffs"], 3)]))
-        for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, pairs)):
-            yield _parcels(kind, np.full(columns.shape[1], shard["block"].as_py()), columns)
+def _rare_orders(counted: DataFrame, lower_orders: DataFrame) -> DataFrame:
+    """For each shard, parcels with the lower orders of those of its words that are not broadcast."""
+    first_rare = MAX_BROADCAST_ROWS
+
+    def ask(batches: Batches) -> Iterator[tuple]:
+        for parcel in _rows(batches):
+            words = _opened(parcel)[:2].ravel()
+            rare = pd.unique(words[words >= first_rare])
+            yield np.full(len(rare), parcel["task"].as_py()), rare
+
+    def deal(batches: Batches) -> Iterator[tuple]:
+        parts = (np.vstack([batch["task"].to_numpy(), _as_columns(batch)]) for batch in batches)
+        return (_parcels(_WORDS, columns[0], columns[1:]) for columns in _at_once(parts))
+
+    asked = map_batches(counted.where(F.col("kind") == _PAIRS), ask, "task int, word long")
+    found = asked.join(lower_orders.where(~_is_frequent("word")).drop("log").hint("merge"), "word")
+    return map_batches(found.repartition("task").sortWithinPartitions("task", "word"), deal, _PARCEL_SCHEMA)
+
+
+def _as_columns(lower_orders: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The words, and the bits of their lower orders as integers."""
+    values = np.array([lower_orders[name].to_numpy() for name in _LOWER_ORDERS], float)
+    return np.vstack([lower_orders["word"].to_numpy(), values.view(np.int64)])
+
+
+def _weigh(discounts: np.ndarray, frequent: Broadcast, shard: Mapping[int, np.ndarray]) -> tuple[_Table, _Table]:
+    """The weights of a shard's trigrams and of its pairs."""
+    (endings, preceders, boosts), pairs, (logs,) = shard[_TRIGRAMS], shard[_PAIRS], shard[_LOGS]
+    words = np.hstack([frequent.value, shard[_WORDS]])
+    unigram, total, backoff = words[1:].view(float)
+    firsts, seconds = map(pd.Index(words[0]).get_indexer, pairs[:2])
+    unseen = backoff[firsts] * unigram[seconds]
+    seen = unseen + (pairs[2] - discounts[np.minimum(pairs[2], 3)]) / total[firsts]
+    gains = _whole_log(1 + np.exp(logs * _QUANTUM)[boosts] / seen[endings])
+    trigrams = _Table(np.vstack([preceders, pairs[:2].take(endings, axis=1), gains]))
+    return trigrams, _Table(np.vstack([pairs[:2], _whole_log(seen / unseen) + logs[pairs[3]]]))
 
 
 def _splits(texts: DataFrame, model: Model) -> np.ndarray:
@@ -331,12 +395,12 @@ def _splits(texts: DataFrame, model: Model) -> np.ndarray:
     shards = model.shards
 
     def count_load(batches: Batches) -> Iterator[tuple]:
-        pairs = (_keys(_trigrams(block)[2:]) for block in _rows(batches))
+        pairs = (_keys(trigrams[1:]) for _, trigrams in map(_trigrams, _rows(batches)))
         return (np.unique(_shard_of(of_block, shards), return_counts=True) for of_block in pairs)
 
     with temporary_tables(texts.sparkSession) as store:
         sample = texts.where(uniform_draw("doc_id") < _LOAD_SAMPLE)
-        numbered = _numbered(sample, model.vocabulary, model.marker_logs, store)
+        numbered = _numbered(sample, model.vocabulary, model.frequent_words, model.marker_logs, store)
         counted = map_batches(numbered, count_load, "shard long, n long").groupBy("shard").sum("n").toArrow()
     loads = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), shards) + 1
     return np.maximum(np.rint(loads / loads.mean()), 1).astype(np.int64)
@@ -351,46 +415,57 @@ def _deal_weights(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
 
 def _deal_occurrences(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
     """Parcels of document ids and the trigrams in those documents."""
-    for occurrences in map(_trigrams, _rows(batches)):
-        chosen, targets = tasks.one_of(_keys(occurrences[2:]), occurrences[0])
-        yield _parcels(_OCCURRENCES, targets, occurrences.take(chosen, axis=1))
+    for doc_ids, trigrams in map(_trigrams, _rows(batches)):
+        chosen, targets = tasks.one_of(_keys(trigrams[1:]), doc_ids)
+        yield _parcels(_OCCURRENCES, targets, np.array([column[chosen] for column in (doc_ids, *trigrams)]))
 
 
-def _deal_scores(tasks: int, batches: Batches) -> Iterator[tuple]:
+def _deal_scores(weigh: Callable, tasks: int, batches: Batches) -> Iterator[tuple]:
     """A document has a share in nearly every shard, so the shares too travel in parcels rather than as rows."""
-    return (_parcels(_SCORES, _shard_of(shares[0], tasks), shares) for shares in _at_once(_score(batches)))
+    return (_parcels(_SCORES, _shard_of(shares[0], tasks), shares) for shares in _at_once(_score(weigh, batches)))
 
 
-def _score(batches: Batches) -> Iterator[np.ndarray]:
-    """Load one shard's weights and stream its occurrences past them. Gives ids with their logs."""
-    tables = {_TRIGRAMS: _Table(), _PAIRS: _Table()}
-    for kind, parcels in groupby(_rows(batches), lambda parcel: parcel["kind"].as_py()):
-        if kind != _OCCURRENCES:
-            tables[kind] = _Table(np.hstack([*map(_opened, parcels)]))
+def _score(weigh: Callable, batches: Batches) -> Iterator[np.ndarray]:
+    """Work out one shard's weights and stream its occurrences past them. Gives ids with their logs."""
+    trigrams = pairs = _Table(np.zeros((2, 0), np.int64))
+    for is_model, parcels in groupby(_rows(batches), lambda parcel: parcel["kind"].as_py() != _OCCURRENCES):
+        if is_model:
+            trigrams, pairs = weigh(_by_kind(parcels, {_TRIGRAMS: 3, _PAIRS: 4, _LOGS: 1, _WORDS: 4}))
             continue
         for occurrences in _at_once(map(_opened, parcels), 100_000):
-            logs = tables[_TRIGRAMS][occurrences[1:]] + tables[_PAIRS][occurrences[2:]]
+            logs = trigrams[occurrences[1:]] + pairs[occurrences[2:]]
             starts, _ = equal_runs(occurrences[0])
             yield np.array([occurrences[0, starts], np.add.reduceat(logs, starts)])
 
 
-def _add_up(batches: Batches) -> Iterator[np.ndarray]:
+def _add_up(batches: Batches, amounts: int = 1) -> Iterator[np.ndarray]:
     """All parcels of a task `_summed`, if it has any."""
     sums = []
     for columns in _at_once(map(_opened, _rows(batches))):
-        sums = [_summed(np.hstack([*sums, columns]))]
+        sums = [_summed(np.hstack([*sums, columns]), amounts)]
     yield from sums
 
 
-def _summed(columns: np.ndarray) -> np.ndarray:
-    """The sums of the last column by the others, in their order."""
-    columns = columns.take(np.lexsort(columns[-2::-1]), axis=1)
-    starts = _run_starts(columns[:-1])
+def _summed(columns: np.ndarray, amounts: int = 1) -> np.ndarray:
+    """The sums of the last `amounts` columns by the others, in their order."""
+    columns = columns.take(_order_of(columns[:-amounts]), axis=1)
+    starts = _run_starts(columns[:-amounts])
     sums = columns.take(starts, axis=1)
-    sums[-1] = np.add.reduceat(columns[-1], starts)
+    sums[-amounts:] = np.add.reduceat(columns[-amounts:], starts, axis=1)
     return sums
 
 
+def _order_of(columns: np.ndarray) -> np.ndarray:
+    """What sorts by one column, or by several of word numbers. One combined key sorts several times faster."""
+    keys = columns[0]
+    for column in columns[1:]:
+        bits = int(column.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + bits > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << bits | column
+    return np.argsort(keys)
+
+
 def _counted(words: np.ndarray) -> np.ndarray:
     return _summed(np.vstack([words, np.ones_like(words[0])]))
 
@@ -408,23 +483,30 @@ def _whole_log(values: np.ndarray) -> np.ndarray:
 def _parcels(kind: int, tasks: np.ndarray, columns: np.ndarray) -> tuple:
     """One parcel per task. The first column mostly rises, so it is stored as differences."""
     order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
-    starts, sizes = equal_runs(tasks[order])
-    packed = []
-    for start, size in zip(starts, sizes):
-        of_task = columns.take(order[start : start + size], axis=1)
-        of_task[0] = np.diff(of_task[0], prepend=0)
-        packed.append(pack(of_task.ravel()))
-    return tasks[order[starts]], [kind] * len(packed), [len(columns)] * len(packed), packed
+    starts, _ = equal_runs(tasks[order])
+    columns = columns.take(order, axis=1)
+    firsts = columns[0, starts]
+    columns[0, 1:] = np.diff(columns[0])
+    columns[0, starts] = firsts
+    return tasks[order[starts]], [kind] * len(starts), pack_runs(columns, starts)
+
+
+def _parcel(kind: int, task: int, columns: np.ndarray) -> tuple:
+    return _parcels(kind, np.full(columns.shape[1], task), columns)
 
 
 def _opened(parcel: pa.StructScalar) -> np.ndarray:
-    columns = _unpacked(parcel["columns"], parcel["width"].as_py())
-    columns[0] = np.cumsum(columns[0])
+    columns = unpack_run(parcel["columns"].as_py())
+    np.cumsum(columns[0], out=columns[0])
     return columns
 
 
-def _unpacked(packed: pa.Scalar, width: int) -> np.ndarray:
-    return unpack(packed.as_py(), np.int64).reshape(width, -1)
+def _by_kind(parcels: Iterable[pa.StructScalar], widths: Mapping[int, int]) -> dict[int, np.ndarray]:
+    """The contents of all parcels of each kind, given how many columns that has."""
+    parts = {kind: [np.zeros((width, 0), np.int64)] for kind, width in widths.items()}
+    for parcel in parcels:
+        parts[parcel["kind"].as_py()].append(_opened(parcel))
+    return {kind: np.hstack(parts.pop(kind)) for kind in widths}
 
 
 def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
