@@ -107,15 +107,19 @@ def apply_changes(table_of: TableOpener, changes: SilverChanges, rules: Rules) -
     current = _entries(changes.after)
     vanished = null_safe_join(changes.before.orders.select("order_id"), current, ["order_id"], "anti")
     entries = current.unionByName(vanished, allowMissingColumns=True)
-    orders = merge_into(table_of(ORDER_LEDGER), entries, delete_where="line_count IS NULL")
-    updates = {
-        "months": partial(_update_monthly_revenue, table_of, orders, rules),
-        "customers": partial(
-            _update_customer_clv, table_of, orders, changes.changed_customers, changes.customers, rules
-        ),
-        "products": partial(_update_top_products, table_of, changes, rules),
-    }
-    side_by_side(entries.sparkSession, updates)
+    spark = entries.sparkSession
+
+    def post_orders() -> None:
+        orders = merge_into(table_of(ORDER_LEDGER), entries, delete_where="line_count IS NULL")
+        updates = {
+            "months": partial(_update_monthly_revenue, table_of, orders, rules),
+            "customers": partial(
+                _update_customer_clv, table_of, orders, changes.changed_customers, changes.customers, rules
+            ),
+        }
+        side_by_side(spark, updates)
+
+    side_by_side(spark, {"orders": post_orders, "products": partial(_update_top_products, table_of, changes, rules)})
 
 
 def _entries(sales: Sales | SilverTables) -> DataFrame:

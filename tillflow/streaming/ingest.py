@@ -1,27 +1,52 @@
 """Incremental ingestion: each delivered file reaches bronze exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillflow.filesystem import literal_path
 from tillflow.layers.bronze import with_audit
 from tillflow.schemas import Source
 from tillflow.scratch import Materializer
-from tillflow.sources.csv_files import parse_lines, scan_lines
+from tillflow.sources.csv_files import WHOLE_FILE_BYTES, is_read_whole, parse_files, parse_lines, scan_lines
 from tillflow.sources.json_files import parse_documents, scan_documents
+from tillflow.sources.landing import file_columns, path_of
 from tillflow.sources.layer import Layer
 from tillflow.streaming.runner import StreamJob
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_new_files(raw_location: str, bronze: Layer, source: Source, max_files_per_batch: int = 100_000) -> StreamJob:
     """A job that appends the source's files to its bronze table as they arrive, with the rows of a batch load."""
-    folder = f"{raw_location}/{source.name}"
     # By default Spark overlooks a file that is a week older than the newest one it has seen.
     reader = bronze.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    is_csv = source.file_format == "csv"
     table = bronze.versioned_table(source.bronze)
 
-    def append(scanned: DataFrame, batch: int, keep: Materializer) -> None:
-        records = parse_lines(scanned, source, keep) if is_csv else parse_documents(scanned, source)
-        table.append(with_audit(records, source), batch)
+    def append(files: DataFrame, batch: int, keep: Materializer) -> None:
+        table.append(with_audit(_records_in(files, source, keep), source), batch)
+
+    return StreamJob(_scan_files(reader, f"{raw_location}/{source.name}"), append, table, appended=[table])
+
+
+def _scan_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """One row per file. A large or compressed one is not opened, and its `content` is null.
+
+    Setting up Spark's text reader costs more than reading a typical delivery, so these are read as bytes.
+    """
+    scanned = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    is_whole = is_read_whole(WHOLE_FILE_BYTES).alias("is_whole")
+    files = scanned.select(F.col("content").cast("string"), is_whole, *file_columns())
+    unopened = files.where("NOT is_whole").drop("content")
+    return files.where("is_whole").unionByName(unopened, allowMissingColumns=True).drop("is_whole")
+
 
-    stream = scan_lines(reader, folder) if is_csv else scan_documents(reader, folder)
-    return StreamJob(stream, append, table, appended=[table])
+def _records_in(files: DataFrame, source: Source, keep: Materializer) -> DataFrame:
+    """Parse the files of a batch where they are read, and scan those that came without content as text."""
+    whole, reader = files.where("content IS NOT NULL"), files.sparkSession.read
+    unopened = [literal_path(path) for (path,) in files.where("content IS NULL").select(path_of("_uri")).collect()]
+    if source.file_format != "csv":
+        texts = whole.withColumnRenamed("content", "value")
+        return parse_documents(texts.unionByName(scan_documents(reader, unopened)) if unopened else texts, source)
+    records = parse_files(whole, source)
+    return records.unionByName(parse_lines(scan_lines(reader, unopened), source, keep)) if unopened else records
