@@ -1,5 +1,7 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -112,6 +114,35 @@ def test_the_stored_model_takes_less_than_five_bytes_per_trigram(spark):
     assert model.weights.selectExpr("sum(length(columns))").first()[0] < 5 * len(trigrams)
 
 
+def test_scoring_keeps_only_half_of_the_numbered_documents_on_disk(spark, monkeypatch, model):
+    number, sizes, on_disk = kneser_ney._numbered, {}, []
+
+    def measured(*arguments):
+        numbered = number(*arguments)
+        files = (Path(urlparse(file).path) for file in numbered.inputFiles())
+        sizes.update({file: file.stat().st_size for file in files})
+        on_disk.append(sum(size for file, size in sizes.items() if file.exists()))
+        return numbered
+
+    monkeypatch.setattr(kneser_ney, "_numbered", measured)
+    corpus = documents(spark, [(doc_id, prose(doc_id, 500, "ba ke li mo nu".split())) for doc_id in range(400)])
+    assert kneser_ney.perplexities(corpus, model, passes=2).count() == 400
+    assert max(on_disk) < 0.6 * sum(sizes.values())
+
+
+def test_training_shuffles_only_half_of_the_counted_trigrams_at_a_time(spark, monkeypatch):
+    map_batches, shuffled = kneser_ney.map_batches, []
+
+    def measured(rows, compute, schema):
+        if compute is kneser_ney._gather_shard:
+            shuffled.append(rows.selectExpr("sum(length(columns))").first()[0])
+        return map_batches(rows, compute, schema)
+
+    monkeypatch.setattr(kneser_ney, "map_batches", measured)
+    kneser_ney.train(documents(spark, [*enumerate(zipf_texts(40, 1000))]))
+    assert max(shuffled) < 0.6 * sum(shuffled)
+
+
 def test_word_numbers_too_large_for_one_sort_key_are_still_sorted():
     columns = np.random.default_rng(0).choice([0, 1, 2**21, 2**33, 2**33 + 1], (3, 500))
     assert columns[:, kneser_ney._order_of(columns)].T.tolist() == sorted(columns.T.tolist())

@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.hashing import uniform_draw
-from tillflow.llm.arrays import GOLDEN, equal_runs, gathered, offsets_of, pack_runs, ranges, scramble, unpack_run
+from tillflow.llm.arrays import (
+    GOLDEN,
+    equal_runs,
+    gathered,
+    offsets_of,
+    owners_of,
+    pack_runs,
+    ranges,
+    scramble,
+    unpack_run,
+)
 from tillflow.llm.rows import MAX_BROADCAST_ROWS, freeing_shuffles
 from tillflow.llm.tasks import Batches, map_batches, text_chunks
 from tillflow.llm.words import Alphabet, Words
@@ -105,29 +115,24 @@ def train(trusted: DataFrame) -> Model:
 def perplexities(documents: DataFrame, model: Model, passes: int = 4) -> DataFrame:
     """(doc_id, n_words, perplexity) for each id whose text has words. Rows that share an id are scored together.
 
-    The end of a text is predicted like a word. The documents are numbered, and then the shards are joined,
-    in `passes` groups, one after another, so that only one group's shuffle is on disk at a time.
+    The end of a text is predicted like a word. The documents are numbered, and the shards are joined, in
+    `passes` groups, one after another, so that only one group's shuffle is on disk at a time. Numbered documents
+    can outweigh the model, so half of their groups are scored and removed before the others are numbered.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     folder = scratch_path(spark)
-    with freeing_shuffles(spark), temporary_tables(spark) as store:
+    numbering = model.vocabulary, model.frequent_words, model.marker_logs
+    with freeing_shuffles(spark):
         splits = _splits(texts, model)
-        groups = (spread(texts.where(F.pmod(F.xxhash64("doc_id"), passes) == number)) for number in range(passes))
-        parts = [_numbered(group, model.vocabulary, model.frequent_words, model.marker_logs, store) for group in groups]
-        numbered = reduce(DataFrame.union, parts)
-        weigh = partial(_weigh, model.pair_discounts, model.frequent_orders)
-        for number in range(min(passes, model.shards)):
-            tasks = _Tasks(np.where(np.arange(model.shards) % passes == number, splits, 0))
-            of_pass = model.weights.where(F.col("task") % passes == number)
-            weights = map_batches(of_pass, partial(_deal_weights, tasks), _PARCEL_SCHEMA)
-            asked = map_batches(numbered, partial(_deal_occurrences, tasks), _PARCEL_SCHEMA)
-            joined = weights.union(asked).repartitionById(tasks.count, "task").sortWithinPartitions("kind")
-            shares = map_batches(joined, partial(_deal_scores, weigh, tasks.count), _PARCEL_SCHEMA)
-            sums = map_batches(shares.repartitionById(tasks.count, "task"), _add_up, _SCORE_SCHEMA)
-            sums.write.parquet(folder, mode="append")
-        of_words = materialize(numbered.select(F.inline(F.arrays_zip("doc_id", "n_words", "log"))))
-    stored = of_words.unionByName(spark.read.schema(_SCORE_SCHEMA).parquet(folder), allowMissingColumns=True)
+        for half in _even_ranges(passes, 2):
+            with temporary_tables(spark) as store:
+                groups = (spread(texts.where(F.pmod(F.xxhash64("doc_id"), passes) == number)) for number in half)
+                numbered = reduce(DataFrame.union, [_numbered(group, *numbering, store) for group in groups])
+                numbered.select(F.inline(F.arrays_zip("doc_id", "n_words", "log"))).write.parquet(folder, mode="append")
+                for of_pass in _even_ranges(model.shards, passes):
+                    _joined_logs(numbered, model, splits, of_pass).write.parquet(folder, mode="append")
+    stored = spark.read.schema(f"{_SCORE_SCHEMA}, n_words long").parquet(folder)
     perplexity = F.exp(-F.sum("log") / F.sum(F.col("n_words") + 1) * _QUANTUM).alias("perplexity")
     return stored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), perplexity)
 
@@ -138,8 +143,11 @@ class _Tasks:
     def __init__(self, splits: np.ndarray):
         self._splits, self._firsts, self.count = splits, offsets_of(splits), int(splits.sum())
 
-    def all_of(self, shard: int) -> range:
-        return range(self._firsts[shard], self._firsts[shard + 1])
+    def copies_of(self, parcels: DataFrame) -> DataFrame:
+        """A copy of each stored parcel for every task of its shard."""
+        tasks = pa.table({"shard": owners_of(self._splits), "task": np.arange(self.count, dtype=np.int32)})
+        routes = F.broadcast(parcels.sparkSession.createDataFrame(tasks))
+        return parcels.withColumnRenamed("task", "shard").join(routes, "shard").select(*parcels.columns)
 
     def one_of(self, pairs: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in `pairs`, each with the task of its shard that its salt picks."""
@@ -158,6 +166,12 @@ class _Table:
         return self._values[self._index.get_indexer(_keys(words))]
 
 
+def _even_ranges(count: int, parts: int) -> list[range]:
+    """The numbers below `count` in up to `parts` ranges, none of them empty."""
+    bounds = (count * part // parts for part in range(parts + 1))
+    return [range(start, stop) for start, stop in pairwise(bounds) if start < stop]
+
+
 def _word_number(shards: int) -> Column:
     """Distinct numbers that grow as words get rarer. Each of many groups is ranked alone, and they take turns."""
     groups = 16 * shards
@@ -259,7 +273,10 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _counted_shards(texts: DataFrame, numbers: DataFrame, shards: int) -> DataFrame:
-    """Count the trigrams in shards of their first two words, and store them as shards of their last two."""
+    """Count the trigrams in shards of their first two words, and store them as shards of their last two.
+
+    On their way between the two they take as much disk as in both together, so half the shards are filled at a time.
+    """
 
     def deal(batches: Batches) -> Iterator[tuple]:
         for _, trigrams in map(_trigrams, _rows(batches)):
@@ -277,11 +294,15 @@ def _counted_shards(texts: DataFrame, numbers: DataFrame, shards: int) -> DataFr
             dealt = map_batches(numbered, deal, _PARCEL_SCHEMA).repartitionById(shards, "task")
             counts = hold(map_batches(dealt, merge, f"{_PARCEL_SCHEMA}, n1 long, n2 long, n3 long, n4 long"))
         discounts = _discounts(counts.groupBy().sum("n1", "n2", "n3", "n4").fillna(0).first())
-        boosts = map_batches(counts, partial(_deal_boosts, discounts, shards), _PARCEL_SCHEMA)
-        return materialize(map_batches(boosts.repartitionById(shards, "task"), _gather_shard, _PARCEL_SCHEMA))
+        folder = scratch_path(spark)
+        for half in _even_ranges(shards, 2):
+            boosts = map_batches(counts, partial(_deal_boosts, discounts, shards, half), _PARCEL_SCHEMA)
+            filled = map_batches(boosts.repartitionById(len(half), "task"), _gather_shard, _PARCEL_SCHEMA)
+            filled.write.parquet(folder, mode="append")
+    return spark.read.schema(_PARCEL_SCHEMA).parquet(folder)
 
 
-def _deal_boosts(discounts: np.ndarray, shards: int, batches: Batches) -> Iterator[tuple]:
+def _deal_boosts(discounts: np.ndarray, shards: int, wanted: range, batches: Batches) -> Iterator[tuple]:
     """Turn counts into the logs of the terms of P(w | u v) = backoff(u v) * (boost(u v w) + P(w | v))."""
     for trigrams in map(_opened, _rows(batches)):
         counts, starts = trigrams[3], _run_starts(trigrams[:2])
@@ -290,7 +311,9 @@ def _deal_boosts(discounts: np.ndarray, shards: int, batches: Batches) -> Iterat
         backoffs = np.vstack([trigrams[:2].take(starts, axis=1), _whole_log(freed / np.add.reduceat(counts, starts))])
         trigrams[3] = _whole_log((counts - taken) / np.repeat(freed, np.diff(starts, append=len(counts))))
         for kind, columns in ((_TRIGRAMS, trigrams), (_PAIRS, backoffs)):
-            yield _parcels(kind, _shard_of(_keys(columns[-3:-1]), shards), columns)
+            targets = _shard_of(_keys(columns[-3:-1]), shards)
+            chosen = (targets >= wanted.start) & (targets < wanted.stop)
+            yield _parcels(kind, targets[chosen], columns.compress(chosen, axis=1))
 
 
 def _gather_shard(batches: Batches) -> Iterator[tuple]:
@@ -406,11 +429,15 @@ def _splits(texts: DataFrame, model: Model) -> np.ndarray:
     return np.maximum(np.rint(loads / loads.mean()), 1).astype(np.int64)
 
 
-def _deal_weights(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
-    """A copy of each parcel for every task of its shard."""
-    for parcel in _rows(batches):
-        shard, *content = parcel.as_py().values()
-        yield from (([task], *([value] for value in content)) for task in tasks.all_of(shard))
+def _joined_logs(numbered: DataFrame, model: Model, splits: np.ndarray, shards: range) -> DataFrame:
+    """(doc_id, log): the summed weights of those pairs and trigrams of each text that belong to `shards`."""
+    tasks = _Tasks(np.where(np.isin(np.arange(model.shards), shards), splits, 0))
+    weights = tasks.copies_of(model.weights.where(F.col("task").between(shards[0], shards[-1])))
+    asked = map_batches(numbered, partial(_deal_occurrences, tasks), _PARCEL_SCHEMA)
+    joined = weights.union(asked).repartitionById(tasks.count, "task").sortWithinPartitions("kind")
+    weigh = partial(_weigh, model.pair_discounts, model.frequent_orders)
+    shares = map_batches(joined, partial(_deal_scores, weigh, tasks.count), _PARCEL_SCHEMA)
+    return map_batches(shares.repartitionById(tasks.count, "task"), _add_up, _SCORE_SCHEMA)
 
 
 def _deal_occurrences(tasks: _Tasks, batches: Batches) -> Iterator[tuple]:
